@@ -1,0 +1,83 @@
+"""A daily usage table that is kept up by weekly loads instead of full rebuilds."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from datetime import UTC, date, datetime, time, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from promptmeter.functions import fields
+from promptmeter.functions.times import utc_week
+from promptmeter.sources.appends import AppendTable, dates_of, on_dates
+from promptmeter.sources.upserts import UpsertTable
+
+_KEYS = ("event_date", "engine_id", "method")
+_KEY_SCHEMA = "event_date date, engine_id string, method string"
+
+
+def arrival_weeks(entries: DataFrame) -> list[date]:
+    """The Mondays of the weeks in which raw entries arrived, oldest first. Only `receive_time` is read."""
+    return sorted(row.week for row in entries.select(utc_week("receive_time").alias("week")).distinct().collect())
+
+
+@dataclass(frozen=True)
+class DailyUsage:
+    """Entries and exact distinct users per date, engine and method.
+
+    Distinct counts of two loads do not add up. Each load therefore first appends its counts per user to a ledger,
+    and then recomputes from the ledger just the dates that it touched, however old they are.
+    """
+
+    spark: SparkSession
+    path: str
+
+    def read(self) -> DataFrame:
+        """The current table. `last_load` is the latest week that added to a row."""
+        return self._usage.read()
+
+    def is_loaded(self, week: date) -> bool:
+        """Whether the load of that week is complete."""
+        return self._usage.has_version(_version(week))
+
+    def load(self, routed: DataFrame, week: date) -> None:
+        """Take in the entries that arrived in `week`. A week is loaded once, so it should be over by then."""
+        if self.is_loaded(week):
+            return
+        start = datetime.combine(week, time(), UTC)
+        arrived = (F.col("receive_time") >= start) & (F.col("receive_time") < start + timedelta(weeks=1))
+        per_user = (
+            routed.where(arrived & F.col("entry_time").isNotNull())
+            .groupBy(
+                "event_date",
+                fields.engine().alias("engine_id"),
+                F.col("method_name").alias("method"),
+                fields.principal().alias("principal"),
+            )
+            .agg(F.count("*").alias("entries"), F.lit(week).alias("week"))
+        )
+        self._ledger.append(per_user, week.isoformat())
+
+        ledger = self._ledger.read()
+        touched = ledger.where(on_dates(dates_of(ledger.where(F.col("week") == week))))
+        usage = touched.groupBy(*_KEYS).agg(
+            F.sum("entries").alias("entries"),
+            F.count_distinct("principal").alias("users"),
+            F.max("week").alias("last_load"),
+        )
+        self._usage.upsert(usage.where(F.col("last_load") == week), _version(week))
+
+    @property
+    def _ledger(self) -> AppendTable:
+        schema = f"{_KEY_SCHEMA}, principal string, entries bigint, week date"
+        return AppendTable(self.spark, f"{self.path}/per_user", schema, ("event_date",))
+
+    @property
+    def _usage(self) -> UpsertTable:
+        schema = f"{_KEY_SCHEMA}, entries bigint, users bigint, last_load date"
+        return UpsertTable(self.spark, f"{self.path}/usage", schema, _KEYS, partition_by=("event_date",), fold_after=None)
+
+
+def _version(week: date) -> int:
+    return int(week.strftime("%Y%m%d"))
