@@ -39,16 +39,13 @@ def parse_objects(rows: DataFrame, source: str, target: str) -> DataFrame:
     """Add the column `target` for a `Document` to read. It is null unless `source` is exactly one JSON object.
 
     Spark's parser stops after the first value and would accept `{"a":1} junk`. The text is therefore parsed as the
-    first element of an array whose second and last element must be an end mark.
+    first element of an array whose second element must be an end mark.
     """
     parsed = F.expr(
         f"CASE WHEN startswith(trim(LEADING ' \t\r\n' FROM `{source}`), '{{') "
         f"""THEN try_parse_json(concat('[', `{source}`, ',"{_END_MARK}"]')) END"""
     )
-    whole = F.expr(
-        f"CASE WHEN try_variant_get(`{target}`, '$[1]', 'string') = '{_END_MARK}' "
-        f"AND try_variant_get(`{target}`, '$[2]') IS NULL THEN `{target}` END"
-    )
+    whole = F.expr(f"CASE WHEN try_variant_get(`{target}`, '$[1]', 'string') = '{_END_MARK}' THEN `{target}` END")
     return rows.withColumn(target, evaluated_once(parsed)).withColumn(target, evaluated_once(whole))
 
 
@@ -60,6 +57,14 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def compiled_apart(value: Column) -> Column:
+    """`value`, computed in a generated method of its own, as Spark does for any expression that occurs twice.
+
+    A projection with dozens of paths otherwise becomes one method too long for the JVM to compile, at half the speed.
+    """
+    return F.greatest(value, value)
+
+
 @dataclass(frozen=True)
 class Document:
     """The JSON value at `root` of a variant column. The default root is where `parse_objects` leaves it."""
@@ -120,10 +125,11 @@ class Document:
         return f"try_variant_get(`{self.column}`, '{self._locate(path)}', '{data_type}')"
 
     def _kind(self, path: str) -> str:
-        return f"substring_index(schema_of_variant({self._get(path, 'variant')}), '<', 1)"
+        return f"schema_of_variant({self._get(path, 'variant')})"
 
     def _scalar(self, path: str) -> str:
-        return f"CASE WHEN {self._kind(path)} NOT IN ('OBJECT', 'ARRAY') THEN {self._get(path, 'string')} END"
+        # Only the kinds OBJECT<...> and ARRAY<...> end in a bracket.
+        return f"CASE WHEN NOT endswith({self._kind(path)}, '>') THEN {self._get(path, 'string')} END"
 
     def _elements(self, path: str) -> str:
         return f"coalesce({', '.join(self._get(spelt, 'array<variant>') for spelt in spellings(path))})"

@@ -89,8 +89,11 @@ def frequent_queries(entries: DataFrame, share: float = 0.002) -> DataFrame:
         .groupBy("group")
         .agg(F.expr(f"approx_top_k_accumulate(query, {tracked}) AS sketch"), F.count("*").alias("total"))
     )
-    merged = groups.agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("total").alias("total"))
-    estimates = merged.where("total > 0").selectExpr(
+    # With a constant key, a task without rows emits nothing. Spark could not serialise its empty sketch.
+    merged = groups.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("total").alias("total")
+    )
+    estimates = merged.selectExpr(
         f"inline(approx_top_k_estimate(sketch, {listed})) AS (query, estimated_count)", "total"
     )
     return estimates.where(F.col("estimated_count") >= 0.75 * share * F.col("total"))

@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promptmeter.functions.documents import Document, Exact, Lower
+from promptmeter.functions.documents import Document, Exact, Lower, compiled_apart
 from promptmeter.functions.fields import PAYLOAD, principal
 from promptmeter.operators.routing import parse_entries
 from promptmeter.sources.archive import ARCHIVED_PAYLOAD
@@ -106,7 +106,7 @@ def with_resource_ids(entries: DataFrame, profile: Profile) -> DataFrame:
     """Add those of `session_id`, `answer_id` and `engine_id` that the profile has."""
     return entries.withColumns(
         {
-            column: profile.payload.resource_id(collection, *profile.paths[column])
+            column: compiled_apart(profile.payload.resource_id(collection, *profile.paths[column]))
             for column, collection in _ID_COLLECTIONS.items()
             if column in profile.paths
         }
@@ -114,7 +114,7 @@ def with_resource_ids(entries: DataFrame, profile: Profile) -> DataFrame:
 
 
 def _with_texts(entries: DataFrame, profile: Profile, *columns: str) -> DataFrame:
-    return entries.withColumns({column: profile.payload.text(*profile.paths[column]) for column in columns})
+    return entries.withColumns({column: compiled_apart(profile.payload.text(*profile.paths[column])) for column in columns})
 
 
 def flatten(entries: DataFrame, profile: Profile, any_case: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -10,6 +10,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from promptmeter.plans.statements import statements, with_terms
+
 TABLES = (
     "log_entries",
     "trace_spans",
@@ -33,6 +35,11 @@ def run_sql(statement: str, folder: str | Path) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def sql_rows(body: str, folder: str) -> list[tuple]:
+    """The rows of a DuckDB query that can use the shared terms."""
+    return list(zip(*[column.to_pylist() for column in run_sql(with_terms(body), folder).columns]))
+
+
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, as_json=BODIES) -> None:
     """Both have the same columns, types and rows, in any row order. Columns in `as_json` match as JSON values."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
@@ -43,6 +50,12 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
     assert len(actual_rows) == len(expected_rows)
 
 
+def assert_matches_statement(actual: DataFrame | pa.Table, job: str, folder: str) -> None:
+    """`actual` is what the SQL statement of `job` returns over the tables in `folder`."""
+    rewrites_payload = job in ("archive_entries_hourly", "stream_archive_entries")
+    assert_same_table(actual, run_sql(statements()[job], folder), ("json_payload",) if rewrites_payload else BODIES)
+
+
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples in their order, with times in UTC."""
     table = frame.select(*columns).toArrow() if columns else frame.toArrow()
@@ -66,7 +79,7 @@ def _type_name(kind: pa.DataType) -> str:
 
 def _sorted_rows(table: pa.Table, as_json) -> list[tuple]:
     columns = [
-        [text and json.dumps(json.loads(text), sort_keys=True) for text in values] if name in as_json else values
+        [text and json.dumps(json.loads(text, parse_int=float), sort_keys=True) for text in values] if name in as_json else values
         for name, values in table.to_pydict().items()
     ]
     return sorted(zip(*columns), key=lambda row: [(v is None, str(v)) for v in row if not isinstance(v, float)])
