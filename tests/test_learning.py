@@ -144,8 +144,12 @@ def test_every_odd_prompt_with_a_word_gets_a_topic(spark, odd_folder):
         WHERE full_prompt[:2] <> '{"' AND regexp_matches(full_prompt, '\pL') GROUP BY 1"""
     clustered = sorted_rows(learned.cluster_prompt_topics(spark, odd_folder))
     assert [row[:2] for row in clustered] == sorted(sql_rows(expected, odd_folder))
-    topics = {prompt: topic for prompt, _, topic in clustered}
-    assert topics["budget plan"] == topics[" Budget\tPLAN\n"]
+
+
+def test_prompts_with_the_same_words_share_a_topic(spark, deliver):
+    prompts = ["budget plan", " Budget\tPLAN?", "travel rules", "travel 4 rules"]
+    topics = dict(rows(learned.cluster_prompt_topics(spark, deliver(log_entries=[*map(chat, prompts)])), "prompt", "topic"))
+    assert topics[prompts[0]] == topics[prompts[1]] != topics[prompts[2]] == topics[prompts[3]]
 
 
 @pytest.mark.parametrize("prompts", [["one"], ["same", "Same!"], ["a b", "a c", "d"]])

@@ -83,7 +83,7 @@ def test_scan_in_order_equals_a_plain_window(spark, keys):
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = [(f"chain-{n}", f"chain-{n + 1}") for n in range(300)]
     star = [(f"star-{n}", "star-hub") for n in range(300)]
-    ring = [(f"ring-{n}", f"ring-{(n + 1) % 5}") for n in range(10)] + [("ring-0", "ring-0")]
+    ring = [(f"ring-{n % 5}", f"ring-{(n + 1) % 5}") for n in range(10)] + [("ring-0", "ring-0")]
     members = defaultdict(list)
     for node, component in rows(connected_components(table(spark, chain + star + ring, "node", "target"))):
         members[component].append(node.split("-")[0])
