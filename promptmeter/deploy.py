@@ -5,18 +5,17 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, fields
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promptmeter.catalog import ASSISTANT, NOTEBOOK, activity_log_name
+from promptmeter.frames import empty_table, union_all
 from promptmeter.operators.agents import activity_view
 from promptmeter.operators.attribution import model_calls, token_usage, trace_owners
 from promptmeter.operators.routing import parse_entries, route_by_method
 from promptmeter.operators.views import archive_logs, notebook_logs, publish
 from promptmeter.sources.archive import good_lines, read_archive
-from promptmeter.sources.folders import empty_table
 from promptmeter.sources.routed import read_routed
 from promptmeter.sources.schemas import TRACE_SPANS
 from promptmeter.sources.tables import Tables
@@ -87,7 +86,7 @@ def describe_views(spark: SparkSession, settings: Settings) -> DataFrame:
         (settings.notebook_view, "userIamPrincipal", "timestamp"),
         (settings.token_view, "user_principal", "start_time"),
     ]
-    summaries = [
+    return union_all(
         spark.table(name).agg(
             F.lit(name).alias("view_name"),
             F.count("*").alias("row_count"),
@@ -96,5 +95,4 @@ def describe_views(spark: SparkSession, settings: Settings) -> DataFrame:
             F.max(time).alias("last_time"),
         )
         for name, principal, time in views
-    ]
-    return reduce(lambda united, summary: united.unionByName(summary), summaries)
+    )

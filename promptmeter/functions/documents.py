@@ -46,7 +46,9 @@ def parse_objects(rows: DataFrame, source: str, target: str) -> DataFrame:
         f"""THEN try_parse_json(concat('[', `{source}`, ',"{_END_MARK}"]')) END"""
     )
     whole = F.expr(f"CASE WHEN try_variant_get(`{target}`, '$[1]', 'string') = '{_END_MARK}' THEN `{target}` END")
-    return rows.withColumn(target, evaluated_once(parsed)).withColumn(target, evaluated_once(whole))
+    # The variant must come from a projection. Spark sizes a generator's output like its input, and would take what
+    # is left after dropping the variant for a hundredth of that, and broadcast it.
+    return rows.withColumn(target, parsed).withColumn(target, evaluated_once(whole))
 
 
 def evaluated_once(value: Column) -> Column:

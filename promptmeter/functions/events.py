@@ -31,6 +31,11 @@ def is_event(event_type: str) -> Column:
     return (F.col("method_name") == UI_EVENT_METHOD) & (text("eventType") == event_type)
 
 
+def visited_agent() -> Column:
+    """The agent whose page is shown."""
+    return text("agentspaceInfo.agentInfo.agentId")
+
+
 def feedback_type() -> Column:
     """The kind of feedback, such as a like or a dislike."""
     return text("feedback.feedbackType")

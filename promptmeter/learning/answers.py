@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from promptmeter.functions import fields
 from promptmeter.functions.events import DISLIKE
 from promptmeter.functions.text import words
+from promptmeter.learning.fitting import with_probability
 from promptmeter.operators.feedback import answers_and_votes, dislikes, final_calls
 from promptmeter.operators.routing import parse_entries
-from promptmeter.learning.fitting import with_probability
 from promptmeter.scaling.joins import lookup_join
 from promptmeter.scaling.ranking import top_k_per_group
 from promptmeter.sources.scratch import materialize
@@ -70,10 +70,12 @@ def dislike_comment_themes(entries: DataFrame, examples: int = 3) -> DataFrame:
     A comment's theme is the phrase that it shares with most other wordings, so themes need no naming afterwards.
     Comments that share nothing have the theme "(other)". The same comment on the same answer counts once.
     """
-    comments = dislikes(entries).where(F.trim("comment") != "").select("engine_id", "assist_token", "comment").distinct()
-    wordings = materialize(comments.groupBy("engine_id", "comment").agg(F.count("*").alias("comments")))
-    themes = _themes(wordings.select("comment").distinct())
-    themed = lookup_join(wordings.withColumn("wording", F.md5("comment")), themes, ["wording"]).fillna({"theme": OTHER_THEME})
+    commented = dislikes(entries).where(F.trim("comment") != "").select("engine_id", "assist_token", "comment")
+    counted = commented.distinct().groupBy("engine_id", "comment").agg(F.count("*").alias("comments"))
+    # A digest stands for each wording, so that a long comment is not copied for each of its phrases.
+    wordings = materialize(counted.withColumn("wording", F.md5("comment")))
+    themes = _themes(wordings.select("wording", "comment").distinct())
+    themed = lookup_join(wordings, themes, ["wording"]).fillna({"theme": OTHER_THEME})
 
     # The totals and the examples meet in one aggregation, in which a null engine is a group like any other.
     group = ["engine_id", "theme"]
@@ -89,11 +91,10 @@ def dislike_comment_themes(entries: DataFrame, examples: int = 3) -> DataFrame:
 
 
 def _themes(comments: DataFrame) -> DataFrame:
-    """The `theme` of each `wording`, which is a digest of the comment so that long ones are not copied per phrase."""
+    """The `theme` of each `wording` that shares a phrase with another. No phrase ends in a filler word."""
     fillers = StopWordsRemover.loadDefaultStopWords("english")
-    last_words = comments.select(F.md5("comment").alias("wording"), words("comment").alias("words")).select(
-        "*", F.posexplode("words").alias("end", "last_word")
-    )
+    worded = comments.select("wording", words("comment").alias("words"))
+    last_words = worded.select("*", F.posexplode("words").alias("end", "last_word"))
     phrases = materialize(
         last_words.where(~F.col("last_word").isin(fillers))
         .withColumn("length", F.expr(f"explode(sequence(1, least(end + 1, {_LONGEST_PHRASE})))"))
@@ -102,4 +103,5 @@ def _themes(comments: DataFrame) -> DataFrame:
     shared = phrases.groupBy("phrase").agg(F.count_distinct("wording").alias("spread")).where("spread > 1")
     # Several words say more than one. After that the most widespread phrase wins, then the longest, then the first.
     merit = F.expr("struct(length > 1, spread, length, -end)")
-    return lookup_join(phrases, shared, ["phrase"], "inner").groupBy("wording").agg(F.max_by("phrase", merit).alias("theme"))
+    candidates = lookup_join(phrases, shared, ["phrase"], "inner")
+    return candidates.groupBy("wording").agg(F.max_by("phrase", merit).alias("theme"))

@@ -19,9 +19,8 @@ def with_probability(scored: DataFrame, training: DataFrame, label: str, name: s
 
     Unless training shows both outcomes, every row gets the smoothed share of positives.
     """
-    examples = measure(
-        training.select("features", F.col(label).cast("double").alias("label")), positives=F.count_if(F.col("label") > 0)
-    )
+    labelled = training.select("features", F.col(label).cast("double").alias("label"))
+    examples = measure(labelled, positives=F.expr("count_if(label > 0)"))
     positives = examples.metrics["positives"]
     if not 0 < positives < examples.rows:
         return scored.withColumn(name, F.lit((positives + 1) / (examples.rows + 2)))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import IDF, CountVectorizer
+import math
+
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import IDF, PCA, CountVectorizer, CountVectorizerModel, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,36 +15,57 @@ from promptmeter.functions.documents import evaluated_once
 from promptmeter.functions.text import is_reportable, words
 from promptmeter.learning.fitting import with_cluster
 from promptmeter.operators.routing import filter_methods
-from promptmeter.sources.scratch import materialize, measure
+from promptmeter.sources.scratch import Measured, materialize, measure
 
-_VOCABULARY_SIZE = 2**14
+_VOCABULARY_SIZE = 2_048
+_SPARE_DIMENSIONS = 4
 
-# A word in fewer prompts than this share, such as a name, cannot mark a topic but would dominate its prompt's vector.
+# A rarer word, such as a name, cannot mark a topic but would dominate its prompt's vector.
 _MIN_WORD_SHARE = 0.001
 
+# A more common word, such as "how" or "summarize", is phrasing. It would group prompts by wording, not by subject.
+_MAX_WORD_SHARE = 0.05
+
 
 def cluster_prompt_topics(entries: DataFrame, topics: int = 12) -> DataFrame:
     """Each distinct chat prompt that has a word, with its number of entries and its `topic`.
 
-    Topics are k-means clusters, by cosine, of the prompts' words weighted by their rarity. Prompts without any telling
-    word go to topic 0.
+    A prompt's telling words, weighted by their rarity, are projected on their principal components, where prompts on
+    one subject lie close even if they share no word. Topics are k-means clusters of those vectors by cosine. Prompts
+    without any telling word go to topic 0.
     """
     asked = filter_methods(entries, CHAT_METHODS).select(evaluated_once(fields.full_prompt()).alias("prompt"))
-    counted = asked.where(is_reportable(F.col("prompt")) & F.col("prompt").rlike(r"\p{L}")).groupBy("prompt")
-    prompts = measure(counted.agg(F.count("*").alias("entries")).withColumn("words", F.array_distinct(words("prompt"))))
+    worded = asked.where(is_reportable(F.col("prompt")) & F.col("prompt").rlike(r"\p{L}"))
+    counted = worded.groupBy("prompt").agg(F.count("*").alias("entries"))
+    prompts = measure(counted.withColumn("words", F.array_distinct(words("prompt"))))
     result = ["prompt", "entries", "topic"]
 
-    min_prompts = max(2.0, _MIN_WORD_SHARE * prompts.rows)
-    vocabulary = CountVectorizer(inputCol="words", outputCol="present", vocabSize=_VOCABULARY_SIZE, minDF=min_prompts).fit(
-        prompts.table
-    )
-    if not vocabulary.vocabulary:
+    telling = _telling_words(prompts)
+    if not telling.vocabulary:
         return prompts.table.withColumn("topic", F.lit(0)).select(*result)
-    present = vocabulary.transform(prompts.table)
-    weighted = IDF(inputCol="present", outputCol="features").fit(present).transform(present)
-    vectors = materialize(weighted.select("prompt", "entries", "features"))
+    dimensions = min(len(telling.vocabulary), topics + _SPARE_DIMENSIONS)
+    stages = [
+        telling,
+        IDF(inputCol="present", outputCol="weighted"),
+        Normalizer(inputCol="weighted", outputCol="scaled"),
+        PCA(k=dimensions, inputCol="scaled", outputCol="features"),
+    ]
+    projected = Pipeline(stages=stages).fit(prompts.table).transform(prompts.table)
+    vectors = materialize(projected.select("prompt", "entries", "features"))
 
-    has_direction = F.exists(F.unwrap_udt("features")["values"], lambda weight: weight > 0)
+    has_direction = F.exists(F.unwrap_udt("features")["values"], lambda value: value != 0)
     clustered = with_cluster(vectors.where(has_direction), "topic", topics, distanceMeasure="cosine", maxIter=15)
     rest = vectors.where(~has_direction).withColumn("topic", F.lit(0))
-    return clustered.select(*result).unionByName(rest.select(*result))
+    return clustered.unionByName(rest).select(*result)
+
+
+def _telling_words(prompts: Measured) -> CountVectorizerModel:
+    # Among few prompts a popular subject can look like phrasing, so a word must clear the limit beyond chance.
+    limit = _MAX_WORD_SHARE * prompts.rows
+    return CountVectorizer(
+        inputCol="words",
+        outputCol="present",
+        vocabSize=_VOCABULARY_SIZE,
+        minDF=max(2.0, _MIN_WORD_SHARE * prompts.rows),
+        maxDF=max(2.0, limit + 4 * math.sqrt(limit)),
+    ).fit(prompts.table)

@@ -65,7 +65,9 @@ def forecast_daily_tokens(calls: DataFrame, cut: datetime, days: int = 7, memory
     the last `memory_weeks`, since one long conversation can multiply a day's total. Idle dates count as 0.
     """
     first_day = cut.astimezone(UTC).date()
-    dated = distinct_calls(calls.dropna(subset="start_time"), "model", utc_date("start_time").alias("event_date"), "tokens")
+    dated = distinct_calls(
+        calls.dropna(subset="start_time"), "model", utc_date("start_time").alias("event_date"), "tokens"
+    )
     # Structs compare equal on null fields, so calls without a model join like those of any model.
     daily = measure(
         dated.groupBy(F.struct("model").alias("series"), "event_date").agg(F.sum("tokens").alias("tokens")),
@@ -75,13 +77,12 @@ def forecast_daily_tokens(calls: DataFrame, cut: datetime, days: int = 7, memory
     calendar = F.sequence(F.lit(start), F.lit(first_day + timedelta(days - 1)))
     is_past = F.col("event_date") < first_day
     grid = daily.table.where(is_past).select("series").distinct().withColumn("event_date", F.explode(calendar))
-    series = materialize(
-        grid.join(daily.table, ["series", "event_date"], "left").fillna(0).withColumn("weekday", F.weekday("event_date"))
-    )
+    filled = grid.join(daily.table, ["series", "event_date"], "left").fillna(0)
+    series = materialize(filled.withColumn("weekday", F.weekday("event_date")))
 
     totals = series.where(is_past).groupBy("weekday", "event_date").agg(F.sum("tokens").alias("tokens"))
-    rhythm = F.broadcast(totals.groupBy("weekday").agg(F.median("tokens").alias("usual_total")))
-    paced = series.join(rhythm, "weekday", "left")
+    seven_days = totals.groupBy("weekday").agg(F.median("tokens").alias("usual_total"))
+    paced = series.join(F.broadcast(seven_days), "weekday", "left")
     levels = (
         paced.where(is_past)
         .groupBy("series")
@@ -89,4 +90,6 @@ def forecast_daily_tokens(calls: DataFrame, cut: datetime, days: int = 7, memory
     )
     forecast = F.greatest(F.coalesce(F.col("level") * F.col("usual_total"), "any_day"), F.lit(0.0))
     coming = paced.where(~is_past).join(levels, "series")
-    return coming.select("series.model", "event_date", forecast.alias("forecast_tokens"), F.col("tokens").alias("actual_tokens"))
+    return coming.select(
+        "series.model", "event_date", forecast.alias("forecast_tokens"), F.col("tokens").alias("actual_tokens")
+    )

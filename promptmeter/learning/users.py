@@ -19,6 +19,9 @@ from promptmeter.sources.scratch import materialize
 
 _ACTIVITY_KINDS = ("chat", "search", "ui", "notebook", "other")
 
+# What describes a user's habits: days since the last visit, active days fading fast and slowly, and fading entries.
+_HABITS = ("min(age)", "sum(pow(0.5, age / 3))", "sum(pow(0.5, age / 14))", "sum(pow(0.5, age / 14) * count)")
+
 # Imagined extra visitors per agent, which keep one shared visitor of two obscure agents from looking like a rule.
 _PRIOR_VISITORS = 5
 
@@ -51,21 +54,18 @@ def predict_user_lapse(routed: DataFrame, cut: datetime, horizon: timedelta = ti
     active_days = materialize(user_actions(routed).groupBy("principal", "event_date").count())
     day = cut.astimezone(UTC).date()
     rehearsal = _habits_as_of(active_days, day - horizon, horizon)
-    scored = with_probability(_habits_as_of(active_days, day, horizon), rehearsal, "lapsed", "lapse_probability", regParam=0.05)
+    scored = with_probability(
+        _habits_as_of(active_days, day, horizon), rehearsal, "lapsed", "lapse_probability", regParam=0.05
+    )
     return scored.select("principal", "lapse_probability", "lapsed")
 
 
 def _habits_as_of(active_days: DataFrame, day: date, horizon: timedelta) -> DataFrame:
     """`features` from the dates before `day`, and whether the user `lapsed` in the `horizon` that begins with it."""
-    aged = active_days.where(F.col("event_date") < day + horizon).withColumn("age", F.datediff(F.lit(day), "event_date"))
-    habits = [
-        "min(age)",
-        "sum(pow(0.5, age / 3))",
-        "sum(pow(0.5, age / 14))",
-        "sum(pow(0.5, age / 14) * count)",
-    ]
+    known = active_days.where(F.col("event_date") < day + horizon)
+    aged = known.withColumn("age", F.datediff(F.lit(day), "event_date"))
     users = aged.groupBy("principal").agg(
-        F.array(*[F.expr(f"log1p({habit} FILTER (WHERE age > 0))") for habit in habits]).alias("habits"),
+        F.array(*[F.expr(f"log1p({habit} FILTER (WHERE age > 0))") for habit in _HABITS]).alias("habits"),
         (F.max("age") > 0).alias("known"),
         (F.min("age") > 0).alias("lapsed"),
     )
@@ -85,11 +85,9 @@ def recommend_agents(views: DataFrame, cut: datetime, k: int = 5, favourites: in
     pairs = materialize(known.groupBy("principal", "agent_id").agg(F.count("*").alias("views")))
     agents = pairs.groupBy("agent_id").agg(F.count("*").alias("visitors"))
     visits = lookup_join(pairs, agents, ["agent_id"])
-    tastes = materialize(
-        top_k_per_group(visits, ["principal"], [F.desc("views"), F.desc("visitors"), "agent_id"], favourites).selectExpr(
-            "principal", "agent_id AS favourite", "visitors AS fans", f"views / (visitors + {_PRIOR_VISITORS}) AS pull"
-        )
-    )
+    most_viewed = top_k_per_group(visits, ["principal"], [F.desc("views"), F.desc("visitors"), "agent_id"], favourites)
+    pull = f"views / (visitors + {_PRIOR_VISITORS}) AS pull"
+    tastes = materialize(most_viewed.selectExpr("principal", "agent_id AS favourite", "visitors AS fans", pull))
     lists = _companion_lists(visits, tastes, agents)
 
     # Besides their favourites' lists, everyone reads the list of the null agent, which is by popularity alone.
@@ -113,12 +111,17 @@ def _companion_lists(visits: DataFrame, tastes: DataFrame, agents: DataFrame) ->
     links = (
         lookup_join(visits, tastes, ["principal"], "inner")
         .where("agent_id != favourite")
-        .selectExpr("principal", "stack(2, favourite, agent_id, visitors, agent_id, favourite, fans) AS (agent, agent_id, visitors)")
+        .selectExpr(
+            "principal",
+            "stack(2, favourite, agent_id, visitors, agent_id, favourite, fans) AS (agent, agent_id, visitors)",
+        )
         .groupBy("agent", "agent_id", "visitors")
         .agg(F.count_distinct("principal").alias("together"))
     )
     entries = links.unionByName(agents.withColumn("together", F.lit(0)), allowMissingColumns=True).selectExpr(
         "*", "-together AS closest_first", "-visitors AS popular_first", "1 AS places"
     )
-    ranked = scan_in_order(entries, ["agent"], ["closest_first", "popular_first", "agent_id"], running={"place": "places"})
+    ranked = scan_in_order(
+        entries, ["agent"], ["closest_first", "popular_first", "agent_id"], running={"place": "places"}
+    )
     return ranked.selectExpr("struct(agent) AS list", "place", "agent_id", "together", "visitors")

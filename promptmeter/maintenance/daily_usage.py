@@ -76,7 +76,9 @@ class DailyUsage:
     @property
     def _usage(self) -> UpsertTable:
         schema = f"{_KEY_SCHEMA}, entries bigint, users bigint, last_load date"
-        return UpsertTable(self.spark, f"{self.path}/usage", schema, _KEYS, partition_by=("event_date",), fold_after=None)
+        return UpsertTable(
+            self.spark, f"{self.path}/usage", schema, _KEYS, partition_by=("event_date",), fold_after=None
+        )
 
 
 def _version(week: date) -> int:

@@ -9,9 +9,9 @@ from dataclasses import dataclass
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from promptmeter.frames import empty_table
 from promptmeter.operators import dashboard
-from promptmeter.operators.agents import created_names
-from promptmeter.sources.folders import Folder, empty_table
+from promptmeter.sources.folders import Folder
 from promptmeter.sources.scratch import materialize, scratch_scope
 
 RESULT_SCHEMAS = {
@@ -43,7 +43,10 @@ class DashboardStore:
         if latest < 0:
             return {name: empty_table(self.spark, schema) for name, schema in RESULT_SCHEMAS.items()}
         folder = self._folder(latest)
-        return {name: self.spark.read.schema(schema).parquet((folder / name).path) for name, schema in RESULT_SCHEMAS.items()}
+        return {
+            name: self.spark.read.schema(schema).parquet((folder / name).path)
+            for name, schema in RESULT_SCHEMAS.items()
+        }
 
     def refresh(self, entries: DataFrame, calls: DataFrame | None, as_captioned: bool = False) -> None:
         """Recompute all results from assistant entries and model calls. Without `calls` the token tables are empty.
@@ -52,10 +55,9 @@ class DashboardStore:
         With `as_captioned` an entry counts once, however many agent names its engine has.
         """
         with scratch_scope():
-            activity = materialize(dashboard.dashboard_rows(entries))
+            rows = dashboard.dashboard_rows(entries)
+            activity = materialize(rows) if as_captioned else dashboard.weigh_by_names(rows)
             usage = None if calls is None else materialize(dashboard.usage_totals(calls))
-            if not as_captioned:
-                activity = dashboard.weigh_by_names(activity, created_names(activity))
             self.write(dashboard.metrics_bundle(activity, usage, as_captioned), self.latest() + 1)
 
     def write(self, results: Mapping[str, DataFrame], number: int) -> None:

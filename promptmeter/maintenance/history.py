@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from promptmeter.catalog import Route
 from promptmeter.maintenance.merges import ENTRY_IDENTITY, missing_rows
-from promptmeter.operators.routing import filter_log, filter_methods, with_route
+from promptmeter.operators.routing import filter_log, filter_methods
 from promptmeter.sources.archive import bad_line_table, bad_lines, good_lines
-from promptmeter.sources.routed import read_routed, routed_table, write_routed
+from promptmeter.sources.routed import read_routed, routed_table, with_route, write_routed
 from promptmeter.sources.scratch import materialize, scratch_scope
 
 
@@ -20,12 +20,15 @@ class MigrationError(RuntimeError):
     """The routed table does not hold as many warehouse rows as the warehouse does."""
 
 
-def migrate_warehouse(warehouse: DataFrame, path: str) -> DataFrame:
-    """Copy warehouse entries into the routed table once, check the count of each dataset, and return the copies."""
-    write_routed(warehouse, path, "warehouse-history", origin="warehouse")
+def migrate_warehouse(warehouse: DataFrame, path: str, routes: Sequence[Route]) -> DataFrame:
+    """Copy warehouse entries into the routed table once, check the count of each dataset, and return the copies.
+
+    An entry is stored under the route of its dataset, whatever its payload says.
+    """
+    write_routed(with_route(warehouse, routes, by="dataset_name"), path, "warehouse-history", origin="warehouse")
     migrated = read_routed(warehouse.sparkSession, path).where("origin = 'warehouse'")
     balance = (
-        warehouse.selectExpr("lower(method_name) AS method", "1 AS missing")
+        warehouse.selectExpr("method", "1 AS missing")
         .unionByName(migrated.selectExpr("method", "-1 AS missing"))
         .groupBy("method")
         .agg(F.sum("missing").alias("missing"))
@@ -59,7 +62,9 @@ def backfill(lines: DataFrame, path: str, quarantine_path: str, log_name: str, r
         parsed = materialize(lines.drop("line").withColumn("line_text", bad_text))
         set_aside_bad_lines(parsed, quarantine_path)
         candidates = routable_lines(parsed, log_name, routes).drop("line_text", "log_name", "quality")
-        missing = missing_rows(candidates, routed_table(lines.sparkSession, path), ENTRY_IDENTITY, ["file_path", "line_no"])
+        missing = missing_rows(
+            candidates, routed_table(lines.sparkSession, path), ENTRY_IDENTITY, ["file_path", "line_no"]
+        )
         write_routed(missing, path, _new_load_id(), origin="archive")
 
 

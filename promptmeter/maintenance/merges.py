@@ -18,12 +18,13 @@ def missing_rows(
     """One row for each `identity` among `candidates` that `table` lacks: the first by `first_by`, else any.
 
     Nulls in an identity are equal. The identity must determine `event_date`, as only the candidates' dates are looked
-    up, and of those only the identity columns. `candidates` is read twice, so it should be a written table.
+    up, and of those only the identity columns. `candidates` is read twice.
     """
     table.finish_pending()
     key = F.struct(*identity).alias("identity")
     row = F.struct(*[column for column in candidates.columns if column not in identity])
+    first = F.min_by(row, F.struct(*first_by)) if first_by else F.first(row)
     # Both sides are reduced before the join, so that a heap of copies arrives there as one row.
-    chosen = candidates.groupBy(key).agg((F.min_by(row, F.struct(*first_by)) if first_by else F.first(row)).alias("row"))
+    chosen = candidates.groupBy(key).agg(first.alias("row"))
     stored = table.read().where(on_dates(dates_of(candidates))).select(key).distinct()
     return chosen.join(stored, "identity", "anti").select("identity.*", "row.*")

@@ -35,7 +35,9 @@ def engine_access_changes(entries: DataFrame) -> DataFrame:
         F.explode_outer(fields.PAYLOAD.elements("request.policy.bindings")).alias("binding"),
     )
     member = F.explode_outer(_BINDING.texts("members")).alias("member")
-    stated = materialize(calls.dropna(subset=policy).select(*policy, "changed_by", _BINDING.text("role").alias("role"), member))
+    stated = materialize(
+        calls.dropna(subset=policy).select(*policy, "changed_by", _BINDING.text("role").alias("role"), member)
+    )
 
     unnumbered = stated.groupBy(*policy).agg(F.min("changed_by").alias("changed_by"), F.lit(1).alias("policies"))
     policies = measure(scan_in_order(unnumbered, ["engine_id"], ["changed_at"], running={"number": "policies"}))

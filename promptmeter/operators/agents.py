@@ -7,14 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promptmeter.functions import fields
-from promptmeter.operators.routing import filter_methods
+from promptmeter.catalog import UI_EVENT_METHOD
+from promptmeter.frames import union_all
+from promptmeter.functions import events, fields
+from promptmeter.functions.documents import evaluated_once
+from promptmeter.operators.routing import filter_methods, may_hold
 from promptmeter.operators.views import ACTIVITY_PROFILE, activity_logs, flatten
 from promptmeter.scaling.joins import lookup_join
 from promptmeter.scaling.ordered import scan_in_order
+from promptmeter.sources.scratch import materialize
 
 CREATION_COLUMNS = ("home_engine_id", "agent_name")
 
+_NAMING_METHODS = ("CreateAgent", "UpdateAgent")
+
 
 def latest_names(rows: DataFrame, keys: Sequence[str], name: str, time: str) -> DataFrame:
     """The newest non-null `name` per key, with its `time`. A null time is oldest; ties go to the smallest name."""
@@ -64,39 +70,28 @@ def created_names(activity: DataFrame) -> DataFrame:
     return created.selectExpr("home_engine_id AS engine_id", "agent_name AS agent_display_name").distinct()
 
 
-def agent_namings(entries: DataFrame) -> DataFrame:
-    """Each creation or update that gives an agent a name: `agent_id`, `agent_name` and `named_at`."""
-    namings = filter_methods(entries, ["CreateAgent", "UpdateAgent"]).select(
+def current_agent_names(entries: DataFrame) -> DataFrame:
+    """The latest name that a creation or update gave each agent. As one aggregation, it also runs on a stream."""
+    namings = filter_methods(entries, _NAMING_METHODS).select(
         fields.agent().alias("agent_id"), fields.agent_name().alias("agent_name"), F.col("entry_time").alias("named_at")
     )
-    return namings.dropna(subset=["agent_id", "agent_name"])
-
-
-def current_agent_names(entries: DataFrame) -> DataFrame:
-    """The latest naming of each agent. This is one aggregation, so it also runs on a stream."""
-    return latest_names(agent_namings(entries), ["agent_id"], "agent_name", "named_at")
+    return latest_names(namings.dropna(subset="agent_id"), ["agent_id"], "agent_name", "named_at")
 
 
-def agent_name_history(namings: DataFrame, page_views: DataFrame) -> DataFrame:
+def agent_name_history(entries: DataFrame) -> DataFrame:
     """One row per period in which an agent kept a name, with the page views it got in that period.
 
     Renamings and views are put on one timeline per agent, where the number of renamings so far is the version that
     a view belongs to. This replaces a range join, which would pair each view with every version of its agent.
     """
-    named = namings.dropna(subset="named_at").groupBy("agent_id", F.col("named_at").alias("time"))
-    compared = scan_in_order(
-        named.agg(F.min("agent_name").alias("agent_name")), ["agent_id"], ["time"], previous={"before": "agent_name"}
-    )
+    moments = materialize(_agent_moments(entries))
+    named = moments.dropna(subset="agent_name")
+    compared = scan_in_order(named, ["agent_id"], ["time"], previous={"before": "agent_name"})
     renamings = compared.where("NOT agent_name <=> before").selectExpr(
         "agent_id", "time", "agent_name", "1 AS renamings", "0L AS views"
     )
-    views = (
-        page_views.select("agent_id", F.col("timestamp").alias("time"))
-        .dropna()
-        .groupBy("agent_id", "time")
-        .agg(F.lit(0).alias("renamings"), F.count("*").alias("views"))
-    )
-    timeline = renamings.unionByName(views, allowMissingColumns=True)
+    views = moments.where("views > 0").selectExpr("agent_id", "time", "0 AS renamings", "views")
+    timeline = union_all([renamings, views])
     numbered = scan_in_order(timeline, ["agent_id"], ["time", "views"], running={"version": "renamings"})
 
     # A renaming also closes the version before its own.
@@ -112,3 +107,18 @@ def agent_name_history(namings: DataFrame, page_views: DataFrame) -> DataFrame:
         )
         .where("version > 0")
     )
+
+
+def _agent_moments(entries: DataFrame) -> DataFrame:
+    """Per `agent_id` and `time`, the smallest `agent_name` given then and the number of page `views`."""
+    is_naming = F.col("method_name") != UI_EVENT_METHOD
+    agent = F.when(is_naming, fields.agent()).when(events.is_event(events.PAGE_VIEW), events.visited_agent())
+    return (
+        filter_methods(entries, [*_NAMING_METHODS, UI_EVENT_METHOD])
+        .where(may_hold([*_NAMING_METHODS, events.PAGE_VIEW]))
+        .withColumn("agent_id", evaluated_once(agent))
+        .dropna(subset=["agent_id", "entry_time"])
+        .select("agent_id", "entry_time", "method_name", F.when(is_naming, fields.agent_name()).alias("agent_name"))
+        .groupBy("agent_id", F.col("entry_time").alias("time"))
+        .agg(F.min("agent_name").alias("agent_name"), F.count_if(~is_naming).alias("views"))
+    )

@@ -14,7 +14,9 @@ from promptmeter.scaling.joins import lookup_join
 from promptmeter.sources.scratch import measure
 
 OWNER_METHODS = ("StreamAssist",)
-USAGE_COLUMNS = ("start_time", "user_principal", "query_text", "conversation_id", "model", "input_tokens", "output_tokens")
+USAGE_COLUMNS = (
+    "start_time", "user_principal", "query_text", "conversation_id", "model", "input_tokens", "output_tokens"
+)
 
 # Span attributes, as the OpenTelemetry conventions for generative AI name them.
 _CONVERSATION = '["gen_ai.conversation.id"]'

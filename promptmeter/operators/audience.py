@@ -4,22 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from promptmeter.catalog import ASSISTANT, DEFAULT_ROUTES, NOTEBOOK, Route
+from promptmeter.catalog import ASSISTANT, NOTEBOOK
+from promptmeter.frames import sums
 from promptmeter.functions import events, fields
 from promptmeter.functions.documents import evaluated_once
 from promptmeter.functions.text import user_label
-from promptmeter.operators.attribution import distinct_calls
+from promptmeter.operators.attribution import OWNER_METHODS, choose_owners, distinct_calls
 from promptmeter.operators.dashboard import ANONYMOUS_IN_RANKING
 from promptmeter.scaling.ordered import scan_in_order
-from promptmeter.sources.scratch import measure
+from promptmeter.sources.scratch import materialize, measure
 
 
 def user_actions(routed: DataFrame) -> DataFrame:
     """`principal`, `product`, `entry_time` and `event_date` of the routed entries that have a principal and a time."""
-    return routed.select(fields.principal().alias("principal"), "product", "entry_time", "event_date").dropna()
+    return _with_principal(routed.dropna(subset="entry_time")).select(
+        "principal", "product", "entry_time", "event_date"
+    )
 
 
 def daily_sessions(routed: DataFrame, days: int = 30) -> DataFrame:
@@ -57,40 +60,55 @@ def user_leaderboard(entries: DataFrame) -> DataFrame:
     return ranked.select("user", user_label("user").alias("label"), "entries", "position", share)
 
 
-def user_usage_profile(
-    routed: DataFrame, calls: DataFrame, owners: DataFrame, routes: Sequence[Route] = DEFAULT_ROUTES
-) -> DataFrame:
+def user_usage_profile(routed: DataFrame, calls: DataFrame) -> DataFrame:
     """One row per principal: entries per product, sessions, engines, active dates, tokens and favourite method."""
     in_assistant = F.col("product") == ASSISTANT
-    actions = routed.select(
-        fields.principal().alias("principal"),
-        "product",
-        "method_name",
-        "entry_time",
-        "event_date",
-        F.when(in_assistant, fields.session()).alias("session"),
-        F.when(in_assistant, fields.engine()).alias("engine"),
-    )
-    # There are few methods, so a counter for each finds the favourite in the same pass as everything else.
-    uses = [f"struct(-count_if(method_name = '{name}') AS uses, '{name}' AS name)" for name, _, _ in routes]
-    profiles = (
-        actions.dropna(subset="principal")
-        .groupBy("principal")
-        .agg(
-            F.count_if(in_assistant).alias("assistant_entries"),
-            F.count_if(F.col("product") == NOTEBOOK).alias("notebook_entries"),
-            F.count_distinct("session").alias("sessions"),
-            F.count_distinct("engine").alias("engines"),
-            F.count_distinct("event_date").alias("active_days"),
-            F.min("entry_time").alias("first_seen"),
-            F.max("entry_time").alias("last_seen"),
-            F.expr(f"array_min(array({', '.join(uses)})).name").alias("top_method"),
+    may_own = F.col("method_name").isin(*OWNER_METHODS)
+    actions = materialize(
+        _with_principal(routed).select(
+            "principal",
+            "product",
+            "method_name",
+            "entry_time",
+            "event_date",
+            F.when(in_assistant, fields.session()).alias("session"),
+            F.when(in_assistant, fields.engine()).alias("engine"),
+            F.when(may_own, fields.trace_id()).alias("trace_id"),
+            # To tell whose a trace is, it only matters whether there is a prompt.
+            F.when(may_own & fields.full_prompt().isNotNull(), "").alias("query_text"),
         )
     )
-    per_trace = calls.groupBy("trace_id").agg(_tokens()).join(owners, "trace_id")
-    spent = per_trace.groupBy(F.col("user_principal").alias("principal")).agg(_tokens())
-    joined = profiles.join(spent, "principal", "left").fillna({"tokens": 0})
-    return joined.select(*profiles.columns[:-1], "tokens", "top_method")
+    per_method = actions.groupBy("principal", "product", "method_name").agg(
+        F.count("*").alias("entries"), F.min("entry_time").alias("first"), F.max("entry_time").alias("last")
+    )
+    volume = per_method.groupBy("principal").agg(
+        *[F.expr(f"sum(if(product = '{name}', entries, 0)) AS {name}_entries") for name in (ASSISTANT, NOTEBOOK)],
+        F.min("first").alias("first_seen"),
+        F.max("last").alias("last_seen"),
+        F.min_by("method_name", F.struct(-F.col("entries"), "method_name")).alias("top_method"),
+    )
+    variety = actions.groupBy("principal").agg(
+        F.count_distinct("session").alias("sessions"),
+        F.count_distinct("engine").alias("engines"),
+        F.count_distinct("event_date").alias("active_days"),
+    )
+    candidates = actions.dropna(subset="trace_id").withColumnRenamed("principal", "user_principal")
+    per_trace = calls.groupBy("trace_id").agg(*sums("tokens"))
+    owned = per_trace.join(choose_owners(candidates, through="user_principal"), "trace_id")
+    spent = owned.groupBy(F.col("user_principal").alias("principal")).agg(*sums("tokens"))
+    profiles = volume.join(variety, "principal").join(spent, "principal", "left").fillna({"tokens": 0})
+    return profiles.select(
+        "principal",
+        "assistant_entries",
+        "notebook_entries",
+        "sessions",
+        "engines",
+        "active_days",
+        "first_seen",
+        "last_seen",
+        "tokens",
+        "top_method",
+    )
 
 
 def session_summaries(entries: DataFrame, calls: DataFrame) -> DataFrame:
@@ -118,7 +136,7 @@ def session_summaries(entries: DataFrame, calls: DataFrame) -> DataFrame:
         )
     )
     spent = distinct_calls(calls, F.col("conversation_id").alias("session_id"), "tokens").groupBy("session_id")
-    return sessions.join(spent.agg(_tokens()), "session_id", "left").fillna({"tokens": 0})
+    return sessions.join(spent.agg(*sums("tokens")), "session_id", "left").fillna({"tokens": 0})
 
 
 def active_users_rolling(routed: DataFrame, windows: Sequence[int] = (1, 7, 30)) -> DataFrame:
@@ -164,5 +182,5 @@ def weekly_retention(routed: DataFrame) -> DataFrame:
     )
 
 
-def _tokens() -> Column:
-    return F.sum("tokens").alias("tokens")
+def _with_principal(entries: DataFrame) -> DataFrame:
+    return entries.withColumn("principal", evaluated_once(fields.principal())).dropna(subset="principal")

@@ -9,20 +9,20 @@ Every result numbers its rows in `position`.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promptmeter.functions.documents import evaluated_once
+from promptmeter.frames import empty_table, union_all
 from promptmeter.functions.text import is_reportable, or_label, user_label
 from promptmeter.functions.times import clock_text, utc_date, utc_second_of_day
-from promptmeter.operators.agents import CREATION_COLUMNS, activity_with_creations
+from promptmeter.operators.agents import CREATION_COLUMNS, activity_with_creations, created_names
 from promptmeter.scaling.joins import lookup_join
 from promptmeter.scaling.ranking import by_date, top_k
-from promptmeter.sources.folders import empty_table
+from promptmeter.sources.scratch import materialize
 
+ACTIVITY_COLUMNS = ("methodName", "userIamPrincipal", "userQuery", "session_id", "engine_id", "timestamp")
 FEED_LENGTH = 5
 
 # What the dashboard shows in place of a missing value.
@@ -35,16 +35,20 @@ UNNAMED_ACTION = "Method Action"
 USAGE_TOTALS_SCHEMA = "start_time timestamp, model string, input_tokens bigint, output_tokens bigint"
 
 
-def dashboard_rows(entries: DataFrame) -> DataFrame:
-    """The six columns of the activity view that the dashboard reads, and those that `created_names` reads."""
-    shown = ["methodName", "userIamPrincipal", "userQuery", "session_id", "engine_id", "timestamp"]
-    return activity_with_creations(entries).select(*shown, *CREATION_COLUMNS)
+def dashboard_rows(entries: DataFrame, columns: Sequence[str] = ACTIVITY_COLUMNS) -> DataFrame:
+    """`columns` of the activity view for each assistant entry, and the two that `weigh_by_names` reads."""
+    return activity_with_creations(entries).select(*columns, *CREATION_COLUMNS)
 
 
-def weigh_by_names(activity: DataFrame, names: DataFrame) -> DataFrame:
-    """Multiply each row's `weight` by the number of agent names of its engine, if that has any."""
-    counted = lookup_join(activity, names.groupBy("engine_id").agg(F.count("*").alias("names")), ["engine_id"])
-    return counted.withColumn("weight", _weight(activity) * F.coalesce("names", F.lit(1))).drop("names")
+def weigh_by_names(rows: DataFrame) -> DataFrame:
+    """Multiply the `weight` of `dashboard_rows` by the number of agent names of their engine, if that has any.
+
+    The rows are narrow, so they are written once. The names and every result then come from one pass over the log.
+    """
+    rows = materialize(rows)
+    names = created_names(rows).groupBy("engine_id").agg(F.count("*").alias("names"))
+    counted = lookup_join(rows.drop(*CREATION_COLUMNS), names, ["engine_id"])
+    return counted.withColumn("weight", _weight(rows) * F.coalesce("names", F.lit(1))).drop("names")
 
 
 def kpis(activity: DataFrame) -> DataFrame:
@@ -90,7 +94,7 @@ def top_users(activity: DataFrame, k: int = 5) -> DataFrame:
 
 def reportable_queries(activity: DataFrame) -> DataFrame:
     """The rows whose `userQuery` is neither missing, empty nor a JSON command."""
-    return activity.withColumn("userQuery", evaluated_once(F.col("userQuery"))).where(is_reportable(F.col("userQuery")))
+    return activity.where(is_reportable(F.col("userQuery")))
 
 
 def top_queries(activity: DataFrame, k: int = 8) -> DataFrame:
@@ -110,7 +114,9 @@ def recent_activity(activity: DataFrame, k: int = FEED_LENGTH, by_instant: bool
     repeated = feed_candidates(activity, k, by_instant).withColumn("place", F.explode(places))
     _, user, query = order = _feed_order(by_instant)
     shown_time = clock_text(utc_second_of_day("timestamp"))
-    return top_k(repeated, order, k).select(user.alias("user"), query.alias("query"), shown_time.alias("timestamp"), "position")
+    return top_k(repeated, order, k).select(
+        user.alias("user"), query.alias("query"), shown_time.alias("timestamp"), "position"
+    )
 
 
 def _feed_order(by_instant: bool) -> list[Column]:
@@ -176,7 +182,7 @@ def as_cells(results: Mapping[str, DataFrame]) -> DataFrame:
         shown = [name for name in result.columns if name != "position"]
         texts = result.selectExpr(f"'{section}' AS section", "position", *[f"string(`{n}`) AS `{n}`" for n in shown])
         sections.append(texts.unpivot(["section", "position"], shown, "field", "value"))
-    return reduce(lambda cells, more: cells.unionByName(more), sections)
+    return union_all(sections)
 
 
 def method_counts(view: DataFrame) -> DataFrame:

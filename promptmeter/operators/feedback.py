@@ -26,7 +26,9 @@ def answers_and_votes(entries: DataFrame) -> DataFrame:
     is_answer = F.col("method_name") != UI_EVENT_METHOD
     token = F.when(is_answer, fields.answer_token()).when(events.is_vote(), events.voted_token())
     vote = F.struct(F.col("entry_time").alias("time"), (events.feedback_type() == DISLIKE).alias("disliked"))
-    relevant = filter_methods(entries, [*CHAT_METHODS, UI_EVENT_METHOD]).where(may_hold([*CHAT_METHODS, events.FEEDBACK]))
+    relevant = filter_methods(entries, [*CHAT_METHODS, UI_EVENT_METHOD]).where(
+        may_hold([*CHAT_METHODS, events.FEEDBACK])
+    )
     sides = relevant.select(
         evaluated_once(token).alias("assist_token"),
         F.when(~is_answer, vote).alias("vote"),
@@ -64,7 +66,9 @@ def rated_answers(entries: DataFrame) -> DataFrame:
 
 def final_calls(calls: DataFrame, *columns: str) -> DataFrame:
     """`columns` of each trace's latest model call, which is the one that wrote the answer."""
-    latest = calls.groupBy("trace_id").agg(F.max_by(F.struct(*columns), F.struct("start_time", "span_id")).alias("call"))
+    latest = calls.groupBy("trace_id").agg(
+        F.max_by(F.struct(*columns), F.struct("start_time", "span_id")).alias("call")
+    )
     return latest.select("trace_id", "call.*")
 
 
@@ -91,7 +95,9 @@ def dislikes(entries: DataFrame) -> DataFrame:
 
 def dislike_reasons(entries: DataFrame) -> DataFrame:
     """Per engine and reason, the disliked answers and their share of the engine's. No reason counts as null."""
-    votes = materialize(dislikes(entries).select("engine_id", "assist_token", F.array_compact("reasons").alias("reasons")))
+    votes = materialize(
+        dislikes(entries).select("engine_id", "assist_token", F.array_compact("reasons").alias("reasons"))
+    )
     per_reason = (
         votes.withColumn("reason", F.explode_outer("reasons"))
         .groupBy("engine_id", "reason")
@@ -117,7 +123,10 @@ def prompt_feedback_funnel(entries: DataFrame) -> DataFrame:
     )
     user_day = ["principal", "event_date"]
     steps = filter_methods(entries, [*CHAT_METHODS, UI_EVENT_METHOD]).select(
-        fields.principal().alias("principal"), utc_date("entry_time").alias("event_date"), "entry_time", step.alias("step")
+        fields.principal().alias("principal"),
+        utc_date("entry_time").alias("event_date"),
+        "entry_time",
+        step.alias("step"),
     )
     steps = materialize(steps.dropna(subset=user_day))
     viewers = steps.groupBy(*user_day).agg(
@@ -128,7 +137,9 @@ def prompt_feedback_funnel(entries: DataFrame) -> DataFrame:
     progress = (
         lookup_join(steps, viewers.dropna(subset="first_view"), user_day, "inner")
         .groupBy(*user_day)
-        .agg(F.bool_or(prompts).alias("prompted"), F.bool_or(prompts & F.expr("entry_time <= last_vote")).alias("voted"))
+        .agg(
+            F.bool_or(prompts).alias("prompted"), F.bool_or(prompts & F.expr("entry_time <= last_vote")).alias("voted")
+        )
     )
     return progress.groupBy("event_date").agg(
         F.count("*").alias("viewed"), F.count_if("prompted").alias("prompted"), F.count_if("voted").alias("voted")

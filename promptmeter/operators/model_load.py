@@ -32,7 +32,9 @@ def peak_token_rate(calls: DataFrame, width: timedelta = timedelta(minutes=1)) -
     A call enters the sliding window at its start and leaves it `width` later. The running total of those changes is
     the window's content, at a cost that does not depend on how many calls a window holds.
     """
-    timed = distinct_calls(calls.dropna(subset="start_time"), "model", F.unix_micros("start_time").alias("start"), "tokens")
+    timed = distinct_calls(
+        calls.dropna(subset="start_time"), "model", F.unix_micros("start_time").alias("start"), "tokens"
+    )
     edges = timed.selectExpr(
         "model", f"stack(2, start, 1, tokens, start + {micros(width)}, -1, -tokens) AS (instant, calls, tokens)"
     )
@@ -59,7 +61,9 @@ def model_latency(calls: DataFrame) -> DataFrame:
         calls.where("end_time >= start_time"), "model", utc_week("start_time").alias("week"), duration, "output_tokens"
     )
     histogram = timed.groupBy("model", "week", "duration").agg(
-        F.count("*").alias("calls"), F.count("output_tokens").alias("with_output"), F.sum("output_tokens").alias("output")
+        F.count("*").alias("calls"),
+        F.count("output_tokens").alias("with_output"),
+        F.sum("output_tokens").alias("output"),
     )
     output_seconds = F.sum(F.col("duration").cast("double") * F.col("with_output")) / 1e6
     return (

@@ -5,39 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promptmeter.catalog import Route, routes_table
-from promptmeter.functions.fields import PAYLOAD
+from promptmeter.frames import sums
 from promptmeter.functions.times import micros, micros_between, utc_date
 from promptmeter.scaling.ordered import cumulate, exact_percentile
 from promptmeter.sources.appends import on_dates
 from promptmeter.sources.scratch import measure
 
-# Matches a key, a string or a number. Its groups keep the key, the string's quotes and the number's first digit.
-_JSON_TOKEN = r'("(?:[^"\\]++|\\.)*+"\s*+:)|(")(?:[^"\\]++|\\.)*+(")|-?(\d)[-+.\deE]*+'
-
-# Walks the variant `root` level by level and lists the distinct path and type of its nodes.
-_NODES_BELOW_ROOT = """
-aggregate(
-    sequence(1, levels),
-    struct(
-        transform(map_entries(CAST(root AS map<string, variant>)), e -> struct(e.key AS path, e.value AS node)) AS level,
-        CAST(array() AS array<struct<path: string, lead: string>>) AS seen),
-    (walk, depth) -> struct(
-        flatten(transform(walk.level, parent -> coalesce(
-            transform(map_entries(try_cast(parent.node AS map<string, variant>)),
-                      e -> struct(parent.path || '.' || e.key AS path, e.value AS node)),
-            transform(try_cast(parent.node AS array<variant>), e -> struct(parent.path || '[]' AS path, e AS node)),
-            array()))) AS level,
-        walk.seen || transform(walk.level, e -> struct(e.path AS path, left(to_json(e.node), 1) AS lead)) AS seen),
-    walk -> array_distinct(transform(walk.seen, e -> struct(
-        e.path AS path,
-        decode(e.lead, '{', 'object', '[', 'array', '"', 'string', 't', 'boolean', 'f', 'boolean', 'n', 'null', 'number')
-            AS json_type))))
-"""
-
 
 def model_call_quality(calls: DataFrame) -> DataFrame:
     """Per date, the repeated and defective model calls, and the tokens that totals over complete calls leave out."""
@@ -50,30 +27,11 @@ def model_call_quality(calls: DataFrame) -> DataFrame:
         F.count_if(F.coalesce("model", F.lit("")) == "").alias("no_model"),
         F.sum(F.when(no_input != no_output, F.col("tokens")).otherwise(0)).alias("uncounted_tokens"),
     )
-    return per_span.groupBy("event_date").agg(*[F.sum(name).alias(name) for name in per_span.columns[3:]])
-
-
-def payload_schema_profile(entries: DataFrame) -> DataFrame:
-    """Every path and JSON type per method, with how often and when it was seen and whether its type conflicts.
-
-    Blanking the values leaves few distinct shapes. Those are counted first, and only then taken apart.
-    """
-    seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
-    shapes = (
-        entries.where(F.col(PAYLOAD.column).isNotNull())
-        .groupBy(F.col("method_name").alias("method"), F.regexp_replace("json_payload", _JSON_TOKEN, "$1$2$3$4").alias("shape"))
-        .agg(F.count("*").alias("entries"), F.min("entry_time").alias("first_seen"), F.max("entry_time").alias("last_seen"))
-    )
-    nodes = shapes.withColumns({"root": F.parse_json("shape"), "levels": F.regexp_count("shape", F.lit(r"[\[{]"))}).select(
-        "method", "entries", "first_seen", "last_seen", F.inline(F.expr(_NODES_BELOW_ROOT))
-    )
-    profile = nodes.groupBy("method", "path", "json_type").agg(F.sum("entries").alias("entries"), *seen)
-    types = F.count_if(F.col("json_type") != "null").over(Window.partitionBy("method", "path"))
-    return profile.withColumn("conflicting", types > 1)
+    return per_span.groupBy("event_date").agg(*sums(*per_span.columns[3:]))
 
 
 def delivery_lag_daily(routed: DataFrame, promised: timedelta = timedelta(minutes=2)) -> DataFrame:
-    """Per date and product, the deliveries that took longer than `promised` or came early, and exact lag percentiles."""
+    """Per date and product, the deliveries that came later than `promised` or early, and exact lag percentiles."""
     lag = micros_between("entry_time", "receive_time").alias("lag")
     histogram = routed.dropna(subset="entry_time").groupBy("event_date", "product", lag).count()
     return (
@@ -112,18 +70,18 @@ def source_availability(warehouse: DataFrame, routes: Sequence[Route]) -> DataFr
 def reconcile(archive: DataFrame, warehouse: DataFrame) -> DataFrame:
     """The entries that the two sources hold unequally often, on the dates that both cover."""
     identity = ["insert_id", "entry_time"]
-    sums = [F.sum(name).alias(name) for name in ("archive_copies", "warehouse_copies")]
+    totals = sums("archive_copies", "warehouse_copies")
     copies = (
         archive.selectExpr(*identity, "1 AS archive_copies", "0 AS warehouse_copies")
         .unionByName(warehouse.selectExpr(*identity, "0 AS archive_copies", "1 AS warehouse_copies"))
         .dropna(subset="entry_time")
         .groupBy(*identity)
-        .agg(*sums)
+        .agg(*totals)
     )
     # The entries that agree shrink to one row per date, which is enough to tell that the date is covered.
     differing = F.when(F.col("archive_copies") != F.col("warehouse_copies"), F.struct(*identity)).alias("entry")
     findings = measure(
-        copies.groupBy(utc_date("entry_time").alias("event_date"), differing).agg(*sums),
+        copies.groupBy(utc_date("entry_time").alias("event_date"), differing).agg(*totals),
         archive_dates=F.expr("collect_set(if(archive_copies > 0, event_date, NULL))"),
         warehouse_dates=F.expr("collect_set(if(warehouse_copies > 0, event_date, NULL))"),
     )

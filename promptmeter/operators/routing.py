@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from promptmeter.catalog import DEFAULT_ROUTES, Route
 from promptmeter.functions import fields
-from promptmeter.functions.documents import parse_objects
-from promptmeter.functions.text import translated
-from promptmeter.functions.times import utc_date
+from promptmeter.functions.documents import evaluated_once, parse_objects
+from promptmeter.sources.routed import with_route
 
 # Searching a payload for more words than this costs about as much as parsing it.
 _MAX_SEARCH_WORDS = 3
@@ -22,7 +21,8 @@ _MAX_SEARCH_WORDS = 3
 
 def parse_entries(entries: DataFrame) -> DataFrame:
     """Add the parsed `payload` and its `method_name`. Both are null if `json_payload` is no JSON object."""
-    return parse_objects(entries, "json_payload", fields.PAYLOAD.column).withColumn("method_name", fields.method())
+    parsed = parse_objects(entries, "json_payload", fields.PAYLOAD.column)
+    return parsed.withColumn("method_name", evaluated_once(fields.method()))
 
 
 def filter_log(entries: DataFrame, log_name: str) -> DataFrame:
@@ -53,17 +53,11 @@ def may_hold(values: Sequence[str]) -> Column:
 
 
 def route_by_method(entries: DataFrame, log_name: str, routes: Sequence[Route] = DEFAULT_ROUTES) -> DataFrame:
-    """The raw entries of one log whose method has a route, parsed and tagged with `product` and `event_date`."""
+    """The raw entries of one log whose method has a route, parsed and tagged by `with_route`."""
     listed = filter_methods(parse_entries(filter_log(entries, log_name)), [route.method_name for route in routes])
     return with_route(listed, routes)
 
 
-def with_route(entries: DataFrame, routes: Sequence[Route]) -> DataFrame:
-    """Add the `product` of each entry's `method_name` and the `event_date` of its own time, not of its arrival."""
-    products = {route.method_name: route.product for route in routes}
-    return entries.withColumns({"product": translated("method_name", products), "event_date": utc_date("entry_time")})
-
-
 def unrouted_entries(entries: DataFrame, log_name: str, routes: Sequence[Route] = DEFAULT_ROUTES) -> DataFrame:
     """Exactly the raw entries that `route_by_method` drops, each with the first `reason` that applies."""
     reason = (

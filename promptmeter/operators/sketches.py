@@ -82,7 +82,9 @@ def frequent_queries(entries: DataFrame, share: float = 0.002) -> DataFrame:
     is off by at most 3.5 / m of the total, which m is chosen to keep under a quarter of `share`.
     """
     tracked, listed = math.ceil(14 / share), math.ceil(2 / share)
-    asked = entries.where(F.col("method_name") != UI_EVENT_METHOD).select(evaluated_once(fields.user_query()).alias("query"))
+    asked = entries.where(F.col("method_name") != UI_EVENT_METHOD).select(
+        evaluated_once(fields.user_query()).alias("query")
+    )
     groups = (
         asked.where(is_reportable(F.col("query")))
         .withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)

@@ -51,7 +51,9 @@ def span_tree_depths(spans: DataFrame) -> DataFrame:
 
 
 def _jump(climbing: DataFrame, ancestors: DataFrame, ancestor_bytes: int) -> DataFrame:
-    above = ancestors.selectExpr("trace_id", "span_id AS via_id", "struct(status, top_span_id, depth, next_id) AS above")
+    above = ancestors.selectExpr(
+        "trace_id", "span_id AS via_id", "struct(status, top_span_id, depth, next_id) AS above"
+    )
     joined = lookup_join(
         climbing.selectExpr(*_SPAN, "top_span_id", "depth", "next_id AS via_id"),
         above,
@@ -104,7 +106,9 @@ def _sums_below(weights: DataFrame) -> DataFrame:
         step = _hand_up(step)
         receivers = step.table.where("new_calls IS NOT NULL")
         own = "new_tokens" if received is None else "0L"
-        handed = receivers.selectExpr(*_SPAN, f"{own} AS own_tokens", "new_calls AS calls", "new_tokens AS total_tokens")
+        handed = receivers.selectExpr(
+            *_SPAN, f"{own} AS own_tokens", "new_calls AS calls", "new_tokens AS total_tokens"
+        )
         received = handed if received is None else received.unionByName(handed)
         only_cycles_left = step.metrics["receivers"] == receivers_before and not step.metrics["lowered"]
         if only_cycles_left or not step.metrics["climbing"]:
@@ -117,7 +121,9 @@ def _sums_below(weights: DataFrame) -> DataFrame:
 
 def _hand_up(step: Measured) -> Measured:
     """One doubling. `lowest` is the smallest id among the ancestors passed so far, which ends up naming a cycle."""
-    climbing = step.table.where("ancestor IS NOT NULL").select(*_SPAN, "ancestor", "lowest", "weight", "calls", "tokens")
+    climbing = step.table.where("ancestor IS NOT NULL").select(
+        *_SPAN, "ancestor", "lowest", "weight", "calls", "tokens"
+    )
     above = climbing.selectExpr("trace_id", "span_id AS ancestor", "ancestor AS further", "lowest AS lowest_above")
     jumped = lookup_join(climbing, above, ["trace_id", "ancestor"], "inner", step.size_bytes)
     # Sums that go around a cycle keep doubling. They are replaced in the end, so they may overflow to null.

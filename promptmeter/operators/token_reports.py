@@ -11,6 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from promptmeter.frames import sums
 from promptmeter.functions import fields
 from promptmeter.functions.text import user_domain
 from promptmeter.functions.times import utc_date, utc_week
@@ -23,12 +24,8 @@ from promptmeter.sources.scratch import materialize, measure
 _CAUSES = ("attributed", "no_principal", "other_method", "no_entry")
 
 
-def _sums(*columns: str) -> list[Column]:
-    return [F.zeroifnull(F.sum(column)).alias(column) for column in columns]
-
-
 def _per_trace(calls: DataFrame, *keys: Column | str) -> DataFrame:
-    return calls.groupBy("trace_id", *keys).agg(F.count("*").alias("calls"), *_sums("tokens"))
+    return calls.groupBy("trace_id", *keys).agg(F.count("*").alias("calls"), *sums("tokens"))
 
 
 def _distinct_per_trace_and_date(calls: DataFrame) -> DataFrame:
@@ -38,9 +35,11 @@ def _distinct_per_trace_and_date(calls: DataFrame) -> DataFrame:
 
 def tokens_by_user_model(calls: DataFrame, owners: DataFrame) -> DataFrame:
     """Calls and token totals per user and model. Calls without an owner or a model group under null."""
-    per_trace = calls.groupBy("trace_id", "model").agg(F.count("*").alias("calls"), *_sums("input_tokens", "output_tokens"))
+    per_trace = calls.groupBy("trace_id", "model").agg(
+        F.count("*").alias("calls"), *sums("input_tokens", "output_tokens")
+    )
     owned = per_trace.join(owners, "trace_id", "left")
-    return owned.groupBy("user_principal", "model").agg(*_sums("calls", "input_tokens", "output_tokens"))
+    return owned.groupBy("user_principal", "model").agg(*sums("calls", "input_tokens", "output_tokens"))
 
 
 def tokens_per_prompt(calls: DataFrame, owners: DataFrame) -> DataFrame:
@@ -48,12 +47,14 @@ def tokens_per_prompt(calls: DataFrame, owners: DataFrame) -> DataFrame:
     per_model = (
         distinct_calls(calls, "model", "start_time", "input_tokens", "output_tokens")
         .groupBy("trace_id", "model")
-        .agg(F.count("*").alias("calls"), *_sums("input_tokens", "output_tokens"), F.min("start_time").alias("first_call"))
+        .agg(
+            F.count("*").alias("calls"), *sums("input_tokens", "output_tokens"), F.min("start_time").alias("first_call")
+        )
     )
     per_trace = per_model.groupBy("trace_id").agg(
-        *_sums("calls"),
+        *sums("calls"),
         F.count("model").alias("models"),
-        *_sums("input_tokens", "output_tokens"),
+        *sums("input_tokens", "output_tokens"),
         F.min("first_call").alias("first_call"),
     )
     return owners.join(per_trace, "trace_id")
@@ -66,7 +67,7 @@ def attribution_gaps(calls: DataFrame, entries: DataFrame) -> DataFrame:
     best_entry = entries.groupBy(fields.trace_id().alias("trace_id")).agg(F.min(cause_index).alias("cause_index"))
     per_trace = _per_trace(calls, utc_date("start_time").alias("event_date")).join(best_entry, "trace_id", "left")
     cause = F.get(F.lit(list(_CAUSES)), F.coalesce("cause_index", F.lit(3)))
-    return per_trace.groupBy("event_date", cause.alias("cause")).agg(*_sums("calls", "tokens"))
+    return per_trace.groupBy("event_date", cause.alias("cause")).agg(*sums("calls", "tokens"))
 
 
 def tokens_by_engine_day(calls: DataFrame, owners: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def tokens_by_engine_day(calls: DataFrame, owners: DataFrame) -> DataFrame:
     owned = _distinct_per_trace_and_date(calls).join(owners, "trace_id", "left")
     charged = materialize(
         owned.groupBy("event_date", "engine_id").agg(
-            *_sums("calls", "tokens"), F.count_distinct("user_principal").alias("users")
+            *sums("calls", "tokens"), F.count_distinct("user_principal").alias("users")
         )
     )
     days = charged.groupBy("event_date").agg(F.sum("tokens").alias("day_tokens"))
@@ -92,13 +93,13 @@ def token_subtotals(calls: DataFrame, owners: DataFrame) -> DataFrame:
     `level` has the bits 4, 2 and 1 set for those of the three that are summed over.
     """
     owned = _per_trace(calls, utc_week("start_time").alias("week"), "model").join(owners, "trace_id", "left")
-    per_user = owned.groupBy("week", "user_principal", "model").agg(*_sums("calls", "tokens"))
+    per_user = owned.groupBy("week", "user_principal", "model").agg(*sums("calls", "tokens"))
     return (
         per_user.withColumn("domain", user_domain(F.col("user_principal")))
         .cube("week", "domain", "model")
         .agg(
             F.grouping_id().cast("int").alias("level"),
-            *_sums("calls", "tokens"),
+            *sums("calls", "tokens"),
             F.count_distinct("user_principal").alias("users"),
         )
         .select("level", "week", "domain", "model", "calls", "tokens", "users")
@@ -112,7 +113,7 @@ def weekly_token_changes(calls: DataFrame, owners: DataFrame, k: int = 10) -> Da
     members = owned.selectExpr("week", "tokens", "model", "engine_id AS engine", "user_principal AS principal").unpivot(
         ["week", "tokens"], ["model", "engine", "principal"], "dimension", "member"
     )
-    weekly = measure(members.groupBy("week", "dimension", "member").agg(*_sums("tokens")), weeks=F.collect_set("week"))
+    weekly = measure(members.groupBy("week", "dimension", "member").agg(*sums("tokens")), weeks=F.collect_set("week"))
     weeks = set(weekly.metrics["weeks"])
     comparable = F.col("week").isin(sorted(week for week in weeks if week - timedelta(weeks=1) in weeks))
 
@@ -123,7 +124,7 @@ def weekly_token_changes(calls: DataFrame, owners: DataFrame, k: int = 10) -> Da
     changes = (
         both_sides.where(comparable)
         .groupBy("week", "dimension", "member")
-        .agg(*_sums("tokens", "previous_tokens"))
+        .agg(*sums("tokens", "previous_tokens"))
         .withColumn("change", F.col("tokens") - F.col("previous_tokens"))
         .where("change != 0")
     )
@@ -136,11 +137,13 @@ def token_spike_days(
 ) -> DataFrame:
     """The dates on which a user spent more than `factor` times the median of their recent active dates."""
     owned = _distinct_per_trace_and_date(calls).join(owners, "trace_id")
-    daily = owned.groupBy(F.col("user_principal").alias("principal"), "event_date").agg(*_sums("tokens"))
+    daily = owned.groupBy(F.col("user_principal").alias("principal"), "event_date").agg(*sums("tokens"))
     recent = Window.partitionBy("principal").orderBy(F.unix_date("event_date")).rangeBetween(-lookback_days, -1)
     compared = daily.withColumn("history", F.collect_list("tokens").over(recent)).selectExpr(
         *daily.columns,
         "get(sort_array(history), int((size(history) - 1) div 2)) AS usual_tokens",
         "size(history) AS history_days",
     )
-    return compared.where((F.col("history_days") >= min_history_days) & (F.col("tokens") > factor * F.col("usual_tokens")))
+    return compared.where(
+        (F.col("history_days") >= min_history_days) & (F.col("tokens") > factor * F.col("usual_tokens"))
+    )

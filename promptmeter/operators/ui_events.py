@@ -26,7 +26,7 @@ def user_events(entries: DataFrame, event_type: str | None = None) -> DataFrame:
         "user_pseudo_id": events.text("userPseudoId"),
         "user_agent": events.text("userInfo.userAgent"),
         "page_type": events.text("agentspaceInfo.agentspacePageType"),
-        "agent_id": events.text("agentspaceInfo.agentInfo.agentId"),
+        "agent_id": events.visited_agent(),
         "search_query": events.text("searchInfo.searchQuery"),
         "search_offset": events.search_offset(),
         "attribution_token": events.text("attributionToken"),

@@ -114,7 +114,9 @@ def with_resource_ids(entries: DataFrame, profile: Profile) -> DataFrame:
 
 
 def _with_texts(entries: DataFrame, profile: Profile, *columns: str) -> DataFrame:
-    return entries.withColumns({column: compiled_apart(profile.payload.text(*profile.paths[column])) for column in columns})
+    return entries.withColumns(
+        {column: compiled_apart(profile.payload.text(*profile.paths[column])) for column in columns}
+    )
 
 
 def flatten(entries: DataFrame, profile: Profile, any_case: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from promptmeter.operators import administration, agents, notebooks
-from promptmeter.operators.ui_events import page_views
 from promptmeter.plans.inputs import Inputs
 
 
@@ -21,8 +20,7 @@ def usage_around_admin_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def agent_name_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each agent's names over time, with the page views that it got under each."""
-    entries = Inputs(spark, folder).activity()
-    return agents.agent_name_history(agents.agent_namings(entries), page_views(entries))
+    return agents.agent_name_history(Inputs(spark, folder).activity())
 
 
 def notebook_lifecycle(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,9 @@ from promptmeter.sources.appends import AppendTable
 from promptmeter.sources.scratch import scratch_path
 
 
-def approx_kpis_by_period(spark: SparkSession, folder: str, output: str | None = None, load_id: str = "initial") -> DataFrame:
+def approx_kpis_by_period(
+    spark: SparkSession, folder: str, output: str | None = None, load_id: str = "initial"
+) -> DataFrame:
     """Store a small summary per date, once per `load_id`, and answer days, weeks, months and all time from those."""
     daily = AppendTable(spark, output or scratch_path(spark, "daily-sketches"), sketches.DAILY_SKETCH_SCHEMA)
     daily.append(sketches.daily_sketches(Inputs(spark, folder).assistant()), load_id)

@@ -21,7 +21,7 @@ def user_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
 def user_usage_profile(spark: SparkSession, folder: str) -> DataFrame:
     """One row per user across the assistant, notebooks and model tokens."""
     inputs = Inputs(spark, folder)
-    return audience.user_usage_profile(inputs.routed(), inputs.calls(), inputs.owners(), inputs.routes)
+    return audience.user_usage_profile(inputs.routed(), inputs.calls())
 
 
 def session_summaries(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from promptmeter.maintenance.dashboard_store import DashboardStore
 from promptmeter.operators import dashboard
-from promptmeter.operators.agents import agent_names
-from promptmeter.operators.views import activity_logs
 from promptmeter.plans.inputs import Inputs
 from promptmeter.sources.scratch import scratch_path
 
 
 def dashboard_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The four all-time headline counts: rows of the activity view, users, sessions and engines."""
-    return dashboard.kpis(_activity(spark, folder)).drop("position")
+    return dashboard.kpis(_activity(spark, folder, "userIamPrincipal", "session_id")).drop("position")
 
 
 def tokens_by_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,22 +27,23 @@ def daily_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the activity view on each of its earliest 30 dates."""
-    return dashboard.daily_volume(_activity(spark, folder)).drop("position")
+    return dashboard.daily_volume(_activity(spark, folder, "timestamp")).drop("position")
 
 
 def top_users(spark: SparkSession, folder: str) -> DataFrame:
     """The five most active principals."""
-    return dashboard.top_users(_activity(spark, folder)).drop("position")
+    return dashboard.top_users(_activity(spark, folder, "userIamPrincipal")).drop("position")
 
 
 def top_queries(spark: SparkSession, folder: str) -> DataFrame:
     """The eight most frequent prompts and searches."""
-    return dashboard.top_queries(_activity(spark, folder)).drop("position")
+    return dashboard.top_queries(_activity(spark, folder, "userQuery")).drop("position")
 
 
 def recent_activity(spark: SparkSession, folder: str) -> DataFrame:
     """The five-row activity feed, by time of day."""
-    return dashboard.recent_activity(_activity(spark, folder)).drop("position")
+    activity = _activity(spark, folder, "userIamPrincipal", "userQuery", "methodName", "timestamp")
+    return dashboard.recent_activity(activity).drop("position")
 
 
 def dashboard_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -57,9 +56,9 @@ def dashboard_as_captioned(spark: SparkSession, folder: str, output: str | None
     return _refresh(spark, folder, output, as_captioned=True)
 
 
-def _activity(spark: SparkSession, folder: str) -> DataFrame:
-    assistant = Inputs(spark, folder).assistant()
-    return dashboard.weigh_by_names(activity_logs(assistant, any_case=True), agent_names(assistant))
+def _activity(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    rows = dashboard.dashboard_rows(Inputs(spark, folder).assistant(), ["engine_id", *columns])
+    return dashboard.weigh_by_names(rows)
 
 
 def _refresh(spark: SparkSession, folder: str, output: str | None, as_captioned: bool) -> DataFrame:

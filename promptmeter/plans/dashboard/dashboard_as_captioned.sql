@@ -27,7 +27,8 @@ results AS (
         json_object('date', event_date, 'total_tokens', sum(tokens)::BIGINT)
     FROM model_calls WHERE event_date IS NOT NULL GROUP BY event_date
     UNION ALL
-    SELECT 'daily_volume', row_number() OVER (ORDER BY event_date), json_object('date', event_date, 'count', n) FROM days
+    SELECT 'daily_volume', row_number() OVER (ORDER BY event_date), json_object('date', event_date, 'count', n)
+        FROM days
     UNION ALL
     SELECT 'top_users', row_number() OVER (ORDER BY n DESC, name) AS position,
         json_object('user', coalesce(nullif(split_part(name, '@', 1), ''), name), 'count', n)

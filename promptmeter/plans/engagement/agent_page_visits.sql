@@ -1,4 +1,5 @@
-SELECT agent_id, coalesce(display_name, agent_id) AS agent_name, count(*) AS visits, count(DISTINCT principal) AS visitors
+SELECT agent_id, coalesce(display_name, agent_id) AS agent_name, count(*) AS visits,
+    count(DISTINCT principal) AS visitors
 FROM page_views
 LEFT JOIN (
     SELECT agent_id, display_name FROM agent_directory WHERE display_name IS NOT NULL

@@ -1,5 +1,6 @@
 WITH impressions AS (
-    SELECT principal, unnest(documents) AS document, generate_subscripts(documents, 1) + coalesce(search_offset, 0) AS place
+    SELECT principal, unnest(documents) AS document,
+        generate_subscripts(documents, 1) + coalesce(search_offset, 0) AS place
     FROM ui_events WHERE event_type = 'search'
 )
 SELECT regexp_extract_all(document, '/dataStores/([^/]+)', 1)[1] AS data_store,

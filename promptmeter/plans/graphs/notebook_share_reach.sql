@@ -9,6 +9,7 @@ reached AS (
     SELECT notebook_id, principal, 0 AS hops
     FROM notebook_entries WHERE method = 'CreateNotebook' AND notebook_id IS NOT NULL AND principal IS NOT NULL
     UNION
-    SELECT notebook_id, recipient, hops + 1 FROM reached JOIN counted USING (notebook_id, principal) WHERE hops < longest
+    SELECT notebook_id, recipient, hops + 1
+        FROM reached JOIN counted USING (notebook_id, principal) WHERE hops < longest
 )
 SELECT notebook_id, principal, min(hops) AS hops FROM reached GROUP BY 1, 2

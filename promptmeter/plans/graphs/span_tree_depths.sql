@@ -1,5 +1,6 @@
 WITH RECURSIVE placed AS (
-    SELECT trace_id, span_id, if(parent_span_id IS NULL, 'rooted', 'orphaned') AS status, span_id AS top_span_id, 0 AS depth
+    SELECT trace_id, span_id, if(parent_span_id IS NULL, 'rooted', 'orphaned') AS status, span_id AS top_span_id,
+        0 AS depth
     FROM distinct_spans s
     WHERE NOT EXISTS (FROM distinct_spans up WHERE up.trace_id = s.trace_id AND up.span_id = s.parent_span_id)
     UNION ALL

@@ -18,21 +18,27 @@ from promptmeter.sources.scratch import scratch_path
 FIRST_LOAD = "initial"
 
 
-def route_entries_to_tables(spark: SparkSession, folder: str, output: str | None = None, load_id: str = FIRST_LOAD) -> DataFrame:
+def route_entries_to_tables(
+    spark: SparkSession, folder: str, output: str | None = None, load_id: str = FIRST_LOAD
+) -> DataFrame:
     """Store the routed entries by product, method and date, once per `load_id`, and return the stored table."""
     output = output or scratch_path(spark, "routed")
     write_routed(Inputs(spark, folder).routed(), output, load_id)
     return read_routed(spark, output).drop("origin")
 
 
-def archive_entries_hourly(spark: SparkSession, folder: str, output: str | None = None, load_id: str = FIRST_LOAD) -> DataFrame:
+def archive_entries_hourly(
+    spark: SparkSession, folder: str, output: str | None = None, load_id: str = FIRST_LOAD
+) -> DataFrame:
     """Archive the whole activity log as hourly JSON files, once per `load_id`, and return them as read back."""
     output = output or scratch_path(spark, "archive")
     write_archive(Inputs(spark, folder).activity(), output, load_id)
     return archive_listing(read_hourly_archive(spark, output))
 
 
-def quarantine_unrouted_entries(spark: SparkSession, folder: str, output: str | None = None, load_id: str = FIRST_LOAD) -> DataFrame:
+def quarantine_unrouted_entries(
+    spark: SparkSession, folder: str, output: str | None = None, load_id: str = FIRST_LOAD
+) -> DataFrame:
     """Keep every entry that routing would silently drop, with the reason."""
     inputs = Inputs(spark, folder)
     quarantine = quarantine_table(spark, output or scratch_path(spark, "quarantine"))
@@ -49,7 +55,8 @@ def deploy_end_to_end(spark: SparkSession, folder: str, output: str | None = Non
 
 def migrate_warehouse_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Move the warehouse's history into the routed table, and return it with each entry's principal and query."""
-    migrated = migrate_warehouse(Inputs(spark, folder).warehouse(), output or scratch_path(spark, "routed")).drop("origin")
+    inputs, output = Inputs(spark, folder), output or scratch_path(spark, "routed")
+    migrated = migrate_warehouse(inputs.warehouse(), output, inputs.routes).drop("origin")
     return parse_entries(migrated).select(
         *migrated.columns, fields.principal().alias("principal"), fields.user_query().alias("user_query")
     )
@@ -59,7 +66,9 @@ def backfill_from_archive(spark: SparkSession, folder: str, output: str | None =
     """Store the routed entries, add those that only the archive holds, and list all with their origin."""
     inputs, output = Inputs(spark, folder), output or scratch_path(spark, "routed")
     write_routed(inputs.routed(), output, FIRST_LOAD)
-    backfill(parse_lines(inputs.archive_lines()), output, f"{output}/_bad_lines/archive", inputs.log_name, inputs.routes)
+    backfill(
+        parse_lines(inputs.archive_lines()), output, f"{output}/_bad_lines/archive", inputs.log_name, inputs.routes
+    )
     return parse_entries(read_routed(spark, output)).select(
         "insert_id", "entry_time", "product", "method", fields.principal().alias("principal"), "origin"
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from promptmeter.maintenance.history import routable_lines
-from promptmeter.operators import quality
+from promptmeter.operators import payload_shapes, quality
 from promptmeter.plans.inputs import Inputs
 from promptmeter.sources.archive import parse_lines
 
@@ -30,7 +30,7 @@ def model_call_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def payload_schema_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Every payload path and JSON type per method, to reveal schema drift and type conflicts."""
-    return quality.payload_schema_profile(Inputs(spark, folder).activity())
+    return payload_shapes.payload_schema_profile(Inputs(spark, folder).activity())
 
 
 def delivery_lag_daily(spark: SparkSession, folder: str) -> DataFrame:

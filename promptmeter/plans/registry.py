@@ -22,7 +22,20 @@ from promptmeter.plans import (
     views,
 )
 
-TOPICS = (ingestion, views, dashboard, tokens, audience, engagement, administration, quality, graphs, approximate, learned, live)
+TOPICS = (
+    ingestion,
+    views,
+    dashboard,
+    tokens,
+    audience,
+    engagement,
+    administration,
+    quality,
+    graphs,
+    approximate,
+    learned,
+    live,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job

@@ -7,7 +7,8 @@ parsed_lines AS (
 ),
 timed_lines AS (
     SELECT *,
-        CASE WHEN regexp_full_match(line ->> '$.timestamp', '(?i)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)')
+        CASE WHEN regexp_full_match(line ->> '$.timestamp',
+            '(?i)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)')
             THEN try_cast(regexp_replace(upper(line ->> '$.timestamp'), '(\.\d{6})\d+', '\1') AS TIMESTAMPTZ)
         END AS entry_time
     FROM parsed_lines
@@ -63,7 +64,8 @@ payload_paths AS (
                  json_value(p, '$.logMetadata.serviceLabel') ->> '$') AS service_label,
         coalesce(json_value(p, '$.logmetadata.servicename') ->> '$',
                  json_value(p, '$.logMetadata.serviceName') ->> '$') AS service_name,
-        coalesce(json_value(p, '$.logmetadata.name') ->> '$', json_value(p, '$.logMetadata.name') ->> '$') AS logged_name,
+        coalesce(json_value(p, '$.logmetadata.name') ->> '$',
+            json_value(p, '$.logMetadata.name') ->> '$') AS logged_name,
         coalesce(json_value(p, '$.useriamprincipal') ->> '$', json_value(p, '$.userIamPrincipal') ->> '$') AS principal,
         coalesce(json_value(p, '$.servicetextreply') ->> '$', json_value(p, '$.serviceTextReply') ->> '$') AS reply,
         coalesce(json_value(p, '$.response.assisttoken') ->> '$',
@@ -105,7 +107,8 @@ entry_fields AS (
                  regexp_extract_all(voted_session, '/sessions/([^/]+)', 1)[1]) AS session_id,
         regexp_extract_all(answer_name, '/assistAnswers/([^/]+)', 1)[1] AS answer_id,
         coalesce(regexp_extract_all(response_name, '/agents/([^/]+)', 1)[1],
-                 regexp_extract_all(json_value(p, '$.request.agent.name') ->> '$', '/agents/([^/]+)', 1)[1]) AS agent_id,
+                 regexp_extract_all(json_value(p, '$.request.agent.name') ->> '$', '/agents/([^/]+)',
+                     1)[1]) AS agent_id,
         coalesce(regexp_extract_all(request_name, '/notebooks/([^/]+)', 1)[1],
                  regexp_extract_all(response_name, '/notebooks/([^/]+)', 1)[1]) AS notebook_id,
         log_name = 'projects/demo-corp/logs/assist.example%2Fuser_activity' AS in_activity_log
@@ -164,7 +167,8 @@ ui_events AS (
                  json_value(up, '$.feedback.llmModelVersion') ->> '$') AS model_version,
         [json_value(item, '$') ->> '$' FOR item IN CASE
             WHEN json_type(lo, '$.feedback.reasons') = 'ARRAY' THEN json_extract(lo, '$.feedback.reasons[*]')
-            WHEN json_type(up, '$.feedback.reasons') = 'ARRAY' THEN json_extract(up, '$.feedback.reasons[*]') END] AS reasons,
+            WHEN json_type(up, '$.feedback.reasons') = 'ARRAY' THEN json_extract(up, '$.feedback.reasons[*]')
+            END] AS reasons,
         coalesce(json_value(lo, '$.feedback.comment') ->> '$', json_value(up, '$.feedback.comment') ->> '$') AS comment,
         regexp_extract_all(voted_session, '/sessions/([^/]+)', 1)[1] AS session_id,
         coalesce(json_value(lo, '$.feedback.conversationinfo.assisttoken') ->> '$',

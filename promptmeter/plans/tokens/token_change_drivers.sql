@@ -6,7 +6,8 @@ members AS (
 ),
 compared AS (
     SELECT week, dimension, member,
-        sum(if(call_week = week, spent, 0))::BIGINT AS tokens, sum(if(call_week < week, spent, 0))::BIGINT AS previous_tokens
+        sum(if(call_week = week, spent, 0))::BIGINT AS tokens,
+        sum(if(call_week < week, spent, 0))::BIGINT AS previous_tokens
     FROM (SELECT week FROM owned INTERSECT SELECT week + 7 FROM owned)
     JOIN members ON call_week BETWEEN week - 7 AND week
     GROUP BY 1, 2, 3

@@ -26,7 +26,9 @@ def activity_view(spark: SparkSession, folder: str) -> DataFrame:
 def activity_latest_agent_name(spark: SparkSession, folder: str) -> DataFrame:
     """Each assistant entry exactly once, with the name of the latest agent created in its engine."""
     assistant = Inputs(spark, folder).assistant()
-    entries = assistant.select("insert_id", "entry_time", F.col("method_name").alias("method"), fields.engine().alias("engine_id"))
+    entries = assistant.select(
+        "insert_id", "entry_time", F.col("method_name").alias("method"), fields.engine().alias("engine_id")
+    )
     return agents.with_agent_names(entries, agents.agent_names(assistant, one_per_engine=True))
 
 
@@ -53,7 +55,7 @@ def recent_token_usage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_activity_view(spark: SparkSession, folder: str) -> DataFrame:
-    """The activity view over the warehouse's shards, typed table and old searches. Published as `warehouse_activity`."""
+    """The activity view over all assistant history in the warehouse. Published as `warehouse_activity`."""
     entries = parse_entries(Inputs(spark, folder).warehouse(ASSISTANT))
     return publish(agents.activity_view(entries), "warehouse_activity")
 

@@ -53,7 +53,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
-    ordered = edges.where("node != target").selectExpr("least(node, target) AS node", "greatest(node, target) AS target")
+    ordered = edges.where("node != target").selectExpr(
+        "least(node, target) AS node", "greatest(node, target) AS target"
+    )
     return ordered.distinct()
 
 
@@ -90,9 +92,8 @@ def page_rank(
     totals = links.groupBy("node").agg(F.sum("weight").alias("total"))
     shares = lookup_join(links, totals, ["node"]).selectExpr("node", "target", "weight / total AS share")
     # A link of share 0 from each node to itself keeps nodes that nothing leads to in every step.
-    graph = measure(
-        shares.unionByName(nodes.selectExpr("node", "node AS target", "0D AS share")), nodes=F.expr("count_if(share = 0)")
-    )
+    loops = nodes.selectExpr("node", "node AS target", "0D AS share")
+    graph = measure(shares.unionByName(loops), nodes=F.expr("count_if(share = 0)"))
     if not graph.rows:
         return graph.table.selectExpr("node", "share AS score")
     iterate = _iterate_in_memory if graph.size_bytes <= small_graph_bytes else _iterate_with_joins

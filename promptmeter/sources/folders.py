@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from promptmeter.frames import empty_table
 from promptmeter.session import session_settings
 
 # Spark starts a task for each folder it lists. That pays off on a remote store but not on a mounted file system.
@@ -98,11 +98,6 @@ class Folder:
         return self._file_system.makeQualified(self._location)
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """No rows, with the columns of `schema`."""
-    return spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)
-
-
 def read_if_present(spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
     """The table at `path`, or no rows if nothing has been written there yet."""
     folder = Folder(spark, path)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promptmeter.catalog import Route
+from promptmeter.functions.text import translated
+from promptmeter.functions.times import utc_date
 from promptmeter.sources.appends import AppendTable
 
 Origin = Literal["live", "archive", "warehouse"]
@@ -17,15 +21,28 @@ _SCHEMA = (
 )
 
 
+def with_route(entries: DataFrame, routes: Sequence[Route], by: str = "method_name") -> DataFrame:
+    """Add where each entry is stored: its `product`, its `method` in lower case, and the `event_date` of its own time.
+
+    `by` is the column that finds the route, either `method_name` or `dataset_name`.
+    """
+    return entries.withColumns(
+        {
+            "product": translated(by, {getattr(route, by): route.product for route in routes}),
+            "method": translated(by, {getattr(route, by): route.method_name.lower() for route in routes}),
+            "event_date": utc_date("entry_time"),
+        }
+    )
+
+
 def routed_table(spark: SparkSession, path: str) -> AppendTable:
     """The routed table at `path`. The live log, backfills and migrations all append to this one layout."""
     return AppendTable(spark, path, _SCHEMA, ("product", "method", "event_date"))
 
 
 def write_routed(routed: DataFrame, path: str, load_id: str, origin: Origin = "live") -> None:
-    """Append routed entries once per `load_id`, under their method in lower case."""
-    stored = routed.withColumns({"method": F.lower("method_name"), "origin": F.lit(origin)})
-    routed_table(routed.sparkSession, path).append(stored, load_id)
+    """Append routed entries, once per `load_id`."""
+    routed_table(routed.sparkSession, path).append(routed.withColumn("origin", F.lit(origin)), load_id)
 
 
 def read_routed(spark: SparkSession, path: str) -> DataFrame:

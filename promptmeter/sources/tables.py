@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from promptmeter.catalog import DEFAULT_ROUTES, Route, load_routes
 from promptmeter.sources import schemas
 from promptmeter.sources.folders import Folder
-from promptmeter.sources.warehouse import LEGACY_SHARDS, Export
+from promptmeter.sources.warehouse import ACTIVITY_SHARDS, LEGACY_SHARDS, Export
 
 FILES_PER_BATCH_SETTING = "spark.promptmeter.filesPerBatch"
 _DEFAULT_FILES_PER_BATCH = 10_000
@@ -48,7 +48,9 @@ def _read(spark: SparkSession, path: str, schema: str, file_format: str = "parqu
         return spark.read.load(path, file_format, schema, mode="FAILFAST")
     # A stream refuses the path of a single file but takes a pattern, so the name is given as a pattern for itself.
     parent, slash, name = path.rstrip("/").rpartition("/")
-    return spark.readStream.load(f"{parent}{slash}{{{name}}}", file_format, schema, mode="FAILFAST", **stream_options(spark))
+    return spark.readStream.load(
+        f"{parent}{slash}{{{name}}}", file_format, schema, mode="FAILFAST", **stream_options(spark)
+    )
 
 
 @dataclass(frozen=True)
@@ -89,7 +91,7 @@ class Tables:
     @property
     def typed_chat_export(self) -> Export:
         """The warehouse's table of streamed chat calls, whose payload is a struct."""
-        return Export((self._path("stream_assist_rows"),), "assistant_raw_streamassist")
+        return Export((self._path("stream_assist_rows"),), "assistant_raw_streamassist", ACTIVITY_SHARDS)
 
     @property
     def warehouse_exports(self) -> list[Export]:

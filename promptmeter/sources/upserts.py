@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from promptmeter.sources.folders import Folder, empty_table, write_files
+from promptmeter.frames import empty_table
+from promptmeter.sources.folders import Folder, write_files
 
 _FULL_COPY = "_full_copy"
 

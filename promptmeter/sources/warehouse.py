@@ -8,16 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from promptmeter.catalog import Route
-from promptmeter.functions.text import translated
-from promptmeter.functions.times import utc_date
-from promptmeter.sources.folders import Folder, empty_table
+from promptmeter.frames import empty_table, union_all
+from promptmeter.sources.folders import Folder
 from promptmeter.sources.schemas import WAREHOUSE_ROWS
 
 ACTIVITY_SHARDS = "activity"
@@ -28,8 +26,8 @@ LEGACY_SHARDS = "activity_legacy"
 class Export:
     """Parquet files that share a payload type.
 
-    `dataset_name` and `shard_name` stand in where the files have no such column. Without either a column or a value,
-    the shard is named after the file's folder.
+    A `dataset_name` or `shard_name` given here holds for all their rows. Otherwise it is read from the column of that
+    name, and a shard without such a column is named after the file's folder.
     """
 
     patterns: tuple[str, ...]
@@ -55,38 +53,24 @@ def read_shards(spark: SparkSession, export: Export) -> DataFrame | None:
     rows = spark.read.parquet(*paths, mergeSchema=True)
     payload = "json_payload" if "json_payload" in rows.columns else "payload"
     is_text = isinstance(rows.schema[payload].dataType, StringType)
-    folder_name = F.element_at(F.split("_metadata.file_path", "/"), -2)
-    stand_ins = {
-        "dataset_name": F.lit(export.dataset_name),
-        "shard_name": F.lit(export.shard_name) if export.shard_name else folder_name,
-        "trace": F.lit(None),
+    known = {
+        "trace": F.lit(None).cast("string"),
+        "shard_name": F.element_at(F.split("_metadata.file_path", "/"), -2),
+        **{name: F.col(name) for name in rows.columns},
+        **{name: F.lit(value) for name in ("dataset_name", "shard_name") if (value := getattr(export, name))},
+        "json_payload": F.col(payload) if is_text else F.to_json(payload, {"ignoreNullFields": "false"}),
     }
-    return rows.select(
-        "insert_id",
-        "entry_time",
-        *[name if name in rows.columns else value.cast("string").alias(name) for name, value in stand_ins.items()],
-        (F.col(payload) if is_text else F.to_json(payload, {"ignoreNullFields": "false"})).alias("json_payload"),
-    )
+    return rows.select(*[known[name].alias(name) for name in StructType.fromDDL(WAREHOUSE_ROWS).names])
 
 
 def read_available(spark: SparkSession, exports: Iterable[Export]) -> DataFrame:
     """The union of the exports that exist, repeats kept. It has its full schema even if none does."""
     found = [rows for export in exports if (rows := read_shards(spark, export)) is not None]
-    return reduce(lambda united, rows: united.unionByName(rows), found, empty_table(spark, WAREHOUSE_ROWS))
+    return union_all(found or [empty_table(spark, WAREHOUSE_ROWS)])
 
 
 def read_warehouse(spark: SparkSession, exports: Iterable[Export], routes: Sequence[Route]) -> DataFrame:
-    """The raw entries in the activity shards of the routed datasets. Shards of export errors stay behind.
-
-    `product` and `method_name` are those of the dataset's route, whatever the payload says.
-    """
-    methods = {route.dataset_name: route.method_name for route in routes}
-    rows = read_available(spark, [export for export in exports if export.dataset_name in (None, *methods)])
-    wanted = F.col("dataset_name").isin(list(methods)) & F.col("shard_name").startswith(ACTIVITY_SHARDS)
-    return rows.where(wanted).withColumns(
-        {
-            "product": translated("dataset_name", {route.dataset_name: route.product for route in routes}),
-            "method_name": translated("dataset_name", methods),
-            "event_date": utc_date("entry_time"),
-        }
-    )
+    """The raw entries in the activity shards of the routed datasets. Shards of export errors stay behind."""
+    datasets = [route.dataset_name for route in routes]
+    rows = read_available(spark, [export for export in exports if export.dataset_name in (None, *datasets)])
+    return rows.where(F.col("dataset_name").isin(datasets) & F.col("shard_name").startswith(ACTIVITY_SHARDS))

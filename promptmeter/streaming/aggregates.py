@@ -28,7 +28,9 @@ class LiveDailySeries(LiveAggregate):
 
     def prepare(self, entries: DataFrame, calls: DataFrame) -> DataFrame:
         counted = entries.selectExpr("entry_time AS time", "1L AS count", "0L AS total_tokens").unionByName(
-            calls.selectExpr("start_time AS time", "0L AS count", "zeroifnull(input_tokens + output_tokens) AS total_tokens")
+            calls.selectExpr(
+                "start_time AS time", "0L AS count", "zeroifnull(input_tokens + output_tokens) AS total_tokens"
+            )
         )
         if self.delay:
             counted = counted.withWatermark("time", self.delay)

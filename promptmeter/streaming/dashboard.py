@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promptmeter.functions.times import utc_midnight
 from promptmeter.maintenance.dashboard_store import DashboardStore
 from promptmeter.operators import dashboard
-from promptmeter.operators.agents import CREATION_COLUMNS, created_names
+from promptmeter.operators.agents import CREATION_COLUMNS
 from promptmeter.sources.scratch import materialize
 from promptmeter.sources.upserts import UpsertTable
 from promptmeter.streaming.live import LiveTable
@@ -45,8 +45,7 @@ class LiveDashboard(LiveTable):
         self._tallies.upsert(_tally(rows.where("NOT is_call")), number)
         self._usage.upsert(dashboard.usage_totals(rows.where("is_call")), number)
 
-        tallies = materialize(self._tallies.read())
-        weighed = dashboard.weigh_by_names(tallies, created_names(tallies))
+        weighed = dashboard.weigh_by_names(self._tallies.read())
         # Every entry is in one user tally and one session tally, and must count once.
         users_and_sessions = weighed.where("kind IN ('user', 'session')").withColumn(
             "weight", F.expr("if(kind = 'user', weight, 0)")
@@ -79,18 +78,22 @@ class LiveDashboard(LiveTable):
     @property
     def _usage(self) -> UpsertTable:
         schema = dashboard.USAGE_TOTALS_SCHEMA
-        return UpsertTable(self.spark, f"{self.path}/usage", schema, ("model", "start_time"), merge=dashboard.usage_totals)
+        return UpsertTable(
+            self.spark, f"{self.path}/usage", schema, ("model", "start_time"), merge=dashboard.usage_totals
+        )
 
 
 def _tally(activity: DataFrame) -> DataFrame:
-    """Rows shaped like `activity` that keep only the columns of their `kind`, and the batch's best feed rows in full."""
-    by_kind = activity.withColumn("timestamp", utc_midnight("timestamp")).withColumn("kind", F.explode(F.lit(list(_TALLIED))))
-    kept = [
-        F.when(F.col("kind").isin([kind for kind, tallied in _TALLIED.items() if key in tallied]), F.col(key)).alias(key)
-        for key in _KEYS[1:]
-    ]
+    """Weighted rows that keep only the columns of their `kind`, and the batch's best feed rows in full."""
+    daily = activity.withColumn("timestamp", utc_midnight("timestamp"))
+    counted = daily.withColumn("kind", F.explode(F.lit(list(_TALLIED)))).select("kind", *map(_if_tallied, _KEYS[1:]))
     feed = dashboard.feed_candidates(activity).withColumn("kind", F.lit("feed")).select(*_KEYS)
-    return _add_weights(by_kind.select("kind", *kept).unionByName(feed).withColumn("weight", F.lit(1)))
+    return _add_weights(counted.unionByName(feed).withColumn("weight", F.lit(1)))
+
+
+def _if_tallied(column: str) -> Column:
+    kinds = [kind for kind, columns in _TALLIED.items() if column in columns]
+    return F.when(F.col("kind").isin(kinds), F.col(column)).alias(column)
 
 
 def _add_weights(tallies: DataFrame) -> DataFrame:

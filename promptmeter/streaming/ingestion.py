@@ -22,7 +22,7 @@ class LiveRouting(LiveTable):
     """The routed table, fed by a stream of routed entries. A late entry lands under its own date."""
 
     def prepare(self, routed: DataFrame) -> DataFrame:
-        return routed.select("insert_id", "product", "method_name", "event_date", "entry_time", "trace", "json_payload")
+        return routed.select("insert_id", "product", "method", "event_date", "entry_time", "trace", "json_payload")
 
     def store(self, batch: DataFrame, number: int) -> None:
         write_routed(batch, self.path, load_id(number))
@@ -58,7 +58,7 @@ class LiveUniqueEntries(LiveTable):
         return entries.select(*ENTRY_IDENTITY, "receive_time", "trace", "json_payload", date)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        new = missing_rows(materialize(batch), self._table, ENTRY_IDENTITY, first_by=["receive_time"])
+        new = missing_rows(batch, self._table, ENTRY_IDENTITY, first_by=["receive_time"])
         self._table.append(new, load_id(number))
 
     def read(self) -> DataFrame:

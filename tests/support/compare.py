@@ -78,13 +78,14 @@ def _type_name(kind: pa.DataType) -> str:
 
 
 def _sorted_rows(table: pa.Table, as_json) -> list[tuple]:
-    columns = [
-        [text and json.dumps(json.loads(text, parse_int=float), sort_keys=True) for text in values] if name in as_json else values
-        for name, values in table.to_pydict().items()
-    ]
+    columns = [map(_canonical, values) if name in as_json else values for name, values in table.to_pydict().items()]
     return sorted(zip(*columns), key=lambda row: [(v is None, str(v)) for v in row if not isinstance(v, float)])
 
 
+def _canonical(text: str | None) -> str | None:
+    return text and json.dumps(json.loads(text, parse_int=float), sort_keys=True)
+
+
 def _equal(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)

@@ -23,7 +23,9 @@ def _texts(*names: str) -> dict[str, pa.DataType]:
     return dict.fromkeys(names, _TEXT)
 
 
-_HEAD = {"logmetadata": pa.struct(_texts("methodname", "servicelabel", "servicename", "name")), "useriamprincipal": _TEXT}
+_HEAD = {
+    "logmetadata": pa.struct(_texts("methodname", "servicelabel", "servicename", "name")), "useriamprincipal": _TEXT
+}
 _CHAT_QUERY = pa.struct({"text": _TEXT, "parts": pa.list_(pa.struct(_texts("text", "mimetype")))})
 _CHAT_PAYLOAD = {
     **_HEAD,
@@ -104,7 +106,9 @@ def entry(method: str, time: datetime | None = MONDAY, user="ann@example.com", t
     return raw_entry(json.dumps(payload(method, user, **members)), time, trace=trace)
 
 
-def chat(query, time=MONDAY, user="ann@example.com", trace=None, engine="e1", token=None, method="StreamAssist") -> dict:
+def chat(
+    query, time=MONDAY, user="ann@example.com", trace=None, engine="e1", token=None, method="StreamAssist"
+) -> dict:
     """A prompt and its answer. A text `query` becomes a single part."""
     query = {"parts": [{"text": query}]} if isinstance(query, str) else query
     request = {"name": f"projects/p/engines/{engine}/assistants/default", "query": query}

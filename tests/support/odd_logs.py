@@ -23,7 +23,9 @@ _TRACES = [f"projects/p/traces/t{n}" for n in range(24)] + ["t1"] * 8 + ["projec
 _TOKENS = [f"token-{n}" for n in range(25)] + ["", None]
 _NAMES = ["Alpha", "Beta", "alpha", "", None]
 _COUNTS = ["120", "7", 4000, "15000", 30_000, "0", "-90", "007", 12.0, "12.5", "n/a", "", " 5", "9" * 20, None, [1]]
-_BROKEN = [None, "", "null", "[]", "42", "timeout", '{"logMetadata":{"methodName":"Search"', "{}", '{"a":{"b":[[1],[]]}}']
+_BROKEN = [
+    None, "", "null", "[]", "42", "timeout", '{"logMetadata":{"methodName":"Search"', "{}", '{"a":{"b":[[1],[]]}}'
+]
 _BROKEN += ['{"logMetadata":{"methodName":"Search"}} junk', ' {"logMetadata":\n{"methodName":"\\u0053earch"}} ']
 _METHODS = [*ASSISTANT_METHODS, *NOTEBOOK_METHODS * 2, "ListSessions", "Search ", "streamassist", None]
 _METHODS += ["WriteUserEvent"] * 22 + ["StreamAssist"] * 5 + ["Assist", "Search", "SetIamPolicy", "UpdateAgent"] * 2
@@ -123,7 +125,9 @@ def _event(random: Random) -> dict:
     documents = [{"name": f"p/{store}/documents/{n}"} for store in ("dataStores/d1", "other") for n in range(13)]
     return {
         "eventType": pick(["view-category-page", "add-feedback", "search"] * 4 + ["Search", None]),
-        "eventTime": pick(["2025-03-03T01:02:03.123456789-02:00", "2025-03-03t01:02:03z", "2025-02-30T00:00:00Z", "2025"]),
+        "eventTime": pick(
+            ["2025-03-03T01:02:03.123456789-02:00", "2025-03-03t01:02:03z", "2025-02-30T00:00:00Z", "2025"]
+        ),
         "engine": pick(_ENGINES),
         "userPseudoId": pick([f"device-{random.randrange(400)}"] * 3 + ["", None] * 9 + ["é"]),
         "agentspaceInfo": {
@@ -137,7 +141,9 @@ def _event(random: Random) -> dict:
             "feedbackType": pick(["LIKE", "DISLIKE", "DISLIKE", "like", None]),
             "reasons": _some(random, lambda: pick(_NAMES)),
             "comment": pick(_TEXTS),
-            "conversationInfo": {"session": f"p/sessions/c{random.randrange(8)}", "assistToken": pick([*_TOKENS, "lost"])},
+            "conversationInfo": {
+                "session": f"p/sessions/c{random.randrange(8)}", "assistToken": pick([*_TOKENS, "lost"])
+            },
         },
     }
 
@@ -168,7 +174,9 @@ def _archive_lines(random: Random, entries: list[dict]) -> list[dict]:
         changes = [{}, {}, {"timestamp": shifted, "severity": "INFO"}, {"insertId": f"new-{random.randrange(2)}"}] * 3
         changes += [{"insertId": None}, {"jsonPayload": None}, {"timestamp": "pending"}, {"timestamp": {"seconds": 1}}]
         texts.append(archive_line(logged, **random.choice(changes)))
-    paths = ["2025/03/03/000000_S0.json", "2025/03/03/late + more%20.json", "2025/03/04/000000_S0.json", "2025/04/x.json"]
+    paths = [
+        "2025/03/03/000000_S0.json", "2025/03/03/late + more%20.json", "2025/03/04/000000_S0.json", "2025/04/x.json"
+    ]
     return [{"file_path": random.choice(paths), "line_no": n, "line_text": text} for n, text in enumerate(texts, 1)]
 
 
@@ -202,4 +210,6 @@ def _legacy_search(random: Random, number: int) -> dict:
         "request": {"query": _text(random, _TEXTS), "pagesize": 10.0},
         "response": {"attributiontoken": random.choice(_TOKENS), "results": [{"id": "r"}, None]},
     }
-    return {"insert_id": f"l{number}", "entry_time": random.choice(_TIMES), "payload": random.choice([body, body, None])}
+    return {
+        "insert_id": f"l{number}", "entry_time": random.choice(_TIMES), "payload": random.choice([body, body, None])
+    }

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from promptmeter.catalog import DEFAULT_ROUTES
 from promptmeter.operators import sketches
-from promptmeter.operators.routing import parse_entries, with_route
+from promptmeter.operators.routing import parse_entries
 from promptmeter.plans import approximate
 from promptmeter.plans.live import stream_approx_kpis
 from promptmeter.session import session_settings
 from promptmeter.sources.folders import Folder
+from promptmeter.sources.routed import with_route
 from tests.support.compare import rows, sql_rows
 from tests.support.faults import stopping_after
 from tests.support.odd_logs import odd_tables
@@ -41,7 +42,9 @@ def crowd(spark):
             'name', '/engines/e' || id div 100000,
             'query', CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 300 = 1 THEN 'warm' WHEN id % 1200 = 2 THEN 'cool'
                 ELSE string(id) END)))"""
-    entries = spark.range(0, 200_000, 1, 4).selectExpr("timestamp_seconds(id) AS entry_time", f"{payload} AS json_payload")
+    entries = spark.range(0, 200_000, 1, 4).selectExpr(
+        "timestamp_seconds(id) AS entry_time", f"{payload} AS json_payload"
+    )
     return with_route(parse_entries(entries), DEFAULT_ROUTES)
 
 
@@ -83,7 +86,9 @@ def test_token_quantiles(spark, folder):
 
 
 def test_frequent_queries(spark, folder):
-    asked = """SELECT user_query FROM assistant_entries WHERE method <> 'WriteUserEvent' AND user_query[:2] NOT IN ('', '{"')"""
+    asked = """
+        SELECT user_query FROM assistant_entries
+        WHERE method <> 'WriteUserEvent' AND user_query[:2] NOT IN ('', '{"')"""
     exact = Counter(query for (query,) in sql_rows(asked, folder))
     slack = 0.001 * exact.total()
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -94,7 +99,9 @@ def test_frequent_queries(spark, folder):
 
 
 def test_engine_overlap(spark, folder):
-    used = sql_rows("SELECT engine_id, principal FROM assistant_entries WHERE engine_id || principal IS NOT NULL", folder)
+    used = sql_rows(
+        "SELECT engine_id, principal FROM assistant_entries WHERE engine_id || principal IS NOT NULL", folder
+    )
     users = defaultdict(list)
     for engine, principal in used:
         users[engine].append(principal)
@@ -109,7 +116,8 @@ def test_engine_overlap(spark, folder):
 def test_full_sketches_stay_small_and_close(crowd):
     daily = sketches.daily_sketches(crowd)
     assert rows(daily.agg(F.max(F.octet_length("users"))))[0][0] < 17_000
-    assert rows(sketches.kpis_by_period(daily).where("period = 'all'"), "users") == [(pytest.approx(150_000, rel=0.05),)]
+    all_time = sketches.kpis_by_period(daily).where("period = 'all'")
+    assert rows(all_time, "users") == [(pytest.approx(150_000, rel=0.05),)]
     (overlap,) = rows(sketches.engine_overlap(crowd), "users_either", "users_both")
     assert overlap == pytest.approx((150_000, 50_000), abs=7_500)
     frequent = dict(rows(sketches.frequent_queries(crowd), "query", "estimated_count"))

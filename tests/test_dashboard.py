@@ -44,9 +44,13 @@ def test_ui_events_rank_as_queries_and_json_commands_do_not(inputs):
 
 
 def test_token_totals_leave_out_incomplete_calls_unless_asked(inputs):
-    spans = [call(1, 2, model=None), call(10, None, model="default-model"), call(-5, 1, model="b"), call(7, None, model="a")]
+    spans = [
+        call(1, 2, model=None), call(10, None, model="default-model"), call(-5, 1, model="b"), call(7, None, model="a")
+    ]
     calls = inputs(trace_spans=spans).calls()
-    assert rows(dashboard.tokens_by_model(calls)) == [("default-model", 11, 2, 3, 1), ("b", -5, 1, -4, 2), ("a", 7, 0, 0, 3)]
+    assert rows(dashboard.tokens_by_model(calls)) == [
+        ("default-model", 11, 2, 3, 1), ("b", -5, 1, -4, 2), ("a", 7, 0, 0, 3)
+    ]
     assert rows(dashboard.tokens_by_model(calls, null_as_zero=True), "total_tokens") == [(13,), (7,), (-4,)]
 
 

@@ -62,7 +62,9 @@ def test_the_command_line_runs_a_job_for_a_project(spark, deliver, output):
 
 
 def test_the_command_line_deploys_and_queries(spark, deliver, output, capsys):
-    settings = ["--project-id", "demo-corp", "--input-path", deliver(log_entries=[chat("hello")]), "--routed-path", output]
+    settings = [
+        "--project-id", "demo-corp", "--input-path", deliver(log_entries=[chat("hello")]), "--routed-path", output
+    ]
     main(["deploy", *settings])
     main(["sql", *settings, "SELECT upper(userQuery) FROM activity"])
     assert "HELLO" in capsys.readouterr().out

@@ -37,7 +37,9 @@ def check(evaluate):
 
 def test_only_one_whole_object_is_parsed(check):
     accepted = ["{}", ' \n{"a": 1}\t', '{"a": "} ,"}']
-    refused = [None, "", "null", "[]", '"{}"', '{"a": 1', '{"a": 1} junk', "{}{}", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}']
+    refused = [
+        None, "", "null", "[]", '"{}"', '{"a": 1', '{"a": 1} junk', "{}{}", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}'
+    ]
     check(F.col("payload").isNotNull(), dict.fromkeys(accepted, True) | dict.fromkeys(refused, False))
 
 

@@ -138,19 +138,25 @@ def test_a_backfill_stopped_halfway_adds_each_missing_entry_once(spark, deliver,
         ingestion.backfill_from_archive(spark, folder, output)
     assert read_routed(spark, output).count() == 4
     for _ in range(2):
-        assert_matches_statement(ingestion.backfill_from_archive(spark, folder, output), "backfill_from_archive", folder)
+        assert_matches_statement(
+            ingestion.backfill_from_archive(spark, folder, output), "backfill_from_archive", folder
+        )
     ((trace, payload),) = rows(read_routed(spark, output).where("method = 'assist'"), "trace", "json_payload")
     assert (trace, json.loads(payload)) == ("t1", json.loads(missing["json_payload"]))
 
 
 def test_weekly_loads_correct_old_dates_and_leave_the_others_alone(spark, deliver, output):
-    late = [entry("Search", user=user) | {"receive_time": at(days=8)} for user in ("ann@example.com", "bob@example.com")]
+    late = [
+        entry("Search", user=user) | {"receive_time": at(days=8)} for user in ("ann@example.com", "bob@example.com")
+    ]
     folder = deliver(log_entries=[entry("Search"), entry("Search", at(days=1)), *late])
     with stopping_after(AppendTable, "append", 2):
         ingestion.refresh_daily_usage(spark, folder, output)
     first, second = date(2025, 3, 3), date(2025, 3, 10)
     assert [DailyUsage(spark, output).is_loaded(week) for week in (first, second)] == [True, False]
     for _ in range(2):
-        usage = sorted_rows(ingestion.refresh_daily_usage(spark, folder, output), "event_date", "entries", "users", "last_load")
+        usage = sorted_rows(
+            ingestion.refresh_daily_usage(spark, folder, output), "event_date", "entries", "users", "last_load"
+        )
         assert usage == [(first, 3, 2, second), (date(2025, 3, 4), 1, 1, first)]
     assert [path.name for path in Path(output).glob("usage/version=20250310/event_date=*")] == ["event_date=2025-03-03"]

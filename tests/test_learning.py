@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from random import Random
 from statistics import mean, median
 
 import numpy as np
@@ -12,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from promptmeter.learning import answers, tokens, users
+from promptmeter.learning.prompts import cluster_prompt_topics
 from promptmeter.operators.ui_events import page_views
 from promptmeter.plans import learned
 from promptmeter.plans.inputs import Inputs
@@ -36,8 +38,8 @@ def area_under_curve(scored):
 
 def agents_viewed(folder, side):
     viewed = defaultdict(set)
-    views = f"SELECT principal, agent_id FROM page_views WHERE principal || agent_id IS NOT NULL AND entry_time {side} {CUT}"
-    for principal, agent in sql_rows(views, folder):
+    views = "SELECT principal, agent_id FROM page_views WHERE principal || agent_id IS NOT NULL"
+    for principal, agent in sql_rows(f"{views} AND entry_time {side} {CUT}", folder):
         viewed[principal].add(agent)
     return viewed
 
@@ -65,11 +67,15 @@ def test_votes_on_new_answers_are_not_learned_from(inputs):
 
 
 def test_comments_are_grouped_under_the_phrase_they_share(inputs):
-    comments = ["Could not open my budget file"] * 2 + ["could not open my deck", "no source for this", "No source!", "meh"]
+    comments = ["Could not open my budget file"] * 2 + [
+        "could not open my deck", "no source for this", "No source!", "meh"
+    ]
     votes = [vote("DISLIKE", f"t{n}", comment=comment) for n, comment in enumerate(comments)]
     others = [vote("LIKE", "x", comment="no source"), vote("DISLIKE", "y", comment=" "), vote("DISLIKE", "z")]
     elsewhere = vote("DISLIKE", "w", comment="again no source", engine=None)
-    themes = answers.dislike_comment_themes(inputs(log_entries=[*votes, *votes, *others, elsewhere]).activity(), examples=1)
+    themes = answers.dislike_comment_themes(
+        inputs(log_entries=[*votes, *votes, *others, elsewhere]).activity(), examples=1
+    )
     assert sorted_rows(themes) == [
         (None, "no source", 1, 1, ["again no source"]),
         ("e1", answers.OTHER_THEME, 1, 1, ["meh"]),
@@ -99,8 +105,8 @@ def test_imputation_ignores_outputs_after_the_cut(inputs):
 
 
 def test_the_forecast_beats_each_models_mean(spark, sample):
-    past = f"SELECT model, sum(tokens)::DOUBLE, min(event_date) FROM distinct_calls WHERE event_date < '{FORECAST_CUT.date()}'"
-    totals = sql_rows(f"{past} GROUP BY 1", sample)
+    spent = "SELECT model, sum(tokens)::DOUBLE, min(event_date) FROM distinct_calls"
+    totals = sql_rows(f"{spent} WHERE event_date < '{FORECAST_CUT.date()}' GROUP BY 1", sample)
     dates = (FORECAST_CUT.date() - min(first for _, _, first in totals)).days
     means = {model: total / dates for model, total, _ in totals}
     forecast = rows(learned.forecast_daily_tokens(spark, sample))
@@ -138,6 +144,15 @@ def test_prompts_in_a_topic_are_alike(spark, sample):
     assert mean_cosine(sizes) >= 2.5 * mean_cosine({"all": len(bags)})
 
 
+def test_topics_follow_the_subject_and_not_the_wording(spark, inputs):
+    subjects = [[f"{subject}{a}{b}" for a in "abcdefgh" for b in "abcdefghij"] for subject in ("pay", "travel")]
+    wordings, random = ["how do I change my {} {} {} {}", "please summarize these {} {} {} {}"], Random(1)
+    asked = [wording.format(*random.sample(subject, 4)) for wording in wordings for subject in subjects * 400]
+    clustered = cluster_prompt_topics(inputs(log_entries=[*map(chat, asked)]).activity(), topics=2)
+    agreement = mean(("travel" in prompt) == topic for prompt, _, topic in rows(clustered))
+    assert max(agreement, 1 - agreement) > 0.95
+
+
 def test_every_odd_prompt_with_a_word_gets_a_topic(spark, odd_folder):
     expected = r"""
         SELECT full_prompt, count(*) FROM chat_entries
@@ -148,7 +163,9 @@ def test_every_odd_prompt_with_a_word_gets_a_topic(spark, odd_folder):
 
 def test_prompts_with_the_same_words_share_a_topic(spark, deliver):
     prompts = ["budget plan", " Budget\tPLAN?", "travel rules", "travel 4 rules"]
-    topics = dict(rows(learned.cluster_prompt_topics(spark, deliver(log_entries=[*map(chat, prompts)])), "prompt", "topic"))
+    topics = dict(
+        rows(learned.cluster_prompt_topics(spark, deliver(log_entries=[*map(chat, prompts)])), "prompt", "topic")
+    )
     assert topics[prompts[0]] == topics[prompts[1]] != topics[prompts[2]] == topics[prompts[3]]
 
 
@@ -168,7 +185,8 @@ def test_segments_explain_most_of_the_variance(spark, sample):
 
 def test_shares_of_odd_rows(spark, odd_folder):
     expected = """
-        SELECT principal, avg((method IN ('StreamAssist', 'Assist'))::INT), avg((method IN ('Search', 'AnswerQuery'))::INT),
+        SELECT principal, avg((method IN ('StreamAssist', 'Assist'))::INT),
+            avg((method IN ('Search', 'AnswerQuery'))::INT),
             avg((method = 'WriteUserEvent')::INT), avg((product = 'notebook')::INT)
         FROM routed_entries WHERE principal IS NOT NULL GROUP BY 1"""
     exact = {user: pytest.approx((*shares, 1 - sum(shares))) for user, *shares in sql_rows(expected, odd_folder)}
@@ -178,7 +196,9 @@ def test_shares_of_odd_rows(spark, odd_folder):
 def test_lapses_are_ranked_from_the_past_alone(spark, sample):
     scored = sorted_rows(learned.predict_user_lapse(spark, sample))
     assert len(scored) >= 500 and area_under_curve([row[1:] for row in scored]) >= 0.72
-    blind = users.predict_user_lapse(Inputs(spark, sample).routed().where(F.col("entry_time") < TRAINING_CUT), TRAINING_CUT)
+    blind = users.predict_user_lapse(
+        Inputs(spark, sample).routed().where(F.col("entry_time") < TRAINING_CUT), TRAINING_CUT
+    )
     assert [row[1] for row in sorted_rows(blind)] == pytest.approx([row[1] for row in scored], abs=1e-9)
 
 

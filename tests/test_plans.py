@@ -7,6 +7,7 @@ from promptmeter.operators.routing import parse_entries
 from promptmeter.plans.inputs import Inputs
 from promptmeter.plans.registry import JOBS
 from promptmeter.plans.statements import statements
+from promptmeter.session import session_settings
 from promptmeter.sources.routed import read_routed, write_routed
 from tests.support.compare import assert_matches_statement
 from tests.support.logs import chat, naming
@@ -33,7 +34,9 @@ def test_every_job_copes_with_empty_input(spark, empty_folder, tmp_path, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["activity_view", "top_queries", "ui_events_flatten", "page_visits", "search_outcomes", "daily_tokens"]
+    "name", [
+        "activity_view", "top_queries_per_engine", "ui_events_flatten", "page_visits", "search_outcomes", "daily_tokens"
+    ]
 )
 def test_json_is_parsed_once_and_inside_the_jvm(spark, odd_folder, plan, name):
     text = plan(JOBS[name](spark, odd_folder))
@@ -60,6 +63,11 @@ def test_one_method_of_the_routed_table_is_read_alone(spark, inputs, output, pla
     assert "= createagent" in filters
 
 
+def test_what_is_parsed_from_large_files_is_not_taken_for_small(spark, sample_root, plan):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "500k"}):
+        assert "Broadcast" not in plan(JOBS["tokens_per_prompt"](spark, str(sample_root / "sf0.1")))
+
+
 def test_the_activity_view_is_not_shuffled(spark, odd_folder, plan):
     assert "hashpartitioning" not in plan(JOBS["activity_view"](spark, odd_folder))
 

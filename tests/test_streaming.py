@@ -40,7 +40,9 @@ def test_redeliveries_are_dropped_across_batches_and_stops(spark, deliver, outpu
     with stopping_after(Folder, "move_to", 3):
         live.stream_drop_redeliveries(spark, deliver(log_entries=waves[1]), output)
     stored = live.stream_drop_redeliveries(spark, deliver(log_entries=waves[2]), output)
-    delivered = {tuple(logged[c] for c in stored.columns) for wave in waves for logged in wave if logged["log_name"] == LOG}
+    delivered = {
+        tuple(logged[c] for c in stored.columns) for wave in waves for logged in wave if logged["log_name"] == LOG
+    }
     kept = rows(stored)
     assert set(kept) <= delivered
     assert len(kept) == len({row[:2] for row in kept}) == len({row[:2] for row in delivered})
@@ -73,7 +75,8 @@ def test_older_rows_that_arrive_later_overwrite_nothing(spark, deliver, tmp_path
     assert rows(live.stream_rated_answers(spark, folder, rated), "answered") == [(False,)]
     deliver(log_entries=[naming("Old"), naming(None, at(days=2)), vote("DISLIKE", "t"), chat("q", token="t")])
     assert rows(live.stream_agent_names(spark, folder, names)) == [("a1", "New", at(days=1))]
-    assert rows(live.stream_rated_answers(spark, folder, rated), "feedback_type", "votes", "prompt") == [("LIKE", 2, "q")]
+    final = live.stream_rated_answers(spark, folder, rated)
+    assert rows(final, "feedback_type", "votes", "prompt") == [("LIKE", 2, "q")]
 
 
 def test_archive_files_are_loaded_once_even_into_old_folders(spark, tmp_path, output):
@@ -111,7 +114,9 @@ def test_a_delay_closes_old_dates_of_the_daily_series(spark, deliver, output):
 
 def test_the_bounded_join_attributes_near_calls_and_releases_the_rest(spark, deliver, output):
     def advance(time):
-        return {"log_entries": [chat("later", time, trace=f"e{time}")], "trace_spans": [call(0, time=time, trace="none")]}
+        return {
+            "log_entries": [chat("later", time, trace=f"e{time}")], "trace_spans": [call(0, time=time, trace="none")]
+        }
 
     waves = [
         {"trace_spans": [call(1), call(2, trace="unlogged")]},

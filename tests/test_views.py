@@ -13,7 +13,8 @@ from tests.support.logs import archive_line, at, call, chat, entry, lower_keys,
 
 
 def test_an_engine_with_two_names_has_each_entry_twice(inputs):
-    assistant = inputs(log_entries=[naming("Old"), naming("New", at(days=1)), chat("hi"), chat("hi", engine="e2")]).assistant()
+    entries = [naming("Old"), naming("New", at(days=1)), chat("hi"), chat("hi", engine="e2")]
+    assistant = inputs(log_entries=entries).assistant()
     names = "agent_display_name"
     assert sorted_rows(activity_view(assistant), names) == [("New",)] * 3 + [("Old",)] * 3 + [("e2",)]
     assert sorted_rows(activity_view(assistant, one_per_engine=True), names) == [("New",)] * 3 + [("e2",)]
@@ -35,7 +36,9 @@ def test_the_notebook_view_reads_camel_case_only_on_request(inputs):
 
 def test_only_the_archive_view_takes_the_engine_from_a_serving_config(inputs):
     search = entry("Search", request={"servingConfig": "p/engines/e1/servingConfigs/default"})
-    given = inputs(log_entries=[search], archive_lines=[{"file_path": "a", "line_no": 1, "line_text": archive_line(search)}])
+    given = inputs(
+        log_entries=[search], archive_lines=[{"file_path": "a", "line_no": 1, "line_text": archive_line(search)}]
+    )
     assert rows(archive_logs(parse_lines(given.archive_lines())), "engine_id") == [("e1",)]
     assert rows(activity_logs(given.assistant()), "engine_id") == [(None,)]
 
@@ -71,6 +74,9 @@ def test_user_and_prompt_come_from_one_entry_and_never_multiply_calls(inputs):
 
 def test_recent_calls_that_tie_in_time_are_ranked_by_their_owner(inputs):
     spans = [call(trace=trace) for trace in ("t1", "t2", "t3")] + [call(time=at(days=1), trace="t1"), call(time=None)]
-    given = inputs(log_entries=[chat("q", user="zoe", trace="t1"), chat("q", user="ann", trace="t3")], trace_spans=spans)
-    assert rows(recent_token_usage(given.calls(), given.activity(), 3), "user_principal") == [("zoe",), (None,), ("ann",)]
+    given = inputs(
+        log_entries=[chat("q", user="zoe", trace="t1"), chat("q", user="ann", trace="t3")], trace_spans=spans
+    )
+    newest = recent_token_usage(given.calls(), given.activity(), 3)
+    assert rows(newest, "user_principal") == [("zoe",), (None,), ("ann",)]
     assert rows(recent_token_usage(given.calls(), given.activity(), 9), "start_time")[-1] == (None,)
