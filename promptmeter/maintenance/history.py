@@ -25,10 +25,11 @@ def migrate_warehouse(warehouse: DataFrame, path: str, routes: Sequence[Route])
 
     An entry is stored under the route of its dataset, whatever its payload says.
     """
-    write_routed(with_route(warehouse, routes, by="dataset_name"), path, "warehouse-history", origin="warehouse")
+    routed = with_route(warehouse, routes, by="dataset_name")
+    write_routed(routed, path, "warehouse-history", origin="warehouse")
     migrated = read_routed(warehouse.sparkSession, path).where("origin = 'warehouse'")
     balance = (
-        warehouse.selectExpr("method", "1 AS missing")
+        routed.selectExpr("method", "1 AS missing")
         .unionByName(migrated.selectExpr("method", "-1 AS missing"))
         .groupBy("method")
         .agg(F.sum("missing").alias("missing"))

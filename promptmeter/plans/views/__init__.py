@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promptmeter.catalog import ASSISTANT, NOTEBOOK
+from promptmeter.catalog import ASSISTANT, NOTEBOOK, routes_of
 from promptmeter.functions import fields
 from promptmeter.maintenance.history import set_aside_bad_lines
 from promptmeter.operators import agents, attribution
@@ -15,7 +15,7 @@ from promptmeter.operators.views import archive_logs, notebook_logs, publish
 from promptmeter.plans.inputs import Inputs
 from promptmeter.sources.archive import good_lines, read_archive
 from promptmeter.sources.scratch import scratch_path
-from promptmeter.sources.warehouse import read_available
+from promptmeter.sources.warehouse import read_available, read_warehouse, shard_folders
 
 
 def activity_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,6 +42,19 @@ def notebook_view(spark: SparkSession, folder: str) -> DataFrame:
     return publish(notebook_logs(Inputs(spark, folder).notebook(), any_case=True), "notebook")
 
 
+def model_call_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The spans that call a model, with their conversation, model and token counts."""
+    calls = Inputs(spark, folder).calls()
+    return calls.select(
+        "trace_id", "span_id", "start_time", "conversation_id", "model", "input_tokens", "output_tokens"
+    )
+
+
+def trace_owners(spark: SparkSession, folder: str) -> DataFrame:
+    """The user and full prompt behind each trace of the live log."""
+    return Inputs(spark, folder).owners("query_text").dropna(subset="trace_id")
+
+
 def token_usage_view(spark: SparkSession, folder: str) -> DataFrame:
     """Every model call with the user and prompt behind its trace. Published as `token_usage`."""
     inputs = Inputs(spark, folder)
@@ -60,6 +73,13 @@ def warehouse_activity_view(spark: SparkSession, folder: str) -> DataFrame:
     return publish(agents.activity_view(entries), "warehouse_activity")
 
 
+def sharded_activity_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The activity view over a warehouse exported as `<dataset>/<shard>/` folders. Published as `sharded_activity`."""
+    routes = routes_of(Inputs(spark, folder).routes, ASSISTANT)
+    entries = parse_entries(read_warehouse(spark, shard_folders(folder, routes), routes))
+    return publish(agents.activity_view(entries), "sharded_activity")
+
+
 def warehouse_notebook_view(spark: SparkSession, folder: str) -> DataFrame:
     """The notebook view over the warehouse's notebook datasets. Published as `warehouse_notebook`."""
     return publish(notebook_logs(parse_entries(Inputs(spark, folder).warehouse(NOTEBOOK))), "warehouse_notebook")

@@ -19,6 +19,13 @@ ARCHIVED_PAYLOAD = _LINE.under("jsonPayload")
 _ENVELOPE = "insertId string, logName string, timestamp timestamp, trace string, jsonPayload string"
 _TIME_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
+# Log exports put clock times in file names. On a mounted disk, Hadoop's checksum layer cannot open a name with a colon.
+_ANY_FILE = {
+    "recursiveFileLookup": "true",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def archive_table(spark: SparkSession, path: str) -> AppendTable:
     """The archive that this library writes, with one folder per date and hour."""
@@ -51,13 +58,12 @@ def read_hourly_archive(spark: SparkSession, path: str) -> DataFrame:
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the files in or below `path`, whoever wrote them, with the columns of `parse_lines`."""
-    return _located_lines(spark.read.text(path, recursiveFileLookup=True), path)
+    return _located_lines(spark.read.options(**_ANY_FILE).text(path), path)
 
 
 def read_archive_stream(spark: SparkSession, path: str) -> DataFrame:
     """`read_archive` as a stream that finds each new file, however old its folder or its modification time."""
-    reader = spark.readStream.options(**stream_options(spark))
-    return _located_lines(reader.text(path, recursiveFileLookup=True), path)
+    return _located_lines(spark.readStream.options(**_ANY_FILE, **stream_options(spark)).text(path), path)
 
 
 def _located_lines(text: DataFrame, path: str) -> DataFrame:
@@ -71,7 +77,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Read the envelope of each `line_text` into the columns of a log entry, and grade the line in `quality`.
 
     A line is `good` if it is one JSON object whose timestamp is absent or valid, `blank` if it has only spaces, and
-    `bad` otherwise. Fields outside the envelope are ignored.
+    `bad` otherwise. The envelope is fixed, never inferred: other fields are ignored, and the payload's shape is open.
     """
     time = _LINE.instant("timestamp")
     good = F.col(_LINE.column).isNotNull() & (time.isNotNull() | ~_LINE.has("timestamp"))

@@ -9,9 +9,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from promptmeter.catalog import Route
 from promptmeter.frames import empty_table, union_all
@@ -24,7 +24,7 @@ LEGACY_SHARDS = "activity_legacy"
 
 @dataclass(frozen=True)
 class Export:
-    """Parquet files that share a payload type.
+    """Parquet files whose schemas merge, with each payload in a column `json_payload` or `payload`.
 
     A `dataset_name` or `shard_name` given here holds for all their rows. Otherwise it is read from the column of that
     name, and a shard without such a column is named after the file's folder.
@@ -51,18 +51,23 @@ def read_shards(spark: SparkSession, export: Export) -> DataFrame | None:
     if not paths:
         return None
     rows = spark.read.parquet(*paths, mergeSchema=True)
-    payload = "json_payload" if "json_payload" in rows.columns else "payload"
-    is_text = isinstance(rows.schema[payload].dataType, StringType)
+    payloads = [_as_text(field) for field in rows.schema if field.name in ("json_payload", "payload")]
     known = {
         "trace": F.lit(None).cast("string"),
         "shard_name": F.element_at(F.split("_metadata.file_path", "/"), -2),
         **{name: F.col(name) for name in rows.columns},
         **{name: F.lit(value) for name in ("dataset_name", "shard_name") if (value := getattr(export, name))},
-        "json_payload": F.col(payload) if is_text else F.to_json(payload, {"ignoreNullFields": "false"}),
+        "json_payload": F.coalesce(*payloads),
     }
     return rows.select(*[known[name].alias(name) for name in StructType.fromDDL(WAREHOUSE_ROWS).names])
 
 
+def _as_text(payload: StructField) -> Column:
+    if isinstance(payload.dataType, StringType):
+        return F.col(payload.name)
+    return F.to_json(payload.name, {"ignoreNullFields": "false"})
+
+
 def read_available(spark: SparkSession, exports: Iterable[Export]) -> DataFrame:
     """The union of the exports that exist, repeats kept. It has its full schema even if none does."""
     found = [rows for export in exports if (rows := read_shards(spark, export)) is not None]

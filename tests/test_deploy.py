@@ -10,7 +10,7 @@ from promptmeter.cli import main
 from promptmeter.deploy import Settings, deploy, describe_views
 from promptmeter.plans.registry import JOBS
 from tests.support.compare import rows, sorted_rows
-from tests.support.logs import call, chat, entry
+from tests.support.logs import archive_line, call, chat, entry
 
 
 @pytest.mark.parametrize(
@@ -41,6 +41,13 @@ def test_a_second_deployment_adds_only_what_is_new(spark, deliver, output):
     assert deployed() == [("chats", 1, 1), ("notebook", 1, 1), ("token_usage", 1, 1)]
 
 
+def test_an_archive_path_adds_the_archive_view(spark, deliver, output, tmp_path):
+    (tmp_path / "archive").mkdir()
+    (tmp_path / "archive" / "hour.json").write_text(archive_line(entry("Unlisted")))
+    deploy(spark, Settings("demo-corp", deliver(), output, str(tmp_path / "archive"), archive_view="old_calls"))
+    assert rows(spark.sql("SELECT methodName FROM old_calls")) == [("Unlisted",)]
+
+
 def test_a_failed_stage_publishes_nothing(spark, deliver, output):
     folder = deliver()
     # A deliberately corrupt file, made up for the test.

@@ -76,12 +76,12 @@ def test_the_archive_holds_nested_payloads_that_the_archive_reader_takes(spark,
 def test_bad_archive_lines_are_set_aside_or_fail_a_strict_read(spark, tmp_path, output):
     archive = tmp_path / "the archive"
     good = archive_line(entry("Search"), unknown={"field": 1})
-    write_file(archive / "2025/03/03/a+b %41.json", good, "", "  ", good[:-1], "42", "42")
+    write_file(archive / "2025/03/03/00:00+b %41.json", good, "", "  ", good[:-1], "42", "42")
     for _ in range(2):
         assert rows(views.archive_view(spark, str(archive), output), "methodName") == [("Search",)]
     assert rows(spark.sql("SELECT count(*) FROM archive")) == [(1,)]
     kept = sorted_rows(bad_line_table(spark, output).read())
-    assert kept == [("2025/03/03/a+b %41.json", text) for text in ("42", "42", good[:-1])]
+    assert kept == [("2025/03/03/00:00+b %41.json", text) for text in ("42", "42", good[:-1])]
     with pytest.raises(Exception, match="Bad archive line in 2025/03/03"):
         good_lines(read_archive(spark, str(archive)), strict=True).count()
 

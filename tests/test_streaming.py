@@ -87,9 +87,11 @@ def test_archive_files_are_loaded_once_even_into_old_folders(spark, tmp_path, ou
     (folder / "blank.json").write_text("  \n")
     with stopping_after(Folder, "move_to", 3):
         live.stream_archive_load(spark, str(tmp_path / "archive"), output)
-    (folder / "late.json").write_text(archive_line(entry("Search", None)))
+    (folder / "late 00:59.json").write_text(archive_line(entry("Search", None)))
     loaded = live.stream_archive_load(spark, str(tmp_path / "archive"), output)
-    assert sorted_rows(loaded) == [("2025/03/first.json", 1, 1, at(), at()), ("2025/03/late.json", 1, 0, None, None)]
+    assert sorted_rows(loaded) == [
+        ("2025/03/first.json", 1, 1, at(), at()), ("2025/03/late 00:59.json", 1, 0, None, None)
+    ]
 
 
 def test_a_table_with_an_interval_keeps_running(spark, deliver, output):
