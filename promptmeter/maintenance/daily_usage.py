@@ -3,23 +3,33 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promptmeter.frames import sums
 from promptmeter.functions import fields
-from promptmeter.functions.times import utc_week
-from promptmeter.sources.appends import AppendTable, dates_of, on_dates
+from promptmeter.functions.times import micros, utc_week
+from promptmeter.sources.appends import AppendTable, dates_of
 from promptmeter.sources.upserts import UpsertTable
 
 _KEYS = ("event_date", "engine_id", "method")
 _KEY_SCHEMA = "event_date date, engine_id string, method string"
 
 
-def arrival_weeks(entries: DataFrame) -> list[date]:
-    """The Mondays of the weeks in which raw entries arrived, oldest first. Only `receive_time` is read."""
-    return sorted(row.week for row in entries.select(utc_week("receive_time").alias("week")).distinct().collect())
+class Batch(NamedTuple):
+    """What arrived in one week, up to the latest arrival so far. That is given in microseconds since the epoch."""
+
+    week: date
+    latest_arrival: int
+
+
+def weekly_batches(entries: DataFrame) -> list[Batch]:
+    """The batches in raw entries, oldest first. Only `receive_time` is read."""
+    weeks = entries.groupBy(utc_week("receive_time")).agg(F.unix_micros(F.max("receive_time")))
+    return sorted(Batch(*row) for row in weeks.collect())
 
 
 @dataclass(frozen=True)
@@ -37,16 +47,30 @@ class DailyUsage:
         """The current table. `last_load` is the latest week that added to a row."""
         return self._usage.read()
 
-    def is_loaded(self, week: date) -> bool:
-        """Whether the load of that week is complete."""
-        return self._usage.has_version(_version(week))
+    def is_loaded(self, batch: Batch) -> bool:
+        """Whether the load of that batch is complete."""
+        return self._usage.has_version(batch.latest_arrival)
 
-    def load(self, routed: DataFrame, week: date) -> None:
-        """Take in the entries that arrived in `week`. A week is loaded once, so it should be over by then."""
-        if self.is_loaded(week):
+    def load(self, routed: DataFrame, batch: Batch) -> None:
+        """Take in a batch. Load batches oldest first. A week that has grown since its load adds only its new part."""
+        if self.is_loaded(batch):
             return
-        start = datetime.combine(week, time(), UTC)
-        arrived = (F.col("receive_time") >= start) & (F.col("receive_time") < start + timedelta(weeks=1))
+        self._add_to_ledger(routed, batch)
+        dates = dates_of(self._ledger.read().where(F.col("week") == batch.week))
+        usage = (
+            self._ledger.read_dates(dates)
+            .groupBy(*_KEYS)
+            .agg(*sums("entries"), F.count_distinct("principal").alias("users"), F.max("week").alias("last_load"))
+        )
+        self._usage.upsert(usage.where(F.col("last_load") == batch.week), batch.latest_arrival)
+
+    def _add_to_ledger(self, routed: DataFrame, batch: Batch) -> None:
+        self._ledger.finish_pending()
+        week_start = micros(batch.week - date(1970, 1, 1))
+        first = max([week_start, *[int(loaded) + 1 for loaded in self._ledger.loads()]])
+        arrived = F.col("receive_time").between(
+            *[F.timestamp_micros(F.lit(end)) for end in (first, batch.latest_arrival)]
+        )
         per_user = (
             routed.where(arrived & F.col("entry_time").isNotNull())
             .groupBy(
@@ -55,23 +79,14 @@ class DailyUsage:
                 F.col("method_name").alias("method"),
                 fields.principal().alias("principal"),
             )
-            .agg(F.count("*").alias("entries"), F.lit(week).alias("week"))
-        )
-        self._ledger.append(per_user, week.isoformat())
-
-        ledger = self._ledger.read()
-        touched = ledger.where(on_dates(dates_of(ledger.where(F.col("week") == week))))
-        usage = touched.groupBy(*_KEYS).agg(
-            F.sum("entries").alias("entries"),
-            F.count_distinct("principal").alias("users"),
-            F.max("week").alias("last_load"),
+            .agg(F.count("*").alias("entries"), F.lit(batch.week).alias("week"))
         )
-        self._usage.upsert(usage.where(F.col("last_load") == week), _version(week))
+        self._ledger.append(per_user, str(batch.latest_arrival))
 
     @property
     def _ledger(self) -> AppendTable:
         schema = f"{_KEY_SCHEMA}, principal string, entries bigint, week date"
-        return AppendTable(self.spark, f"{self.path}/per_user", schema, ("event_date",))
+        return AppendTable(self.spark, f"{self.path}/per_user", schema, ("event_date", "week"))
 
     @property
     def _usage(self) -> UpsertTable:
@@ -79,7 +94,3 @@ class DailyUsage:
         return UpsertTable(
             self.spark, f"{self.path}/usage", schema, _KEYS, partition_by=("event_date",), fold_after=None
         )
-
-
-def _version(week: date) -> int:
-    return int(week.strftime("%Y%m%d"))

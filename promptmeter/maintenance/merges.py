@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promptmeter.sources.appends import AppendTable, dates_of, on_dates
+from promptmeter.sources.appends import AppendTable, dates_of
 
 ENTRY_IDENTITY = ("insert_id", "entry_time")
 
@@ -26,5 +26,5 @@ def missing_rows(
     first = F.min_by(row, F.struct(*first_by)) if first_by else F.first(row)
     # Both sides are reduced before the join, so that a heap of copies arrives there as one row.
     chosen = candidates.groupBy(key).agg(first.alias("row"))
-    stored = table.read().where(on_dates(dates_of(candidates))).select(key).distinct()
+    stored = table.read_dates(dates_of(candidates)).select(key).distinct()
     return chosen.join(stored, "identity", "anti").select("identity.*", "row.*")

@@ -12,7 +12,6 @@ from promptmeter.catalog import Route, routes_table
 from promptmeter.frames import sums
 from promptmeter.functions.times import micros, micros_between, utc_date
 from promptmeter.scaling.ordered import cumulate, exact_percentile
-from promptmeter.sources.appends import on_dates
 from promptmeter.sources.scratch import measure
 
 
@@ -85,12 +84,12 @@ def reconcile(archive: DataFrame, warehouse: DataFrame) -> DataFrame:
         archive_dates=F.expr("collect_set(if(archive_copies > 0, event_date, NULL))"),
         warehouse_dates=F.expr("collect_set(if(warehouse_copies > 0, event_date, NULL))"),
     )
-    covered = on_dates(set(findings.metrics["archive_dates"]) & set(findings.metrics["warehouse_dates"]))
+    covered = sorted(set(findings.metrics["archive_dates"]) & set(findings.metrics["warehouse_dates"]))
     finding = (
         F.when(F.col("warehouse_copies") == 0, "only_archive")
         .when(F.col("archive_copies") == 0, "only_warehouse")
         .otherwise("copies_differ")
     )
-    return findings.table.where(covered & F.col("entry").isNotNull()).select(
+    return findings.table.where(F.col("event_date").isin(covered) & F.col("entry").isNotNull()).select(
         "entry.*", "archive_copies", "warehouse_copies", finding.alias("finding")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from promptmeter.deploy import Settings, deploy, describe_views
 from promptmeter.functions import fields
-from promptmeter.maintenance.daily_usage import DailyUsage, arrival_weeks
+from promptmeter.maintenance.daily_usage import DailyUsage, weekly_batches
 from promptmeter.maintenance.history import backfill, migrate_warehouse
 from promptmeter.operators.routing import parse_entries, unrouted_entries
 from promptmeter.operators.views import archive_listing
@@ -78,6 +78,6 @@ def refresh_daily_usage(spark: SparkSession, folder: str, output: str | None = N
     """Load each week of arrivals that is not loaded yet into the daily usage table, oldest first, and return it."""
     inputs = Inputs(spark, folder)
     routed, usage = inputs.routed(), DailyUsage(spark, output or scratch_path(spark, "daily-usage"))
-    for week in arrival_weeks(inputs.entries()):
-        usage.load(routed, week)
+    for batch in weekly_batches(inputs.entries()):
+        usage.load(routed, batch)
     return usage.read()

@@ -7,13 +7,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Unlike the default, this timestamp encoding has statistics, so filters on time can skip parts of a file.
+TIMES_WITH_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 RECOMMENDED_SETTINGS = {
+    **TIMES_WITH_STATISTICS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Beyond 2,000 partitions Spark reports most shuffle blocks by their average size, which would hide a hot one.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Unlike the default, this timestamp encoding has statistics, so filters on time can skip parts of a file.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression takes longer than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

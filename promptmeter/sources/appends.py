@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from promptmeter.sources.folders import Folder, read_if_present, write_files
+from promptmeter.sources.folders import Folder, read_files, write_files
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -31,18 +35,26 @@ class AppendTable:
     write_options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
-        """All stored rows. Filters on the partition columns skip the other folders."""
-        return read_if_present(self.spark, self.path, self.schema, self.file_format).select(*self._columns)
+        """All stored rows, or none before the first load. Filters on the partition columns skip the other folders."""
+        return self._read([self.path] if self._root.exists() else [])
 
-    def has_load(self, load_id: str) -> bool:
-        """Whether that load is completely stored."""
-        return (self._root / "_loads" / load_id).exists()
+    def read_dates(self, dates: Iterable[date | None]) -> DataFrame:
+        """The rows under these values of the partition column `event_date`. Other dates' files are not even listed."""
+        wanted = ",".join(day.isoformat() if day else _NULL_PARTITION for day in dates)
+        levels = [f"{name}={{{wanted}}}" if name == "event_date" else f"{name}=*" for name in self.partition_by]
+        return self._read((self._root / "/".join(levels)).matches())
+
+    def loads(self) -> list[str]:
+        """The ids of the loads that are completely stored."""
+        return (self._root / "_loads").names()
 
     def append(self, rows: DataFrame, load_id: str) -> None:
         """Store `rows`, unless a load with this id was stored before."""
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", load_id):
             raise ValueError(f"A load id must be a plain file name, not {load_id!r}.")
-        if not self.has_load(load_id):
+        if (self._root / "_loads" / load_id).exists():
+            _log.warning("Skipping load %s: %s already holds it.", load_id, self.path)
+        else:
             (self._root / "_pending" / load_id).write_once(lambda folder: self._write(rows, folder))
         self.finish_pending()
 
@@ -53,6 +65,10 @@ class AppendTable:
             _move_contents(pending / load_id, self._root)
             loads.create()
             (pending / load_id).move_to(loads / load_id)
+            _log.info("Stored load %s in %s.", load_id, self.path)
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        return read_files(self._root, paths, self.schema, self.file_format).select(*self._columns)
 
     def _write(self, rows: DataFrame, folder: Folder) -> None:
         write_files(rows.select(*self._columns), folder, self.partition_by, self.file_format, **self.write_options)
@@ -71,13 +87,6 @@ def dates_of(rows: DataFrame) -> list[date | None]:
     return [row.event_date for row in rows.select("event_date").distinct().collect()]
 
 
-def on_dates(dates: Iterable[date | None]) -> Column:
-    """A partition filter for these values of `event_date`, null included."""
-    wanted = set(dates)
-    listed = F.col("event_date").isin(sorted(wanted - {None}))
-    return listed | F.col("event_date").isNull() if None in wanted else listed
-
-
 def _move_contents(source: Folder, target: Folder) -> None:
     for name in source.names():
         if "=" in name and (target / name).exists():

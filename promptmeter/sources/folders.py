@@ -10,7 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from promptmeter.frames import empty_table
-from promptmeter.session import session_settings
+from promptmeter.session import TIMES_WITH_STATISTICS, session_settings
 
 # Spark starts a task for each folder it lists. That pays off on a remote store but not on a mounted file system.
 _LIST_WITHOUT_TASKS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
@@ -87,7 +87,7 @@ class Folder:
 
     @cached_property
     def _location(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):
@@ -98,18 +98,17 @@ class Folder:
         return self._file_system.makeQualified(self._location)
 
 
-def read_if_present(spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
-    """The table at `path`, or no rows if nothing has been written there yet."""
-    folder = Folder(spark, path)
-    if not folder.exists():
-        return empty_table(spark, schema)
-    with session_settings(spark, _LIST_WITHOUT_TASKS if folder.is_mounted else {}):
-        return spark.read.load(path, file_format, schema)
+def read_files(table: Folder, paths: Sequence[str], schema: str, file_format: str = "parquet") -> DataFrame:
+    """The rows in `paths`, which are `table` itself or partitions of it. No paths give no rows."""
+    if not paths:
+        return empty_table(table.spark, schema)
+    with session_settings(table.spark, _LIST_WITHOUT_TASKS if table.is_mounted else {}):
+        return table.spark.read.load(list(paths), file_format, schema, basePath=table.path)
 
 
 def write_files(
     rows: DataFrame, folder: Folder, partition_by: Sequence[str] = (), file_format: str = "parquet", **options: str
 ) -> None:
     """Write `rows` to a new folder. A small partition becomes one file, and a large one is split over many tasks."""
-    with session_settings(rows.sparkSession, _USE_ALL_CORES if partition_by else {}):
+    with session_settings(rows.sparkSession, TIMES_WITH_STATISTICS | (_USE_ALL_CORES if partition_by else {})):
         rows.hint("rebalance", *partition_by).write.save(folder.path, file_format, partitionBy=partition_by, **options)

@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from promptmeter.frames import empty_table
-from promptmeter.sources.folders import Folder, write_files
+from promptmeter.sources.folders import Folder, read_files, write_files
 
 _FULL_COPY = "_full_copy"
 
@@ -83,11 +82,8 @@ class UpsertTable:
         return live[::-1]
 
     def _read_versions(self, versions: list[int]) -> DataFrame:
-        schema = f"{self.schema}, removed boolean, version bigint"
-        if not versions:
-            return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*[self._folder(version).path for version in versions])
+        paths = [self._folder(version).path for version in versions]
+        return read_files(Folder(self.spark, self.path), paths, f"{self.schema}, removed boolean, version bigint")
 
     def _folder(self, version: int) -> Folder:
         return Folder(self.spark, self.path) / f"version={version}"

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from promptmeter.functions.times import micros, utc_date
 from promptmeter.maintenance.merges import missing_rows
-from promptmeter.sources.appends import AppendTable, dates_of, on_dates
+from promptmeter.scaling.joins import lookup_join
+from promptmeter.sources.appends import AppendTable, dates_of
 from promptmeter.sources.scratch import materialize
 from promptmeter.sources.upserts import UpsertTable
 from promptmeter.streaming.live import LiveTable, load_id
@@ -40,15 +41,14 @@ class LiveTokenAlerts(LiveTable):
 
         reach = self.width.days + 1
         nearby = {date + timedelta(days) for date in dates_of(calls) for days in range(-reach, reach + 1)}
-        windows = self._in_windows(self._ledger.read().where(on_dates(nearby))).groupBy(*_KEYS)
-        totals = windows.agg(
+        touched = self._in_windows(calls).select(*_KEYS).distinct()
+        windows = lookup_join(self._in_windows(self._ledger.read_dates(nearby)), touched, _KEYS, "semi")
+        totals = windows.groupBy(*_KEYS).agg(
             F.count("*").alias("calls"), F.sum("tokens").alias("tokens"), F.expr("sum(greatest(tokens, 0)) AS ceiling")
         )
         # A negative count can take a window back under the threshold. One whose ceiling is under it never alerted.
-        touched = totals.where(F.col("ceiling") >= self.threshold).join(
-            self._in_windows(calls).select(*_KEYS).distinct(), _KEYS, "semi"
-        )
-        self._alerts.upsert(touched.withColumn("removed", F.col("tokens") < self.threshold), number)
+        changes = totals.where(F.col("ceiling") >= self.threshold)
+        self._alerts.upsert(changes.withColumn("removed", F.col("tokens") < self.threshold), number)
 
     def read(self) -> DataFrame:
         return self._alerts.read()

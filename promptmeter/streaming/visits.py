@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from promptmeter.functions.times import micros
 from promptmeter.operators.audience import user_actions
 from promptmeter.operators.visits import MAX_IDLE, join_pieces, visit_pieces
-from promptmeter.sources.scratch import measure
+from promptmeter.sources.scratch import Measured, measure
 from promptmeter.sources.upserts import UpsertTable
 from promptmeter.streaming.live import LiveTable
 
@@ -35,8 +35,7 @@ class LiveVisits(LiveTable):
         pieces = measure(visit_pieces(batch, self.max_idle), earliest=F.unix_micros(F.min("visit_start")))
         if not pieces.rows:
             return
-        in_reach = F.col("visit_end") >= F.timestamp_micros(F.lit(pieces.metrics["earliest"] - micros(self.max_idle)))
-        stored = self._table.read(in_reach).join(pieces.table.select("principal").distinct(), "principal", "semi")
+        stored = self._stored_near(pieces)
         visits = join_pieces(pieces.table.unionByName(stored), self.max_idle)
         absorbed = stored.join(visits, _KEYS, "anti").withColumn("removed", F.lit(True))
         self._table.upsert(visits.withColumn("removed", F.lit(False)).unionByName(absorbed), number)
@@ -44,6 +43,17 @@ class LiveVisits(LiveTable):
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def _stored_near(self, pieces: Measured) -> DataFrame:
+        """The stored visits within `max_idle` of the time that their user's new pieces span."""
+        idle = micros(self.max_idle)
+        recent = self._table.read(F.col("visit_end") >= F.timestamp_micros(F.lit(pieces.metrics["earliest"] - idle)))
+        spans = pieces.table.groupBy(F.col("principal").alias("user")).agg(
+            (F.unix_micros(F.min("visit_start")) - idle).alias("since"),
+            (F.unix_micros(F.max("visit_end")) + idle).alias("until"),
+        )
+        near = "principal = `user` AND unix_micros(visit_end) >= since AND unix_micros(visit_start) <= until"
+        return recent.join(spans, F.expr(near), "semi")
+
     @property
     def _table(self) -> UpsertTable:
         schema = "principal string, visit_start timestamp, visit_end timestamp, entries bigint, notebook_entries bigint"

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from promptmeter.catalog import DEFAULT_ROUTES, MAX_ROUTES, load_routes
-from promptmeter.maintenance.daily_usage import DailyUsage
+from promptmeter.maintenance.daily_usage import DailyUsage, weekly_batches
 from promptmeter.maintenance.history import MigrationError
 from promptmeter.operators.agents import activity_view
 from promptmeter.operators.routing import parse_entries
@@ -153,10 +153,22 @@ def test_weekly_loads_correct_old_dates_and_leave_the_others_alone(spark, delive
     with stopping_after(AppendTable, "append", 2):
         ingestion.refresh_daily_usage(spark, folder, output)
     first, second = date(2025, 3, 3), date(2025, 3, 10)
-    assert [DailyUsage(spark, output).is_loaded(week) for week in (first, second)] == [True, False]
+    batches = weekly_batches(Tables(spark, folder).entries())
+    assert [DailyUsage(spark, output).is_loaded(batch) for batch in batches] == [True, False]
     for _ in range(2):
         usage = sorted_rows(
             ingestion.refresh_daily_usage(spark, folder, output), "event_date", "entries", "users", "last_load"
         )
         assert usage == [(first, 3, 2, second), (date(2025, 3, 4), 1, 1, first)]
-    assert [path.name for path in Path(output).glob("usage/version=20250310/event_date=*")] == ["event_date=2025-03-03"]
+    rewritten = Path(output).glob(f"usage/version={batches[1].latest_arrival}/event_date=*")
+    assert [path.name for path in rewritten] == ["event_date=2025-03-03"]
+
+
+def test_a_week_that_is_loaded_while_it_runs_is_completed_later(spark, deliver, output):
+    def arriving_on(day):
+        return deliver(log_entries=[entry("Search", user=f"user-{day % 2}") | {"receive_time": at(days=day)}])
+
+    ingestion.refresh_daily_usage(spark, arriving_on(1), output)
+    with stopping_after(AppendTable, "append"):
+        ingestion.refresh_daily_usage(spark, arriving_on(2), output)
+    assert rows(ingestion.refresh_daily_usage(spark, arriving_on(3), output), "entries", "users") == [(3, 2)]

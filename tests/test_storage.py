@@ -1,6 +1,7 @@
 """Appends, upserts and scratch space survive repeats and stops."""
 
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -36,6 +37,16 @@ def test_tables_without_rows_have_their_schema(appended, upserted):
         assert rows(table.read()) == []
 
 
+def test_dates_can_be_read_alone_below_other_partitions(spark, values, output):
+    table = AppendTable(spark, output, "key string, event_date date, n int", ("key", "event_date"))
+    assert rows(table.read_dates([None])) == []
+    table.append(
+        values("('a', DATE'2025-03-03', 1), ('b', NULL, 2), ('b', DATE'2025-03-04', 3)", "key, event_date, n"), "x"
+    )
+    assert sorted_rows(table.read_dates([date(2025, 3, 3), None, date(2030, 1, 1)]), "n") == [(1,), (2,)]
+    assert rows(table.read_dates([])) == []
+
+
 def test_loads_share_partitions_and_are_stored_once(spark, appended, values, output):
     appended.append(values("('a', 1), ('a', 1), (NULL, 2)"), "first")
     appended.append(values("('a', 3)"), "second")
