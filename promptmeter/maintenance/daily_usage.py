@@ -37,7 +37,8 @@ class DailyUsage:
     """Entries and exact distinct users per date, engine and method.
 
     Distinct counts of two loads do not add up. Each load therefore first appends its counts per user to a ledger,
-    and then recomputes from the ledger just the dates that it touched, however old they are.
+    and then recomputes from the ledger just the dates that it touched, however old they are. Entries must reach the
+    log in the order of their `receive_time`, which marks how far the loads have come.
     """
 
     spark: SparkSession
@@ -68,9 +69,7 @@ class DailyUsage:
         self._ledger.finish_pending()
         week_start = micros(batch.week - date(1970, 1, 1))
         first = max([week_start, *[int(loaded) + 1 for loaded in self._ledger.loads()]])
-        arrived = F.col("receive_time").between(
-            *[F.timestamp_micros(F.lit(end)) for end in (first, batch.latest_arrival)]
-        )
+        arrived = F.expr(f"receive_time BETWEEN timestamp_micros({first}) AND timestamp_micros({batch.latest_arrival})")
         per_user = (
             routed.where(arrived & F.col("entry_time").isNotNull())
             .groupBy(

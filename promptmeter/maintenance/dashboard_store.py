@@ -55,8 +55,10 @@ class DashboardStore:
         With `as_captioned` an entry counts once, however many agent names its engine has.
         """
         with scratch_scope():
-            rows = dashboard.dashboard_rows(entries)
-            activity = materialize(rows) if as_captioned else dashboard.weigh_by_names(rows)
+            if as_captioned:
+                activity = materialize(dashboard.dashboard_rows(entries))
+            else:
+                activity = dashboard.weighed_activity(entries)
             usage = None if calls is None else materialize(dashboard.usage_totals(calls))
             self.write(dashboard.metrics_bundle(activity, usage, as_captioned), self.latest() + 1)
 

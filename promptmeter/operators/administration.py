@@ -71,9 +71,8 @@ def usage_around_changes(entries: DataFrame, span: timedelta = timedelta(hours=2
         .groupBy("engine_id", "changed_at", "method")
         .agg(F.count_if(F.col("method").isNull()).alias("prompts"))
     )
-    timeline = instants.withColumn("side", F.expr("explode(if(method IS NULL, array(0), array(-1, 0, 1)))")).withColumn(
-        "instant", F.expr(f"unix_micros(changed_at) + side * {micros(span)}L")
-    )
+    sides = instants.withColumn("side", F.expr("explode(if(method IS NULL, array(0), array(-1, 0, 1)))"))
+    timeline = sides.withColumn("instant", F.expr(f"unix_micros(changed_at) + side * {micros(span)}L"))
     # A reading has no prompts of its own, so it sorts first at its instant and sees only strictly earlier ones.
     counted = scan_in_order(timeline, ["engine_id"], ["instant", "prompts"], running={"earlier": "prompts"})
     start, middle, end = (F.expr(f"max(earlier) FILTER (WHERE side = {side})") for side in (-1, 0, 1))

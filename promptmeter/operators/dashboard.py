@@ -36,19 +36,23 @@ USAGE_TOTALS_SCHEMA = "start_time timestamp, model string, input_tokens bigint,
 
 
 def dashboard_rows(entries: DataFrame, columns: Sequence[str] = ACTIVITY_COLUMNS) -> DataFrame:
-    """`columns` of the activity view for each assistant entry, and the two that `weigh_by_names` reads."""
+    """`columns` of the activity view for each assistant entry, and the two that `created_names` reads."""
     return activity_with_creations(entries).select(*columns, *CREATION_COLUMNS)
 
 
-def weigh_by_names(rows: DataFrame) -> DataFrame:
-    """Multiply the `weight` of `dashboard_rows` by the number of agent names of their engine, if that has any.
+def weigh_by_names(activity: DataFrame, names: DataFrame) -> DataFrame:
+    """Multiply each row's `weight` by the number of agent names of its engine, if that has any."""
+    counted = lookup_join(activity, names.groupBy("engine_id").agg(F.count("*").alias("names")), ["engine_id"])
+    return counted.withColumn("weight", _weight(activity) * F.coalesce("names", F.lit(1))).drop("names")
+
+
+def weighed_activity(entries: DataFrame, columns: Sequence[str] = ACTIVITY_COLUMNS) -> DataFrame:
+    """What stands for the activity view of assistant entries: a weighted row of `columns` for each.
 
     The rows are narrow, so they are written once. The names and every result then come from one pass over the log.
     """
-    rows = materialize(rows)
-    names = created_names(rows).groupBy("engine_id").agg(F.count("*").alias("names"))
-    counted = lookup_join(rows.drop(*CREATION_COLUMNS), names, ["engine_id"])
-    return counted.withColumn("weight", _weight(rows) * F.coalesce("names", F.lit(1))).drop("names")
+    rows = materialize(dashboard_rows(entries, columns))
+    return weigh_by_names(rows.select(*columns), created_names(rows))
 
 
 def kpis(activity: DataFrame) -> DataFrame:

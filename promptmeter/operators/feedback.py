@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promptmeter.catalog import CHAT_METHODS, UI_EVENT_METHOD
+from promptmeter.frames import sums
 from promptmeter.functions import events, fields
 from promptmeter.functions.documents import evaluated_once
 from promptmeter.functions.events import DISLIKE, LIKE
@@ -83,7 +84,7 @@ def satisfaction_by_model(entries: DataFrame, calls: DataFrame) -> DataFrame:
     return (
         per_trace.join(final_calls(calls, "model"), "trace_id", "left")
         .groupBy("model")
-        .agg(*[F.sum(name).alias(name) for name in ("answers", "likes", "dislikes")])
+        .agg(*sums("answers", "likes", "dislikes"))
         .withColumn("dislike_rate", F.try_divide("dislikes", F.col("likes") + F.col("dislikes")))
     )
 

@@ -57,8 +57,7 @@ def dashboard_as_captioned(spark: SparkSession, folder: str, output: str | None
 
 
 def _activity(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    rows = dashboard.dashboard_rows(Inputs(spark, folder).assistant(), ["engine_id", *columns])
-    return dashboard.weigh_by_names(rows)
+    return dashboard.weighed_activity(Inputs(spark, folder).assistant(), ["engine_id", *columns])
 
 
 def _refresh(spark: SparkSession, folder: str, output: str | None, as_captioned: bool) -> DataFrame:

@@ -56,8 +56,11 @@ payloads AS (
 ),
 payload_paths AS (
     SELECT *,
-        nullif(json_extract(p, '$.request')::VARCHAR, 'null') AS request,
-        nullif(json_extract(p, '$.response')::VARCHAR, 'null') AS response,
+        -- Spark writes JSON with sorted keys, and whole numbers without a fraction.
+        nullif(regexp_replace(json_normalize(json_extract(p, '$.request')),
+                              '(\w":\d+)\.0\b', '\1', 'g'), 'null') AS request,
+        nullif(regexp_replace(json_normalize(json_extract(p, '$.response')),
+                              '(\w":\d+)\.0\b', '\1', 'g'), 'null') AS response,
         coalesce(json_value(p, '$.logmetadata.methodname') ->> '$',
                  json_value(p, '$.logMetadata.methodName') ->> '$') AS method,
         coalesce(json_value(p, '$.logmetadata.servicelabel') ->> '$',

@@ -31,7 +31,10 @@ def scan_in_order(
     """
     running, overall, previous = running or {}, overall or {}, previous or {}
     summed = sorted({*running.values(), *overall.values()})
-    blocks = materialize(rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()))
+    ranges = rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
+    if not keys:
+        ranges, keys = ranges.withColumn("_one_group", F.lit(True)), ["_one_group"]
+    blocks = materialize(ranges)
     carried = _carried_between_blocks(blocks, keys, order, summed, sorted(set(previous.values())))
 
     piece = Window.partitionBy(*keys, "_block").orderBy(*order)

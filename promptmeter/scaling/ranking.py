@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 def top_k(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
     """The first `k` rows in `order`, numbered from 1 in `position`."""
-    return rows.orderBy(*order).limit(k).withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    return _numbered(rows.orderBy(*order).limit(k), order)
 
 
 def top_k_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -29,4 +29,10 @@ def by_date(series: DataFrame, limit: int | None = None, latest: bool = False) -
     """
     if limit is not None:
         series = series.orderBy(F.desc("date") if latest else "date").limit(limit)
-    return series.withColumn("position", F.row_number().over(Window.orderBy("date"))).orderBy("date")
+    return _numbered(series, ["date"])
+
+
+def _numbered(few_rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort and number rows that a limit or the calendar bounds. In a single partition, the ids count up from 0."""
+    in_order = few_rows.repartition(1).sortWithinPartitions(*order)
+    return in_order.withColumn("position", (F.monotonically_increasing_id() + 1).cast("int"))

@@ -15,8 +15,12 @@ from promptmeter.session import TIMES_WITH_STATISTICS, session_settings
 # Spark starts a task for each folder it lists. That pays off on a remote store but not on a mounted file system.
 _LIST_WITHOUT_TASKS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
 
-# A small load costs by its number of files rather than its bytes, so its size must not decide how many tasks write.
-_USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+# Adaptive execution is what splits a hot partition. It must not merge small ones into few tasks, though, since a small
+# load costs by its number of files rather than its bytes.
+_EVEN_WRITE_TASKS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+}
 
 
 @dataclass(frozen=True)
@@ -110,5 +114,5 @@ def write_files(
     rows: DataFrame, folder: Folder, partition_by: Sequence[str] = (), file_format: str = "parquet", **options: str
 ) -> None:
     """Write `rows` to a new folder. A small partition becomes one file, and a large one is split over many tasks."""
-    with session_settings(rows.sparkSession, TIMES_WITH_STATISTICS | (_USE_ALL_CORES if partition_by else {})):
+    with session_settings(rows.sparkSession, TIMES_WITH_STATISTICS | (_EVEN_WRITE_TASKS if partition_by else {})):
         rows.hint("rebalance", *partition_by).write.save(folder.path, file_format, partitionBy=partition_by, **options)

@@ -46,6 +46,10 @@ class UpsertTable:
             stored = stored.where(where)
         return self._current(stored) if len(versions) > 1 else stored.where("NOT removed").select(*self._columns)
 
+    def read_unmerged(self) -> DataFrame:
+        """The rows that `merge` would combine, for a reader whose own aggregation makes that shuffle needless."""
+        return self._read_versions(self._live_versions()).select(*self._columns)
+
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Store a batch with at most one row per key. A true value in the optional column `removed` drops the key."""
         if "removed" not in changes.columns:

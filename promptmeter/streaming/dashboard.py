@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from promptmeter.functions.times import utc_midnight
 from promptmeter.maintenance.dashboard_store import DashboardStore
 from promptmeter.operators import dashboard
-from promptmeter.operators.agents import CREATION_COLUMNS
+from promptmeter.operators.agents import CREATION_COLUMNS, created_names
 from promptmeter.sources.scratch import materialize
 from promptmeter.sources.upserts import UpsertTable
 from promptmeter.streaming.live import LiveTable
@@ -44,23 +44,7 @@ class LiveDashboard(LiveTable):
         rows = materialize(batch)
         self._tallies.upsert(_tally(rows.where("NOT is_call")), number)
         self._usage.upsert(dashboard.usage_totals(rows.where("is_call")), number)
-
-        weighed = dashboard.weigh_by_names(self._tallies.read())
-        # Every entry is in one user tally and one session tally, and must count once.
-        users_and_sessions = weighed.where("kind IN ('user', 'session')").withColumn(
-            "weight", F.expr("if(kind = 'user', weight, 0)")
-        )
-        usage = self._usage.read()
-        results = {
-            "kpis": dashboard.kpis(users_and_sessions),
-            "tokens_by_model": dashboard.tokens_by_model(usage),
-            "daily_tokens": dashboard.daily_tokens(usage),
-            "daily_volume": dashboard.daily_volume(weighed.where("kind = 'day'")),
-            "top_users": dashboard.top_users(weighed.where("kind = 'user'")),
-            "top_queries": dashboard.top_queries(weighed.where("kind = 'query'")),
-            "recent_activity": dashboard.recent_activity(weighed.where("kind = 'feed'")),
-        }
-        self.results.write(results, number)
+        self.results.write(_results(self._tallies.read_unmerged(), self._usage.read_unmerged()), number)
 
     def read(self) -> DataFrame:
         return dashboard.as_cells(self.results.read())
@@ -73,7 +57,9 @@ class LiveDashboard(LiveTable):
     @property
     def _tallies(self) -> UpsertTable:
         schema = ", ".join([*[f"{key} string" for key in _TEXT_KEYS], "timestamp timestamp", "weight bigint"])
-        return UpsertTable(self.spark, f"{self.path}/tallies", schema, _KEYS, merge=_add_weights)
+        return UpsertTable(
+            self.spark, f"{self.path}/tallies", schema, _KEYS, merge=_add_weights, partition_by=("kind",)
+        )
 
     @property
     def _usage(self) -> UpsertTable:
@@ -83,6 +69,21 @@ class LiveDashboard(LiveTable):
         )
 
 
+def _results(tallies: DataFrame, usage: DataFrame) -> dict[str, DataFrame]:
+    weighed = dashboard.weigh_by_names(tallies, created_names(tallies.where("kind = 'name'")))
+    # Every entry is in one user tally and one session tally, and must count once.
+    users_and_sessions = weighed.where("kind IN ('user', 'session')")
+    return {
+        "kpis": dashboard.kpis(users_and_sessions.withColumn("weight", F.expr("if(kind = 'user', weight, 0)"))),
+        "tokens_by_model": dashboard.tokens_by_model(usage),
+        "daily_tokens": dashboard.daily_tokens(usage),
+        "daily_volume": dashboard.daily_volume(weighed.where("kind = 'day'")),
+        "top_users": dashboard.top_users(weighed.where("kind = 'user'")),
+        "top_queries": dashboard.top_queries(weighed.where("kind = 'query'")),
+        "recent_activity": dashboard.recent_activity(weighed.where("kind = 'feed'")),
+    }
+
+
 def _tally(activity: DataFrame) -> DataFrame:
     """Weighted rows that keep only the columns of their `kind`, and the batch's best feed rows in full."""
     daily = activity.withColumn("timestamp", utc_midnight("timestamp"))

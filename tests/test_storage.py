@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from promptmeter.session import session_settings
 from promptmeter.sources.appends import AppendTable
 from promptmeter.sources.folders import Folder
 from promptmeter.sources.scratch import materialize, measure, scratch_path, scratch_scope
@@ -57,6 +58,15 @@ def test_loads_share_partitions_and_are_stored_once(spark, appended, values, out
     assert len(list(Path(output).glob("key=a/*.parquet"))) == 2
 
 
+def test_a_hot_partition_is_written_by_several_tasks(spark, appended, output):
+    skewed = spark.range(0, 200_000, 1, 8).selectExpr("if(id % 1000 = 0, 'rare', 'hot') AS key", "hash(id) AS n")
+    tiny_files = {"spark.sql.adaptive.enabled": "false", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}
+    with session_settings(spark, tiny_files):
+        appended.append(skewed, "first")
+    assert len(list(Path(output).glob("key=hot/*.parquet"))) >= 4
+    assert appended.read().count() == 200_000
+
+
 @pytest.mark.parametrize("moves", [1, 2, 3, 4])
 def test_a_load_stopped_while_its_files_move_is_finished(appended, values, moves):
     appended.append(values("('a', 0)"), "first")
