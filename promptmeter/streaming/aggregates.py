@@ -13,6 +13,16 @@ from promptmeter.operators.feedback import rated_answers
 from promptmeter.operators.sketches import DAILY_SKETCH_SCHEMA, daily_sketches, with_estimates
 from promptmeter.streaming.live import LiveAggregate
 
+# Every partition of the state is committed in every batch, and a row per date does not need many.
+_STATE_PER_DATE = {"spark.sql.shuffle.partitions": "4"}
+
+# State that grows with the data is kept on disk.
+_GROWING_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
+
 
 @dataclass(frozen=True)
 class LiveDailySeries(LiveAggregate):
@@ -25,6 +35,7 @@ class LiveDailySeries(LiveAggregate):
 
     schema = "date string, count bigint, total_tokens bigint"
     keys = ("date",)
+    settings = _STATE_PER_DATE
 
     def prepare(self, entries: DataFrame, calls: DataFrame) -> DataFrame:
         counted = entries.selectExpr("entry_time AS time", "1L AS count", "0L AS total_tokens").unionByName(
@@ -46,6 +57,7 @@ class LiveApproxKpis(LiveAggregate):
 
     schema = DAILY_SKETCH_SCHEMA
     keys = ("event_date",)
+    settings = _STATE_PER_DATE
 
     def prepare(self, routed: DataFrame) -> DataFrame:
         return daily_sketches(routed)
@@ -64,7 +76,7 @@ class LiveAgentNames(LiveAggregate):
 
     schema = "agent_id string, agent_name string, named_at timestamp"
     keys = ("agent_id",)
-    state_grows = True
+    settings = _GROWING_STATE
 
     def prepare(self, entries: DataFrame) -> DataFrame:
         return current_agent_names(entries)
@@ -83,7 +95,7 @@ class LiveRatedAnswers(LiveAggregate):
         "principal string, engine_id string, prompt string, reply string"
     )
     keys = ("assist_token",)
-    state_grows = True
+    settings = _GROWING_STATE
 
     def prepare(self, entries: DataFrame) -> DataFrame:
         return rated_answers(entries)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -13,13 +14,6 @@ from promptmeter.session import session_settings
 from promptmeter.sources.scratch import scratch_scope
 from promptmeter.sources.upserts import UpsertTable
 
-# For state that grows with the data. A stream copies the setting when it starts.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    )
-}
-
 
 @dataclass(frozen=True)
 class LiveTable(ABC):
@@ -32,7 +26,8 @@ class LiveTable(ABC):
     spark: SparkSession
     path: str
 
-    state_grows: ClassVar[bool] = False
+    # Session settings for this stream alone. It copies them when it starts.
+    settings: ClassVar[Mapping[str, str]] = {}
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -55,7 +50,7 @@ class LiveTable(ABC):
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.outputMode("update").foreachBatch(store_batch).trigger(**trigger)
-        with session_settings(self.spark, _STATE_ON_DISK if self.state_grows else {}):
+        with session_settings(self.spark, self.settings):
             return writer.start(checkpointLocation=f"{self.path}/_checkpoint")
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:

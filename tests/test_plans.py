@@ -6,14 +6,10 @@ from promptmeter.operators.agents import agent_names
 from promptmeter.operators.routing import parse_entries
 from promptmeter.plans.inputs import Inputs
 from promptmeter.plans.registry import JOBS
-from promptmeter.plans.statements import statements
 from promptmeter.session import session_settings
 from promptmeter.sources.routed import read_routed, write_routed
-from tests.support.compare import assert_matches_statement
 from tests.support.logs import chat, naming
 
-READS_ARCHIVE_FILES = ("archive_view", "archive_method_counts", "stream_archive_load")
-
 
 @pytest.fixture
 def plan(capsys):
@@ -24,15 +20,6 @@ def plan(capsys):
     return explained
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_every_job_copes_with_empty_input(spark, empty_folder, tmp_path, name):
-    result = JOBS[name](spark, str(tmp_path) if name in READS_ARCHIVE_FILES else empty_folder)
-    if name in statements():
-        assert_matches_statement(result, name, empty_folder)
-    else:
-        assert result.collect() == []
-
-
 @pytest.mark.parametrize(
     "name", [
         "activity_view", "top_queries_per_engine", "ui_events_flatten", "page_visits", "search_outcomes", "daily_tokens"

@@ -1,4 +1,6 @@
-"""Every job that SQL can state returns what its statement returns."""
+"""Every job that SQL can state returns what its statement returns, and every job copes with empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -7,7 +9,15 @@ from promptmeter.plans.statements import statements
 from promptmeter.session import session_settings
 from tests.support.compare import assert_matches_statement
 
-NAMES = sorted(statements())
+STATED = sorted(statements())
+READ_ARCHIVE_FILES = ("archive_view", "archive_method_counts", "stream_archive_load")
+
+# Streams meet the odd rows in their own tests, in several waves.
+CASES = [
+    *[("sample", name) for name in STATED],
+    *[("odd", name) for name in STATED if not name.startswith("stream_")],
+    *[("empty", name) for name in JOBS],
+]
 
 # Results must not depend on the time zone, and sorted blocks must stay apart even though the tables are tiny.
 AWKWARD_SESSION = {
@@ -17,15 +27,32 @@ AWKWARD_SESSION = {
 }
 
 
-@pytest.mark.parametrize("name", NAMES)
-def test_on_sample_tables(spark, sample_root, name):
-    folder = str(sample_root / "sf0.001")
-    assert_matches_statement(JOBS[name](spark, folder), name, folder)
+@pytest.fixture(scope="module")
+def folders(sample_root, odd_folder, empty_folder):
+    return {"sample": str(sample_root / "sf0.01"), "odd": odd_folder, "empty": empty_folder}
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, folders, tmp_path_factory):
+    """The future result of each selected case. Small jobs mostly wait, so they run side by side, a session each."""
+    no_files = str(tmp_path_factory.mktemp("archive"))
+
+    def run(tables, name):
+        session = spark.newSession()
+        with session_settings(session, AWKWARD_SESSION if tables == "odd" else {}):
+            return JOBS[name](session, no_files if name in READ_ARCHIVE_FILES else folders[tables]).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in NAMES if not name.startswith("stream_")])
-def test_on_odd_rows(spark, odd_folder, name):
-    with session_settings(spark, AWKWARD_SESSION):
-        result = JOBS[name](spark, odd_folder).toArrow()
-    assert result.num_rows
-    assert_matches_statement(result, name, odd_folder)
+@pytest.mark.parametrize("tables, name", CASES)
+def test_job(outcomes, folders, tables, name):
+    result = outcomes[tables, name].result()
+    if name in STATED:
+        assert result.num_rows or tables == "empty"
+        assert_matches_statement(result, name, folders[tables])
+    else:
+        assert result.num_rows == 0
