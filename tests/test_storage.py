@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from promptmeter.session import session_settings
@@ -85,6 +86,19 @@ def test_a_load_stopped_while_it_is_written_stays_invisible(appended, values):
     assert rows(appended.read()) == [("a", 1)]
 
 
+def test_tasks_that_fail_after_writing_rows_double_nothing(spark, appended):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost by the test")
+
+    numbers = spark.range(0, 60_000, 1, 2).selectExpr("'a' AS key", "int(id) AS n")
+    flaky = numbers.mapInArrow(fail_at_first, numbers.schema)
+    measured = measure(flaky)
+    appended.append(flaky, "first")
+    assert measured.rows == measured.table.count() == appended.read().count() == 60_000
+
+
 @pytest.mark.parametrize("load_id", ["", "../up", "_hidden"])
 def test_a_load_id_must_be_a_plain_name(appended, values, load_id):
     with pytest.raises(ValueError, match="load id"):
