@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from promptmeter.functions.documents import Document
-from promptmeter.functions.text import last_segment
+from promptmeter.functions.text import last_segment, prompt_text
 
 PAYLOAD = Document("payload")
 METHOD_PATH = "logMetadata.methodName"
@@ -38,9 +38,8 @@ def user_query() -> Column:
 
 
 def full_prompt() -> Column:
-    """The prompt's text, else the texts of all its parts on a line each. Null if it has no text at all."""
-    parts = F.nullif(F.array_compact(PAYLOAD.texts("request.query.parts", "text")), F.array())
-    return F.coalesce(PAYLOAD.text("request.query.text"), F.array_join(parts, "\n"))
+    """The whole prompt of a chat entry, however many parts it has."""
+    return prompt_text(PAYLOAD.text("request.query.text"), PAYLOAD.texts("request.query.parts", "text"))
 
 
 def engine() -> Column:

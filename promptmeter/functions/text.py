@@ -38,6 +38,11 @@ def user_domain(principal: Column) -> Column:
     return F.when(principal.contains("@"), F.substring_index(principal, "@", -1))
 
 
+def prompt_text(text: Column | str, parts: Column | str) -> Column:
+    """A prompt's own `text`, else the non-null texts of its `parts` on a line each. Null if it has no text at all."""
+    return F.coalesce(text, F.array_join(F.nullif(F.array_compact(parts), F.array()), "\n"))
+
+
 def is_reportable(text: Column) -> Column:
     """Whether `text` looks typed by a person: present, not empty and not a JSON command."""
     return (text != "") & ~text.startswith('{"')

@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promptmeter.sources.appends import AppendTable, dates_of
+from promptmeter.scaling.joins import narrow_if_cheap
+from promptmeter.sources.appends import AppendTable
+from promptmeter.sources.scratch import measure
 
 ENTRY_IDENTITY = ("insert_id", "entry_time")
 
@@ -18,7 +20,7 @@ def missing_rows(
     """One row for each `identity` among `candidates` that `table` lacks: the first by `first_by`, else any.
 
     Nulls in an identity are equal. The identity must determine `event_date`, as only the candidates' dates are looked
-    up, and of those only the identity columns. `candidates` is read twice.
+    up, and of those only the identity columns. For a small batch they are scanned but not shuffled.
     """
     table.finish_pending()
     key = F.struct(*identity).alias("identity")
@@ -26,5 +28,7 @@ def missing_rows(
     first = F.min_by(row, F.struct(*first_by)) if first_by else F.first(row)
     # Both sides are reduced before the join, so that a heap of copies arrives there as one row.
     chosen = candidates.groupBy(key).agg(first.alias("row"))
-    stored = table.read_dates(dates_of(candidates)).select(key).distinct()
+    wanted = measure(candidates.select(key, "event_date"), dates=F.collect_set(F.struct("event_date")))
+    on_those_dates = table.read_dates(day for (day,) in wanted.metrics["dates"]).select(key)
+    stored = narrow_if_cheap(on_those_dates, wanted, ["identity"]).distinct()
     return chosen.join(stored, "identity", "anti").select("identity.*", "row.*")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from promptmeter.functions import fields
 from promptmeter.functions.documents import Document, parse_objects
+from promptmeter.functions.text import prompt_text
 from promptmeter.operators.routing import filter_methods
 from promptmeter.scaling.joins import lookup_join
 from promptmeter.sources.scratch import measure
@@ -60,6 +61,16 @@ def owner_candidates(entries: DataFrame) -> DataFrame:
     ).dropna(subset="user_principal")
 
 
+def typed_owner_candidates(chats: DataFrame) -> DataFrame:
+    """`owner_candidates`, without the engine, from rows whose `payload` is a struct and needs no parsing."""
+    return chats.where("payload.useriamprincipal IS NOT NULL").select(
+        fields.trace_id().alias("trace_id"),
+        "entry_time",
+        F.col("payload.useriamprincipal").alias("user_principal"),
+        prompt_text("payload.request.query.text", "payload.request.query.parts.text").alias("query_text"),
+    )
+
+
 def choose_owners(candidates: DataFrame, through: str = "query_text") -> DataFrame:
     """One candidate per trace, and the number of `entries` that it was chosen from.
 

@@ -15,7 +15,7 @@ from promptmeter.operators.views import archive_logs, notebook_logs, publish
 from promptmeter.plans.inputs import Inputs
 from promptmeter.sources.archive import good_lines, read_archive
 from promptmeter.sources.scratch import scratch_path
-from promptmeter.sources.warehouse import read_available, read_warehouse, shard_folders
+from promptmeter.sources.warehouse import read_warehouse, shard_folders
 
 
 def activity_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,8 +87,8 @@ def warehouse_notebook_view(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_trace_owners(spark: SparkSession, folder: str) -> DataFrame:
     """One user and full prompt per trace of the warehouse's typed chat table, with the number of candidates."""
-    entries = parse_entries(read_available(spark, [Inputs(spark, folder).typed_chat_export]))
-    return attribution.choose_owners(attribution.owner_candidates(entries)).drop("entry_time")
+    candidates = attribution.typed_owner_candidates(Inputs(spark, folder).typed_chats())
+    return attribution.choose_owners(candidates).drop("entry_time")
 
 
 def archive_view(spark: SparkSession, folder: str, output: str | None = None, strict: bool = False) -> DataFrame:

@@ -8,7 +8,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promptmeter.sources.scratch import materialize, measure
+from promptmeter.sources.scratch import Measured, materialize, measure
 
 BROADCAST_BYTES_SETTING = "spark.promptmeter.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -42,6 +42,13 @@ def lookup_join(
     return rows.join(hot_keys, is_hot, "anti").join(lookup, keys, how).unionByName(hot)
 
 
+def narrow_if_cheap(rows: DataFrame, wanted: Measured, keys: Sequence[str]) -> DataFrame:
+    """Drop the `rows` that match nothing in `wanted`, if that takes no shuffle. Otherwise return them all."""
+    if _fits_broadcast(wanted.table, wanted.size_bytes):
+        return rows.join(F.broadcast(wanted.table), list(keys), "semi")
+    return rows
+
+
 def _fits_broadcast(lookup: DataFrame, size_bytes: int) -> bool:
     return size_bytes <= int(lookup.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 

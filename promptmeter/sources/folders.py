@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from promptmeter.frames import empty_table
@@ -36,7 +37,7 @@ class Folder:
     @property
     def name(self) -> str:
         """The last segment of the path."""
-        return self._location.getName()
+        return self.location.getName()
 
     @property
     def parent(self) -> Folder:
@@ -55,28 +56,28 @@ class Folder:
 
     def exists(self) -> bool:
         """Whether anything is stored under the path."""
-        return self._file_system.exists(self._location)
+        return self.file_system.exists(self.location)
 
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
-        self._file_system.mkdirs(self._location)
+        self.file_system.mkdirs(self.location)
 
     def names(self) -> list[str]:
         """The sorted names inside the folder, less those that Spark hides. A missing folder has none."""
         if not self.exists():
             return []
-        found = (status.getPath().getName() for status in self._file_system.listStatus(self._location))
+        found = (status.getPath().getName() for status in self.file_system.listStatus(self.location))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
     def matches(self) -> list[str]:
         """The full paths that this one matches as a glob pattern."""
-        return [status.getPath().toString() for status in self._file_system.globStatus(self._location) or []]
+        return [status.getPath().toString() for status in self.file_system.globStatus(self.location) or []]
 
     def move_to(self, target: Folder) -> None:
         """Rename to `target`, which must not exist yet."""
         if target.exists():
             raise FileExistsError(target.path)
-        if not self._file_system.rename(self._location, target._location):
+        if not self.file_system.rename(self.location, target.location):
             raise OSError(f"Could not move {self.path} to {target.path}")
 
     def write_once(self, write: Callable[[Folder], None]) -> None:
@@ -90,16 +91,18 @@ class Folder:
             attempt.move_to(self)
 
     @cached_property
-    def _location(self):
+    def location(self) -> JavaObject:
+        """The Hadoop path."""
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
-    def _file_system(self):
-        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+    def file_system(self) -> JavaObject:
+        """The Hadoop file system that holds the path."""
+        return self.location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     @property
-    def _qualified(self):
-        return self._file_system.makeQualified(self._location)
+    def _qualified(self) -> JavaObject:
+        return self.file_system.makeQualified(self.location)
 
 
 def read_files(table: Folder, paths: Sequence[str], schema: str, file_format: str = "parquet") -> DataFrame:

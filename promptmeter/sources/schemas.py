@@ -18,3 +18,9 @@ METHOD_ROUTES = "method_name string, product string, dataset_name string"
 WAREHOUSE_ROWS = (
     "insert_id string, dataset_name string, shard_name string, entry_time timestamp, trace string, json_payload string"
 )
+
+# As much of the warehouse's typed chat table as it takes to find the owners of traces.
+TYPED_CHATS = (
+    "entry_time timestamp, trace string, payload struct<useriamprincipal: string, "
+    "request: struct<query: struct<text: string, parts: array<struct<text: string>>>>>"
+)

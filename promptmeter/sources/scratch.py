@@ -42,7 +42,7 @@ def scratch_path(spark: SparkSession, label: str = "table") -> str:
     folder.create()
     scope = _made_in_scope.get()
     if scope is None:
-        folder._file_system.deleteOnExit(folder._location)
+        folder.file_system.deleteOnExit(folder.location)
     else:
         scope.append(folder)
     return (folder / "data").path
@@ -58,7 +58,7 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            folder._file_system.delete(folder._location, True)
+            folder.file_system.delete(folder.location, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

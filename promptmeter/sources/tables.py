@@ -77,6 +77,10 @@ class Tables:
         """A copy of the archive with one row per line."""
         return _read(self.spark, self._path("archive_lines"), schemas.ARCHIVE_LINES)
 
+    def typed_chats(self) -> DataFrame:
+        """The warehouse's table of streamed chat calls, whose payload is a struct."""
+        return _read(self.spark, self._path("stream_assist_rows"), schemas.TYPED_CHATS)
+
     def agent_directory(self) -> DataFrame:
         """The hand-kept list of agent names."""
         return _read(self.spark, self._path("agent_directory"), schemas.AGENT_DIRECTORY)
@@ -88,16 +92,14 @@ class Tables:
             return DEFAULT_ROUTES
         return load_routes(_read(self.spark, self._path("method_routes"), schemas.METHOD_ROUTES))
 
-    @property
-    def typed_chat_export(self) -> Export:
-        """The warehouse's table of streamed chat calls, whose payload is a struct."""
-        return Export((self._path("stream_assist_rows"),), "assistant_raw_streamassist", ACTIVITY_SHARDS)
-
     @property
     def warehouse_exports(self) -> list[Export]:
         """The warehouse's shards with text payloads, its typed chat table and its old search history."""
-        legacy = Export((self._path("legacy_search_rows"),), "assistant_raw_search", LEGACY_SHARDS)
-        return [Export((self._path("shard_rows"),)), self.typed_chat_export, legacy]
+        return [
+            Export((self._path("shard_rows"),)),
+            Export((self._path("stream_assist_rows"),), "assistant_raw_streamassist", ACTIVITY_SHARDS),
+            Export((self._path("legacy_search_rows"),), "assistant_raw_search", LEGACY_SHARDS),
+        ]
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField
 
 from promptmeter.catalog import Route
 from promptmeter.frames import empty_table, union_all
@@ -37,12 +37,8 @@ class Export:
 
 def shard_folders(root: str, routes: Sequence[Route]) -> list[Export]:
     """The exports of a warehouse that is laid out as `<root>/<dataset>/<shard>/`."""
-    return [
-        Export(
-            tuple(f"{root}/{dataset}/{prefix}*" for prefix in (ACTIVITY_SHARDS, LEGACY_SHARDS)), dataset_name=dataset
-        )
-        for dataset in dict.fromkeys(route.dataset_name for route in routes)
-    ]
+    datasets = dict.fromkeys(route.dataset_name for route in routes)
+    return [Export((f"{root}/{name}/{ACTIVITY_SHARDS}*", f"{root}/{name}/{LEGACY_SHARDS}*"), name) for name in datasets]
 
 
 def read_shards(spark: SparkSession, export: Export) -> DataFrame | None:
@@ -51,15 +47,17 @@ def read_shards(spark: SparkSession, export: Export) -> DataFrame | None:
     if not paths:
         return None
     rows = spark.read.parquet(*paths, mergeSchema=True)
+    if "trace" not in rows.columns:
+        rows = rows.withColumn("trace", F.lit(None).cast("string"))
+    if export.dataset_name:
+        rows = rows.withColumn("dataset_name", F.lit(export.dataset_name))
+    if export.shard_name:
+        rows = rows.withColumn("shard_name", F.lit(export.shard_name))
+    elif "shard_name" not in rows.columns:
+        rows = rows.withColumn("shard_name", F.element_at(F.split("_metadata.file_path", "/"), -2))
     payloads = [_as_text(field) for field in rows.schema if field.name in ("json_payload", "payload")]
-    known = {
-        "trace": F.lit(None).cast("string"),
-        "shard_name": F.element_at(F.split("_metadata.file_path", "/"), -2),
-        **{name: F.col(name) for name in rows.columns},
-        **{name: F.lit(value) for name in ("dataset_name", "shard_name") if (value := getattr(export, name))},
-        "json_payload": F.coalesce(*payloads),
-    }
-    return rows.select(*[known[name].alias(name) for name in StructType.fromDDL(WAREHOUSE_ROWS).names])
+    text = F.coalesce(*payloads).alias("json_payload")
+    return rows.select("insert_id", "dataset_name", "shard_name", "entry_time", "trace", text)
 
 
 def _as_text(payload: StructField) -> Column:
