@@ -1,6 +1,6 @@
 """Graph algorithms as repeated joins. Edges have the columns `node` and `target`.
 
-Every step is written to scratch space, which keeps plans short and lets a lost executor cost at most one step.
+Steps are written to scratch space, which keeps plans short and bounds what a lost executor can cost.
 """
 
 from __future__ import annotations
@@ -8,18 +8,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promptmeter.scaling.joins import lookup_join
+from promptmeter.frames import union_all
+from promptmeter.scaling.joins import fits_broadcast, lookup_join
 from promptmeter.sources.scratch import Measured, materialize, measure
 
 # A breadth-first search rewrites what it has reached after this many hops, so that its plan stays small.
 _HOPS_PER_TABLE = 16
 
-_SMALL_GRAPH_BYTES = 16 * 2**20
+_RANK_STEPS_PER_TABLE = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -76,56 +75,45 @@ def fewest_hops(starts: DataFrame, edges: DataFrame, keys: Sequence[str]) -> Dat
     return reached
 
 
-def page_rank(
-    nodes: DataFrame,
-    links: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-9,
-    small_graph_bytes: int = _SMALL_GRAPH_BYTES,
-) -> DataFrame:
-    """The `score` of each `node` over `links` with a `weight`. Scores add up to 1.
+def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+    """The `score` of each `node`, a non-empty name, over `links` with a `weight`. Scores add up to 1.
 
-    Random jumps, and the score of nodes without links, are spread evenly. Iteration ends once the scores move by less
-    than `tolerance` in total. A graph measured at no more than `small_graph_bytes` is iterated in memory, since dozens
-    of jobs on it would be all overhead. A larger one is iterated with joins.
+    Random jumps, and the score of nodes without links, are spread evenly. Iteration ends once a step moves the scores
+    by less than `tolerance` in total.
     """
-    totals = links.groupBy("node").agg(F.sum("weight").alias("total"))
-    shares = lookup_join(links, totals, ["node"]).selectExpr("node", "target", "weight / total AS share")
-    # A link of share 0 from each node to itself keeps nodes that nothing leads to in every step.
-    loops = nodes.selectExpr("node", "node AS target", "0D AS share")
-    graph = measure(shares.unionByName(loops), nodes=F.expr("count_if(share = 0)"))
-    if not graph.rows:
-        return graph.table.selectExpr("node", "share AS score")
-    iterate = _iterate_in_memory if graph.size_bytes <= small_graph_bytes else _iterate_with_joins
-    return iterate(graph.table, graph.metrics["nodes"], damping, tolerance)
-
-
-def _iterate_with_joins(graph: DataFrame, size: int, damping: float, tolerance: float) -> DataFrame:
-    step = measure(graph.where("share = 0").selectExpr("node", "0D AS received"))
-    spread, moved = 1 / size, float("inf")
+    totals = measure(union_all([nodes, links]).groupBy("node").agg(F.sum("weight").alias("total")))
+    if not totals.rows:
+        return nodes.selectExpr("node", "0D AS score")
+    walk = materialize(_walk_with_hub(totals, links, damping).hint("rebalance"))
+    scores = walk.where("share = 0").select("node", F.lit(1 / (totals.rows + 1)).alias("score"))
+    # The scores are as large as the totals. If they can be broadcast, several steps can go into one plan.
+    steps_per_table = _RANK_STEPS_PER_TABLE if fits_broadcast(totals) else 1
     while True:
-        scores = step.table.select("node", (F.col("received") + spread).alias("score"))
-        if moved < tolerance:
-            return scores
-        flows = lookup_join(graph, scores, ["node"], "inner", step.size_bytes)
-        step = measure(
-            flows.groupBy(F.col("target").alias("node")).agg(
-                (damping * F.sum(F.col("score") * F.col("share"))).alias("received"),
-                (F.expr("max(score) FILTER (WHERE share = 0)") - spread).alias("received_before"),
-            ),
-            received=F.sum("received"),
-            moved=F.sum(F.abs(F.col("received") - F.col("received_before"))),
-        )
-        spread, moved = (1 - step.metrics["received"]) / size, step.metrics["moved"]
-
-
-def _iterate_in_memory(graph: DataFrame, size: int, damping: float, tolerance: float) -> DataFrame:
-    links = graph.toArrow()
-    names, ends = np.unique(np.stack([links["node"].to_numpy(), links["target"].to_numpy()]), return_inverse=True)
-    (sources, targets), shares = ends.reshape(2, -1), links["share"].to_numpy()
-    scores, moved = np.full(size, 1 / size), float("inf")
-    while moved >= tolerance:
-        received = damping * np.bincount(targets, scores[sources] * shares, size)
-        scores, before = received + (1 - received.sum()) / size, scores
-        moved = np.abs(scores - before).sum()
-    return graph.sparkSession.createDataFrame(pa.table({"node": names, "score": scores}))
+        for _ in range(steps_per_table):
+            flows = lookup_join(walk, scores.select("node", "score"), ["node"], "inner", totals.size_bytes)
+            scores = flows.groupBy(F.col("target").alias("node")).agg(
+                F.expr("sum(score * share) AS score"), F.expr("max(score) FILTER (WHERE share = 0) AS before")
+            )
+        step = measure(scores, moved=F.expr("sum(abs(score - before))"), in_hub=F.expr("sum(if(node = '', score, 0))"))
+        scores = step.table
+        if step.metrics["moved"] < tolerance:
+            score = F.col("score") / (1 - step.metrics["in_hub"])
+            return scores.where("node != ''").select("node", score.alias("score"))
+
+
+def _walk_with_hub(totals: Measured, links: DataFrame, damping: float) -> DataFrame:
+    """The `share` of each `node`'s score that goes to each `target` in one step.
+
+    Jumps pass through an extra node with the empty name, so that a step needs no sum over all nodes. That hub keeps
+    half of its score, or it could swing back and forth. A share of 0 from a node to itself carries its last score.
+    """
+    edge = "(node, target, share)"
+    weighed = lookup_join(links, totals.table, ["node"], "inner", totals.size_bytes)
+    into_hub, out_of_hub = f"node, '', if(total IS NULL, 1, {1 - damping}D)", f"'', node, {0.5 / totals.rows}D"
+    return union_all(
+        [
+            weighed.selectExpr("node", "target", f"{damping}D * weight / total AS share"),
+            totals.table.selectExpr(f"stack(3, {into_hub}, {out_of_hub}, node, node, 0D) AS {edge}"),
+            links.sparkSession.sql(f"SELECT stack(2, '', '', 0.5D, '', '', 0D) AS {edge}"),
+        ]
+    )

@@ -33,7 +33,7 @@ def lookup_join(
     if lookup_bytes is None:
         measured = measure(lookup)
         lookup, lookup_bytes = measured.table, measured.size_bytes
-    if _fits_broadcast(lookup, lookup_bytes):
+    if lookup_bytes <= _broadcast_limit(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
     hot_keys = F.broadcast(_hot_keys(rows, keys))
@@ -44,13 +44,18 @@ def lookup_join(
 
 def narrow_if_cheap(rows: DataFrame, wanted: Measured, keys: Sequence[str]) -> DataFrame:
     """Drop the `rows` that match nothing in `wanted`, if that takes no shuffle. Otherwise return them all."""
-    if _fits_broadcast(wanted.table, wanted.size_bytes):
+    if fits_broadcast(wanted):
         return rows.join(F.broadcast(wanted.table), list(keys), "semi")
     return rows
 
 
-def _fits_broadcast(lookup: DataFrame, size_bytes: int) -> bool:
-    return size_bytes <= int(lookup.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+def fits_broadcast(measured: Measured) -> bool:
+    """Whether the table is small enough to be sent to every executor."""
+    return measured.size_bytes <= _broadcast_limit(measured.table)
+
+
+def _broadcast_limit(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -61,7 +66,7 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 def _join_hot_rows(rows: DataFrame, lookup: DataFrame, keys: list[str], how: JoinType) -> DataFrame:
     measured = measure(lookup)
-    if _fits_broadcast(lookup, measured.size_bytes):
+    if fits_broadcast(measured):
         return rows.join(F.broadcast(measured.table), keys, how)
     # The input partition makes a salt that spreads exact copies too, and that a retried task computes again.
     salted = rows.withColumn("_salt", F.spark_partition_id() % _HOT_KEY_SALTS)

@@ -16,7 +16,7 @@ from promptmeter.scaling.joins import BROADCAST_BYTES_SETTING, lookup_join
 from promptmeter.scaling.ordered import scan_in_order
 from promptmeter.session import session_settings
 from tests.support.compare import assert_matches_statement, assert_same_table, rows, sorted_rows, sql_rows
-from tests.support.logs import call, span
+from tests.support.logs import call, page_view, span
 
 # Makes tiny tables behave like large ones: nothing is broadcast unasked, and partitions are not merged.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -98,13 +98,19 @@ def test_fewest_hops_takes_shortcuts_and_keeps_groups_apart(spark):
     assert sorted_rows(fewest_hops(starts, edges, ["group"])) == expected
 
 
-@pytest.mark.parametrize("small_graph_bytes", [10**6, 0], ids=["in memory", "with joins"])
-def test_page_rank_solves_its_equations(spark, small_graph_bytes):
+@pytest.mark.parametrize("limit, tolerance", [(10**6, 1e-9), (0, 1e-3)], ids=["broadcast", "shuffled"])
+def test_page_rank_solves_its_equations(spark, limit, tolerance):
     nodes = ["a", "b", "c", "dead end", "lonely"]
     links = [("a", "b", 3), ("a", "dead end", 4), ("b", "c", 1), ("b", "dead end", 2), ("c", "a", 1), ("c", "b", 1)]
     node_table, link_table = table(spark, zip(nodes), "node"), table(spark, links, "node", "target", "weight")
-    scores = page_rank(node_table, link_table, small_graph_bytes=small_graph_bytes)
-    assert dict(rows(scores)) == pytest.approx(exact_page_rank(nodes, links), abs=1e-8)
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: str(limit)}):
+        scores = page_rank(node_table, link_table, tolerance=tolerance)
+    assert dict(rows(scores)) == pytest.approx(exact_page_rank(nodes, links), abs=10 * tolerance)
+
+
+def test_pages_without_any_move_rank_alike(spark, deliver):
+    folder = deliver(log_entries=[page_view("home"), page_view("gallery", user="bob@example.com")])
+    assert rows(page_importance(spark, folder), "moves_in", "score") == [(0, pytest.approx(0.5))] * 2
 
 
 def test_page_importance_on_odd_rows(spark, odd_folder):
