@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from promptmeter.frames import sums
 from promptmeter.functions import fields
 from promptmeter.functions.times import micros, utc_week
-from promptmeter.sources.appends import AppendTable, dates_of
+from promptmeter.sources.appends import AppendTable
 from promptmeter.sources.upserts import UpsertTable
 
 _KEYS = ("event_date", "engine_id", "method")
@@ -57,9 +57,8 @@ class DailyUsage:
         if self.is_loaded(batch):
             return
         self._add_to_ledger(routed, batch)
-        dates = dates_of(self._ledger.read().where(F.col("week") == batch.week))
         usage = (
-            self._ledger.read_dates(dates)
+            self._ledger.read_dates(self._ledger.dates(week=batch.week.isoformat()))
             .groupBy(*_KEYS)
             .agg(*sums("entries"), F.count_distinct("principal").alias("users"), F.max("week").alias("last_load"))
         )

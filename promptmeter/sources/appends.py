@@ -41,8 +41,12 @@ class AppendTable:
     def read_dates(self, dates: Iterable[date | None]) -> DataFrame:
         """The rows under these values of the partition column `event_date`. Other dates' files are not even listed."""
         wanted = ",".join(day.isoformat() if day else _NULL_PARTITION for day in dates)
-        levels = [f"{name}={{{wanted}}}" if name == "event_date" else f"{name}=*" for name in self.partition_by]
-        return self._read((self._root / "/".join(levels)).matches())
+        return self._read(self._partitions(event_date=f"{{{wanted}}}"))
+
+    def dates(self, **partition: str) -> set[date]:
+        """The non-null values of `event_date` that are stored beside these values of other partition columns."""
+        found = (re.search(r"/event_date=(\d[^/]*)", path) for path in self._partitions(**partition))
+        return {date.fromisoformat(match[1]) for match in found if match}
 
     def loads(self) -> list[str]:
         """The ids of the loads that are completely stored."""
@@ -67,6 +71,9 @@ class AppendTable:
             (pending / load_id).move_to(loads / load_id)
             _log.info("Stored load %s in %s.", load_id, self.path)
 
+    def _partitions(self, **patterns: str) -> list[str]:
+        return (self._root / "/".join(f"{name}={patterns.get(name, '*')}" for name in self.partition_by)).matches()
+
     def _read(self, paths: list[str]) -> DataFrame:
         return read_files(self._root, paths, self.schema, self.file_format).select(*self._columns)
 
@@ -82,11 +89,6 @@ class AppendTable:
         return StructType.fromDDL(self.schema).names
 
 
-def dates_of(rows: DataFrame) -> list[date | None]:
-    """The distinct values of `event_date`. The calendar bounds their number, however many rows there are."""
-    return [row.event_date for row in rows.select("event_date").distinct().collect()]
-
-
 def _move_contents(source: Folder, target: Folder) -> None:
     for name in source.names():
         if "=" in name and (target / name).exists():

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from promptmeter.functions.times import micros, utc_date
 from promptmeter.maintenance.merges import missing_rows
 from promptmeter.scaling.joins import lookup_join
-from promptmeter.sources.appends import AppendTable, dates_of
-from promptmeter.sources.scratch import materialize
+from promptmeter.sources.appends import AppendTable
+from promptmeter.sources.scratch import measure
 from promptmeter.sources.upserts import UpsertTable
 from promptmeter.streaming.live import LiveTable, load_id
 
@@ -36,11 +36,12 @@ class LiveTokenAlerts(LiveTable):
         return placed.withColumn("event_date", utc_date("start_time"))
 
     def store(self, batch: DataFrame, number: int) -> None:
-        calls = materialize(batch)
+        arrived = measure(batch, dates=F.collect_set("event_date"))
+        calls = arrived.table
         self._ledger.append(missing_rows(calls, self._ledger, ["trace_id", "span_id"]), load_id(number))
 
         reach = self.width.days + 1
-        nearby = {date + timedelta(days) for date in dates_of(calls) for days in range(-reach, reach + 1)}
+        nearby = {date + timedelta(days) for date in arrived.metrics["dates"] for days in range(-reach, reach + 1)}
         touched = self._in_windows(calls).select(*_KEYS).distinct()
         windows = lookup_join(self._in_windows(self._ledger.read_dates(nearby)), touched, _KEYS, "semi")
         totals = windows.groupBy(*_KEYS).agg(
