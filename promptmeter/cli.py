@@ -79,7 +79,7 @@ def _use_views(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -
         deploy(spark, settings)
         _deliver(describe_views(spark, settings), arguments)
     else:
-        register_views(spark, settings)
+        register_views(spark, settings, for_query=arguments.query)
         _deliver(spark.sql(arguments.query), arguments)
 
 

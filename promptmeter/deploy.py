@@ -65,18 +65,26 @@ def deploy(spark: SparkSession, settings: Settings) -> None:
     register_views(spark, settings)
 
 
-def register_views(spark: SparkSession, settings: Settings) -> None:
-    """Publish the views over what is stored now, replacing earlier ones. A source without rows gives an empty view."""
+def register_views(spark: SparkSession, settings: Settings, for_query: str | None = None) -> None:
+    """Publish the views over what is stored now, replacing earlier ones. A source without rows gives an empty view.
+
+    Publishing computes the agent names and trace owners. With `for_query`, views it does not name are left out.
+    """
     stored = parse_entries(read_routed(spark, settings.routed_path))
     assistant, notebook = (stored.where(F.col("product") == product) for product in (ASSISTANT, NOTEBOOK))
     tables = Tables(spark, settings.input_path)
     spans = tables.spans() if tables.has("trace_spans") else empty_table(spark, TRACE_SPANS)
 
-    publish(activity_view(assistant, any_case=True), settings.activity_view)
-    publish(notebook_logs(notebook, any_case=True), settings.notebook_view)
-    publish(token_usage(model_calls(spans), trace_owners(assistant)), settings.token_view)
+    views = {
+        settings.activity_view: lambda: activity_view(assistant, any_case=True),
+        settings.notebook_view: lambda: notebook_logs(notebook, any_case=True),
+        settings.token_view: lambda: token_usage(model_calls(spans), trace_owners(assistant)),
+    }
     if settings.archive_path:
-        publish(archive_logs(good_lines(read_archive(spark, settings.archive_path))), settings.archive_view)
+        views[settings.archive_view] = lambda: archive_logs(good_lines(read_archive(spark, settings.archive_path)))
+    for name, build in views.items():
+        if for_query is None or name.lower() in for_query.lower():
+            publish(build(), name)
 
 
 def describe_views(spark: SparkSession, settings: Settings) -> DataFrame:

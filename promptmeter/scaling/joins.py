@@ -27,7 +27,9 @@ def lookup_join(
 
     The lookup is computed and measured first. If it fits the broadcast limit, `rows` are not shuffled at all.
     Otherwise the rows of the few hot keys, null included, meet only their own part of the lookup, and the others go
-    through a shuffle join, which is then even. Pass `lookup_bytes` if the lookup is already written and measured.
+    through a shuffle join, which is then even.
+
+    Where an earlier measurement already bounds the size of the lookup, pass that as `lookup_bytes`.
     """
     keys = list(keys)
     if lookup_bytes is None:

@@ -73,8 +73,9 @@ def test_the_command_line_deploys_and_queries(spark, deliver, output, capsys):
         "--project-id", "demo-corp", "--input-path", deliver(log_entries=[chat("hello")]), "--routed-path", output
     ]
     main(["deploy", *settings])
-    main(["sql", *settings, "SELECT upper(userQuery) FROM activity"])
+    main(["sql", *settings, "--token-view", "not_needed", "SELECT upper(userQuery) FROM Activity"])
     assert "HELLO" in capsys.readouterr().out
+    assert not spark.catalog.tableExists("not_needed")
 
 
 @pytest.mark.parametrize("arguments", [["deploy", "--project-id", ""], ["run", "top_users", "logs", "--output", "x"]])
