@@ -28,25 +28,25 @@ def impute_output_tokens(calls: DataFrame, cut: datetime) -> DataFrame:
     # The span's name carries the model too, which helps where the attribute is missing.
     model = F.coalesce(null_if_empty("model"), F.substring_index("span_name", " ", -1))
     duration_bin = F.floor(F.log(micros_between("start_time", "end_time")) * _BINS_PER_LOG_UNIT)
-    cells = {
-        "both": F.concat(F.lit("both:"), F.col("bin").cast("string"), F.lit(":"), "model"),
-        "duration": F.concat(F.lit("duration:"), F.col("bin").cast("string")),
-        "model": F.concat(F.lit("model:"), "model"),
-        "all": F.lit("all"),
-    }
+    cells = [
+        F.concat(F.lit("both:"), F.col("bin").cast("string"), F.lit(":"), "model"),
+        F.concat(F.lit("duration:"), F.col("bin").cast("string")),
+        F.concat(F.lit("model:"), "model"),
+    ]
     described = materialize(
         distinct_calls(calls, "start_time", "output_tokens", model.alias("model"), duration_bin.alias("bin"))
     )
     training = described.where((F.col("start_time") < cut) & F.col("output_tokens").isNotNull())
     medians = measure(
-        training.select(F.explode(F.array(*cells.values())).alias("cell"), "output_tokens")
+        training.select(F.explode(F.array(*cells, F.lit("all"))).alias("cell"), "output_tokens")
         .groupBy("cell")
         .agg(F.percentile_approx("output_tokens", 0.5, 1_000).alias("median"), F.count("*").alias("calls"))
         .where((F.col("calls") >= _MIN_CALLS_PER_CELL) | (F.col("cell") == "all"))
-        .drop("calls")
+        .drop("calls"),
+        overall=F.expr("max(if(cell = 'all', median, NULL))"),
     )
     scored = described.withColumn("estimate", F.lit(None).cast("double"))
-    for cell in cells.values():
+    for cell in cells:
         scored = lookup_join(scored.withColumn("cell", cell), medians.table, ["cell"], "left", medians.size_bytes)
         scored = scored.withColumn("estimate", F.coalesce("estimate", "median")).drop("median")
     return scored.select(
@@ -54,7 +54,7 @@ def impute_output_tokens(calls: DataFrame, cut: datetime) -> DataFrame:
         "span_id",
         "output_tokens",
         F.coalesce(F.col("start_time") >= cut, F.lit(False)).alias("held_out"),
-        F.greatest("estimate", F.lit(0.0)).alias("predicted_tokens"),
+        F.greatest(F.coalesce("estimate", F.lit(medians.metrics["overall"])), F.lit(0.0)).alias("predicted_tokens"),
     )
 
 

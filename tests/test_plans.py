@@ -31,6 +31,10 @@ def test_json_is_parsed_once_and_inside_the_jvm(spark, odd_folder, plan, name):
     assert not any(node in text for node in ("Python", "CartesianProduct", "NestedLoopJoin"))
 
 
+def test_the_fallback_to_one_overall_estimate_needs_no_join_with_a_single_row(spark, odd_folder, plan):
+    assert "NestedLoopJoin" not in plan(JOBS["impute_output_tokens"](spark, odd_folder))
+
+
 def test_filters_and_columns_reach_the_scans(spark, odd_folder, plan):
     text = plan(JOBS["tokens_by_user_model"](spark, odd_folder))
     assert "EqualTo(log_name," in text and "StringStartsWith(span_name,generate)" in text
