@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -44,6 +45,11 @@ class Folder:
         """The folder that holds this one."""
         return Folder(self.spark, self._qualified.getParent().toString())
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme, percent-encoded."""
+        return self._qualified.toUri().toASCIIString()
+
     @property
     def depth(self) -> int:
         """The number of segments in the absolute path."""
@@ -73,6 +79,11 @@ class Folder:
         """The full paths that this one matches as a glob pattern."""
         return [status.getPath().toString() for status in self.file_system.globStatus(self.location) or []]
 
+    def write_bytes(self, content: bytes) -> None:
+        """Write a small file, which must not exist yet."""
+        with closing(self.file_system.create(self.location, False)) as stream:
+            stream.write(content)
+
     def move_to(self, target: Folder) -> None:
         """Rename to `target`, which must not exist yet."""
         if target.exists():
