@@ -7,15 +7,17 @@ is tried in lower case first and then as written. `Exact` and `Lower` pin a path
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promptmeter.functions.text import resource_id
 from promptmeter.functions.times import parse_rfc3339
 
-_END_MARK = "end of text"
+# No text can hold the mark, since it is drawn after the text was written.
+_END_MARK = uuid.uuid4().hex
 
 
 class Exact(str):
@@ -36,19 +38,33 @@ def spellings(path: str) -> list[str]:
 
 
 def parse_objects(rows: DataFrame, source: str, target: str) -> DataFrame:
-    """Add the column `target` for a `Document` to read. It is null unless `source` is exactly one JSON object.
+    """Add the column `target` for a `Document` to read. It is null unless `source` is exactly one JSON object."""
+    allow_repeated_keys(rows.sparkSession)
+    parsed, whole = map(F.expr, parsing_steps(source, target))
+    # The variant must come from a projection. Spark sizes a generator's output like its input, and would take what
+    # is left after dropping the variant for a hundredth of that, and broadcast it.
+    return rows.withColumn(target, parsed).withColumn(target, evaluated_once(whole))
+
+
+def parsing_steps(source: str, unchecked: str) -> tuple[str, str]:
+    """SQL that parses the column `source`, and SQL that keeps the result, as column `unchecked`, only if it is whole.
 
     Spark's parser stops after the first value and would accept `{"a":1} junk`. The text is therefore parsed as the
     first element of an array whose second element must be an end mark.
     """
-    parsed = F.expr(
+    return (
         f"CASE WHEN startswith(trim(LEADING ' \t\r\n' FROM `{source}`), '{{') "
-        f"""THEN try_parse_json(concat('[', `{source}`, ',"{_END_MARK}"]')) END"""
+        f"""THEN try_parse_json(concat('[', `{source}`, ',"{_END_MARK}"]')) END""",
+        f"CASE WHEN try_variant_get(`{unchecked}`, '$[1]', 'string') = '{_END_MARK}' THEN `{unchecked}` END",
     )
-    whole = F.expr(f"CASE WHEN try_variant_get(`{target}`, '$[1]', 'string') = '{_END_MARK}' THEN `{target}` END")
-    # The variant must come from a projection. Spark sizes a generator's output like its input, and would take what
-    # is left after dropping the variant for a hundredth of that, and broadcast it.
-    return rows.withColumn(target, parsed).withColumn(target, evaluated_once(whole))
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Have the session take an object that repeats a key as valid, with the last value winning.
+
+    Spark reads this setting only when a query runs, so it has to stay set.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def evaluated_once(value: Column) -> Column:
@@ -104,10 +120,6 @@ class Document:
         """Whether `path` holds anything but JSON null."""
         return _first([self._get(spelt, "string") for spelt in spellings(path)]).isNotNull()
 
-    def variant(self) -> Column:
-        """The whole document as a variant of its own."""
-        return F.expr(self._get("", "variant"))
-
     def json(self, path: str) -> Column:
         """The subtree at `path` as JSON text, null if it is missing or JSON null."""
         return _first([f"nullif(to_json({self._get(spelt, 'variant')}), 'null')" for spelt in spellings(path)])

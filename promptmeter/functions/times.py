@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def start_of(day: date) -> datetime:
+    """The UTC midnight at which `day` begins."""
+    return datetime.combine(day, time(), UTC)
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Microseconds from `start` to `end`, negative if `end` is earlier."""
     return F.unix_micros(end) - F.unix_micros(start)

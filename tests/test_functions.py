@@ -36,7 +36,7 @@ def check(evaluate):
 
 
 def test_only_one_whole_object_is_parsed(check):
-    accepted = ["{}", ' \n{"a": 1}\t', '{"a": "} ,"}']
+    accepted = ["{}", ' \n{"a": 1}\t', '{"a": "} ,"}', '{"a": 1, "a": 2}']
     refused = [
         None, "", "null", "[]", '"{}"', '{"a": 1', '{"a": 1} junk', "{}{}", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}'
     ]
