@@ -11,7 +11,7 @@ from promptmeter.functions import fields
 from promptmeter.functions.documents import Document, parse_objects
 from promptmeter.functions.text import prompt_text
 from promptmeter.operators.routing import filter_methods
-from promptmeter.scaling.joins import lookup_join
+from promptmeter.scaling.joins import lookup_join, salted_join
 from promptmeter.sources.scratch import measure
 
 OWNER_METHODS = ("StreamAssist",)
@@ -25,7 +25,10 @@ _MODEL = '["gen_ai.request.model"]'
 _INPUT_TOKENS = '["gen_ai.usage.input_tokens"]'
 _OUTPUT_TOKENS = '["gen_ai.usage.output_tokens"]'
 
-_ATTRIBUTES = Document("attributes")
+ATTRIBUTES = Document("attributes")
+
+# The underscore in the pattern stands for any one character. The prefix test is the part a scan can apply.
+NAMED_LIKE_A_CALL = "startswith(span_name, 'generate') AND span_name LIKE 'generate_content%'"
 
 
 def model_calls(spans: DataFrame) -> DataFrame:
@@ -33,16 +36,24 @@ def model_calls(spans: DataFrame) -> DataFrame:
 
     A count that is no whole number is null, and its call stays. `tokens` adds both counts, taking a null as 0.
     """
-    # The underscore in the pattern stands for any one character. The prefix test is the part a scan can apply.
-    named = spans.where(F.col("span_name").startswith("generate") & F.col("span_name").like("generate_content%"))
-    counted = parse_objects(named, "json_attributes", _ATTRIBUTES.column).where(_ATTRIBUTES.has(_INPUT_TOKENS))
-    return counted.select(
-        *[column for column in spans.columns if column != "json_attributes"],
-        _ATTRIBUTES.text(_CONVERSATION).alias("conversation_id"),
-        _ATTRIBUTES.text(_MODEL).alias("model"),
-        _ATTRIBUTES.whole_number(_INPUT_TOKENS).alias("input_tokens"),
-        _ATTRIBUTES.whole_number(_OUTPUT_TOKENS).alias("output_tokens"),
-    ).withColumn("tokens", F.zeroifnull("input_tokens") + F.zeroifnull("output_tokens"))
+    counted = parse_objects(spans.where(NAMED_LIKE_A_CALL), "json_attributes", ATTRIBUTES.column).where(reports_input())
+    calls = counted.withColumns(call_columns()).drop("json_attributes", ATTRIBUTES.column)
+    return calls.withColumn("tokens", F.zeroifnull("input_tokens") + F.zeroifnull("output_tokens"))
+
+
+def reports_input() -> Column:
+    """Whether a span's parsed attributes hold an input count."""
+    return ATTRIBUTES.has(_INPUT_TOKENS)
+
+
+def call_columns() -> dict[str, Column]:
+    """What a model call's parsed attributes say, by column name."""
+    return {
+        "conversation_id": ATTRIBUTES.text(_CONVERSATION),
+        "model": ATTRIBUTES.text(_MODEL),
+        "input_tokens": ATTRIBUTES.whole_number(_INPUT_TOKENS),
+        "output_tokens": ATTRIBUTES.whole_number(_OUTPUT_TOKENS),
+    }
 
 
 def distinct_calls(calls: DataFrame, *columns: Column | str) -> DataFrame:
@@ -90,10 +101,15 @@ def trace_owners(entries: DataFrame, methods: Sequence[str] = OWNER_METHODS, thr
     return choose_owners(owner_candidates(filter_methods(entries, methods)), through).drop("entry_time", "entries")
 
 
-def token_usage(calls: DataFrame, owners: DataFrame) -> DataFrame:
-    """The token view: every call with the user and prompt of its trace's owner, null if it has none."""
+def token_usage(calls: DataFrame, owners: DataFrame, spans: DataFrame | None = None) -> DataFrame:
+    """The token view: every call with the user and prompt of its trace's owner, null if it has none.
+
+    Both sides grow with the log, so they meet in one shuffle join. Given the `spans` that the calls come from, hot
+    traces are found there, without parsing anything.
+    """
     lookup = owners.select("trace_id", "user_principal", "query_text")
-    return lookup_join(calls, lookup, ["trace_id"]).select(*USAGE_COLUMNS)
+    counted = None if spans is None else spans.where(NAMED_LIKE_A_CALL)
+    return salted_join(calls, lookup, ["trace_id"], counted=counted).select(*USAGE_COLUMNS)
 
 
 def recent_token_usage(calls: DataFrame, entries: DataFrame, k: int = 5) -> DataFrame:
@@ -107,4 +123,5 @@ def recent_token_usage(calls: DataFrame, entries: DataFrame, k: int = 5) -> Data
     traces = measure(calls.select("trace_id").distinct())
     candidates = owner_candidates(filter_methods(entries, OWNER_METHODS))
     owners = choose_owners(lookup_join(candidates, traces.table, ["trace_id"], "semi", traces.size_bytes))
-    return token_usage(calls, owners).orderBy(F.desc("start_time"), *USAGE_COLUMNS[1:]).limit(k)
+    usage = lookup_join(calls, owners, ["trace_id"]).select(*USAGE_COLUMNS)
+    return usage.orderBy(F.desc("start_time"), *USAGE_COLUMNS[1:]).limit(k)

@@ -15,7 +15,6 @@ _DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 # A key is hot if it holds more than one in this many rows, so there are fewer hot keys than this.
 _HOT_KEY_ONE_IN = 2_000
-_HOT_KEY_SALTS = 256
 
 JoinType = Literal["inner", "left", "semi", "anti"]
 
@@ -26,8 +25,7 @@ def lookup_join(
     """Join `rows` to `lookup` on equal `keys` without sending all rows of a hot key to one task.
 
     The lookup is computed and measured first. If it fits the broadcast limit, `rows` are not shuffled at all.
-    Otherwise the rows of the few hot keys, null included, meet only their own part of the lookup, and the others go
-    through a shuffle join, which is then even.
+    Otherwise the two meet in `salted_join`.
 
     Where an earlier measurement already bounds the size of the lookup, pass that as `lookup_bytes`.
     """
@@ -37,11 +35,26 @@ def lookup_join(
         lookup, lookup_bytes = measured.table, measured.size_bytes
     if lookup_bytes <= _broadcast_limit(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
+    return salted_join(rows, lookup, keys, how)
 
-    hot_keys = F.broadcast(_hot_keys(rows, keys))
-    is_hot = F.struct(*keys) == F.col("_hot_key")
-    hot = _join_hot_rows(rows.join(hot_keys, is_hot, "semi"), lookup.join(hot_keys, is_hot, "semi"), keys, how)
-    return rows.join(hot_keys, is_hot, "anti").join(lookup, keys, how).unionByName(hot)
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinType = "left", counted: DataFrame | None = None
+) -> DataFrame:
+    """One shuffle join that reads each side once. A hot key, null included, is spread in proportion to its rows.
+
+    Keys are counted first. Where `rows` are costly to compute, pass a cheaper table with like keys as `counted`.
+    """
+    hot_keys = F.broadcast(_hot_keys(rows if counted is None else counted, keys))
+
+    def with_salt(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(hot_keys, F.struct(*keys) == F.col("_hot_key"), "left")
+        return marked.withColumn("_salt", F.expr(salt)).drop("_hot_key", "_salts")
+
+    # The input partition makes a salt that spreads exact copies too, and that a retried task computes again.
+    salted = with_salt(rows, "spark_partition_id() % coalesce(_salts, 1)")
+    copies = with_salt(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def narrow_if_cheap(rows: DataFrame, wanted: Measured, keys: Sequence[str]) -> DataFrame:
@@ -60,17 +73,7 @@ def _broadcast_limit(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    hot = counts.where(F.col("_rows") * _HOT_KEY_ONE_IN > counts.agg(F.sum("_rows")).scalar())
-    return materialize(hot.select(F.struct(*keys).alias("_hot_key")))
-
-
-def _join_hot_rows(rows: DataFrame, lookup: DataFrame, keys: list[str], how: JoinType) -> DataFrame:
-    measured = measure(lookup)
-    if fits_broadcast(measured):
-        return rows.join(F.broadcast(measured.table), keys, how)
-    # The input partition makes a salt that spreads exact copies too, and that a retried task computes again.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % _HOT_KEY_SALTS)
-    copies = measured.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_HOT_KEY_SALTS - 1))))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    salts = F.ceil(F.col("_rows") * _HOT_KEY_ONE_IN / counts.agg(F.sum("_rows")).scalar()).cast("int")
+    return materialize(counts.select(F.struct(*keys).alias("_hot_key"), salts.alias("_salts")).where("_salts > 1"))
