@@ -48,7 +48,6 @@ def routable_lines(lines: DataFrame, log_name: str, routes: Sequence[Route]) ->
 def set_aside_bad_lines(lines: DataFrame, path: str) -> None:
     """Add to the quarantine at `path` those bad lines that it does not hold yet."""
     quarantine = bad_line_table(lines.sparkSession, path)
-    quarantine.finish_pending()
     quarantine.append(bad_lines(lines).exceptAll(quarantine.read()), _new_load_id())
 
 

@@ -22,7 +22,6 @@ def missing_rows(
     Nulls in an identity are equal. The identity must determine `event_date`, as only the candidates' dates are looked
     up, and of those only the identity columns. For a small batch they are scanned but not shuffled.
     """
-    table.finish_pending()
     key = F.struct(*identity).alias("identity")
     row = F.struct(*[column for column in candidates.columns if column not in identity])
     first = F.min_by(row, F.struct(*first_by)) if first_by else F.first(row)

@@ -2,29 +2,26 @@
 
 from __future__ import annotations
 
-import logging
 import re
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterable
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from promptmeter.frames import empty_table
 from promptmeter.sources.folders import Folder, read_files, write_files
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class AppendTable:
-    """An ordinary partitioned table that remembers its loads by id.
+    """An ordinary partitioned table whose outermost partition is the id of the load.
 
-    A load is written in full under `_pending`, its files are moved into the table's partitions, and its emptied
-    folder is filed under `_loads`. A load that stopped before it was complete left nothing visible, and one that
-    stopped later is finished from the files it had written. The table takes one writer at a time.
+    A load is written under a hidden name and published by one rename, however many files it has. Readers see all of
+    it or nothing, and a load that stopped earlier is simply written again.
     """
 
     spark: SparkSession
@@ -32,7 +29,6 @@ class AppendTable:
     schema: str
     partition_by: tuple[str, ...] = ()
     file_format: str = "parquet"
-    write_options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
         """All stored rows, or none before the first load. Filters on the partition columns skip the other folders."""
@@ -44,41 +40,36 @@ class AppendTable:
         return self._read(self._partitions(event_date=f"{{{wanted}}}"))
 
     def dates(self, **partition: str) -> set[date]:
-        """The non-null values of `event_date` that are stored beside these values of other partition columns."""
+        """The non-null values of `event_date` that are stored beside these values of `load` or other partitions."""
         found = (re.search(r"/event_date=(\d[^/]*)", path) for path in self._partitions(**partition))
         return {date.fromisoformat(match[1]) for match in found if match}
 
-    def loads(self) -> list[str]:
-        """The ids of the loads that are completely stored."""
-        return (self._root / "_loads").names()
-
     def append(self, rows: DataFrame, load_id: str) -> None:
         """Store `rows`, unless a load with this id was stored before."""
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", load_id):
             raise ValueError(f"A load id must be a plain file name, not {load_id!r}.")
-        if (self._root / "_loads" / load_id).exists():
-            _log.warning("Skipping load %s: %s already holds it.", load_id, self.path)
-        else:
-            (self._root / "_pending" / load_id).write_once(lambda folder: self._write(rows, folder))
-        self.finish_pending()
-
-    def finish_pending(self) -> None:
-        """Move the files of fully written loads into place."""
-        pending, loads = self._root / "_pending", self._root / "_loads"
-        for load_id in pending.names():
-            _move_contents(pending / load_id, self._root)
-            loads.create()
-            (pending / load_id).move_to(loads / load_id)
-            _log.info("Stored load %s in %s.", load_id, self.path)
+        (self._root / f"load={load_id}").write_once(lambda folder: self._write(rows, folder))
+
+    def sql_name(self) -> str:
+        """How SQL names this Parquet table so that each query lists its loads anew.
+
+        SQL takes the schema from a file, so a table that has none is first given one without rows.
+        """
+        if not self.read().inputFiles():
+            nowhere = "/".join(f"{name}={_NULL_PARTITION}" for name in self.partition_by)
+            no_rows = empty_table(self.spark, self.schema).drop(*self.partition_by)
+            (self._root / "load=_schema").write_once(lambda folder: write_files(no_rows, folder / nowhere))
+        return self._root.sql_name
 
     def _partitions(self, **patterns: str) -> list[str]:
-        return (self._root / "/".join(f"{name}={patterns.get(name, '*')}" for name in self.partition_by)).matches()
+        names = ("load", *self.partition_by)
+        return (self._root / "/".join(f"{name}={patterns.get(name, '*')}" for name in names)).matches()
 
     def _read(self, paths: list[str]) -> DataFrame:
-        return read_files(self._root, paths, self.schema, self.file_format).select(*self._columns)
+        return read_files(self._root, paths, f"{self.schema}, load string", self.file_format).select(*self._columns)
 
     def _write(self, rows: DataFrame, folder: Folder) -> None:
-        write_files(rows.select(*self._columns), folder, self.partition_by, self.file_format, **self.write_options)
+        write_files(rows.select(*self._columns), folder, self.partition_by, self.file_format)
 
     @property
     def _root(self) -> Folder:
@@ -87,11 +78,3 @@ class AppendTable:
     @property
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
-
-
-def _move_contents(source: Folder, target: Folder) -> None:
-    for name in source.names():
-        if "=" in name and (target / name).exists():
-            _move_contents(source / name, target / name)
-        else:
-            (source / name).move_to(target / name)

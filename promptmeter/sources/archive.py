@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promptmeter.frames import empty_table
 from promptmeter.functions.documents import Document, Exact, parse_objects
 from promptmeter.functions.fields import METHOD_PATH, PAYLOAD
+from promptmeter.functions.text import null_if_empty
 from promptmeter.functions.times import utc_date, utc_hour
 from promptmeter.sources.appends import AppendTable
-from promptmeter.sources.folders import Folder
+from promptmeter.sources.folders import Folder, cheap_listing, write_files
 from promptmeter.sources.tables import stream_options
 
 _LINE = Document("line")
@@ -27,27 +31,40 @@ _ANY_FILE = {
 }
 
 
+class _JsonLines(AppendTable):
+    """Splices each payload's own text into its line. Writing it anew could round numbers and drop repeated keys."""
+
+    def _write(self, rows: DataFrame, folder: Folder) -> None:
+        envelope = F.to_json(F.struct("insertId", "logName", "timestamp", "trace"), _TIME_OPTIONS)
+        members = null_if_empty(F.btrim(envelope, F.lit("{}")))
+        # In valid JSON a raw line break can only be white space.
+        payload = F.concat(F.lit('"jsonPayload":'), F.regexp_replace("jsonPayload", r"[\r\n]", " "))
+        line = F.concat(F.lit("{"), F.concat_ws(",", members, payload), F.lit("}"))
+        write_files(rows.select(line.alias("line"), *self.partition_by), folder, self.partition_by, "text")
+
+
 def archive_table(spark: SparkSession, path: str) -> AppendTable:
-    """The archive that this library writes, with one folder per date and hour."""
+    """The archive that this library writes, with one folder per date and hour in each load."""
     schema = f"{_ENVELOPE}, event_date date, event_hour int"
-    return AppendTable(spark, path, schema, ("event_date", "event_hour"), "json", _TIME_OPTIONS)
-
+    return _JsonLines(spark, path, schema, ("event_date", "event_hour"), "json")
 
-def write_archive(entries: DataFrame, path: str, load_id: str) -> None:
-    """Archive parsed entries under their own hour, once per `load_id`.
 
-    The payload is written as a nested object. One that is no JSON object is left out, and its entry stays.
-    """
-    lines = entries.select(
+def archive_rows(entries: DataFrame) -> DataFrame:
+    """Parsed entries as `archive_table` takes them. A payload that is no JSON object is left out; its entry stays."""
+    return entries.select(
         F.col("insert_id").alias("insertId"),
         F.col("log_name").alias("logName"),
         F.col("entry_time").alias("timestamp"),
         "trace",
-        PAYLOAD.variant().alias("jsonPayload"),
+        F.when(F.col(PAYLOAD.column).isNotNull(), F.col("json_payload")).alias("jsonPayload"),
         utc_date("entry_time").alias("event_date"),
         utc_hour("entry_time").alias("event_hour"),
     )
-    archive_table(entries.sparkSession, path).append(lines, load_id)
+
+
+def write_archive(entries: DataFrame, path: str, load_id: str) -> None:
+    """Archive parsed entries under their own hour, once per `load_id`, each payload as a nested object."""
+    archive_table(entries.sparkSession, path).append(archive_rows(entries), load_id)
 
 
 def read_hourly_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -56,9 +73,24 @@ def read_hourly_archive(spark: SparkSession, path: str) -> DataFrame:
     return archive_table(spark, path).read().withColumnsRenamed(names)
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the files in or below `path`, whoever wrote them, with the columns of `parse_lines`."""
-    return _located_lines(spark.read.options(**_ANY_FILE).text(path), path)
+def read_archive(spark: SparkSession, path: str, first: date | None = None, last: date | None = None) -> DataFrame:
+    """Every line of the files in or below `path`, whoever wrote them, with the columns of `parse_lines`.
+
+    With `first` or `last`, only the folders of those dates are listed and read. They are named `yyyy/mm/dd` in a log
+    export, and `event_date=yyyy-mm-dd` where this library wrote them.
+    """
+    folders = _date_folders(Folder(spark, path), first or date.min, last or date.max) if first or last else [path]
+    if not folders:
+        return parse_lines(empty_table(spark, "file_path: string, line_text: string"))
+    with cheap_listing(spark):
+        return _located_lines(spark.read.options(**_ANY_FILE).text(folders), path)
+
+
+def _date_folders(archive: Folder, first: date, last: date) -> list[str]:
+    year, two = "[0-9]" * 4, "[0-9]" * 2
+    patterns = (f"{year}/{two}/{two}", f"load=*/event_date={year}-{two}-{two}")
+    found = [path for pattern in patterns for path in (archive / pattern).matches()]
+    return [path for path in found if first.isoformat() <= path[-10:].replace("/", "-") <= last.isoformat()]
 
 
 def read_archive_stream(spark: SparkSession, path: str) -> DataFrame:

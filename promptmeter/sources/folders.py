@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
-from contextlib import closing
+from contextlib import AbstractContextManager, closing
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,9 +12,9 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from promptmeter.frames import empty_table
-from promptmeter.session import TIMES_WITH_STATISTICS, session_settings
+from promptmeter.session import TIMES_WITH_STATISTICS, is_local, session_settings
 
-# Spark starts a task for each folder it lists. That pays off on a remote store but not on a mounted file system.
+# Spark starts a task for each folder it lists. That pays off on a cluster, but not within one process.
 _LIST_WITHOUT_TASKS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"}
 
 # Adaptive execution is what splits a hot partition. It must not merge small ones into few tasks, though, since a small
@@ -56,9 +56,9 @@ class Folder:
         return self._qualified.depth()
 
     @property
-    def is_mounted(self) -> bool:
-        """Whether the path is on a mounted file system, as opposed to a remote store."""
-        return self._qualified.toUri().getScheme() == "file"
+    def sql_name(self) -> str:
+        """How Spark SQL names the Parquet table at this path."""
+        return f"parquet.`{self._qualified.toString().replace('`', '``')}`"
 
     def exists(self) -> bool:
         """Whether anything is stored under the path."""
@@ -116,17 +116,22 @@ class Folder:
         return self.file_system.makeQualified(self.location)
 
 
+def cheap_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which a session without a cluster lists folders directly."""
+    return session_settings(spark, _LIST_WITHOUT_TASKS if is_local(spark) else {})
+
+
 def read_files(table: Folder, paths: Sequence[str], schema: str, file_format: str = "parquet") -> DataFrame:
     """The rows in `paths`, which are `table` itself or partitions of it. No paths give no rows."""
     if not paths:
         return empty_table(table.spark, schema)
-    with session_settings(table.spark, _LIST_WITHOUT_TASKS if table.is_mounted else {}):
+    with cheap_listing(table.spark):
         return table.spark.read.load(list(paths), file_format, schema, basePath=table.path)
 
 
 def write_files(
-    rows: DataFrame, folder: Folder, partition_by: Sequence[str] = (), file_format: str = "parquet", **options: str
+    rows: DataFrame, folder: Folder, partition_by: Sequence[str] = (), file_format: str = "parquet"
 ) -> None:
     """Write `rows` to a new folder. A small partition becomes one file, and a large one is split over many tasks."""
     with session_settings(rows.sparkSession, TIMES_WITH_STATISTICS | (_EVEN_WRITE_TASKS if partition_by else {})):
-        rows.hint("rebalance", *partition_by).write.save(folder.path, file_format, partitionBy=partition_by, **options)
+        rows.hint("rebalance", *partition_by).write.save(folder.path, file_format, partitionBy=partition_by)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
+from promptmeter.session import is_local
 from promptmeter.sources.folders import Folder
 
 _ROW_OVERHEAD_BYTES = 32
@@ -97,7 +98,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="promptmeter-"))
     return spark.sparkContext.getCheckpointDir()

@@ -15,10 +15,6 @@ from promptmeter.sources.warehouse import ACTIVITY_SHARDS, LEGACY_SHARDS, Export
 FILES_PER_BATCH_SETTING = "spark.promptmeter.filesPerBatch"
 _DEFAULT_FILES_PER_BATCH = 10_000
 
-# Parsing payloads costs far more than reading them, and a log of this size has too few splits to occupy the cores.
-# It is spread over them first. A larger log is never shuffled for this.
-_SIZES_WORTH_SPREADING = range(2**20, 16 * 2**20)
-
 
 def stream_options(spark: SparkSession) -> dict[str, str]:
     """Options for file streams: a backlog is worked off in bounded batches, and no file is too old to be picked up."""
@@ -28,10 +24,7 @@ def stream_options(spark: SparkSession) -> dict[str, str]:
 
 def read_entries(spark: SparkSession, path: str, file_format: str = "parquet", live: bool = False) -> DataFrame:
     """Raw log entries, as a stream if `live`. In JSON files the payload may be a nested object."""
-    stored = _read(spark, path, schemas.LOG_ENTRIES, file_format)
-    entries = _read(spark, path, schemas.LOG_ENTRIES, file_format, live) if live else stored
-    cores = spark.sparkContext.defaultParallelism
-    return entries.repartition(cores, "insert_id") if _size_bytes(stored) in _SIZES_WORTH_SPREADING else entries
+    return _read(spark, path, schemas.LOG_ENTRIES, file_format, live)
 
 
 def read_spans(spark: SparkSession, path: str, file_format: str = "parquet", live: bool = False) -> DataFrame:
@@ -39,10 +32,6 @@ def read_spans(spark: SparkSession, path: str, file_format: str = "parquet", liv
     return _read(spark, path, schemas.TRACE_SPANS, file_format, live)
 
 
-def _size_bytes(files: DataFrame) -> int:
-    return int(str(files._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-
-
 def _read(spark: SparkSession, path: str, schema: str, file_format: str = "parquet", live: bool = False) -> DataFrame:
     if not live:
         return spark.read.load(path, file_format, schema, mode="FAILFAST")
@@ -73,6 +62,12 @@ class Tables:
         """The finished operations of all traces."""
         return read_spans(self.spark, self._path("trace_spans"), live=self.live)
 
+    def spans_sql_name(self) -> str:
+        """How SQL names the spans so that each query lists them anew. Without a file, it names a table without rows."""
+        if self.has("trace_spans") and self.spans().inputFiles():
+            return Folder(self.spark, self._path("trace_spans")).sql_name
+        return f"(SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schemas.TRACE_SPANS}>>)))"
+
     def archive_lines(self) -> DataFrame:
         """A copy of the archive with one row per line."""
         return _read(self.spark, self._path("archive_lines"), schemas.ARCHIVE_LINES)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,14 @@ from pyspark.sql.types import StructType
 
 from promptmeter.sources.folders import Folder, read_files, write_files
 
-_FULL_COPY = "_full_copy"
+_FOLDED = "_folded"
+
+
+class _Fold(NamedTuple):
+    """A version's place among the tiers, and the first batch that it holds."""
+
+    level: int
+    first: int
 
 
 @dataclass(frozen=True)
@@ -20,7 +29,9 @@ class UpsertTable:
 
     Each batch appears at once as `version=<n>`, and a number that is already stored is ignored, so replaying a batch
     changes nothing. A read keeps the newest row of each key, or combines a key's rows with `merge` if that is given.
-    After `fold_after` batches the next one is written as a full copy, and reads no longer open what came before it.
+
+    Once `fold_after` versions hold equally many batches, the next such version takes them in, and reads no longer open
+    them. As with the digits of a counter, reads open logarithmically many versions and a row is rewritten as often.
     """
 
     spark: SparkSession
@@ -29,7 +40,7 @@ class UpsertTable:
     keys: tuple[str, ...]
     merge: Callable[[DataFrame], DataFrame] | None = None
     partition_by: tuple[str, ...] = ()
-    fold_after: int | None = 64
+    fold_after: int | None = 15
 
     def has_version(self, version: int) -> bool:
         """Whether that batch is stored."""
@@ -44,7 +55,7 @@ class UpsertTable:
         stored = self._read_versions(versions)
         if where is not None:
             stored = stored.where(where)
-        return self._current(stored) if len(versions) > 1 else stored.where("NOT removed").select(*self._columns)
+        return (self._combined(stored) if len(versions) > 1 else stored).where("NOT removed").select(*self._columns)
 
     def read_unmerged(self) -> DataFrame:
         """The rows that `merge` would combine, for a reader whose own aggregation makes that shuffle needless."""
@@ -58,34 +69,39 @@ class UpsertTable:
         self._folder(version).write_once(lambda folder: self._write(batch, version, folder))
 
     def _write(self, batch: DataFrame, version: int, folder: Folder) -> None:
-        versions = self._live_versions()
-        if versions and version < versions[-1]:
-            raise ValueError(f"Version {version} is older than version {versions[-1]} of {self.path}.")
-        fold = self.fold_after is not None and len(versions) >= self.fold_after
-        if fold:
-            history = self._read_versions(versions).unionByName(batch.withColumn("version", F.lit(version)))
-            batch = self._current(history).withColumn("removed", F.lit(False))
+        live = self._live_versions()
+        if live and version < max(live):
+            raise ValueError(f"Version {version} is older than version {max(live)} of {self.path}.")
+        folded, level, enough = [], 0, self.fold_after or math.inf
+        while len(peers := [number for number in live if live[number].level == level]) >= enough:
+            folded, level = peers + folded, level + 1
+        if folded:
+            batch = self._combined(self._read_versions(folded).unionByName(batch.withColumn("version", F.lit(version))))
+            # A removal must last as long as an older version may hold the key.
+            batch = batch.where("NOT removed") if len(folded) == len(live) else batch
         write_files(batch, folder, self.partition_by)
-        if fold:
-            (folder / _FULL_COPY).create()
+        if folded:
+            (folder / _FOLDED / f"{level}-{live[min(folded)].first}").create()
 
-    def _current(self, stored: DataFrame) -> DataFrame:
+    def _combined(self, stored: DataFrame) -> DataFrame:
         if self.merge is not None:
-            return self.merge(stored.select(*self._columns)).select(*self._columns)
+            return self.merge(stored.select(*self._columns)).select(*self._columns, F.lit(False).alias("removed"))
         values = [name for name in self._columns if name not in self.keys]
         newest = stored.groupBy(*self.keys).agg(F.max_by(F.struct(*values, "removed"), "version").alias("newest"))
-        return newest.select(*self.keys, "newest.*").where("NOT removed").select(*self._columns)
+        return newest.select(*self.keys, "newest.*")
 
-    def _live_versions(self) -> list[int]:
-        live = []
+    def _live_versions(self) -> dict[int, _Fold]:
+        """The versions that no later one has taken in."""
+        live, taken_in_from = {}, math.inf
         stored = [int(name.removeprefix("version=")) for name in Folder(self.spark, self.path).names()]
         for version in sorted(stored, reverse=True):
-            live.append(version)
-            if (self._folder(version) / _FULL_COPY).exists():
-                break
-        return live[::-1]
+            if version < taken_in_from:
+                (mark,) = (self._folder(version) / _FOLDED).names() or [f"0-{version}"]
+                live[version] = _Fold(*map(int, mark.split("-")))
+                taken_in_from = live[version].first
+        return live
 
-    def _read_versions(self, versions: list[int]) -> DataFrame:
+    def _read_versions(self, versions: Iterable[int]) -> DataFrame:
         paths = [self._folder(version).path for version in versions]
         return read_files(Folder(self.spark, self.path), paths, f"{self.schema}, removed boolean, version bigint")
 

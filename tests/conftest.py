@@ -30,6 +30,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
     """The folder that holds the sample tables at three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -61,3 +63,14 @@ def inputs(spark, deliver):
 def output(tmp_path) -> str:
     """A path for a job to store its tables under."""
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def plan(capsys):
+    """The physical plan of a DataFrame as text, by default with the details of every node."""
+
+    def explained(frame, mode="formatted") -> str:
+        frame.explain(mode)
+        return capsys.readouterr().out
+
+    return explained

@@ -1,10 +1,11 @@
-"""Stop a job at a chosen point, as a lost machine would."""
+"""Stop a job at a chosen point, as a lost machine would, or keep it from reading some files."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from itertools import count
+from pathlib import Path
 
 import pytest
 
@@ -23,3 +24,17 @@ def stopping_after(owner: type, method: str, calls: int = 1) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(owner, method, failing)
         yield
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Fill some files with made-up bytes inside the block, which fails if it opens any of them."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    try:
+        for file, content in contents.items():
+            file.write_bytes(b"?" * len(content))
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)

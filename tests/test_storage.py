@@ -49,14 +49,14 @@ def test_dates_can_be_read_alone_below_other_partitions(spark, values, output):
     assert rows(table.read_dates([])) == []
 
 
-def test_loads_share_partitions_and_are_stored_once(spark, appended, values, output):
+def test_loads_make_one_plain_table_and_are_stored_once(spark, appended, values, output):
     appended.append(values("('a', 1), ('a', 1), (NULL, 2)"), "first")
     appended.append(values("('a', 3)"), "second")
     appended.append(values("('a', 99)"), "first")
     expected = [(None, 2), ("a", 1), ("a", 1), ("a", 3)]
     assert sorted_rows(appended.read()) == expected
     assert sorted_rows(spark.read.parquet(output), "key", "n") == expected
-    assert len(list(Path(output).glob("key=a/*.parquet"))) == 2
+    assert len(list(Path(output).glob("load=*/key=a/*.parquet"))) == 2
 
 
 def test_a_hot_partition_is_written_by_several_tasks(spark, appended, output):
@@ -64,18 +64,18 @@ def test_a_hot_partition_is_written_by_several_tasks(spark, appended, output):
     tiny_files = {"spark.sql.adaptive.enabled": "false", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}
     with session_settings(spark, tiny_files):
         appended.append(skewed, "first")
-    assert len(list(Path(output).glob("key=hot/*.parquet"))) >= 4
+    assert len(list(Path(output).glob("load=first/key=hot/*.parquet"))) >= 4
     assert appended.read().count() == 200_000
 
 
-@pytest.mark.parametrize("moves", [1, 2, 3, 4])
-def test_a_load_stopped_while_its_files_move_is_finished(appended, values, moves):
-    appended.append(values("('a', 0)"), "first")
-    load = values("('a', 1), ('b', 2)")
-    with stopping_after(Folder, "move_to", moves):
+def test_a_load_of_many_files_appears_whole_with_its_first_rename(spark, appended, values):
+    appended.append(values("('0', 0)"), "first")
+    load = spark.range(20).selectExpr("string(id) AS key", "1 AS n")
+    with stopping_after(Folder, "move_to"):
         appended.append(load, "second")
+    assert appended.read().count() == 21
     appended.append(load, "second")
-    assert sorted_rows(appended.read()) == [("a", 0), ("a", 1), ("b", 2)]
+    assert appended.read().count() == 21
 
 
 def test_a_load_stopped_while_it_is_written_stays_invisible(appended, values):
@@ -126,6 +126,14 @@ def test_reads_skip_the_batches_before_a_full_copy(upserted, values):
     assert {Path(file).parent.name for file in table.read().inputFiles()} == {"version=2", "version=3"}
 
 
+def test_small_folds_leave_the_large_one_alone_and_keep_its_removals(upserted, values):
+    table = replace(upserted, fold_after=1)
+    for version, change in enumerate(["'a', 0, false", "'b', 1, false"] * 2 + ["'a', 4, true", "'c', 5, false"]):
+        table.upsert(values(f"({change})", "key, n, removed"), version)
+    assert sorted_rows(table.read()) == [("b", 1), ("c", 5)]
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"version=3", "version=5"}
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_end_with_their_scope(spark):
     kept = materialize(spark.range(3))
     with scratch_scope():
