@@ -9,15 +9,15 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promptmeter.catalog import ASSISTANT, NOTEBOOK, activity_log_name
-from promptmeter.frames import empty_table, union_all
-from promptmeter.operators.agents import activity_view
-from promptmeter.operators.attribution import model_calls, token_usage, trace_owners
-from promptmeter.operators.routing import parse_entries, route_by_method
-from promptmeter.operators.views import archive_logs, notebook_logs, publish
+from promptmeter.catalog import activity_log_name
+from promptmeter.frames import union_all
+from promptmeter.functions.documents import allow_repeated_keys
+from promptmeter.operators.routing import route_by_method
+from promptmeter.operators.sql_views import activity_sql, notebook_sql, token_usage_sql
+from promptmeter.operators.views import archive_logs, publish
 from promptmeter.sources.archive import good_lines, read_archive
-from promptmeter.sources.routed import read_routed
-from promptmeter.sources.schemas import TRACE_SPANS
+from promptmeter.sources.folders import cheap_listing
+from promptmeter.sources.routed import routed_table
 from promptmeter.sources.tables import Tables
 from promptmeter.streaming.ingestion import LiveRouting
 
@@ -66,25 +66,28 @@ def deploy(spark: SparkSession, settings: Settings) -> None:
 
 
 def register_views(spark: SparkSession, settings: Settings, for_query: str | None = None) -> None:
-    """Publish the views over what is stored now, replacing earlier ones. A source without rows gives an empty view.
+    """Publish the views, replacing earlier ones. With `for_query`, views it does not name are left out.
 
-    Publishing computes the agent names and trace owners. With `for_query`, views it does not name are left out.
+    The activity, notebook and token views show every later load, whichever application stores it. The archive view
+    shows the files that are there now. A source without rows gives an empty view, but later spans show only if the
+    span table has a file, even an empty one, by now.
     """
-    stored = parse_entries(read_routed(spark, settings.routed_path))
-    assistant, notebook = (stored.where(F.col("product") == product) for product in (ASSISTANT, NOTEBOOK))
-    tables = Tables(spark, settings.input_path)
-    spans = tables.spans() if tables.has("trace_spans") else empty_table(spark, TRACE_SPANS)
-
-    views = {
-        settings.activity_view: lambda: activity_view(assistant, any_case=True),
-        settings.notebook_view: lambda: notebook_logs(notebook, any_case=True),
-        settings.token_view: lambda: token_usage(model_calls(spans), trace_owners(assistant)),
+    allow_repeated_keys(spark)
+    routed = routed_table(spark, settings.routed_path).sql_name()
+    definitions = {
+        settings.activity_view: activity_sql(routed),
+        settings.notebook_view: notebook_sql(routed),
+        settings.token_view: token_usage_sql(routed, Tables(spark, settings.input_path).spans_sql_name()),
     }
-    if settings.archive_path:
-        views[settings.archive_view] = lambda: archive_logs(good_lines(read_archive(spark, settings.archive_path)))
-    for name, build in views.items():
-        if for_query is None or name.lower() in for_query.lower():
-            publish(build(), name)
+
+    def is_wanted(name: str) -> bool:
+        return for_query is None or name.lower() in for_query.lower()
+
+    with cheap_listing(spark):
+        for name in filter(is_wanted, definitions):
+            spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS {definitions[name]}")
+    if settings.archive_path and is_wanted(settings.archive_view):
+        publish(archive_logs(good_lines(read_archive(spark, settings.archive_path))), settings.archive_view)
 
 
 def describe_views(spark: SparkSession, settings: Settings) -> DataFrame:
@@ -94,13 +97,15 @@ def describe_views(spark: SparkSession, settings: Settings) -> DataFrame:
         (settings.notebook_view, "userIamPrincipal", "timestamp"),
         (settings.token_view, "user_principal", "start_time"),
     ]
-    return union_all(
-        spark.table(name).agg(
-            F.lit(name).alias("view_name"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(principal).alias("principals"),
-            F.min(time).alias("first_time"),
-            F.max(time).alias("last_time"),
+    with cheap_listing(spark):
+        return union_all(
+            spark.table(name).agg(
+                F.lit(name).alias("view_name"),
+                F.count("*").alias("row_count"),
+                F.count(principal).alias("rows_with_principal"),
+                F.count_distinct(principal).alias("principals"),
+                F.min(time).alias("first_time"),
+                F.max(time).alias("last_time"),
+            )
+            for name, principal, time in views
         )
-        for name, principal, time in views
-    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from datetime import date, timedelta
 from functools import reduce
 from operator import or_
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from promptmeter.catalog import DEFAULT_ROUTES, Route
 from promptmeter.functions import fields
 from promptmeter.functions.documents import evaluated_once, parse_objects
+from promptmeter.functions.times import start_of
 from promptmeter.sources.routed import with_route
 
 # Searching a payload for more words than this costs about as much as parsing it.
@@ -30,6 +32,20 @@ def filter_log(entries: DataFrame, log_name: str) -> DataFrame:
     return entries.where(F.col("log_name") == log_name)
 
 
+def filter_dates(rows: DataFrame, time: str, first: date | None, last: date | None = None) -> DataFrame:
+    """The rows whose `time` falls on the UTC dates from `first` through `last`. Without either, all rows.
+
+    The bounds reach the scan, and also prune folders where the rows are divided by `event_date`.
+    """
+    if first:
+        rows = rows.where(F.col(time) >= start_of(first))
+    if last:
+        rows = rows.where(F.col(time) < start_of(last + timedelta(days=1)))
+    if (first or last) and "event_date" in rows.columns:
+        rows = rows.where(F.col("event_date").between(first or F.col("event_date"), last or F.col("event_date")))
+    return rows
+
+
 def filter_methods(entries: DataFrame, methods: Sequence[str]) -> DataFrame:
     """The parsed entries with exactly one of these methods.
 

@@ -6,10 +6,10 @@ this is projection, so it keeps every row, needs no shuffle and works on streams
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promptmeter.functions.documents import Document, Exact, Lower, compiled_apart
@@ -82,41 +82,42 @@ ARCHIVE_PROFILE = Profile(
 )
 
 
+def view_columns(profile: Profile, only: Collection[str] | None = None) -> dict[str, Column]:
+    """The expressions of a view's payload columns in output order, or of those among them that `only` names."""
+
+    def extract(column: str) -> Column:
+        if column in _BODIES:
+            return profile.payload.json(column)
+        if column in _ID_COLLECTIONS:
+            return compiled_apart(profile.payload.resource_id(_ID_COLLECTIONS[column], *profile.paths[column]))
+        return compiled_apart(profile.payload.text(*profile.paths[column]))
+
+    return {column: extract(column) for column in (*_BODIES, *profile.paths) if only is None or column in only}
+
+
 def with_bodies(entries: DataFrame, profile: Profile) -> DataFrame:
     """Add the whole `request` and `response` as JSON text, for later queries by path."""
-    return entries.withColumns({body: profile.payload.json(body) for body in _BODIES})
+    return entries.withColumns(view_columns(profile, _BODIES))
 
 
 def with_metadata(entries: DataFrame, profile: Profile) -> DataFrame:
     """Add the service's label and name, the method, the principal and the reply."""
-    return _with_texts(entries, profile, *_METADATA)
+    return entries.withColumns(view_columns(profile, _METADATA))
 
 
 def with_user_query(entries: DataFrame, profile: Profile) -> DataFrame:
     """Add `userQuery`."""
-    return _with_texts(entries, profile, "userQuery")
+    return entries.withColumns(view_columns(profile, ["userQuery"]))
 
 
 def with_attribution_token(entries: DataFrame, profile: Profile) -> DataFrame:
     """Add `serviceAttributionToken`, by which UI events quote an answer or a search."""
-    return _with_texts(entries, profile, "serviceAttributionToken")
+    return entries.withColumns(view_columns(profile, ["serviceAttributionToken"]))
 
 
 def with_resource_ids(entries: DataFrame, profile: Profile) -> DataFrame:
     """Add those of `session_id`, `answer_id` and `engine_id` that the profile has."""
-    return entries.withColumns(
-        {
-            column: compiled_apart(profile.payload.resource_id(collection, *profile.paths[column]))
-            for column, collection in _ID_COLLECTIONS.items()
-            if column in profile.paths
-        }
-    )
-
-
-def _with_texts(entries: DataFrame, profile: Profile, *columns: str) -> DataFrame:
-    return entries.withColumns(
-        {column: compiled_apart(profile.payload.text(*profile.paths[column])) for column in columns}
-    )
+    return entries.withColumns(view_columns(profile, _ID_COLLECTIONS))
 
 
 def flatten(entries: DataFrame, profile: Profile, any_case: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:

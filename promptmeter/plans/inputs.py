@@ -2,20 +2,67 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass, replace
+from datetime import date
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
 
 from promptmeter.catalog import ASSISTANT, CHAT_METHODS, NOTEBOOK, activity_log_name, routes_of
+from promptmeter.operators.agents import agent_names
 from promptmeter.operators.attribution import model_calls, trace_owners
-from promptmeter.operators.routing import filter_log, parse_entries, route_by_method
+from promptmeter.operators.routing import filter_dates, filter_log, filter_methods, parse_entries
+from promptmeter.sources.routed import read_routed, with_route
 from promptmeter.sources.tables import Tables
 from promptmeter.sources.warehouse import read_warehouse
 
 PROJECT_SETTING = "spark.promptmeter.project"
 DEFAULT_PROJECT = "demo-corp"
 
+ROUTED_PATH_SETTING = "spark.promptmeter.routedPath"
+FIRST_DATE_SETTING = "spark.promptmeter.firstDate"
+LAST_DATE_SETTING = "spark.promptmeter.lastDate"
+METHODS_SETTING = "spark.promptmeter.methods"
+
+
+@dataclass(frozen=True)
+class Selection:
+    """What a report covers. The default is everything, from the raw log.
+
+    With `routed_path`, entries come from the routed table there, of which only the selected folders are read. The
+    dates, both included, select entries and spans by their own time. The methods select entries only.
+    """
+
+    routed_path: str = ""
+    first_date: date | None = None
+    last_date: date | None = None
+    methods: tuple[str, ...] = ()
+
+    @classmethod
+    def of_session(cls, spark: SparkSession) -> Selection:
+        """The selection in the session's settings: ISO dates, and methods parted by commas."""
+        dates = (spark.conf.get(setting, "") for setting in (FIRST_DATE_SETTING, LAST_DATE_SETTING))
+        return cls(
+            spark.conf.get(ROUTED_PATH_SETTING, ""),
+            *[date.fromisoformat(text) if text else None for text in dates],
+            tuple(spark.conf.get(METHODS_SETTING, "").replace(",", " ").split()),
+        )
+
+    @property
+    def is_partial(self) -> bool:
+        """Whether dates or methods are left out."""
+        return bool(self.first_date or self.last_date or self.methods)
+
 
+@dataclass(frozen=True)
 class Inputs(Tables):
-    """The tables of a folder, narrowed to the project that the session's `spark.promptmeter.project` names."""
+    """The tables of a folder, narrowed to the project that the session's `spark.promptmeter.project` names.
+
+    Batch inputs are also narrowed to `selection`, by default the session's. Streams never are, since a file that they
+    have consumed is not read again.
+    """
+
+    selection: Selection | None = None
 
     @property
     def project_id(self) -> str:
@@ -27,13 +74,35 @@ class Inputs(Tables):
         """The name of its activity log."""
         return activity_log_name(self.project_id)
 
+    @cached_property
+    def selected(self) -> Selection:
+        """The selection in force."""
+        return Selection() if self.live else self.selection or Selection.of_session(self.spark)
+
+    @property
+    def history(self) -> Inputs:
+        """The same source with all dates and methods. Names and owners may lie outside a selection."""
+        return replace(self, selection=Selection(self.selected.routed_path))
+
+    def unparsed(self) -> DataFrame:
+        """The raw entries of the activity log on the selected dates. In the routed table, all have a route."""
+        chosen = self.selected
+        if chosen.routed_path:
+            entries = read_routed(self.spark, chosen.routed_path)
+        else:
+            entries = filter_log(self.entries(), self.log_name)
+        return filter_dates(entries, "entry_time", chosen.first_date, chosen.last_date)
+
     def activity(self) -> DataFrame:
-        """The parsed entries of the activity log, whatever their method."""
-        return parse_entries(filter_log(self.entries(), self.log_name))
+        """The parsed entries of the activity log, with or without a route."""
+        parsed = parse_entries(self.unparsed())
+        return filter_methods(parsed, self.selected.methods) if self.selected.methods else parsed
 
     def routed(self, product: str | None = None) -> DataFrame:
         """The routed entries of one product, or of all."""
-        return route_by_method(self.entries(), self.log_name, routes_of(self.routes, product))
+        routes = routes_of(self.routes, product)
+        listed = filter_methods(self.activity(), [route.method_name for route in routes])
+        return listed if self.selected.routed_path else with_route(listed, routes)
 
     def assistant(self) -> DataFrame:
         """The routed entries of the assistant."""
@@ -43,17 +112,25 @@ class Inputs(Tables):
         """The routed entries of the notebook product."""
         return self.routed(NOTEBOOK)
 
+    def agent_names(self, one_per_engine: bool = False) -> DataFrame:
+        """The names of all agents ever created, by engine."""
+        return agent_names(self.history.assistant(), one_per_engine)
+
+    def spans(self) -> DataFrame:
+        """The spans that start on the selected dates."""
+        return filter_dates(super().spans(), "start_time", self.selected.first_date, self.selected.last_date)
+
     def calls(self) -> DataFrame:
         """The model calls among the spans."""
         return model_calls(self.spans())
 
     def owners(self, through: str = "user_principal") -> DataFrame:
         """Each trace's owner among streamed chat entries."""
-        return trace_owners(self.activity(), through=through)
+        return trace_owners(self.history.activity(), through=through)
 
     def chat_owners(self, through: str = "engine_id") -> DataFrame:
         """Each trace's owner among streamed and plain chat entries."""
-        return trace_owners(self.activity(), CHAT_METHODS, through)
+        return trace_owners(self.history.activity(), CHAT_METHODS, through)
 
     def warehouse(self, product: str | None = None) -> DataFrame:
         """The raw warehouse entries of one product, or of all."""

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from promptmeter.maintenance.history import routable_lines
 from promptmeter.operators import payload_shapes, quality
-from promptmeter.plans.inputs import Inputs
+from promptmeter.plans.inputs import Inputs, Selection
 from promptmeter.sources.archive import parse_lines
 
 
@@ -35,4 +37,6 @@ def payload_schema_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_lag_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per date and product, whether entries arrive within the promised two minutes."""
-    return quality.delivery_lag_daily(Inputs(spark, folder).routed())
+    # Only the raw log says when an entry arrived.
+    from_the_log = replace(Selection.of_session(spark), routed_path="")
+    return quality.delivery_lag_daily(Inputs(spark, folder, selection=from_the_log).routed())
