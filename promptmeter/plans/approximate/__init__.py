@@ -6,17 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from promptmeter.operators import sketches
 from promptmeter.plans.inputs import Inputs
-from promptmeter.sources.appends import AppendTable
 from promptmeter.sources.scratch import scratch_path
+from promptmeter.streaming.aggregates import LiveApproxKpis
 
 
-def approx_kpis_by_period(
-    spark: SparkSession, folder: str, output: str | None = None, load_id: str = "initial"
-) -> DataFrame:
-    """Store a small summary per date, once per `load_id`, and answer days, weeks, months and all time from those."""
-    daily = AppendTable(spark, output or scratch_path(spark, "daily-sketches"), sketches.DAILY_SKETCH_SCHEMA)
-    daily.append(sketches.daily_sketches(Inputs(spark, folder).assistant()), load_id)
-    return sketches.kpis_by_period(daily.read())
+def approx_kpis_by_period(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Add new input files to one small summary per date, and answer days, weeks, months and all time from those."""
+    daily = LiveApproxKpis(spark, output or scratch_path(spark, "daily-sketches"))
+    daily.start(Inputs(spark, folder, live=True).assistant()).awaitTermination()
+    return sketches.kpis_by_period(daily.sketches())
 
 
 def approx_token_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Jobs that store the log: routing, archiving, migration, backfill and incremental loads."""
+"""Jobs that store the log: routing, archiving, migration, backfill and incremental loads.
+
+Each `output` remembers which of the log's files it has consumed. A job can therefore be run again on a folder that has
+grown, in any order of times, and neither skips nor doubles an entry.
+"""
 
 from __future__ import annotations
 
@@ -6,51 +10,41 @@ from pyspark.sql import DataFrame, SparkSession
 
 from promptmeter.deploy import Settings, deploy, describe_views
 from promptmeter.functions import fields
-from promptmeter.maintenance.daily_usage import DailyUsage, weekly_batches
 from promptmeter.maintenance.history import backfill, migrate_warehouse
 from promptmeter.operators.routing import parse_entries, unrouted_entries
 from promptmeter.operators.views import archive_listing
 from promptmeter.plans.inputs import Inputs
-from promptmeter.sources.archive import parse_lines, read_hourly_archive, write_archive
-from promptmeter.sources.routed import quarantine_table, read_routed, write_routed
+from promptmeter.sources.archive import parse_lines
+from promptmeter.sources.routed import read_routed
 from promptmeter.sources.scratch import scratch_path
-
-FIRST_LOAD = "initial"
+from promptmeter.streaming.daily_usage import DailyUsage
+from promptmeter.streaming.ingestion import LiveArchive, LiveQuarantine, LiveRouting
 
 
-def route_entries_to_tables(
-    spark: SparkSession, folder: str, output: str | None = None, load_id: str = FIRST_LOAD
-) -> DataFrame:
-    """Store the routed entries by product, method and date, once per `load_id`, and return the stored table."""
-    output = output or scratch_path(spark, "routed")
-    write_routed(Inputs(spark, folder).routed(), output, load_id)
-    return read_routed(spark, output).drop("origin")
+def route_entries_to_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store the routed entries of new input files by product, method and date, and return the stored table."""
+    table = LiveRouting(spark, output or scratch_path(spark, "routed"))
+    return table.catch_up(Inputs(spark, folder, live=True).routed()).drop("origin")
 
 
-def archive_entries_hourly(
-    spark: SparkSession, folder: str, output: str | None = None, load_id: str = FIRST_LOAD
-) -> DataFrame:
-    """Archive the whole activity log as hourly JSON files, once per `load_id`, and return them as read back."""
-    output = output or scratch_path(spark, "archive")
-    write_archive(Inputs(spark, folder).activity(), output, load_id)
-    return archive_listing(read_hourly_archive(spark, output))
+def archive_entries_hourly(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Archive the activity log of new input files as hourly JSON files, and return the archive as read back."""
+    archive = LiveArchive(spark, output or scratch_path(spark, "archive"))
+    return archive_listing(archive.catch_up(Inputs(spark, folder, live=True).activity()))
 
 
-def quarantine_unrouted_entries(
-    spark: SparkSession, folder: str, output: str | None = None, load_id: str = FIRST_LOAD
-) -> DataFrame:
+def quarantine_unrouted_entries(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep every entry that routing would silently drop, with the reason."""
-    inputs = Inputs(spark, folder)
-    quarantine = quarantine_table(spark, output or scratch_path(spark, "quarantine"))
-    quarantine.append(unrouted_entries(inputs.entries(), inputs.log_name, inputs.routes), load_id)
-    return quarantine.read()
+    inputs = Inputs(spark, folder, live=True)
+    quarantine = LiveQuarantine(spark, output or scratch_path(spark, "quarantine"))
+    return quarantine.catch_up(unrouted_entries(inputs.entries(), inputs.log_name, inputs.routes))
 
 
 def deploy_end_to_end(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Route the log, publish the activity, notebook and token views, and report what each view holds."""
     settings = Settings(Inputs(spark, folder).project_id, folder, output or scratch_path(spark, "routed"))
     deploy(spark, settings)
-    return describe_views(spark, settings)
+    return describe_views(spark, settings).drop("rows_with_principal")
 
 
 def migrate_warehouse_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -65,7 +59,7 @@ def migrate_warehouse_history(spark: SparkSession, folder: str, output: str | No
 def backfill_from_archive(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the routed entries, add those that only the archive holds, and list all with their origin."""
     inputs, output = Inputs(spark, folder), output or scratch_path(spark, "routed")
-    write_routed(inputs.routed(), output, FIRST_LOAD)
+    LiveRouting(spark, output).start(Inputs(spark, folder, live=True).routed()).awaitTermination()
     backfill(
         parse_lines(inputs.archive_lines()), output, f"{output}/_bad_lines/archive", inputs.log_name, inputs.routes
     )
@@ -75,9 +69,6 @@ def backfill_from_archive(spark: SparkSession, folder: str, output: str | None =
 
 
 def refresh_daily_usage(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Load each week of arrivals that is not loaded yet into the daily usage table, oldest first, and return it."""
-    inputs = Inputs(spark, folder)
-    routed, usage = inputs.routed(), DailyUsage(spark, output or scratch_path(spark, "daily-usage"))
-    for batch in weekly_batches(inputs.entries()):
-        usage.load(routed, batch)
-    return usage.read()
+    """Load new input files into the daily usage table, by week of arrival and oldest first, and return the table."""
+    usage = DailyUsage(spark, output or scratch_path(spark, "daily-usage"))
+    return usage.catch_up(Inputs(spark, folder, live=True).routed())

@@ -7,29 +7,31 @@ from pyspark.sql import functions as F
 
 from promptmeter.catalog import ASSISTANT, NOTEBOOK, routes_of
 from promptmeter.functions import fields
-from promptmeter.maintenance.history import set_aside_bad_lines
 from promptmeter.operators import agents, attribution
 from promptmeter.operators.dashboard import method_counts
 from promptmeter.operators.routing import parse_entries
-from promptmeter.operators.views import archive_logs, notebook_logs, publish
-from promptmeter.plans.inputs import Inputs
-from promptmeter.sources.archive import good_lines, read_archive
+from promptmeter.operators.views import activity_logs, archive_logs, notebook_logs, publish
+from promptmeter.plans.inputs import Inputs, Selection
+from promptmeter.sources.archive import good_lines, read_archive, read_archive_stream
 from promptmeter.sources.scratch import scratch_path
 from promptmeter.sources.warehouse import read_warehouse, shard_folders
+from promptmeter.streaming.ingestion import LiveBadLines
 
 
 def activity_view(spark: SparkSession, folder: str) -> DataFrame:
     """Assistant entries in 14 columns, once per agent name of their engine. Published as `activity`."""
-    return publish(agents.activity_view(Inputs(spark, folder).assistant(), any_case=True), "activity")
+    inputs = Inputs(spark, folder)
+    flat = activity_logs(inputs.assistant(), any_case=True)
+    return publish(agents.with_agent_names(flat, inputs.agent_names()), "activity")
 
 
 def activity_latest_agent_name(spark: SparkSession, folder: str) -> DataFrame:
     """Each assistant entry exactly once, with the name of the latest agent created in its engine."""
-    assistant = Inputs(spark, folder).assistant()
-    entries = assistant.select(
+    inputs = Inputs(spark, folder)
+    entries = inputs.assistant().select(
         "insert_id", "entry_time", F.col("method_name").alias("method"), fields.engine().alias("engine_id")
     )
-    return agents.with_agent_names(entries, agents.agent_names(assistant, one_per_engine=True))
+    return agents.with_agent_names(entries, inputs.agent_names(one_per_engine=True))
 
 
 def engine_agent_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +60,7 @@ def trace_owners(spark: SparkSession, folder: str) -> DataFrame:
 def token_usage_view(spark: SparkSession, folder: str) -> DataFrame:
     """Every model call with the user and prompt behind its trace. Published as `token_usage`."""
     inputs = Inputs(spark, folder)
-    return publish(attribution.token_usage(inputs.calls(), inputs.owners("query_text")), "token_usage")
+    return publish(attribution.token_usage(inputs.calls(), inputs.owners("query_text"), inputs.spans()), "token_usage")
 
 
 def recent_token_usage(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,13 +96,19 @@ def warehouse_trace_owners(spark: SparkSession, folder: str) -> DataFrame:
 def archive_view(spark: SparkSession, folder: str, output: str | None = None, strict: bool = False) -> DataFrame:
     """The hourly JSON files below `folder`, in place, in 13 columns. Published as `archive`.
 
-    Bad lines are set aside in `output`. With `strict` they also fail any query on the view.
+    The bad lines of files that `output` has not seen yet are set aside there. With `strict`, bad lines also fail any
+    query on the view.
     """
-    lines = read_archive(spark, folder)
-    set_aside_bad_lines(lines, output or scratch_path(spark, "bad-lines"))
-    return publish(archive_logs(good_lines(lines, strict)), "archive")
+    quarantine = LiveBadLines(spark, output or scratch_path(spark, "bad-lines"))
+    quarantine.start(read_archive_stream(spark, folder)).awaitTermination()
+    return publish(archive_logs(good_lines(_selected_lines(spark, folder), strict)), "archive")
 
 
 def archive_method_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Archived calls per method, straight from the hourly JSON files below `folder`."""
-    return method_counts(archive_logs(good_lines(read_archive(spark, folder))))
+    return method_counts(archive_logs(good_lines(_selected_lines(spark, folder))))
+
+
+def _selected_lines(spark: SparkSession, folder: str) -> DataFrame:
+    chosen = Selection.of_session(spark)
+    return read_archive(spark, folder, chosen.first_date, chosen.last_date)

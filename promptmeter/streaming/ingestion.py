@@ -11,8 +11,15 @@ from promptmeter.functions.times import utc_date
 from promptmeter.maintenance.merges import ENTRY_IDENTITY, missing_rows
 from promptmeter.operators.views import ARCHIVE_PROFILE, flatten, view_schema
 from promptmeter.sources.appends import AppendTable
-from promptmeter.sources.archive import bad_line_table, bad_lines, good_lines, read_hourly_archive, write_archive
-from promptmeter.sources.routed import read_routed, write_routed
+from promptmeter.sources.archive import (
+    archive_rows,
+    archive_table,
+    bad_line_table,
+    bad_lines,
+    good_lines,
+    read_hourly_archive,
+)
+from promptmeter.sources.routed import quarantine_table, read_routed, write_routed
 from promptmeter.sources.scratch import materialize
 from promptmeter.streaming.live import LiveTable, load_id
 
@@ -36,15 +43,43 @@ class LiveArchive(LiveTable):
     """The hourly archive, fed by a stream of parsed entries. A late entry adds a file to its old hour."""
 
     def prepare(self, entries: DataFrame) -> DataFrame:
-        return entries.select("insert_id", "log_name", "entry_time", "trace", "payload")
+        return archive_rows(entries)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        write_archive(batch, self.path, load_id(number))
+        archive_table(self.spark, self.path).append(batch, load_id(number))
 
     def read(self) -> DataFrame:
         return read_hourly_archive(self.spark, self.path)
 
 
+@dataclass(frozen=True)
+class LiveQuarantine(LiveTable):
+    """The entries that routing rejects, fed by a stream of `unrouted_entries`."""
+
+    def prepare(self, unrouted: DataFrame) -> DataFrame:
+        return unrouted.drop("receive_time", "trace")
+
+    def store(self, batch: DataFrame, number: int) -> None:
+        quarantine_table(self.spark, self.path).append(batch, load_id(number))
+
+    def read(self) -> DataFrame:
+        return quarantine_table(self.spark, self.path).read()
+
+
+@dataclass(frozen=True)
+class LiveBadLines(LiveTable):
+    """The bad lines of an archive, fed by `read_archive_stream`, so that each file is graded only once."""
+
+    def prepare(self, lines: DataFrame) -> DataFrame:
+        return bad_lines(lines)
+
+    def store(self, batch: DataFrame, number: int) -> None:
+        bad_line_table(self.spark, self.path).append(batch, load_id(number))
+
+    def read(self) -> DataFrame:
+        return bad_line_table(self.spark, self.path).read()
+
+
 @dataclass(frozen=True)
 class LiveUniqueEntries(LiveTable):
     """Each entry of an at-least-once log, once.

@@ -9,19 +9,23 @@ import pyarrow.parquet as pq
 import pytest
 
 from promptmeter.catalog import DEFAULT_ROUTES, MAX_ROUTES, load_routes
-from promptmeter.maintenance.daily_usage import DailyUsage, weekly_batches
 from promptmeter.maintenance.history import MigrationError
 from promptmeter.operators.agents import activity_view
 from promptmeter.operators.routing import parse_entries
-from promptmeter.plans import ingestion, views
+from promptmeter.plans import approximate, ingestion, live, views
+from promptmeter.plans.inputs import FIRST_DATE_SETTING, LAST_DATE_SETTING
+from promptmeter.plans.registry import JOBS
+from promptmeter.session import session_settings
 from promptmeter.sources.appends import AppendTable
 from promptmeter.sources.archive import bad_line_table, good_lines, read_archive
 from promptmeter.sources.folders import Folder
 from promptmeter.sources.routed import read_routed
 from promptmeter.sources.tables import Tables
 from promptmeter.sources.warehouse import read_warehouse, shard_folders
+from promptmeter.streaming.aggregates import LiveApproxKpis
+from promptmeter.streaming.daily_usage import DailyUsage
 from tests.support.compare import assert_matches_statement, assert_same_table, rows, sorted_rows
-from tests.support.faults import stopping_after
+from tests.support.faults import stopping_after, unreadable
 from tests.support.logs import archive_line, at, chat, entry, raw_entry
 
 
@@ -57,8 +61,8 @@ def test_routing_divides_by_product_method_and_own_date(spark, deliver, output):
     ingestion.route_entries_to_tables(spark, folder, output)
     assert ingestion.route_entries_to_tables(spark, folder, output).count() == 3
     assert {str(file.parent.relative_to(output)) for file in Path(output).rglob("*.parquet")} == {
-        "product=assistant/method=search/event_date=2025-03-03",
-        "product=notebook/method=getnotebook/event_date=__HIVE_DEFAULT_PARTITION__",
+        "load=batch-0/product=assistant/method=search/event_date=2025-03-03",
+        "load=batch-0/product=notebook/method=getnotebook/event_date=__HIVE_DEFAULT_PARTITION__",
     }
 
 
@@ -67,12 +71,55 @@ def test_the_archive_holds_nested_payloads_that_the_archive_reader_takes(spark,
     folder = deliver(log_entries=[logged, raw_entry("[]", None)])
     for _ in range(2):
         ingestion.archive_entries_hourly(spark, folder, output)
-    (file,) = Path(output).glob("event_date=2025-03-03/event_hour=5/*.json")
+    (file,) = Path(output).glob("load=*/event_date=2025-03-03/event_hour=5/part-*")
     assert json.loads(file.read_text("utf-8"))["jsonPayload"] == json.loads(logged["json_payload"])
     viewed = views.archive_view(spark, output)
     assert sorted_rows(viewed, "userQuery", "timestamp") == [(None, None), ("two\nlines 😕", logged["entry_time"])]
 
 
+@pytest.mark.parametrize("name", ["route_entries_to_tables", "archive_entries_hourly", "quarantine_unrouted_entries"])
+def test_a_rerun_on_a_grown_folder_equals_a_rebuild(spark, deliver, output, name):
+    redelivered = [entry("Search"), entry("Unlisted")]
+    JOBS[name](spark, deliver(log_entries=redelivered), output)
+    folder = deliver(log_entries=[*redelivered, entry("Search", at(days=-9)), raw_entry("{")])
+    assert_matches_statement(JOBS[name](spark, folder, output), name, folder)
+
+
+def test_a_grown_folder_still_has_one_summary_per_date(spark, deliver, output):
+    for user in ("ann@example.com", "bob@example.com"):
+        folder = deliver(log_entries=[chat("q"), chat("q", user=user)])
+        periods = approximate.approx_kpis_by_period(spark, folder, output)
+    assert rows(periods, "entries", "users") == [(4, 2)] * 4
+    assert LiveApproxKpis(spark, output).sketches().count() == 1
+
+
+def test_edge_payloads_are_routed_quarantined_and_archived_as_they_are(spark, deliver):
+    search = '{"logMetadata":{"methodName":"Search"}'
+    valid = [search + ',"request":{"x":1,"x":2}}', search + ',\r\n"n":1e400,"fine":0.10,"s":"\\u00e9"}']
+    forged = search + '},"end of text"] junk'
+    folder, own_session = deliver(log_entries=[*map(raw_entry, [*valid, forged])]), spark.newSession()
+    assert sorted_rows(ingestion.route_entries_to_tables(own_session, folder), "json_payload") == sorted(zip(valid))
+    quarantined = ingestion.quarantine_unrouted_entries(own_session, folder)
+    assert rows(quarantined, "json_payload", "reason") == [(forged, "bad_payload")]
+    archived = rows(ingestion.archive_entries_hourly(own_session, folder), "method", "json_payload")
+    assert set(archived) == {(None, None), *(("Search", text.replace("\r\n", "  ")) for text in valid)}
+
+
+def test_the_archive_view_opens_only_new_files_and_the_selected_dates(spark, tmp_path, output):
+    archive = tmp_path / "archive"
+    outside = [archive / "2025/03/02/a.json", archive / "load=x/event_date=2025-03-05/event_hour=0/a.json"]
+    for file in (*outside, archive / "2025/03/03/a.json"):
+        write_file(file, archive_line(entry("Search")))
+    views.archive_view(spark, str(archive), output)
+    write_file(archive / "load=x/event_date=2025-03-04/event_hour=0/a.json", archive_line(entry("Assist")))
+    dates = {FIRST_DATE_SETTING: "2025-03-03", LAST_DATE_SETTING: "2025-03-04"}
+    with unreadable(outside), session_settings(spark, dates):
+        viewed = views.archive_view(spark, str(archive), output, strict=True)
+        assert sorted_rows(viewed, "methodName") == [("Assist",), ("Search",)]
+    assert rows(bad_line_table(spark, output).read()) == []
+    assert read_archive(spark, str(archive), date(2030, 1, 1)).count() == 0
+
+
 def test_bad_archive_lines_are_set_aside_or_fail_a_strict_read(spark, tmp_path, output):
     archive = tmp_path / "the archive"
     good = archive_line(entry("Search"), unknown={"field": 1})
@@ -127,16 +174,16 @@ def test_a_migration_runs_once_and_notices_missing_rows(spark, deliver, output):
         ingestion.migrate_warehouse_history(spark, deliver(shard_rows=[stored]), output)
 
 
-def test_a_backfill_stopped_halfway_adds_each_missing_entry_once(spark, deliver, output):
-    live, undated, missing = entry("Search"), entry("Search", None), entry("Assist", trace="t1")
+def test_a_backfill_onto_a_streamed_table_adds_each_missing_entry_once_despite_a_stop(spark, deliver, output):
+    logged, undated, missing = entry("Search"), entry("Search", None), entry("Assist", trace="t1")
     second_line = archive_line(entry("Assist", user="bob@example.com"), insertId=missing["insert_id"])
-    texts = [*map(archive_line, (live, undated, missing, entry("GetNotebook"))), second_line, "broken"]
-    folder = deliver(log_entries=[live, live, undated], archive_lines=lines_of(*texts))
-    ingestion.route_entries_to_tables(spark, folder, output)
-    # The fifth move is that of the first of the two inserted files.
-    with stopping_after(Folder, "move_to", 5):
+    texts = [*map(archive_line, (logged, undated, missing, entry("GetNotebook"))), second_line, "broken"]
+    folder = deliver(log_entries=[logged, logged, undated], archive_lines=lines_of(*texts))
+    live.stream_route_entries(spark, folder, output)
+    # The bad lines are written first, and the missing entries second.
+    with stopping_after(AppendTable, "_write", 2):
         ingestion.backfill_from_archive(spark, folder, output)
-    assert read_routed(spark, output).count() == 4
+    assert read_routed(spark, output).count() == 3
     for _ in range(2):
         assert_matches_statement(
             ingestion.backfill_from_archive(spark, folder, output), "backfill_from_archive", folder
@@ -153,14 +200,13 @@ def test_weekly_loads_correct_old_dates_and_leave_the_others_alone(spark, delive
     with stopping_after(AppendTable, "append", 2):
         ingestion.refresh_daily_usage(spark, folder, output)
     first, second = date(2025, 3, 3), date(2025, 3, 10)
-    batches = weekly_batches(Tables(spark, folder).entries())
-    assert [DailyUsage(spark, output).is_loaded(batch) for batch in batches] == [True, False]
+    assert rows(DailyUsage(spark, output).read(), "entries", "last_load") == [(1, first)] * 2
     for _ in range(2):
         usage = sorted_rows(
             ingestion.refresh_daily_usage(spark, folder, output), "event_date", "entries", "users", "last_load"
         )
         assert usage == [(first, 3, 2, second), (date(2025, 3, 4), 1, 1, first)]
-    rewritten = Path(output).glob(f"usage/version={batches[1].latest_arrival}/event_date=*")
+    rewritten = Path(output).glob("usage/version=1/event_date=*")
     assert [path.name for path in rewritten] == ["event_date=2025-03-03"]
 
 
@@ -172,3 +218,11 @@ def test_a_week_that_is_loaded_while_it_runs_is_completed_later(spark, deliver,
     with stopping_after(AppendTable, "append"):
         ingestion.refresh_daily_usage(spark, arriving_on(2), output)
     assert rows(ingestion.refresh_daily_usage(spark, arriving_on(3), output), "entries", "users") == [(3, 2)]
+
+
+def test_stragglers_within_a_week_and_behind_its_end_are_counted(spark, deliver, output):
+    for arrivals in ([at(hours=5)], [at(hours=4.9), at(days=7)], [at(days=7, minutes=-1)]):
+        folder = deliver(log_entries=[entry("Search", user=str(time)) | {"receive_time": time} for time in arrivals])
+        usage = ingestion.refresh_daily_usage(spark, folder, output)
+    assert rows(usage, "entries", "users", "last_load") == [(4, 4, date(2025, 3, 10))]
+    assert_matches_statement(usage, "refresh_daily_usage", folder)
