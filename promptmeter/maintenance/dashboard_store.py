@@ -7,11 +7,14 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from promptmeter.frames import empty_table
 from promptmeter.operators import dashboard
+from promptmeter.operators.agents import created_names
+from promptmeter.operators.tallies import feed_tallies, late_enough_for_feed, tallied_results, tally
 from promptmeter.sources.folders import Folder
+from promptmeter.sources.refreshes import Refreshes
 from promptmeter.sources.scratch import materialize, scratch_scope
 
 RESULT_SCHEMAS = {
@@ -26,41 +29,40 @@ RESULT_SCHEMAS = {
 
 
 @dataclass(frozen=True)
-class DashboardStore:
+class DashboardStore(Refreshes):
     """Numbered refreshes of the seven tables. Readers get the latest complete one, never a mix of two."""
 
-    spark: SparkSession
-    path: str
-
-    def latest(self) -> int:
-        """The number of the latest refresh, or -1 before the first."""
-        names = Folder(self.spark, self.path).names()
-        return max((int(name.removeprefix("refresh=")) for name in names), default=-1)
-
     def read(self) -> dict[str, DataFrame]:
         """The seven tables by name. They are empty before the first refresh."""
         latest = self.latest()
         if latest < 0:
             return {name: empty_table(self.spark, schema) for name, schema in RESULT_SCHEMAS.items()}
-        folder = self._folder(latest)
+        folder = self.folder(latest)
         return {
             name: self.spark.read.schema(schema).parquet((folder / name).path)
             for name, schema in RESULT_SCHEMAS.items()
         }
 
-    def refresh(self, entries: DataFrame, calls: DataFrame | None, as_captioned: bool = False) -> None:
+    def refresh(
+        self, entries: DataFrame, calls: DataFrame | None, as_captioned: bool = False, names: DataFrame | None = None
+    ) -> None:
         """Recompute all results from assistant entries and model calls. Without `calls` the token tables are empty.
 
-        Each input is read once, into a narrow table, so the results agree with each other even while files arrive.
-        With `as_captioned` an entry counts once, however many agent names its engine has.
+        Each input is parsed once and counted in the same pass, and only the counts are written. The feed then parses
+        the few entries that are late enough. A DataFrame keeps its list of files, so the results agree with each other
+        even while files arrive.
+
+        An entry counts once per agent name of its engine. The `names` are by default those created among `entries`.
+        With `as_captioned` it counts once.
         """
         with scratch_scope():
-            if as_captioned:
-                activity = materialize(dashboard.dashboard_rows(entries))
-            else:
-                activity = dashboard.weighed_activity(entries)
+            tallies = materialize(tally(dashboard.dashboard_rows(entries)))
+            late = dashboard.dashboard_rows(late_enough_for_feed(entries, tallies, as_captioned))
+            weighed = tallies.unionByName(materialize(feed_tallies(late, as_captioned)))
+            if not as_captioned:
+                weighed = dashboard.weigh_by_names(weighed, created_names(tallies) if names is None else names)
             usage = None if calls is None else materialize(dashboard.usage_totals(calls))
-            self.write(dashboard.metrics_bundle(activity, usage, as_captioned), self.latest() + 1)
+            self.write(tallied_results(weighed, usage, as_captioned), self.latest() + 1)
 
     def write(self, results: Mapping[str, DataFrame], number: int) -> None:
         """Store the results as refresh `number`, computing them side by side. If one fails, none is stored."""
@@ -73,7 +75,4 @@ class DashboardStore:
             with ThreadPoolExecutor(len(RESULT_SCHEMAS)) as pool:
                 list(pool.map(write_one, RESULT_SCHEMAS))
 
-        self._folder(number).write_once(write_all)
-
-    def _folder(self, number: int) -> Folder:
-        return Folder(self.spark, self.path) / f"refresh={number}"
+        self.folder(number).write_once(write_all)

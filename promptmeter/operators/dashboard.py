@@ -9,7 +9,8 @@ Every result numbers its rows in `position`.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +18,14 @@ from pyspark.sql import functions as F
 from promptmeter.frames import empty_table, union_all
 from promptmeter.functions.text import is_reportable, or_label, user_label
 from promptmeter.functions.times import clock_text, utc_date, utc_second_of_day
-from promptmeter.operators.agents import CREATION_COLUMNS, activity_with_creations, created_names
+from promptmeter.operators.agents import CREATION_COLUMNS, activity_with_creations
 from promptmeter.scaling.joins import lookup_join
 from promptmeter.scaling.ranking import by_date, top_k
-from promptmeter.sources.scratch import materialize
 
 ACTIVITY_COLUMNS = ("methodName", "userIamPrincipal", "userQuery", "session_id", "engine_id", "timestamp")
 FEED_LENGTH = 5
+TOP_USERS = 5
+TOP_QUERIES = 8
 
 # What the dashboard shows in place of a missing value.
 DEFAULT_MODEL = "default-model"
@@ -35,9 +37,9 @@ UNNAMED_ACTION = "Method Action"
 USAGE_TOTALS_SCHEMA = "start_time timestamp, model string, input_tokens bigint, output_tokens bigint"
 
 
-def dashboard_rows(entries: DataFrame, columns: Sequence[str] = ACTIVITY_COLUMNS) -> DataFrame:
-    """`columns` of the activity view for each assistant entry, and the two that `created_names` reads."""
-    return activity_with_creations(entries).select(*columns, *CREATION_COLUMNS)
+def dashboard_rows(entries: DataFrame) -> DataFrame:
+    """The columns of the activity view that the results read, and the two that `created_names` reads."""
+    return activity_with_creations(entries).select(*ACTIVITY_COLUMNS, *CREATION_COLUMNS)
 
 
 def weigh_by_names(activity: DataFrame, names: DataFrame) -> DataFrame:
@@ -46,13 +48,9 @@ def weigh_by_names(activity: DataFrame, names: DataFrame) -> DataFrame:
     return counted.withColumn("weight", _weight(activity) * F.coalesce("names", F.lit(1))).drop("names")
 
 
-def weighed_activity(entries: DataFrame, columns: Sequence[str] = ACTIVITY_COLUMNS) -> DataFrame:
-    """What stands for the activity view of assistant entries: a weighted row of `columns` for each.
-
-    The rows are narrow, so they are written once. The names and every result then come from one pass over the log.
-    """
-    rows = materialize(dashboard_rows(entries, columns))
-    return weigh_by_names(rows.select(*columns), created_names(rows))
+def weighed_counts(activity: DataFrame, names: DataFrame, *keys: Column | str) -> DataFrame:
+    """What stands for the activity view in a result that reads only `keys`: a weighted row per key and engine."""
+    return weigh_by_names(activity.groupBy("engine_id", *keys).agg(F.count("*").alias("weight")), names)
 
 
 def kpis(activity: DataFrame) -> DataFrame:
@@ -90,7 +88,7 @@ def daily_volume(activity: DataFrame, days: int = 30, latest: bool = False) -> D
     return by_date(counts, days, latest).withColumn("date", F.col("date").cast("string"))
 
 
-def top_users(activity: DataFrame, k: int = 5) -> DataFrame:
+def top_users(activity: DataFrame, k: int = TOP_USERS) -> DataFrame:
     """The `k` principals with most rows. Rows without a principal rank together."""
     users = activity.groupBy(F.coalesce("userIamPrincipal", F.lit(ANONYMOUS_IN_RANKING)).alias("user"))
     return top_k(users.agg(F.sum(_weight(activity)).alias("count")), [F.desc("count"), "user"], k)
@@ -101,7 +99,7 @@ def reportable_queries(activity: DataFrame) -> DataFrame:
     return activity.where(is_reportable(F.col("userQuery")))
 
 
-def top_queries(activity: DataFrame, k: int = 8) -> DataFrame:
+def top_queries(activity: DataFrame, k: int = TOP_QUERIES) -> DataFrame:
     """The `k` most frequent reportable queries, by exact text."""
     queries = reportable_queries(activity).groupBy(F.col("userQuery").alias("query"))
     return top_k(queries.agg(F.sum(_weight(activity)).alias("count")), [F.desc("count"), "query"], k)
@@ -148,23 +146,25 @@ def usage_totals(usage: DataFrame) -> DataFrame:
 
 
 def metrics_bundle(
-    activity: DataFrame, usage: DataFrame | None = None, as_captioned: bool = False
+    activity: DataFrame | Mapping[str, DataFrame], usage: DataFrame | None = None, as_captioned: bool = False
 ) -> dict[str, DataFrame]:
     """All seven results by name. Without `usage`, the two token results are empty.
 
+    In place of one `activity`, each of the other five results can be given a table of its own under its name.
     `as_captioned` gives what the page's captions say: the latest dates and calls, token totals that include calls
     with one count missing, and display labels.
     """
     if usage is None:
         usage = empty_table(activity.sparkSession, USAGE_TOTALS_SCHEMA)
+    source = activity if isinstance(activity, Mapping) else defaultdict(lambda: activity)
     results = {
-        "kpis": kpis(activity),
+        "kpis": kpis(source["kpis"]),
         "tokens_by_model": tokens_by_model(usage, null_as_zero=as_captioned),
         "daily_tokens": daily_tokens(usage, null_as_zero=as_captioned),
-        "daily_volume": daily_volume(activity, latest=as_captioned),
-        "top_users": top_users(activity),
-        "top_queries": top_queries(activity),
-        "recent_activity": recent_activity(activity, by_instant=as_captioned),
+        "daily_volume": daily_volume(source["daily_volume"], latest=as_captioned),
+        "top_users": top_users(source["top_users"]),
+        "top_queries": top_queries(source["top_queries"]),
+        "recent_activity": recent_activity(source["recent_activity"], by_instant=as_captioned),
     }
     return with_labels(results) if as_captioned else results
 

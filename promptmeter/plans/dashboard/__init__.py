@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+from dataclasses import replace
+from datetime import date
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from promptmeter.catalog import CHAT_METHODS
+from promptmeter.frames import union_all
+from promptmeter.functions.times import utc_midnight
 from promptmeter.maintenance.dashboard_store import DashboardStore
 from promptmeter.operators import dashboard
-from promptmeter.plans.inputs import Inputs
+from promptmeter.plans.inputs import Inputs, Selection
 from promptmeter.sources.scratch import scratch_path
+from promptmeter.streaming.ingestion import LiveRouting
+
+_PERIOD = Selection(first_date=date(2025, 3, 17), last_date=date(2025, 3, 30))
+SELECTIONS = {"all": Selection(), "period": _PERIOD, "period_chat": replace(_PERIOD, methods=CHAT_METHODS)}
 
 
 def dashboard_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The four all-time headline counts: rows of the activity view, users, sessions and engines."""
-    return dashboard.kpis(_activity(spark, folder, "userIamPrincipal", "session_id")).drop("position")
+    return dashboard.kpis(_counts(spark, folder, "userIamPrincipal", "session_id")).drop("position")
 
 
 def tokens_by_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,40 +39,58 @@ def daily_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the activity view on each of its earliest 30 dates."""
-    return dashboard.daily_volume(_activity(spark, folder, "timestamp")).drop("position")
+    days = _counts(spark, folder, utc_midnight("timestamp").alias("timestamp"))
+    return dashboard.daily_volume(days).drop("position")
 
 
 def top_users(spark: SparkSession, folder: str) -> DataFrame:
     """The five most active principals."""
-    return dashboard.top_users(_activity(spark, folder, "userIamPrincipal")).drop("position")
+    return dashboard.top_users(_counts(spark, folder, "userIamPrincipal")).drop("position")
 
 
 def top_queries(spark: SparkSession, folder: str) -> DataFrame:
     """The eight most frequent prompts and searches."""
-    return dashboard.top_queries(_activity(spark, folder, "userQuery")).drop("position")
+    return dashboard.top_queries(_counts(spark, folder, "userQuery")).drop("position")
 
 
 def recent_activity(spark: SparkSession, folder: str) -> DataFrame:
     """The five-row activity feed, by time of day."""
-    activity = _activity(spark, folder, "userIamPrincipal", "userQuery", "methodName", "timestamp")
-    return dashboard.recent_activity(activity).drop("position")
+    inputs = Inputs(spark, folder)
+    candidates = dashboard.feed_candidates(dashboard.dashboard_rows(inputs.assistant()))
+    return dashboard.recent_activity(dashboard.weigh_by_names(candidates, inputs.agent_names())).drop("position")
 
 
 def dashboard_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store all seven results from one reading of the input, and return their cells."""
-    return _refresh(spark, folder, output, as_captioned=False)
+    """Store all seven results from one state of the input, and return their cells."""
+    return _refresh(Inputs(spark, folder), output)
 
 
 def dashboard_as_captioned(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The refresh that the captions promise: each entry once, the latest dates and calls, whole totals and labels."""
-    return _refresh(spark, folder, output, as_captioned=True)
+    return _refresh(Inputs(spark, folder), output, as_captioned=True)
+
+
+def reports_from_routed_storage(
+    spark: SparkSession, folder: str, output: str | None = None, selections: Mapping[str, Selection] = SELECTIONS
+) -> DataFrame:
+    """Route new entries to `output`, and give the dashboard's cells for each named selection from that table alone."""
+    output = output or scratch_path(spark, "routed")
+    LiveRouting(spark, output).start(Inputs(spark, folder, live=True).routed()).awaitTermination()
+    return union_all(
+        _refresh(Inputs(spark, folder, selection=replace(chosen, routed_path=output))).select(
+            F.lit(name).alias("selection"), "*"
+        )
+        for name, chosen in selections.items()
+    )
 
 
-def _activity(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    return dashboard.weighed_activity(Inputs(spark, folder).assistant(), ["engine_id", *columns])
+def _counts(spark: SparkSession, folder: str, *keys: Column | str) -> DataFrame:
+    inputs = Inputs(spark, folder)
+    return dashboard.weighed_counts(dashboard.dashboard_rows(inputs.assistant()), inputs.agent_names(), *keys)
 
 
-def _refresh(spark: SparkSession, folder: str, output: str | None, as_captioned: bool) -> DataFrame:
-    inputs, store = Inputs(spark, folder), DashboardStore(spark, output or scratch_path(spark, "dashboard"))
-    store.refresh(inputs.assistant(), inputs.calls() if inputs.has("trace_spans") else None, as_captioned)
+def _refresh(inputs: Inputs, output: str | None = None, as_captioned: bool = False) -> DataFrame:
+    store = DashboardStore(inputs.spark, output or scratch_path(inputs.spark, "dashboard"))
+    names = inputs.agent_names() if inputs.selected.is_partial else None
+    store.refresh(inputs.assistant(), inputs.calls() if inputs.has("trace_spans") else None, as_captioned, names)
     return dashboard.as_cells(store.read())

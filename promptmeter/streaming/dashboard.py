@@ -7,44 +7,48 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promptmeter.functions.times import utc_midnight
+from promptmeter.frames import sums, union_all
 from promptmeter.maintenance.dashboard_store import DashboardStore
 from promptmeter.operators import dashboard
-from promptmeter.operators.agents import CREATION_COLUMNS, created_names
-from promptmeter.sources.scratch import materialize
+from promptmeter.operators.agents import created_names
+from promptmeter.operators.tallies import TALLY_KEYS, TALLY_SCHEMA, feed_tallies, tallied_results, tally
+from promptmeter.scaling.joins import lookup_join
+from promptmeter.scaling.ranking import top_k
+from promptmeter.sources.scratch import Measured, materialize, measure
 from promptmeter.sources.upserts import UpsertTable
 from promptmeter.streaming.live import LiveTable
 
-# The columns that each kind of tally counts by. Counts stay apart by engine, since a later agent name reweighs them.
-_TALLIED = {
-    "user": ("engine_id", "userIamPrincipal"),
-    "query": ("engine_id", "userQuery"),
-    "day": ("engine_id", "timestamp"),
-    "session": ("session_id",),
-    "name": CREATION_COLUMNS,
-}
-_TEXT_KEYS = ("kind", "methodName", "userIamPrincipal", "userQuery", "session_id", "engine_id", *CREATION_COLUMNS)
-_KEYS = (*_TEXT_KEYS, "timestamp")
+# These tallies grow with the log. The others are bounded by engines, agents and the calendar.
+_IS_GROWING = "kind IN ('user', 'query', 'session')"
 
 
 @dataclass(frozen=True)
 class LiveDashboard(LiveTable):
     """The dashboard, fed by a stream of assistant entries and one of model calls.
 
-    Each batch adds to exact tallies, and the results are recomputed from the tallies, never from the log. Nothing is
-    cut from a tally, so a user or query can enter a top list later with its full count.
+    Each batch adds to exact tallies, from which nothing is ever cut. Counts only grow, so a new top list can hold only
+    members of the old one and users or queries that the batch touched. Just those are looked up, in their share of
+    the `buckets` that divide the tallies by key. That number must stay the same for the life of the table.
     """
 
+    buckets: int = 16
+
     def prepare(self, entries: DataFrame, calls: DataFrame) -> DataFrame:
         spent = calls.selectExpr("start_time", "model", "input_tokens", "output_tokens", "true AS is_call")
         activity = dashboard.dashboard_rows(entries).withColumn("is_call", F.lit(False))
         return activity.unionByName(spent, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, number: int) -> None:
+        if self.results.latest() >= number:
+            return
         rows = materialize(batch)
-        self._tallies.upsert(_tally(rows.where("NOT is_call")), number)
+        activity = rows.where("NOT is_call")
+        bucket = F.when(F.expr(_IS_GROWING), F.pmod(F.hash(_key()), F.lit(self.buckets))).otherwise(0)
+        counted = tally(activity).where("kind != 'minute'").unionByName(feed_tallies(activity))
+        added = measure(counted.withColumn("bucket", bucket), creations=F.count("home_engine_id"))
+        self._tallies.upsert(added.table, number)
         self._usage.upsert(dashboard.usage_totals(rows.where("is_call")), number)
-        self.results.write(_results(self._tallies.read_unmerged(), self._usage.read_unmerged()), number)
+        self.results.write(self._results_after(added), number)
 
     def read(self) -> DataFrame:
         return dashboard.as_cells(self.results.read())
@@ -54,12 +58,26 @@ class LiveDashboard(LiveTable):
         """The seven typed tables."""
         return DashboardStore(self.spark, f"{self.path}/results")
 
+    def _results_after(self, added: Measured) -> dict[str, DataFrame]:
+        stored, before = self._tallies.read_unmerged(), self.results.read()
+        touched = materialize(_touched_tallies(stored, added))
+        names = created_names(stored.where("kind = 'name'"))
+        weighed = dashboard.weigh_by_names(touched.unionByName(stored.where("kind IN ('day', 'feed')")), names)
+        results = tallied_results(weighed, self._usage.read_unmerged())
+        return results | {
+            "kpis": _grown_kpis(before["kpis"], weighed.where("kind = 'day'"), touched, added.table),
+            "top_users": _merged_list(before["top_users"], results["top_users"], "user", dashboard.TOP_USERS),
+            "top_queries": _merged_list(before["top_queries"], results["top_queries"], "query", dashboard.TOP_QUERIES),
+        }
+
     @property
     def _tallies(self) -> UpsertTable:
-        schema = ", ".join([*[f"{key} string" for key in _TEXT_KEYS], "timestamp timestamp", "weight bigint"])
-        return UpsertTable(
-            self.spark, f"{self.path}/tallies", schema, _KEYS, merge=_add_weights, partition_by=("kind",)
-        )
+        schema, keys = f"{TALLY_SCHEMA}, bucket int", (*TALLY_KEYS, "bucket")
+
+        def add_weights(tallies: DataFrame) -> DataFrame:
+            return tallies.groupBy(*keys).agg(*sums("weight"))
+
+        return UpsertTable(self.spark, f"{self.path}/tallies", schema, keys, add_weights, ("kind", "bucket"))
 
     @property
     def _usage(self) -> UpsertTable:
@@ -69,33 +87,34 @@ class LiveDashboard(LiveTable):
         )
 
 
-def _results(tallies: DataFrame, usage: DataFrame) -> dict[str, DataFrame]:
-    weighed = dashboard.weigh_by_names(tallies, created_names(tallies.where("kind = 'name'")))
-    # Every entry is in one user tally and one session tally, and must count once.
-    users_and_sessions = weighed.where("kind IN ('user', 'session')")
-    return {
-        "kpis": dashboard.kpis(users_and_sessions.withColumn("weight", F.expr("if(kind = 'user', weight, 0)"))),
-        "tokens_by_model": dashboard.tokens_by_model(usage),
-        "daily_tokens": dashboard.daily_tokens(usage),
-        "daily_volume": dashboard.daily_volume(weighed.where("kind = 'day'")),
-        "top_users": dashboard.top_users(weighed.where("kind = 'user'")),
-        "top_queries": dashboard.top_queries(weighed.where("kind = 'query'")),
-        "recent_activity": dashboard.recent_activity(weighed.where("kind = 'feed'")),
-    }
+def _key() -> Column:
+    """Whom or what a growing tally is about, over all engines."""
+    subject = F.coalesce("userIamPrincipal", "userQuery", "session_id", F.lit(dashboard.ANONYMOUS_IN_RANKING))
+    return F.struct("kind", subject.alias("subject"))
 
 
-def _tally(activity: DataFrame) -> DataFrame:
-    """Weighted rows that keep only the columns of their `kind`, and the batch's best feed rows in full."""
-    daily = activity.withColumn("timestamp", utc_midnight("timestamp"))
-    counted = daily.withColumn("kind", F.explode(F.lit(list(_TALLIED)))).select("kind", *map(_if_tallied, _KEYS[1:]))
-    feed = dashboard.feed_candidates(activity).withColumn("kind", F.lit("feed")).select(*_KEYS)
-    return _add_weights(counted.unionByName(feed).withColumn("weight", F.lit(1)))
+def _touched_tallies(stored: DataFrame, added: Measured) -> DataFrame:
+    """All tallies of the keys that the batch counts, or that it reweighs by naming an agent in one of their engines."""
+    changed = added.table.where(_IS_GROWING)
+    if added.metrics["creations"]:
+        engines = created_names(added.table).select("engine_id").distinct()
+        ranked = stored.where("kind IN ('user', 'query')")
+        changed = changed.unionByName(lookup_join(ranked, engines, ["engine_id"], "semi"))
+    folder = F.concat_ws("/", "kind", "bucket")
+    keys = measure(changed.select(_key().alias("key"), folder.alias("folder")).distinct(), at=F.collect_set("folder"))
+    near = stored.where(folder.isin(keys.metrics["at"])).withColumn("key", _key())
+    return lookup_join(near, keys.table, ["key"], "semi", keys.size_bytes).drop("key")
 
 
-def _if_tallied(column: str) -> Column:
-    kinds = [kind for kind, columns in _TALLIED.items() if column in columns]
-    return F.when(F.col("kind").isin(kinds), F.col(column)).alias(column)
+def _grown_kpis(before: DataFrame, days: DataFrame, touched: DataFrame, added: DataFrame) -> DataFrame:
+    """A user or session is new if the batch accounts for all of its stored weight."""
+    earlier = touched.unionByName(added.withColumn("weight", -F.col("weight"))).where("kind IN ('user', 'session')")
+    new = earlier.groupBy("userIamPrincipal", "session_id").agg(*sums("weight")).where("weight = 0")
+    grown = dashboard.kpis(union_all([days, new]))
+    totals = union_all([grown, before.select("unique_users", "total_sessions")])
+    return totals.agg(*sums(*grown.drop("position").columns), F.lit(1).alias("position"))
 
 
-def _add_weights(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy(*_KEYS).agg(F.sum("weight").alias("weight"))
+def _merged_list(before: DataFrame, recounted: DataFrame, key: str, k: int) -> DataFrame:
+    counts = before.unionByName(recounted).groupBy(key).agg(F.max("count").alias("count"))
+    return top_k(counts, [F.desc("count"), key], k)

@@ -1,19 +1,25 @@
 """The dashboard's results, their order and their options."""
 
+from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from promptmeter.maintenance.dashboard_store import DashboardStore
 from promptmeter.operators import dashboard
 from promptmeter.operators.agents import activity_view
 from promptmeter.operators.views import activity_logs
-from promptmeter.plans.dashboard import dashboard_refresh
-from promptmeter.plans.inputs import Inputs
+from promptmeter.plans.dashboard import dashboard_refresh, reports_from_routed_storage
+from promptmeter.plans.ingestion import route_entries_to_tables
+from promptmeter.plans.inputs import Inputs, Selection
+from promptmeter.plans.registry import JOBS
 from promptmeter.plans.views import token_usage_view
-from tests.support.compare import assert_matches_statement, assert_same_table, rows
-from tests.support.logs import at, call, chat, naming, vote
+from tests.support.compare import assert_matches_statement, assert_same_table, rows, sorted_rows
+from tests.support.faults import unreadable
+from tests.support.logs import at, call, chat, entry, naming, vote
 
 
 def test_the_bundle_over_the_views_equals_the_refresh_over_weights(spark, odd_folder):
@@ -80,3 +86,35 @@ def test_a_refresh_replaces_the_previous_one_only_if_all_of_it_succeeds(spark, i
     with pytest.raises(Exception, match="broken"):
         store.write(results, store.latest() + 1)
     assert rows(store.read()["kpis"], "total_queries") == [(2,)]
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["dashboard_kpis", "daily_volume", "top_users", "top_queries", "recent_activity"]
+    + ["dashboard_refresh", "dashboard_as_captioned"],
+)
+def test_no_report_writes_a_row_per_entry(spark, deliver, monkeypatch, name):
+    write, written = DataFrameWriter.parquet, []
+
+    def write_and_count(writer, path):
+        write(writer, path)
+        written.append(pq.read_table(path.removeprefix("file:")).num_rows)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    entries = [chat(f"prompt {n % 7}", at(seconds=n), f"user-{n % 5}") for n in range(1_000)]
+    assert rows(JOBS[name](spark, deliver(log_entries=[*entries, naming("A"), naming("B")])))
+    assert 0 < sum(written) < 100
+
+
+def test_a_selection_opens_only_its_own_folders_and_the_agent_creations(spark, deliver, output):
+    elsewhere = [chat("q", at(days=0.99)), chat("q", at(days=3)), chat("q", None), entry("Search", at(days=1))]
+    selected = [chat("q", at(days=1)), chat("q", at(days=2.99))]
+    spans = [call(1, 2, at(days=1)), call(50, 0)]
+    folder = deliver(log_entries=[*selected, *elsewhere, naming("A"), naming("B")], trace_spans=spans)
+    route_entries_to_tables(spark, folder, output)
+    needed = {*Path(output).rglob("*streamassist/*-0[45]/*.parquet"), *Path(output).rglob("*createagent/*/*.parquet")}
+    chosen = {"chats": Selection("", date(2025, 3, 4), date(2025, 3, 5), ("StreamAssist", "Assist"))}
+    with unreadable({*Path(output).rglob("*.parquet"), *Path(folder).glob("log_entries.parquet/*")} - needed):
+        cells = reports_from_routed_storage(spark, folder, output, chosen)
+    totals = cells.where("field IN ('total_queries', 'input_tokens')")
+    assert sorted_rows(totals, "selection", "value") == [("chats", "1"), ("chats", "4")]
