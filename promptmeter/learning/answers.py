@@ -12,8 +12,7 @@ from promptmeter.functions import fields
 from promptmeter.functions.events import DISLIKE
 from promptmeter.functions.text import words
 from promptmeter.learning.fitting import with_probability
-from promptmeter.operators.feedback import answers_and_votes, dislikes, final_calls
-from promptmeter.operators.routing import parse_entries
+from promptmeter.operators.feedback import dislikes, final_calls, final_votes, first_answers
 from promptmeter.scaling.joins import lookup_join
 from promptmeter.scaling.ranking import top_k_per_group
 from promptmeter.sources.scratch import materialize
@@ -30,17 +29,15 @@ def predict_dislikes(entries: DataFrame, calls: DataFrame, cut: datetime) -> Dat
     A logistic regression learns from the rated answers before the cut. It sees the words of the whole reply, the
     engine, the method, and the model and output size of the trace's final call, but never a scored answer's votes.
     """
-    answers = parse_entries(answers_and_votes(entries).dropna(subset="entry_time")).select(
-        "assist_token",
-        fields.trace_id().alias("trace_id"),
-        (F.col("entry_time") >= cut).alias("held_out"),
-        (F.col("feedback_type") == DISLIKE).alias("disliked"),
-        F.array_union(
-            words(F.coalesce(fields.reply(), F.lit(""))),
-            _traits(engine=fields.engine(), method=F.col("method_name"), length=_magnitude(F.length(fields.reply()))),
-        ).alias("traits"),
+    own_traits = F.array_union(
+        words(F.coalesce(fields.reply(), F.lit(""))),
+        _traits(engine=fields.engine(), method=F.col("method_name"), length=_magnitude(F.length(fields.reply()))),
     )
-    with_calls = lookup_join(materialize(answers), final_calls(calls, "model", "output_tokens"), ["trace_id"])
+    held_out = (F.col("entry_time") >= cut).alias("held_out")
+    answers = first_answers(entries, fields.trace_id().alias("trace_id"), held_out, own_traits.alias("traits"))
+    votes = final_votes(entries).select("assist_token", (F.col("feedback_type") == DISLIKE).alias("disliked"))
+    voted = lookup_join(answers.dropna(subset="held_out"), votes, ["assist_token"])
+    with_calls = lookup_join(voted, final_calls(calls, "model", "output_tokens"), ["trace_id"])
     traits = F.concat("traits", _traits(model=F.col("model"), output=_magnitude(F.col("output_tokens"))))
     hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=_TRAIT_BUCKETS, binary=True)
     described = hashing.transform(with_calls.withColumn("traits", traits))

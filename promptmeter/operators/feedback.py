@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promptmeter.catalog import CHAT_METHODS, UI_EVENT_METHOD
@@ -14,50 +14,70 @@ from promptmeter.functions.times import utc_date
 from promptmeter.operators.routing import filter_methods, may_hold, parse_entries
 from promptmeter.operators.ui_events import user_events
 from promptmeter.scaling.joins import lookup_join
-from promptmeter.sources.scratch import materialize
+from promptmeter.sources.scratch import materialize, measure
 
+_ANSWER_ORDER = ("entry_time", "json_payload", "trace")
 
-def answers_and_votes(entries: DataFrame) -> DataFrame:
-    """One row per assist token that was answered or voted on, with its final vote and its answer's raw entry.
 
-    The final vote is the latest, a dislike winning a tie. Of several answers, the smallest by time, payload and trace
-    counts. Votes meet answers in one aggregation instead of a join, so repeats never multiply rows, the order of
-    arrival does not matter, and the same code runs on a stream.
-    """
-    is_answer = F.col("method_name") != UI_EVENT_METHOD
-    token = F.when(is_answer, fields.answer_token()).when(events.is_vote(), events.voted_token())
+def vote_entries(entries: DataFrame) -> DataFrame:
+    """Each like or dislike, as the `assist_token` that it names and the `vote` itself."""
+    candidates = filter_methods(entries, [UI_EVENT_METHOD]).where(may_hold([events.FEEDBACK]))
     vote = F.struct(F.col("entry_time").alias("time"), (events.feedback_type() == DISLIKE).alias("disliked"))
-    relevant = filter_methods(entries, [*CHAT_METHODS, UI_EVENT_METHOD]).where(
-        may_hold([*CHAT_METHODS, events.FEEDBACK])
-    )
-    sides = relevant.select(
-        evaluated_once(token).alias("assist_token"),
-        F.when(~is_answer, vote).alias("vote"),
-        F.when(is_answer, F.struct("entry_time", "json_payload", "trace")).alias("answer"),
-    )
-    per_token = (
-        sides.dropna(subset="assist_token")
-        .groupBy("assist_token")
-        .agg(F.max("vote").alias("vote"), F.count("vote").alias("votes"), F.min("answer").alias("answer"))
-    )
-    return per_token.select(
-        "assist_token",
-        F.when(F.col("vote.disliked"), DISLIKE).when(~F.col("vote.disliked"), LIKE).alias("feedback_type"),
-        F.col("vote.time").alias("voted_at"),
-        "votes",
-        F.col("answer").isNotNull().alias("answered"),
-        "answer.*",
+    token = evaluated_once(F.when(events.is_vote(), events.voted_token()))
+    return candidates.select(token.alias("assist_token"), vote.alias("vote")).dropna(subset="assist_token")
+
+
+def final_vote() -> list[Column]:
+    """Aggregates over `vote_entries`: the latest vote, a dislike winning a tie, its time, and the number of votes."""
+    final = F.max("vote")
+    return [
+        F.when(final["disliked"], DISLIKE).when(~final["disliked"], LIKE).alias("feedback_type"),
+        final["time"].alias("voted_at"),
+        F.count("vote").alias("votes"),
+    ]
+
+
+def final_votes(entries: DataFrame) -> DataFrame:
+    """The `final_vote` of each assist token that has one."""
+    return vote_entries(entries).groupBy("assist_token").agg(*final_vote())
+
+
+def answer_entries(entries: DataFrame, *columns: Column) -> DataFrame:
+    """The chat entries with an `assist_token`, with `columns` and the three that rank the answers of one token."""
+    chats = filter_methods(entries, CHAT_METHODS).withColumn("assist_token", evaluated_once(fields.answer_token()))
+    return chats.dropna(subset="assist_token").select("assist_token", *_ANSWER_ORDER, *columns)
+
+
+def first_answers(entries: DataFrame, *columns: Column | str) -> DataFrame:
+    """`columns` of each assist token's answer: of its chat entries, the smallest by time, payload and trace.
+
+    Payloads stay out of the shuffle. They are read again only for tokens with two different ones at their first time.
+    """
+    answers = answer_entries(entries, F.struct(*columns).alias("answer"))
+    digest = F.xxhash64("json_payload")
+    lowest, highest = (F.min(F.struct("entry_time", end.alias("digest")))["digest"] for end in (digest, -1 - digest))
+    earliest = answers.groupBy("assist_token").agg(
+        F.min_by("answer", F.struct("entry_time", "trace")).alias("answer"), (lowest != -1 - highest).alias("tied")
     )
+    chosen = measure(earliest, ties=F.count_if("tied"))
+    settled = chosen.table.where("NOT tied").drop("tied")
+    if chosen.metrics["ties"]:
+        rivals = lookup_join(answers, chosen.table.where("tied").select("assist_token"), ["assist_token"], "semi")
+        settled = settled.union(rivals.groupBy("assist_token").agg(F.min_by("answer", F.struct(*_ANSWER_ORDER))))
+    return settled.select("assist_token", "answer.*")
 
 
-def rated_answers(entries: DataFrame) -> DataFrame:
-    """Each voted assist token with its final vote, and the user, engine, prompt and reply of its answer if logged."""
-    return parse_entries(answers_and_votes(entries).where("votes > 0")).select(
-        "assist_token",
-        "feedback_type",
-        "voted_at",
-        "votes",
-        "answered",
+def with_answers(votes: DataFrame, answers: DataFrame) -> DataFrame:
+    """Add to `final_votes` whether each was `answered` among `answer_entries`, and the user, engine, prompt and reply.
+
+    Most answers are never rated. They are dropped before any payload is sorted.
+    """
+    voted = measure(votes)
+    rated = lookup_join(answers, voted.table.select("assist_token"), ["assist_token"], "semi", voted.size_bytes)
+    first = rated.groupBy("assist_token").agg(F.min(F.struct(*_ANSWER_ORDER))["json_payload"].alias("json_payload"))
+    return parse_entries(voted.table.join(first, "assist_token", "left")).select(
+        *votes.columns,
+        F.col("json_payload").isNotNull().alias("answered"),
         fields.principal().alias("principal"),
         fields.engine().alias("engine_id"),
         fields.full_prompt().alias("prompt"),
@@ -65,6 +85,11 @@ def rated_answers(entries: DataFrame) -> DataFrame:
     )
 
 
+def rated_answers(entries: DataFrame) -> DataFrame:
+    """Each voted assist token with its final vote, and the user, engine, prompt and reply of its answer if logged."""
+    return with_answers(final_votes(entries), answer_entries(entries))
+
+
 def final_calls(calls: DataFrame, *columns: str) -> DataFrame:
     """`columns` of each trace's latest model call, which is the one that wrote the answer."""
     latest = calls.groupBy("trace_id").agg(
@@ -75,8 +100,9 @@ def final_calls(calls: DataFrame, *columns: str) -> DataFrame:
 
 def satisfaction_by_model(entries: DataFrame, calls: DataFrame) -> DataFrame:
     """Answers, final likes, final dislikes and the dislike rate per model that wrote the answer."""
-    answers = answers_and_votes(entries).where("answered")
-    per_trace = answers.groupBy(fields.trace_id().alias("trace_id")).agg(
+    traced = first_answers(entries, fields.trace_id().alias("trace_id"))
+    answers = traced.join(final_votes(entries), "assist_token", "left")
+    per_trace = answers.groupBy("trace_id").agg(
         F.count("*").alias("answers"),
         F.count_if(F.col("feedback_type") == LIKE).alias("likes"),
         F.count_if(F.col("feedback_type") == DISLIKE).alias("dislikes"),

@@ -12,9 +12,10 @@ from promptmeter.operators.views import archive_listing
 from promptmeter.plans.inputs import Inputs
 from promptmeter.sources.archive import read_archive_stream
 from promptmeter.sources.scratch import scratch_path
-from promptmeter.streaming.aggregates import LiveAgentNames, LiveApproxKpis, LiveDailySeries, LiveRatedAnswers
+from promptmeter.streaming.aggregates import LiveAgentNames, LiveApproxKpis, LiveDailySeries
 from promptmeter.streaming.alerts import LiveTokenAlerts
 from promptmeter.streaming.dashboard import LiveDashboard
+from promptmeter.streaming.feedback import LiveRatedAnswers
 from promptmeter.streaming.ingestion import LiveArchive, LiveArchiveLoad, LiveRouting, LiveUniqueEntries
 from promptmeter.streaming.views import LiveActivity, LiveNotebook, LiveTokenUsage
 from promptmeter.streaming.visits import LiveVisits

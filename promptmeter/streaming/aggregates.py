@@ -9,20 +9,12 @@ from pyspark.sql import functions as F
 
 from promptmeter.functions.times import utc_date
 from promptmeter.operators.agents import current_agent_names
-from promptmeter.operators.feedback import rated_answers
 from promptmeter.operators.sketches import DAILY_SKETCH_SCHEMA, daily_sketches, with_estimates
-from promptmeter.streaming.live import LiveAggregate
+from promptmeter.streaming.live import GROWING_STATE, LiveAggregate
 
 # Every partition of the state is committed in every batch, and a row per date does not need many.
 _STATE_PER_DATE = {"spark.sql.shuffle.partitions": "4"}
 
-# State that grows with the data is kept on disk.
-_GROWING_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    )
-}
-
 
 @dataclass(frozen=True)
 class LiveDailySeries(LiveAggregate):
@@ -76,26 +68,7 @@ class LiveAgentNames(LiveAggregate):
 
     schema = "agent_id string, agent_name string, named_at timestamp"
     keys = ("agent_id",)
-    settings = _GROWING_STATE
+    settings = GROWING_STATE
 
     def prepare(self, entries: DataFrame) -> DataFrame:
         return current_agent_names(entries)
-
-
-@dataclass(frozen=True)
-class LiveRatedAnswers(LiveAggregate):
-    """Each voted answer with its final vote.
-
-    A vote can name any answer ever given, so the state holds one answer per assist token. In return a batch costs
-    only as many lookups as it has rows.
-    """
-
-    schema = (
-        "assist_token string, feedback_type string, voted_at timestamp, votes bigint, answered boolean, "
-        "principal string, engine_id string, prompt string, reply string"
-    )
-    keys = ("assist_token",)
-    settings = _GROWING_STATE
-
-    def prepare(self, entries: DataFrame) -> DataFrame:
-        return rated_answers(entries)

@@ -14,6 +14,13 @@ from promptmeter.session import session_settings
 from promptmeter.sources.scratch import scratch_scope
 from promptmeter.sources.upserts import UpsertTable
 
+# State that grows with the data is kept on disk.
+GROWING_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
+
 
 @dataclass(frozen=True)
 class LiveTable(ABC):

@@ -8,22 +8,27 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promptmeter.functions.times import micros
+from promptmeter.functions.times import micros, micros_between, utc_date
 from promptmeter.operators.audience import user_actions
 from promptmeter.operators.visits import MAX_IDLE, join_pieces, visit_pieces
 from promptmeter.sources.scratch import Measured, measure
 from promptmeter.sources.upserts import UpsertTable
 from promptmeter.streaming.live import LiveTable
 
-_KEYS = ["principal", "visit_start"]
+_KEYS = ["principal", "visit_start", "shelf"]
+
+# A visit is shelved under the date of its start, so those near an entry lie on few shelves. That would not hold for
+# the rare visit that lasts longer than this, and all of those share one shelf.
+_LONG_VISIT = timedelta(days=1)
+_LONG_SHELF = "long"
 
 
 @dataclass(frozen=True)
 class LiveVisits(LiveTable):
     """Every user's visits, open ones included, fed by a stream of routed entries.
 
-    A batch is joined with those stored visits of its users that it can touch. Spark's session windows would need a
-    watermark, and would drop the late entries that extend or bridge old visits.
+    A batch is joined with those stored visits of its users that it can touch, and reads only the dates around its own.
+    Spark's session windows would need a watermark, and would drop the late entries that extend or bridge old visits.
     """
 
     max_idle: timedelta = MAX_IDLE
@@ -32,29 +37,33 @@ class LiveVisits(LiveTable):
         return user_actions(routed)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        pieces = measure(visit_pieces(batch, self.max_idle), earliest=F.unix_micros(F.min("visit_start")))
+        pieces = measure(visit_pieces(batch, self.max_idle), dates=F.collect_set(utc_date("visit_start")))
         if not pieces.rows:
             return
         stored = self._stored_near(pieces)
-        visits = join_pieces(pieces.table.unionByName(stored), self.max_idle)
+        is_long = micros_between("visit_start", "visit_end") > micros(_LONG_VISIT)
+        shelf = F.when(is_long, _LONG_SHELF).otherwise(utc_date("visit_start").cast("string"))
+        visits = join_pieces(pieces.table.unionByName(stored.drop("shelf")), self.max_idle).withColumn("shelf", shelf)
         absorbed = stored.join(visits, _KEYS, "anti").withColumn("removed", F.lit(True))
         self._table.upsert(visits.withColumn("removed", F.lit(False)).unionByName(absorbed), number)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().drop("shelf")
 
     def _stored_near(self, pieces: Measured) -> DataFrame:
         """The stored visits within `max_idle` of the time that their user's new pieces span."""
         idle = micros(self.max_idle)
-        recent = self._table.read(F.col("visit_end") >= F.timestamp_micros(F.lit(pieces.metrics["earliest"] - idle)))
+        reach = range(-(_LONG_VISIT + self.max_idle).days - 1, (2 * self.max_idle).days + 2)
+        shelves = {str(date + timedelta(days)) for date in pieces.metrics["dates"] for days in reach}
+        nearby = self._table.read(F.col("shelf").isin(_LONG_SHELF, *shelves))
         spans = pieces.table.groupBy(F.col("principal").alias("user")).agg(
             (F.unix_micros(F.min("visit_start")) - idle).alias("since"),
             (F.unix_micros(F.max("visit_end")) + idle).alias("until"),
         )
         near = "principal = `user` AND unix_micros(visit_end) >= since AND unix_micros(visit_start) <= until"
-        return recent.join(spans, F.expr(near), "semi")
+        return nearby.join(spans, F.expr(near), "semi")
 
     @property
     def _table(self) -> UpsertTable:
         schema = "principal string, visit_start timestamp, visit_end timestamp, entries bigint, notebook_entries bigint"
-        return UpsertTable(self.spark, self.path, schema, tuple(_KEYS))
+        return UpsertTable(self.spark, self.path, f"{schema}, shelf string", tuple(_KEYS), partition_by=("shelf",))

@@ -1,18 +1,22 @@
 """Streams end where the batch statements do, however their input is cut, ordered and interrupted."""
 
+from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from promptmeter.plans import live
 from promptmeter.plans.inputs import Inputs
 from promptmeter.plans.registry import JOBS
 from promptmeter.plans.statements import statements
+from promptmeter.session import session_settings
 from promptmeter.sources.folders import Folder
 from promptmeter.streaming.aggregates import LiveDailySeries
+from promptmeter.streaming.live import GROWING_STATE
 from promptmeter.streaming.views import LiveNotebook, attribute_within
 from tests.support.compare import assert_matches_statement, rows, sorted_rows
-from tests.support.faults import stopping_after
+from tests.support.faults import stopping_after, unreadable
 from tests.support.logs import LOG, archive_line, at, call, chat, entry, naming, vote
 from tests.support.odd_logs import odd_tables
 
@@ -37,7 +41,7 @@ def test_redeliveries_are_dropped_across_batches_and_stops(spark, deliver, outpu
     waves = [wave["log_entries"] for wave in odd_waves()]
     waves[2] += [logged | {"receive_time": at(days=400), "trace": "again"} for logged in waves[0]]
     live.stream_drop_redeliveries(spark, deliver(log_entries=waves[0]), output)
-    with stopping_after(Folder, "move_to", 3):
+    with stopping_after(Folder, "move_to"):
         live.stream_drop_redeliveries(spark, deliver(log_entries=waves[1]), output)
     stored = live.stream_drop_redeliveries(spark, deliver(log_entries=waves[2]), output)
     delivered = {
@@ -58,6 +62,40 @@ def test_a_late_entry_joins_two_visits_and_moves_their_start(spark, deliver, out
     assert visits_after(100)[0] == (at(), at(minutes=100), 5)
 
 
+def test_a_batch_of_visits_reads_only_the_dates_around_it_and_long_visits(spark, deliver, output):
+    around_the_clock = [entry("Search", at(minutes=30 * step), "service") for step in range(48 * 9)]
+    history = [entry("Search", at(days=day)) for day in range(20)]
+    live.stream_user_visits(spark, deliver(log_entries=history + around_the_clock), output)
+    late = [entry("Search", at(days=8, minutes=-1), user) for user in ("ann@example.com", "service")]
+    folder = deliver(log_entries=[*late, entry("Search", at(days=20))])
+    with unreadable(Path(output).glob("version=0/shelf=2025-03-1[3-9]/*.parquet")):
+        visits = live.stream_user_visits(spark, folder, output)
+    assert_matches_statement(visits, "stream_user_visits", folder)
+
+
+def test_a_vote_reads_only_its_answers_date_and_the_state_holds_no_payload(spark, deliver, output):
+    answers = [chat(f"prompt {day}", at(days=day), token=f"t{day}") for day in range(7)]
+    live.stream_rated_answers(spark, deliver(log_entries=answers), output)
+    with unreadable(Path(output).glob("answers/*/event_date=2025-03-0[4-9]/*.parquet")):
+        rated = live.stream_rated_answers(spark, deliver(log_entries=[vote("LIKE", "t0", at(days=300))]), output)
+    assert rows(rated, "assist_token", "prompt") == [("t0", "prompt 0")]
+    with session_settings(spark, GROWING_STATE):
+        state = spark.read.format("statestore").load(f"{output}/_checkpoint").select("value")
+    assert "string" not in state.schema.simpleString()
+
+
+def test_a_small_batch_of_the_dashboard_reads_only_the_tallies_of_its_keys(spark, deliver, output):
+    history = [chat(f"prompt {n:02}", user=f"user-{n:02}") for n in range(40)]
+    live.stream_dashboard(spark, deliver(log_entries=[*history, naming("A"), naming("B")]), output)
+    folder = deliver(log_entries=history[-1:])
+    stored = [file for kind in ("user", "query") for file in Path(output).glob(f"tallies/*/kind={kind}/*/*.parquet")]
+    others = [file for file in stored if "39'" not in str(pq.ParquetFile(file).read().to_pydict())]
+    with unreadable(others):
+        cells = live.stream_dashboard(spark, folder, output)
+    assert len(others) == len(stored) - 2
+    assert_matches_statement(cells, "stream_dashboard", folder)
+
+
 def test_an_alert_grows_with_late_calls_ignores_repeats_and_can_be_withdrawn(spark, deliver, output):
     def alerts_after(*spans):
         return sorted_rows(live.stream_token_alerts(spark, deliver(trace_spans=list(spans)), output))
@@ -85,7 +123,7 @@ def test_archive_files_are_loaded_once_even_into_old_folders(spark, tmp_path, ou
     # The cut-off line is made up for the test.
     (folder / "first.json").write_text(archive_line(entry("Search")) + '\n\n{"cut\n')
     (folder / "blank.json").write_text("  \n")
-    with stopping_after(Folder, "move_to", 3):
+    with stopping_after(Folder, "move_to"):
         live.stream_archive_load(spark, str(tmp_path / "archive"), output)
     (folder / "late 00:59.json").write_text(archive_line(entry("Search", None)))
     loaded = live.stream_archive_load(spark, str(tmp_path / "archive"), output)
