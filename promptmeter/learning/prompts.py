@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import IDF, PCA, CountVectorizer, CountVectorizerModel, Normalizer
+import numpy as np
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,57 +13,73 @@ from promptmeter.functions.documents import evaluated_once
 from promptmeter.functions.text import is_reportable, words
 from promptmeter.learning.fitting import with_cluster
 from promptmeter.operators.routing import filter_methods
+from promptmeter.scaling.joins import lookup_join
 from promptmeter.sources.scratch import Measured, materialize, measure
 
-_VOCABULARY_SIZE = 2_048
 _SPARE_DIMENSIONS = 4
+_POWER_STEPS = 3
 
-# A rarer word, such as a name, cannot mark a topic but would dominate its prompt's vector.
-_MIN_WORD_SHARE = 0.001
-
-# A more common word, such as "how" or "summarize", is phrasing. It would group prompts by wording, not by subject.
-_MAX_WORD_SHARE = 0.05
+# Above 1, common words such as "how" or "summarize" weigh so little that subjects outweigh phrasing.
+_RARITY_EXPONENT = 1.5
 
 
 def cluster_prompt_topics(entries: DataFrame, topics: int = 12) -> DataFrame:
     """Each distinct chat prompt that has a word, with its number of entries and its `topic`.
 
-    A prompt's telling words, weighted by their rarity, are projected on their principal components, where prompts on
-    one subject lie close even if they share no word. Topics are k-means clusters of those vectors by cosine. Prompts
-    without any telling word go to topic 0.
+    Every word takes part, weighted by its rarity and by the share of its prompts that are not the one at hand. The
+    prompts are projected on the leading singular vectors of that matrix, where those on one subject lie close even if
+    they share no word. Topics are k-means clusters of their directions.
     """
     asked = filter_methods(entries, CHAT_METHODS).select(evaluated_once(fields.full_prompt()).alias("prompt"))
     worded = asked.where(is_reportable(F.col("prompt")) & F.col("prompt").rlike(r"\p{L}"))
     counted = worded.groupBy("prompt").agg(F.count("*").alias("entries"))
-    prompts = measure(counted.withColumn("words", F.array_distinct(words("prompt"))))
-    result = ["prompt", "entries", "topic"]
-
-    telling = _telling_words(prompts)
-    if not telling.vocabulary:
-        return prompts.table.withColumn("topic", F.lit(0)).select(*result)
-    dimensions = min(len(telling.vocabulary), topics + _SPARE_DIMENSIONS)
-    stages = [
-        telling,
-        IDF(inputCol="present", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="scaled"),
-        PCA(k=dimensions, inputCol="scaled", outputCol="features"),
-    ]
-    projected = Pipeline(stages=stages).fit(prompts.table).transform(prompts.table)
-    vectors = materialize(projected.select("prompt", "entries", "features"))
-
-    has_direction = F.exists(F.unwrap_udt("features")["values"], lambda value: value != 0)
-    clustered = with_cluster(vectors.where(has_direction), "topic", topics, distanceMeasure="cosine", maxIter=15)
-    rest = vectors.where(~has_direction).withColumn("topic", F.lit(0))
-    return clustered.unionByName(rest).select(*result)
-
-
-def _telling_words(prompts: Measured) -> CountVectorizerModel:
-    # Among few prompts a popular subject can look like phrasing, so a word must clear the limit beyond chance.
-    limit = _MAX_WORD_SHARE * prompts.rows
-    return CountVectorizer(
-        inputCol="words",
-        outputCol="present",
-        vocabSize=_VOCABULARY_SIZE,
-        minDF=max(2.0, _MIN_WORD_SHARE * prompts.rows),
-        maxDF=max(2.0, limit + 4 * math.sqrt(limit)),
-    ).fit(prompts.table)
+    prompts = measure(counted.withColumn("id", F.unhex(F.md5("prompt"))))
+
+    cells = _weighted_words(prompts)
+    axes = [f"axis_{number}" for number in range(topics + _SPARE_DIMENSIONS)]
+    basis = _leading_directions(cells, axes)
+    points = _project(lookup_join(cells, basis.table, ["word"], "inner", basis.size_bytes), "id", axes)
+    placed = prompts.table.join(points, "id").withColumn("point", F.expr(_orthonormal(basis.table, axes)))
+    vectors = placed.selectExpr("prompt", "entries", f"{_unit_length('point')} AS direction")
+    features = materialize(vectors.withColumn("features", array_to_vector("direction")).drop("direction"))
+    return with_cluster(features, "topic", topics, maxIter=15).drop("features")
+
+
+def _weighted_words(prompts: Measured) -> DataFrame:
+    """The `weight` of each `word` in each prompt's `id`. A prompt's weights have length 1, or are all 0."""
+    present = prompts.table.select("id", F.explode(F.array_distinct(words("prompt"))).alias("word"))
+    weight = F.expr(f"pow(ln({prompts.rows} / count(*)), {_RARITY_EXPONENT}) * (1 - 1 / count(*)) AS weight")
+    weighted = lookup_join(present, present.groupBy("word").agg(weight), ["word"], "inner")
+    scaled = "zeroifnull(try_divide(weight, sqrt(sum(weight * weight) OVER (PARTITION BY id)))) AS weight"
+    return materialize(weighted.selectExpr("id", "word", scaled))
+
+
+def _leading_directions(cells: DataFrame, axes: list[str]) -> Measured:
+    """Per word, its part in vectors that span the leading singular directions, by power iteration from random ones."""
+    joined = cells.selectExpr("*", *[f"xxhash64(word, '{axis}') / 9.2e18 AS {axis}" for axis in axes])
+    for _ in range(_POWER_STEPS):
+        of_prompt = [f"sum(weight * {axis}) OVER (PARTITION BY id) AS {axis}" for axis in axes]
+        basis = measure(_project(joined.selectExpr("word", "weight", *of_prompt), "word", axes))
+        joined = lookup_join(cells, basis.table, ["word"], "inner", basis.size_bytes)
+    return basis
+
+
+def _project(cells: DataFrame, key: str, axes: list[str]) -> DataFrame:
+    return cells.groupBy(key).agg(*[F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes])
+
+
+def _orthonormal(basis: DataFrame, axes: list[str]) -> str:
+    """SQL for a point's coordinates once the basis is made orthonormal. Only axes by axes numbers are collected."""
+    by_axis = basis.select(*axes, F.posexplode(F.array(*axes)).alias("row", "weight"))
+    gram = np.array([row[1:] for row in sorted(_project(by_axis, "row", axes).collect())] or np.eye(len(axes)))
+    sizes, directions = np.linalg.eigh(gram)
+    real = sizes > 1e-13 * sizes.max()
+    mixes = (directions[:, real] / np.sqrt(sizes[real])).T.tolist() or [[0.0] * len(axes)]
+    matrix = f"from_json('{mixes}', 'array<array<double>>')"
+    terms = f"zip_with(mix, array({', '.join(axes)}), (share, value) -> share * value)"
+    return f"transform({matrix}, mix -> aggregate({terms}, 0D, (total, term) -> total + term))"
+
+
+def _unit_length(vector: str) -> str:
+    scaled = f"transform({vector}, x -> zeroifnull(try_divide(x, sqrt(squares))))"
+    return f"aggregate({vector}, 0D, (squares, x) -> squares + x * x, squares -> {scaled})"

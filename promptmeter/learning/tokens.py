@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promptmeter.functions.text import null_if_empty
@@ -17,6 +17,9 @@ from promptmeter.sources.scratch import materialize, measure
 _BINS_PER_LOG_UNIT = 4
 _MIN_CALLS_PER_CELL = 5
 
+# Spark's weighted percentile takes whole weights. This is that of the latest week.
+_FULL_WEIGHT = 10**6
+
 
 def impute_output_tokens(calls: DataFrame, cut: datetime) -> DataFrame:
     """An estimate of each distinct call's output, beside the reported one.
@@ -58,11 +61,12 @@ def impute_output_tokens(calls: DataFrame, cut: datetime) -> DataFrame:
     )
 
 
-def forecast_daily_tokens(calls: DataFrame, cut: datetime, days: int = 7, memory_weeks: int = 8) -> DataFrame:
+def forecast_daily_tokens(calls: DataFrame, cut: datetime, days: int = 7, half_life_weeks: float = 8) -> DataFrame:
     """Each model's expected tokens on the `days` dates from `cut`, which is a UTC midnight, beside the actual ones.
 
-    All models follow one weekly rhythm, taken from their joint totals, at a level of their own. Both are medians over
-    the last `memory_weeks`, since one long conversation can multiply a day's total. Idle dates count as 0.
+    All models follow one weekly rhythm, taken from their joint totals, at a level of their own. Both are medians,
+    since one long conversation can multiply a day's total. All dates since the first call take part, idle ones as 0,
+    with a weight that halves every `half_life_weeks` and never reaches 0.
     """
     first_day = cut.astimezone(UTC).date()
     dated = distinct_calls(
@@ -73,20 +77,26 @@ def forecast_daily_tokens(calls: DataFrame, cut: datetime, days: int = 7, memory
         dated.groupBy(F.struct("model").alias("series"), "event_date").agg(F.sum("tokens").alias("tokens")),
         earliest=F.min("event_date"),
     )
-    start = max(min(daily.metrics["earliest"] or first_day, first_day), first_day - timedelta(weeks=memory_weeks))
+    start = min(daily.metrics["earliest"] or first_day, first_day)
     calendar = F.sequence(F.lit(start), F.lit(first_day + timedelta(days - 1)))
     is_past = F.col("event_date") < first_day
     grid = daily.table.where(is_past).select("series").distinct().withColumn("event_date", F.explode(calendar))
     filled = grid.join(daily.table, ["series", "event_date"], "left").fillna(0)
     series = materialize(filled.withColumn("weekday", F.weekday("event_date")))
 
+    age_weeks = F.floor((F.datediff(F.lit(first_day), "event_date") - 1) / 7)
+    weight = F.greatest(F.round(_FULL_WEIGHT * F.pow(0.5, age_weeks / half_life_weeks)).cast("bigint"), F.lit(1))
+
+    def median(value: Column | str) -> Column:
+        return F.percentile(value, 0.5, weight)
+
     totals = series.where(is_past).groupBy("weekday", "event_date").agg(F.sum("tokens").alias("tokens"))
-    seven_days = totals.groupBy("weekday").agg(F.median("tokens").alias("usual_total"))
+    seven_days = totals.groupBy("weekday").agg(median("tokens").alias("usual_total"))
     paced = series.join(F.broadcast(seven_days), "weekday", "left")
     levels = (
         paced.where(is_past)
         .groupBy("series")
-        .agg(F.median(F.try_divide("tokens", "usual_total")).alias("level"), F.median("tokens").alias("any_day"))
+        .agg(median(F.try_divide("tokens", "usual_total")).alias("level"), median("tokens").alias("any_day"))
     )
     forecast = F.greatest(F.coalesce(F.col("level") * F.col("usual_total"), "any_day"), F.lit(0.0))
     coming = paced.where(~is_past).join(levels, "series")

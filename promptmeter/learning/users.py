@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promptmeter.catalog import CHAT_METHODS, NOTEBOOK, UI_EVENT_METHOD
+from promptmeter.frames import union_all
 from promptmeter.functions import fields
 from promptmeter.learning.fitting import with_cluster, with_probability
 from promptmeter.operators.audience import user_actions
@@ -72,56 +73,52 @@ def _habits_as_of(active_days: DataFrame, day: date, horizon: timedelta) -> Data
     return users.where("known").select("principal", array_to_vector(F.col("habits")).alias("features"), "lapsed")
 
 
-def recommend_agents(views: DataFrame, cut: datetime, k: int = 5, favourites: int = 3) -> DataFrame:
+def recommend_agents(views: DataFrame, cut: datetime, k: int = 5) -> DataFrame:
     """For each user who viewed an agent before `cut`, the `k` best agents that others viewed and they did not.
 
-    A user's taste is described by their most viewed agents, the `favourites`. Every agent has a list of the agents
-    that go with it, and a candidate scores by its best affinity to a favourite. Ties, and candidates on no list, go by
-    popularity. Describing taste this way keeps the work linear in the visits, even for a user who opens every agent.
+    Taste spreads through circles rather than pairs of agents, which keeps the tables linear in the visits. Users with
+    the same most telling agent form a circle, and all their visits make its list. Every visit pulls its user towards
+    two circles: the agent's own, and the other one that visits it most. A candidate scores by its best product of a
+    circle's pull and its visitors there. Ties, and candidates on no list, go by popularity.
 
     A user who has seen n agents needs only the first n + k places of a list, so the result is the exact top `k`.
     """
     known = views.where(F.col("timestamp") < cut).selectExpr("userIamPrincipal AS principal", "agent_id").dropna()
     pairs = materialize(known.groupBy("principal", "agent_id").agg(F.count("*").alias("views")))
     agents = pairs.groupBy("agent_id").agg(F.count("*").alias("visitors"))
-    visits = lookup_join(pairs, agents, ["agent_id"])
-    most_viewed = top_k_per_group(visits, ["principal"], [F.desc("views"), F.desc("visitors"), "agent_id"], favourites)
-    pull = f"views / (visitors + {_PRIOR_VISITORS}) AS pull"
-    tastes = materialize(most_viewed.selectExpr("principal", "agent_id AS favourite", "visitors AS fans", pull))
-    lists = _companion_lists(visits, tastes, agents)
-
-    # Besides their favourites' lists, everyone reads the list of the null agent, which is by popularity alone.
-    seen = pairs.groupBy("principal").agg(F.count("*").alias("seen"))
-    readers = tastes.join(seen, "principal").unionByName(seen.withColumn("pull", F.lit(0.0)), allowMissingColumns=True)
+    # Decimals add up alike in any order, so ties fall the same way in every run.
+    pull = F.expr(f"CAST(views / (visitors + {_PRIOR_VISITORS}) AS DECIMAL(28, 12))")
+    visits = materialize(lookup_join(pairs, agents, ["agent_id"]).withColumn("pull", pull))
+    members = visits.groupBy("principal").agg(
+        F.expr("max(struct(pull, agent_id)).agent_id AS circle"), F.count("*").alias("seen")
+    )
+    lists = _circle_lists(lookup_join(visits, members, ["principal"], "inner"), agents)
+
+    by_kinship = lists.dropna(subset="circle").groupBy("agent_id", F.expr("circle = agent_id AS own"))
+    homes = by_kinship.agg(F.expr("max(struct(fans, size, circle)) AS home"))
+    pulls = lookup_join(visits, homes, ["agent_id"], "inner").groupBy("principal", "home.circle", "home.size")
+    seen = members.drop("circle")
+    # Besides their circles' lists, everyone reads that of the null circle, which is by popularity alone.
+    readers = union_all([lookup_join(pulls.agg(F.sum("pull").alias("pull")), seen, ["principal"], "inner"), seen])
     places = readers.selectExpr(
-        "principal", "pull", "struct(favourite AS agent) AS list", f"explode(sequence(1, seen + {k})) AS place"
+        "principal", "pull", "struct(circle) AS list", f"explode(sequence(1, least(size, seen + {k}))) AS place"
     )
+    listed = lists.selectExpr("struct(circle) AS list", "place", "agent_id", "fans", "visitors")
     candidates = (
-        lookup_join(places, lists, ["list", "place"], "inner")
+        lookup_join(places, listed, ["list", "place"], "inner")
         .groupBy("principal", "agent_id")
-        .agg(F.max(F.col("pull") * F.col("together")).alias("score"), F.max("visitors").alias("visitors"))
+        .agg(F.expr("max(double(pull) * fans) AS score"), F.max("visitors").alias("visitors"))
         .join(pairs, ["principal", "agent_id"], "anti")
     )
     best = top_k_per_group(candidates, ["principal"], [F.desc("score"), F.desc("visitors"), "agent_id"], k)
     return best.select("principal", "position", "agent_id")
 
 
-def _companion_lists(visits: DataFrame, tastes: DataFrame, agents: DataFrame) -> DataFrame:
-    """Per `list`, agents in order of how many users viewed them `together` with its agent, one being a favourite."""
-    links = (
-        lookup_join(visits, tastes, ["principal"], "inner")
-        .where("agent_id != favourite")
-        .selectExpr(
-            "principal",
-            "stack(2, favourite, agent_id, visitors, agent_id, favourite, fans) AS (agent, agent_id, visitors)",
-        )
-        .groupBy("agent", "agent_id", "visitors")
-        .agg(F.count_distinct("principal").alias("together"))
-    )
-    entries = links.unionByName(agents.withColumn("together", F.lit(0)), allowMissingColumns=True).selectExpr(
-        "*", "-together AS closest_first", "-visitors AS popular_first", "1 AS places"
-    )
-    ranked = scan_in_order(
-        entries, ["agent"], ["closest_first", "popular_first", "agent_id"], running={"place": "places"}
+def _circle_lists(visits: DataFrame, agents: DataFrame) -> DataFrame:
+    """Per `circle`, its `size` in agents, and each agent's `place` by the number of `fans` that it has there."""
+    in_circles = visits.groupBy("circle", "agent_id", "visitors").agg(F.count("*").alias("fans"))
+    entries = union_all([in_circles, agents]).selectExpr(
+        "*", "-fans AS closest_first", "-visitors AS popular_first", "1 AS places"
     )
-    return ranked.selectExpr("struct(agent) AS list", "place", "agent_id", "together", "visitors")
+    order = ["closest_first", "popular_first", "agent_id"]
+    return scan_in_order(entries, ["circle"], order, running={"place": "places"}, overall={"size": "places"})

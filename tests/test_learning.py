@@ -9,6 +9,7 @@ from statistics import mean, median
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -125,6 +126,37 @@ def test_the_forecast_follows_the_week_and_ignores_spikes_and_the_future(inputs)
     ]
 
 
+def test_old_dates_take_part_in_the_forecast_with_less_weight(inputs):
+    def expected(spent_on):
+        calls = inputs(trace_spans=[call(spent_on(day), 0, at(days=day), model=str(spent_on)) for day in range(175)])
+        forecast = tokens.forecast_daily_tokens(calls.calls().where(F.col("model") == str(spent_on)), at(days=175))
+        return mean(value for (value,) in rows(forecast, "forecast_tokens"))
+
+    # The last eight weeks are the same in both histories.
+    growing, once_large = expected(lambda day: day // 7 + 1), expected(lambda day: day // 7 + 1 if day >= 119 else 99)
+    assert 13 < growing < once_large
+
+
+def test_the_forecasts_mean_error_at_a_hundred_thousand_calls(spark):
+    # Made-up calls: four models, quiet weekends, and sizes with a heavy tail.
+    random = np.random.default_rng(1)
+    day_weights = np.tile([5, 6, 6, 5, 4, 1, 1], 6) * random.uniform(0.85, 1.15, 42)
+    calls = pd.DataFrame(
+        {
+            "day": random.choice(42, 125_000, p=day_weights / day_weights.sum()),
+            "model": random.choice(list("abcd"), 125_000, p=[0.6, 0.25, 0.1, 0.05]),
+            "tokens": random.lognormal(6, 1.5, 125_000).astype(int),
+        }
+    )
+    spans = spark.createDataFrame(pa.Table.from_pandas(calls.rename_axis("span_id").reset_index()))
+    timed = spans.withColumn("start_time", F.timestamp_seconds(at().timestamp() + F.col("day") * 86_400))
+    forecast = rows(tokens.forecast_daily_tokens(timed.withColumn("trace_id", F.lit("t")), at(days=35)))
+    means = calls[calls.day < 35].groupby("model").tokens.sum() / 35
+    errors = [(abs(expected - actual), abs(means[model] - actual)) for model, _, expected, actual in forecast]
+    ours, baseline = np.mean(errors, axis=0)
+    assert (calls.day < 35).sum() >= 100_000 and ours <= 0.8 * baseline
+
+
 def test_prompts_in_a_topic_are_alike(spark, sample):
     prompts = rows(learned.cluster_prompt_topics(spark, sample), "prompt", "topic")
     bags = [({word.lower() for word in re.findall(r"[^\W\d_]+", prompt)}, topic) for prompt, topic in prompts]
@@ -153,6 +185,16 @@ def test_topics_follow_the_subject_and_not_the_wording(spark, inputs):
     assert max(agreement, 1 - agreement) > 0.95
 
 
+@pytest.mark.parametrize("count", [240, 2_400])
+def test_even_subjects_make_even_topics_at_any_size(spark, deliver, count):
+    def spelt(number):
+        return str(number).translate(str.maketrans("0123456789", "abcdefghij"))
+
+    asked = [chat(f"tell me about subject{spelt(n % 12)} detail{spelt(n)}") for n in range(count)]
+    clustered = rows(learned.cluster_prompt_topics(spark, deliver(log_entries=asked)), "prompt", "topic")
+    assert len({(prompt.split()[3], topic) for prompt, topic in clustered}) == len({row[1] for row in clustered}) == 12
+
+
 def test_every_odd_prompt_with_a_word_gets_a_topic(spark, odd_folder):
     expected = r"""
         SELECT full_prompt, count(*) FROM chat_entries
@@ -169,7 +211,7 @@ def test_prompts_with_the_same_words_share_a_topic(spark, deliver):
     assert topics[prompts[0]] == topics[prompts[1]] != topics[prompts[2]] == topics[prompts[3]]
 
 
-@pytest.mark.parametrize("prompts", [["one"], ["same", "Same!"], ["a b", "a c", "d"]])
+@pytest.mark.parametrize("prompts", [["one"], ["same", "Same!"], ["a b", "c", "d"]])
 def test_too_few_prompts_to_tell_apart(spark, deliver, prompts):
     clustered = learned.cluster_prompt_topics(spark, deliver(log_entries=[chat(prompt) for prompt in prompts]))
     assert rows(clustered, "topic") == [(0,)] * len(prompts)
@@ -237,3 +279,10 @@ def test_companions_come_before_popular_agents_and_later_views_do_not_count(inpu
     assert sorted_rows(blind.where("principal = 'ann'"), "position", "agent_id") == [(1, "b"), (2, "p"), (3, "q")]
     later = [page_view("agent", at(days=1), "ann", agent) for agent in "bz"]
     assert_same_table(users.recommend_agents(page_views(inputs(log_entries=later).activity()), at(days=1)), blind)
+
+
+def test_even_a_users_least_viewed_agent_shapes_their_list(inputs):
+    visits = {"ann": "aaabbbcccd", "bob": "ddx", "cy": "p", "di": "p"}
+    views = [page_view("agent", user=user, agent=agent) for user, agents in visits.items() for agent in agents]
+    recommended = users.recommend_agents(page_views(inputs(log_entries=views).activity()), at(days=1))
+    assert sorted_rows(recommended.where("principal = 'ann'"), "position", "agent_id") == [(1, "x"), (2, "p")]
