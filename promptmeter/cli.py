@@ -3,20 +3,30 @@
 from __future__ import annotations
 
 import argparse
+import csv
 import inspect
 import os
 from collections.abc import Sequence
 from dataclasses import asdict
-from datetime import UTC, date, datetime, time
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
 from promptmeter.deploy import Settings, deploy, describe_views, register_views
-from promptmeter.plans.inputs import DEFAULT_PROJECT, PROJECT_SETTING
+from promptmeter.functions.times import start_of
+from promptmeter.operators.costs import Rate
+from promptmeter.plans import inputs
 from promptmeter.plans.registry import JOBS
 from promptmeter.session import build_session, session_settings
 
-_JOB_OPTIONS = ("output", "load_id", "cut", "strict")
+_JOB_OPTIONS = ("output", "cut", "strict", "prices")
+_SETTING_OPTIONS = {
+    "project_id": inputs.PROJECT_SETTING,
+    "routed_path": inputs.ROUTED_PATH_SETTING,
+    "first_date": inputs.FIRST_DATE_SETTING,
+    "last_date": inputs.LAST_DATE_SETTING,
+    "methods": inputs.METHODS_SETTING,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -50,9 +60,13 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[result], help="run one job")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("folder", help="the folder of the input tables, or of the archive files")
-    run.add_argument("--project-id", help=f"whose activity log to read; default: '{DEFAULT_PROJECT}'")
+    run.add_argument("--project-id", help=f"whose activity log to read; default: '{inputs.DEFAULT_PROJECT}'")
     run.add_argument("--output", help="where a job that stores tables keeps them")
-    run.add_argument("--load-id", help="names this delivery; one that is already stored is skipped")
+    run.add_argument("--routed-path", help="report from the routed table here instead of the raw log")
+    run.add_argument("--first-date", type=date.fromisoformat, metavar="DATE", help="the first date to report on")
+    run.add_argument("--last-date", type=date.fromisoformat, metavar="DATE", help="the last date to report on")
+    run.add_argument("--methods", help="the methods to report on, parted by commas")
+    run.add_argument("--prices", type=_price_list, metavar="CSV", help="lines of model,first date,input,output price")
     run.add_argument("--cut", type=_midnight, metavar="DATE", help="a learning job trains on the dates before this")
     run.add_argument("--strict", action="store_true", help="fail on a bad archive line")
     return parser
@@ -64,7 +78,8 @@ def _run_job(parser: argparse.ArgumentParser, arguments: argparse.Namespace) ->
     for name in options.keys() - inspect.signature(job).parameters.keys():
         parser.error(f"{arguments.job} takes no --{name.replace('_', '-')}")
     spark = build_session()
-    with session_settings(spark, {PROJECT_SETTING: arguments.project_id} if arguments.project_id else {}):
+    given = {setting: str(value) for name, setting in _SETTING_OPTIONS.items() if (value := getattr(arguments, name))}
+    with session_settings(spark, given):
         _deliver(job(spark, arguments.folder, **options), arguments)
 
 
@@ -91,4 +106,10 @@ def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
 
 
 def _midnight(text: str) -> datetime:
-    return datetime.combine(date.fromisoformat(text), time(), UTC)
+    return start_of(date.fromisoformat(text))
+
+
+def _price_list(path: str) -> list[Rate]:
+    with open(path, encoding="utf-8", newline="") as file:
+        lines = list(filter(None, csv.reader(file)))
+    return [Rate(model, date.fromisoformat(first), *map(float, prices)) for model, first, *prices in lines]

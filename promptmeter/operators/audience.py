@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,8 +13,10 @@ from promptmeter.frames import sums
 from promptmeter.functions import events, fields
 from promptmeter.functions.documents import evaluated_once
 from promptmeter.functions.text import user_label
+from promptmeter.functions.times import utc_date
 from promptmeter.operators.attribution import OWNER_METHODS, choose_owners, distinct_calls
 from promptmeter.operators.dashboard import ANONYMOUS_IN_RANKING
+from promptmeter.operators.routing import filter_dates
 from promptmeter.scaling.ordered import scan_in_order
 from promptmeter.sources.scratch import materialize, measure
 
@@ -25,10 +28,16 @@ def user_actions(routed: DataFrame) -> DataFrame:
     )
 
 
-def daily_sessions(routed: DataFrame, days: int = 30) -> DataFrame:
-    """Entries, distinct sessions and distinct users on each of the `days` dates up to the latest, without gaps."""
+def daily_sessions(routed: DataFrame, days: int = 30, unparsed: DataFrame | None = None) -> DataFrame:
+    """Entries, distinct sessions and distinct users on each of the `days` dates up to the latest, without gaps.
+
+    The latest date is found first, and only those dates are scanned. Given the `unparsed` entries that `routed` comes
+    from, their last date is tried before all others.
+    """
+    guess = None if unparsed is None else _last_date(unparsed)
+    last = (guess and _last_date(filter_dates(routed, "entry_time", guess))) or _last_date(routed)
     daily = (
-        routed.dropna(subset="entry_time")
+        filter_dates(routed.dropna(subset="entry_time"), "entry_time", last and last - timedelta(days - 1))
         .select("event_date", fields.session().alias("session"), fields.principal().alias("principal"))
         .groupBy("event_date")
         .agg(
@@ -45,6 +54,10 @@ def daily_sessions(routed: DataFrame, days: int = 30) -> DataFrame:
     return filled.orderBy(F.desc("event_date")).limit(days).orderBy("event_date")
 
 
+def _last_date(entries: DataFrame) -> date | None:
+    return entries.agg(utc_date(F.max("entry_time"))).first()[0]
+
+
 def user_leaderboard(entries: DataFrame) -> DataFrame:
     """Every user's position by number of entries, and the share of all entries held down to that position."""
     users = entries.groupBy(F.coalesce(fields.principal(), F.lit(ANONYMOUS_IN_RANKING)).alias("user"))

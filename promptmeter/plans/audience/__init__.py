@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from promptmeter.operators import audience, visits
+from promptmeter.operators import audience, transcripts, visits
 from promptmeter.plans.inputs import Inputs
+from promptmeter.sources.refreshes import replace_table
+from promptmeter.sources.scratch import scratch_path
 
 
 def daily_sessions_last_30_days(spark: SparkSession, folder: str) -> DataFrame:
     """Assistant entries, sessions and users on each of the last 30 calendar dates, empty ones included."""
-    return audience.daily_sessions(Inputs(spark, folder).assistant())
+    inputs = Inputs(spark, folder)
+    return audience.daily_sessions(inputs.assistant(), unparsed=inputs.unparsed())
 
 
 def user_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,6 +33,12 @@ def session_summaries(spark: SparkSession, folder: str) -> DataFrame:
     return audience.session_summaries(inputs.assistant(), inputs.calls())
 
 
+def session_transcripts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store every session as an ordered transcript of uploads, prompts, replies and votes, replacing the last run's."""
+    messages = transcripts.session_transcripts(Inputs(spark, folder).activity())
+    return replace_table(messages, output or scratch_path(spark, "transcripts"))
+
+
 def active_users_rolling(spark: SparkSession, folder: str) -> DataFrame:
     """Exact daily, 7-day and 30-day active users per product."""
     return audience.active_users_rolling(Inputs(spark, folder).routed())

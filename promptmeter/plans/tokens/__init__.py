@@ -2,11 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from promptmeter.operators import model_load, token_reports
+from promptmeter.operators import model_load, span_times, token_reports
+from promptmeter.operators.costs import Rate, cost_statement
 from promptmeter.plans.inputs import Inputs
 
+# The default price list: model, first date, and the prices of a million input and output tokens.
+PRICES = (
+    Rate("quillon-2-fast", date(2025, 1, 1), 0.35, 2.10),
+    Rate("quillon-2-fast", date(2025, 3, 24), 0.22, 1.70),
+    Rate("quillon-2-deep", date(2025, 1, 1), 1.40, 9.00),
+    Rate("quillon-2-deep", date(2025, 4, 7), 1.65, 11.00),
+    Rate("quillon-1-lite", date(2025, 1, 1), 0.08, 0.45),
+    Rate("tessary-large", date(2025, 3, 10), 1.90, 7.30),
+)
+
 
 def tokens_by_user_model(spark: SparkSession, folder: str) -> DataFrame:
     """Calls, input tokens and output tokens per user and model."""
@@ -32,6 +46,12 @@ def tokens_by_engine_day(spark: SparkSession, folder: str) -> DataFrame:
     return token_reports.tokens_by_engine_day(inputs.calls(), inputs.chat_owners())
 
 
+def token_cost_statement(spark: SparkSession, folder: str, prices: Sequence[Rate] = PRICES) -> DataFrame:
+    """Monthly cost per engine and model at the rates that held on each date, with unpriced use shown apart."""
+    inputs = Inputs(spark, folder)
+    return cost_statement(inputs.calls(), inputs.chat_owners(), prices)
+
+
 def token_subtotals(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens and users by week, user domain and model, with every subtotal."""
     inputs = Inputs(spark, folder)
@@ -63,3 +83,8 @@ def peak_token_rate(spark: SparkSession, folder: str) -> DataFrame:
 def model_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Exact latency percentiles and output speed per model and week."""
     return model_load.model_latency(Inputs(spark, folder).calls())
+
+
+def trace_time_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Each week's time by model call, tool and agent step, without counting nested spans twice."""
+    return span_times.time_breakdown(Inputs(spark, folder).spans())

@@ -7,10 +7,11 @@ import pytest
 
 from promptmeter.catalog import activity_log_name
 from promptmeter.cli import main
-from promptmeter.deploy import Settings, deploy, describe_views
+from promptmeter.deploy import Settings, deploy, describe_views, register_views
 from promptmeter.plans.registry import JOBS
-from tests.support.compare import rows, sorted_rows
-from tests.support.logs import archive_line, call, chat, entry
+from tests.support.compare import assert_matches_statement, rows, sorted_rows
+from tests.support.logs import archive_line, at, call, chat, entry
+from tests.support.odd_logs import odd_tables
 
 
 @pytest.mark.parametrize(
@@ -41,6 +42,18 @@ def test_a_second_deployment_adds_only_what_is_new(spark, deliver, output):
     assert deployed() == [("chats", 1, 1), ("notebook", 1, 1), ("token_usage", 1, 1)]
 
 
+def test_views_published_over_nothing_show_what_another_session_loads(spark, deliver, output, plan):
+    folder = deliver()
+    register_views(spark, Settings("demo-corp", folder, output))
+    assert [spark.table(name).count() for name in ("activity", "notebook", "token_usage")] == [0, 0, 0]
+    tables = {name: listed for name, listed in odd_tables().items() if name in ("log_entries", "trace_spans")}
+    JOBS["route_entries_to_tables"](spark.newSession(), deliver(**tables), output)
+    for name in ("activity", "notebook", "token_usage"):
+        assert_matches_statement(spark.table(name), f"{name}_view", folder)
+    filters = [line for line in plan(spark.table("token_usage")).splitlines() if line.startswith("PartitionFilters")]
+    assert len(filters) == 1 and "= streamassist" in filters[0]
+
+
 def test_an_archive_path_adds_the_archive_view(spark, deliver, output, tmp_path):
     (tmp_path / "archive").mkdir()
     (tmp_path / "archive" / "hour.json").write_text(archive_line(entry("Unlisted")))
@@ -68,6 +81,14 @@ def test_the_command_line_runs_a_job_for_a_project(spark, deliver, output):
     assert rows(spark.read.parquet(output)) == [("ours", 1)]
 
 
+def test_the_command_line_takes_a_date_range_and_prices(spark, deliver, output, tmp_path):
+    folder = deliver(trace_spans=[call(10**6, 0, at(days=day)) for day in range(4)])
+    (tmp_path / "prices.csv").write_text("m1,2025-01-01,2,0\n")
+    dates = ["--first-date", "2025-03-04", "--last-date", "2025-03-05"]
+    main(["run", "token_cost_statement", folder, *dates, "--prices", str(tmp_path / "prices.csv"), "--save", output])
+    assert rows(spark.read.parquet(output), "calls", "cost") == [(2, 4.0)]
+
+
 def test_the_command_line_deploys_and_queries(spark, deliver, output, capsys):
     settings = [
         "--project-id", "demo-corp", "--input-path", deliver(log_entries=[chat("hello")]), "--routed-path", output

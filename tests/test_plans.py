@@ -1,23 +1,18 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
+import re
+
 import pytest
 
+from promptmeter.operators import feedback
 from promptmeter.operators.agents import agent_names
 from promptmeter.operators.routing import parse_entries
 from promptmeter.plans.inputs import Inputs
 from promptmeter.plans.registry import JOBS
+from promptmeter.scaling import joins
 from promptmeter.session import session_settings
 from promptmeter.sources.routed import read_routed, write_routed
-from tests.support.logs import chat, naming
-
-
-@pytest.fixture
-def plan(capsys):
-    def explained(frame) -> str:
-        frame.explain("formatted")
-        return capsys.readouterr().out
-
-    return explained
+from tests.support.logs import at, chat, entry, naming
 
 
 @pytest.mark.parametrize(
@@ -65,3 +60,35 @@ def test_the_activity_view_is_not_shuffled(spark, odd_folder, plan):
 
 def test_top_lists_per_group_are_cut_before_their_shuffle(spark, odd_folder, plan):
     assert "row_number(), 8, Partial" in plan(JOBS["top_queries_per_engine"](spark, odd_folder))
+
+
+def test_the_log_is_read_by_the_same_plan_at_every_size(spark, sample_root, plan):
+    for size in ("sf0.001", "sf0.1"):
+        assert "Exchange" not in plan(Inputs(spark, str(sample_root / size)).routed())
+
+
+def test_the_token_view_parses_each_source_once_for_one_shuffle_join(spark, odd_folder, plan, monkeypatch):
+    written, write = [], joins.materialize
+    monkeypatch.setattr(joins, "materialize", lambda rows: written.append(plan(rows)) or write(rows))
+    with session_settings(spark, {joins.BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        view = JOBS["token_usage_view"](spark, odd_folder)
+        assert plan(view).count("parseJson") == 2 and plan(view, "simple").count("SortMergeJoin") == 1
+    assert len(written) == 1 and "json" not in written[0]
+
+
+def test_only_the_last_thirty_days_are_scanned(spark, deliver, plan):
+    folder = deliver(log_entries=[chat("q"), chat("q", at(days=100)), entry("GetNotebook", at(days=200))])
+    assert "GreaterThanOrEqual(entry_time,2025-05-13" in plan(JOBS["daily_sessions_last_30_days"](spark, folder))
+
+
+def test_unrated_answers_are_dropped_before_any_payload_is_sorted(spark, odd_folder, plan):
+    text = plan(JOBS["rated_answers"](spark, odd_folder), "simple")
+    assert text.rindex("Sort ") < text.index("LeftSemi")
+
+
+def test_choosing_answers_shuffles_no_payload(inputs, plan, monkeypatch):
+    written, write = [], feedback.measure
+    monkeypatch.setattr(feedback, "measure", lambda rows, **more: written.append(plan(rows)) or write(rows, **more))
+    feedback.first_answers(inputs(log_entries=[chat("q", token="t")] * 2).activity(), "trace")
+    (exchange,) = [node for node in written[0].split("\n\n") if re.match(r"\(\d+\) Exchange", node)]
+    assert "payload" not in exchange and "json_payload, json_payload" not in written[0]
