@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from promptmeter.llm.batches import Strings, ranges, split_words
+from promptmeter.llm.batches import Strings, bounds_of, split_words
 from promptmeter.llm.pigeonring import link_fingerprints
 from promptmeter.llm.rows import document_key, without_documents
 from promptmeter.llm.workers import map_texts
@@ -20,6 +20,7 @@ from promptmeter.scaling.joins import lookup_join
 from promptmeter.sources.scratch import materialize, measure
 
 _SEED = 42
+_SHINGLES_AT_ONCE = 2**18
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
 
@@ -86,19 +87,21 @@ def _fingerprints(shingle_words: int, texts: Strings) -> pa.Array:
     words, text_bounds = split_words(texts, string.whitespace.encode())
     word_counts = np.diff(text_bounds)
     shingle_counts = np.maximum(word_counts - shingle_words + 1, word_counts > 0)
-    owner = np.repeat(np.arange(len(texts)), shingle_counts)
-    first = ranges(text_bounds[:-1], shingle_counts)
-    stop = first + np.minimum(word_counts, shingle_words)[owner]
-
+    shingle_bounds = bounds_of(shingle_counts)
     # With one space after every word, each shingle is a slice of one buffer.
     spaced = np.insert(words.data, words.bounds[1:], ord(" ")).tobytes()
-    spans = zip((words.bounds[first] + first).tolist(), (words.bounds[stop] + stop - 1).tolist())
-    hashes = np.array([xxh64_intdigest(spaced[start:end], _SEED) for start, end in spans], "<u8")
-
-    tally_of = owner * 256
-    votes = [
-        np.bincount(tally_of + byte, minlength=256 * len(texts)).reshape(-1, 256) @ _BITS_OF_BYTE
-        for byte in hashes.view(np.uint8).reshape(-1, 8).T
-    ]
-    bits = 2 * np.hstack(votes) > shingle_counts[:, None]
+
+    votes = np.zeros((len(texts), 8, 8))
+    for done in range(0, shingle_bounds[-1], _SHINGLES_AT_ONCE):
+        shingles = np.arange(done, min(done + _SHINGLES_AT_ONCE, shingle_bounds[-1]))
+        owner = np.searchsorted(shingle_bounds, shingles, "right") - 1
+        first = shingles + (text_bounds - shingle_bounds)[owner]
+        stop = first + np.minimum(word_counts, shingle_words)[owner]
+        spans = zip((words.bounds[first] + first).tolist(), (words.bounds[stop] + stop - 1).tolist())
+        hashes = np.array([xxh64_intdigest(spaced[start:end], _SEED) for start, end in spans], "<u8")
+        # Counting byte values and then expanding them to bits is far cheaper than counting bits.
+        tally_of = owner * 256
+        for place, byte in enumerate(hashes.view(np.uint8).reshape(-1, 8).T):
+            votes[:, place] += np.bincount(tally_of + byte, minlength=256 * len(texts)).reshape(-1, 256) @ _BITS_OF_BYTE
+    bits = 2 * votes.reshape(-1, 64) > shingle_counts[:, None]
     return pa.array(np.packbits(bits, axis=1, bitorder="little").view("<i8").ravel())

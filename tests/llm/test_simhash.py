@@ -40,7 +40,7 @@ def linked_groups(prints, distance=3):
 def test_the_sample_with_odd_rows(spark, sample, folder):
     documents = [
         *stored_rows(sample, "documents", "doc_id", "text"),
-        *enumerate([*ODD_TEXTS, "a b c d", "A b\nc  D", prose(1, 250_000)], -100),
+        *enumerate([*ODD_TEXTS, "a b c d", "A b\nc  D", prose(1, 300_000)], -100),
         *[(-200 - extra, prose(2, 600 + 3 * extra)) for extra in range(30)],
         *[(None, "one"), (None, "nameless"), (7, "a second text of seven"), (-96, "one")],
     ]
