@@ -31,17 +31,21 @@ _LETTER_BITS = 18
 _GRAM_BITS = 3 * _LETTER_BITS
 _CHUNK_ROWS = 2 ** (63 - _GRAM_BITS)
 _CHUNK_BYTES = 2**17
+_LETTERS_AT_ONCE = 2**20
 _SPACE = 1
 
 
 def fit_profiles(labelled: DataFrame, profile_size: int = 1000, documents_per_language: int = 2000) -> Profiles:
     """The `profile_size` most frequent n-grams of each `lang`, with ties in alphabetical order.
 
-    They are counted in the whole `text` of at most `documents_per_language` rows, chosen by a hash of `doc_id`. Rows
-    without a language or a letter teach nothing, and no rows give no profiles. Over 1,000 languages are refused.
+    They are counted in the whole `text` of at most `documents_per_language` rows, chosen by a hash of `doc_id`, or of
+    the text where that is null. Of rows with one id only the smallest text is read. Rows without a language or a letter
+    teach nothing, and no rows give no profiles. Over 1,000 languages are refused.
     """
-    rows = labelled.select("doc_id", "lang", "text").where(F.col("lang") != UNDETERMINED)
-    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("doc_id")).limit(MAX_LANGUAGES + 1).collect()
+    lot = F.when(F.isnull("doc_id"), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    rows = labelled.select("doc_id", "lang", "text", lot.alias("lot")).where(F.col("lang") != UNDETERMINED)
+    documents = F.approx_count_distinct("doc_id") + F.count_if(F.isnull("doc_id"))
+    sizes = rows.groupBy("lang").agg(documents).limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"There are more than {MAX_LANGUAGES} languages.")
     if not sizes:
@@ -50,8 +54,9 @@ def fit_profiles(labelled: DataFrame, profile_size: int = 1000, documents_per_la
     one_in = F.map_from_arrays(
         F.lit([lang for lang, _ in sizes]), F.lit([max(1, size // (2 * documents_per_language)) for _, size in sizes])
     )
-    thinned = rows.where((F.xxhash64("doc_id") % one_in[F.col("lang")] == 0) & F.col("text").rlike(r"\p{L}"))
-    sample = top_k_per_group(thinned, ["lang"], [F.xxhash64("doc_id", "text")], documents_per_language)
+    thinned = rows.where((F.col("lot") % one_in[F.col("lang")] == 0) & F.col("text").rlike(r"\p{L}"))
+    distinct = thinned.groupBy("lang", "lot").agg(F.min("text").alias("text"))
+    sample = top_k_per_group(distinct, ["lang"], ["lot"], documents_per_language)
 
     ship_library(labelled.sparkSession)
     partial = sample.select("lang", "text").mapInArrow(_count_by_language, "lang string, gram long, count long")
@@ -149,26 +154,18 @@ def _top_grams(texts: Strings, size: int) -> tuple[np.ndarray, np.ndarray, np.nd
 
 def _count_grams(texts: Strings, owners: np.ndarray) -> np.ndarray:
     """Two rows: the distinct keys of owner and n-gram, and how often each occurs."""
-    padded = [f" {text.decode(errors='replace')} " for text in texts.arrow().to_pylist()]
-    letters = _alphabet()[0].take(np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32))
-    sizes = np.array([len(text) for text in padded])
-    starts = np.cumsum(sizes) - sizes
-    keep = letters != _SPACE
-    keep[1:] |= keep[:-1].copy()
-    keep[starts] = True
-    letters, sizes = letters[keep].astype(np.int64), np.add.reduceat(keep, starts, dtype=np.int64)
-
+    letters, ends = _letters(texts)
     # Each place starts a key of three letters, cut short at the end of its text. Shorter n-grams are its prefixes.
-    ends = np.cumsum(sizes)
-    second = np.roll(letters, -1)
-    second[ends - 1] = 0
-    third = np.roll(second, -1)
-    third[ends - 1] = 0
-    keys = np.repeat(owners << _GRAM_BITS, sizes) | letters << 2 * _LETTER_BITS | second << _LETTER_BITS | third
-    keys.sort()
-
-    found, firsts = [], run_starts(keys)
-    keys, counts = keys[firsts], np.diff(firsts, append=len(keys))
+    tallies = []
+    for done in range(0, ends[-1], _LETTERS_AT_ONCE):
+        some = letters[done : done + _LETTERS_AT_ONCE + 2].astype(np.int64)
+        keys = np.repeat(owners << _GRAM_BITS, np.diff(np.clip(ends, done, done + len(some) - 2), prepend=done))
+        keys |= (some[:-2] << 2 * _LETTER_BITS | some[1:-1] << _LETTER_BITS | some[2:]) * (some[:-2] > 0)
+        tallies.append(np.unique(keys, return_counts=True))
+    keys, counts = np.hstack(tallies)
+    in_order = np.argsort(keys, kind="stable")
+
+    found, keys, counts = [], keys[in_order], counts[in_order]
     for dropped in (0, _LETTER_BITS, 2 * _LETTER_BITS):
         prefixes = keys >> dropped
         firsts = run_starts(prefixes)
@@ -178,6 +175,16 @@ def _count_grams(texts: Strings, owners: np.ndarray) -> np.ndarray:
     return np.hstack(found)
 
 
+def _letters(texts: Strings) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all texts' letters, with one space around each word and two zeros after each text, and its end."""
+    padded = [f" {text.decode(errors='replace')}   " for text in texts.arrow().to_pylist()]
+    letters = _alphabet()[0][np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)]
+    stops = np.cumsum([len(text) for text in padded])
+    letters[stops - 1] = letters[stops - 2] = 0
+    letters = letters[np.append(True, (letters[1:] != _SPACE) | (letters[:-1] != _SPACE))]
+    return letters, np.flatnonzero(letters == 0)[::2]
+
+
 @cache
 def _alphabet() -> tuple[np.ndarray, str]:
     """The number of each code point's lower-case letter, or that of a space, and the letters by their numbers."""

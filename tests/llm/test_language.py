@@ -45,7 +45,8 @@ def profiles_by_hand(size):
 
 def test_profiles_list_the_most_frequent_grams_of_labelled_texts(table):
     useless = [(90, "unlabelled", None), (91, None, "aa"), (None, "1 2 3", "digits"), (92, "unknown", "und")]
-    assert fit_profiles(with_clashing_columns(table(LABELLED + useless, SCHEMA), "gram"), 200) == profiles_by_hand(200)
+    labelled = with_clashing_columns(table(LABELLED + useless + LABELLED[:1] * 12, SCHEMA), "gram", "lot")
+    assert fit_profiles(labelled, 200) == profiles_by_hand(200)
 
 
 def test_no_more_documents_are_learned_from_than_the_bound(table):
@@ -55,7 +56,7 @@ def test_no_more_documents_are_learned_from_than_the_bound(table):
 
 def test_out_of_place_distances(table):
     profiles = profiles_by_hand(200)
-    texts = [*ODD_TEXTS, *(text.upper() for _, text, _ in LABELLED), prose(7, 40_000), "one", "𐐀𐐨 deseret"]
+    texts = [*ODD_TEXTS, *(text.upper() for _, text, _ in LABELLED), prose(7, 200_000), "one", "𐐀𐐨 deseret"]
     found = identify_languages(with_clashing_columns(table(enumerate(texts)), "score", "lang"), profiles, 50)
     expected = [(number, *nearest(text, profiles, 50, 200)) for number, text in enumerate(texts)]
     assert sorted_rows(found, "doc_id", "lang_pred", "score") == expected
