@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promptmeter.catalog import UI_EVENT_METHOD
@@ -58,10 +58,13 @@ def activity_with_creations(entries: DataFrame) -> DataFrame:
 
     A job that stores these rows needs no second pass over the payloads to name them: see `created_names`.
     """
+    return flatten(entries.withColumns(creation_columns()), ACTIVITY_PROFILE, any_case=True, keep=CREATION_COLUMNS)
+
+
+def creation_columns() -> dict[str, Column]:
+    """The expressions of `CREATION_COLUMNS`, which are null unless the entry creates an agent."""
     created = F.col("method_name") == "CreateAgent"
-    values = [F.when(created, value) for value in (fields.home_engine(), fields.agent_name())]
-    marked = entries.withColumns(dict(zip(CREATION_COLUMNS, values)))
-    return flatten(marked, ACTIVITY_PROFILE, any_case=True, keep=CREATION_COLUMNS)
+    return dict(zip(CREATION_COLUMNS, (F.when(created, fields.home_engine()), F.when(created, fields.agent_name()))))
 
 
 def created_names(activity: DataFrame) -> DataFrame:

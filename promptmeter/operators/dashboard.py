@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from promptmeter.frames import empty_table, union_all
 from promptmeter.functions.text import is_reportable, or_label, user_label
 from promptmeter.functions.times import clock_text, utc_date, utc_second_of_day
-from promptmeter.operators.agents import CREATION_COLUMNS, activity_with_creations
+from promptmeter.operators.agents import creation_columns
+from promptmeter.operators.views import ACTIVITY_PROFILE, view_columns
 from promptmeter.scaling.joins import lookup_join
 from promptmeter.scaling.ranking import by_date, top_k
 
@@ -39,7 +40,8 @@ USAGE_TOTALS_SCHEMA = "start_time timestamp, model string, input_tokens bigint,
 
 def dashboard_rows(entries: DataFrame) -> DataFrame:
     """The columns of the activity view that the results read, and the two that `created_names` reads."""
-    return activity_with_creations(entries).select(*ACTIVITY_COLUMNS, *CREATION_COLUMNS)
+    columns = view_columns(ACTIVITY_PROFILE.in_any_case(), ACTIVITY_COLUMNS) | creation_columns()
+    return entries.select(F.col("entry_time").alias("timestamp"), *[columns[name].alias(name) for name in columns])
 
 
 def weigh_by_names(activity: DataFrame, names: DataFrame) -> DataFrame:

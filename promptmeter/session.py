@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Beyond 2,000 partitions Spark reports most shuffle blocks by their average size, which would hide a hot one.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A few jobs generate more than the 100 classes that Spark keeps, and each repeat would be compiled and warmed anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression takes longer than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
