@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promptmeter.llm.batches import Strings, chunks, ranges, run_starts
-from promptmeter.llm.workers import map_texts, ship_library
+from promptmeter.llm.workers import map_texts, prepare_workers
 from promptmeter.scaling.ranking import top_k_per_group
 
 UNDETERMINED = "und"
@@ -58,7 +58,7 @@ def fit_profiles(labelled: DataFrame, profile_size: int = 1000, documents_per_la
     distinct = thinned.groupBy("lang", "lot").agg(F.min("text").alias("text"))
     sample = top_k_per_group(distinct, ["lang"], ["lot"], documents_per_language)
 
-    ship_library(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     partial = sample.select("lang", "text").mapInArrow(_count_by_language, "lang string, gram long, count long")
     counts = partial.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     ranked = top_k_per_group(counts, ["lang"], [F.desc("count"), "gram"], profile_size)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from promptmeter.frames import empty_table
 from promptmeter.llm.batches import bounds_of, ranges
-from promptmeter.llm.workers import ship_library
+from promptmeter.llm.workers import prepare_workers
 from promptmeter.scaling.ranking import top_k_per_group
 from promptmeter.sources.scratch import Measured, materialize, measure
 
@@ -57,7 +57,7 @@ class PermutationIndex:
         if not 1 <= depth <= min(pivots, 255):
             raise ValueError("The depth must be from 1 to 255, and at most the number of pivots.")
         spark = vectors.sparkSession
-        ship_library(spark)
+        prepare_workers(spark)
         usable = _usable(vectors)
         dimensions = usable.metrics["dimensions"] or 1
         one_in = max(1, usable.metrics["distinct"] // (2 * pivots))

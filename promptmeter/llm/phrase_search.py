@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from promptmeter.frames import union_all
 from promptmeter.llm.batches import Strings, bounds_of, chunks, ranges, run_starts, split_words
 from promptmeter.llm.positional_index import SEPARATORS, PositionalIndex, decode_positions
-from promptmeter.llm.workers import ship_library
+from promptmeter.llm.workers import prepare_workers
 from promptmeter.sources.scratch import measure
 
 _NO_TERM = -1
@@ -58,7 +58,7 @@ def find_passages(
     """
     if window < 1 or slop < 0:
         raise ValueError("A window needs at least one word, and the slop must not be negative.")
-    ship_library(items.sparkSession)
+    prepare_workers(items.sparkSession)
     named = items.selectExpr("coalesce(CAST(item_id AS STRING), '') AS item_id", "CAST(text AS STRING)")
     stored = measure(named.distinct())
     blocks = max(1, -(-stored.size_bytes // block_bytes))

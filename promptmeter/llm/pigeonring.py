@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promptmeter.llm.workers import ship_library
+from promptmeter.llm.workers import prepare_workers
 from promptmeter.scaling.joins import lookup_join
 
 _MAX_DISTANCE = 15
@@ -71,7 +71,7 @@ def link_fingerprints(distinct: DataFrame, max_distance: int, block_size: int =
     tiles = paired.selectExpr(
         "table", "bucket", "least(own, other) AS low_block", "greatest(own, other) AS high_block", "fingerprint"
     )
-    ship_library(distinct.sparkSession)
+    prepare_workers(distinct.sparkSession)
     in_order = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE)
     return in_order.mapInArrow(partial(_link_tiles, ring), "node long, target long")
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from promptmeter.llm.batches import Strings, bounds_of, chunks, split_words
 from promptmeter.llm.rows import document_key
-from promptmeter.llm.workers import ship_library
+from promptmeter.llm.workers import prepare_workers
 from promptmeter.sources.scratch import scratch_path
 
 # Words are parted by every ASCII character that is neither a letter nor a digit.
@@ -39,14 +39,14 @@ class PositionalIndex:
     table: DataFrame
 
     @classmethod
-    def build(cls, documents: DataFrame, path: str | None = None, segment_bytes: int = 8 * 2**20) -> PositionalIndex:
+    def build(cls, documents: DataFrame, path: str | None = None, segment_bytes: int = 2**24) -> PositionalIndex:
         """Index every word of every `text`, with A to Z in lower case, in the new folder `path` or in scratch space.
 
         A null or empty text is a document without words, and a text above `segment_bytes` is a segment of its own.
         Every row is a document, even if it is repeated or its `doc_id` is null. Other columns are ignored.
         """
         spark = documents.sparkSession
-        ship_library(spark)
+        prepare_workers(spark)
         path = path or scratch_path(spark, "index")
         keyed = documents.select(document_key(), F.col("text").cast("string"))
         texts = keyed.select(F.col("key.doc_id").cast("long").alias("doc_id"), "key.text_hash", "text")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from promptmeter.llm.batches import Strings, bounds_of, chunks
 from promptmeter.llm.tokenizing import CHUNK_BYTES, ID_TYPE, Vocabulary, broadcast_vocabulary, worker_encoder
-from promptmeter.llm.workers import map_texts, ship_library
+from promptmeter.llm.workers import map_texts, prepare_workers
 
 _LONGEST_KEY = 15
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
@@ -107,7 +107,7 @@ def _frequent_lengths(
             tokens = encoder.encode(frequent).sizes // ID_TYPE.itemsize
             yield pa.record_batch({"piece": frequent.cast(pa.binary()), "tokens": tokens})
 
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     share = min(1.0, sample_documents / max(documents.count(), 1))
     texts = documents.select(F.col("text").cast("string")).sample(share, seed=0)
     sample = texts.where(F.octet_length("text") <= _LONGEST_SAMPLED_BYTES).limit(sample_documents)

@@ -24,10 +24,10 @@ from promptmeter.llm.batches import Strings
 from promptmeter.llm.workers import map_texts
 
 ID_TYPE = np.dtype("<u4")
-CHUNK_BYTES = 4 * 2**20
+CHUNK_BYTES = 2 * 2**20
 
 _MAX_VOCABULARY_BYTES = 64 * 2**20
-_CACHE_ENTRIES = 2**20
+_CACHE_ENTRIES = 340_000
 _LONGEST_CACHED = 48
 
 # Latin, Greek or Cyrillic letters, after one space at most.
@@ -115,12 +115,13 @@ class Encoder:
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         ids = np.fromiter(map(self._cache.get, distinct), object, len(distinct))
         unknown = np.flatnonzero(np.equal(ids, None))
-        if len(self._cache) + len(unknown) > _CACHE_ENTRIES:
-            self._cache.clear()
         for place, piece in zip(unknown.tolist(), distinct[unknown]):
-            ids[place] = found = np.array(self._ids(piece), ID_TYPE).tobytes()
-            if len(piece) <= _LONGEST_CACHED:
-                self._cache[piece] = found
+            ids[place] = np.array(self._ids(piece), ID_TYPE).tobytes()
+        # A full cache starts over from the pieces at hand, among which are all the frequent ones.
+        if len(self._cache) + len(unknown) > _CACHE_ENTRIES:
+            self._cache, unknown = {}, np.arange(min(len(distinct), _CACHE_ENTRIES))
+        kept = unknown[Strings.of(coded.dictionary).sizes[unknown] <= _LONGEST_CACHED]
+        self._cache.update(zip(distinct[kept], ids[kept]))
         return Strings.of(pa.array(ids, pa.large_binary()).take(coded.indices))
 
     def _ids(self, piece: bytes) -> list[int]:

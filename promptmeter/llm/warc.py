@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from promptmeter.llm.warc_records import Capture, decode_page, encode_info, encode_page, payload_digest
-from promptmeter.llm.workers import ship_library
+from promptmeter.llm.workers import prepare_workers
 from promptmeter.scaling.joins import lookup_join
 from promptmeter.sources.folders import Folder
 from promptmeter.sources.scratch import measure
@@ -58,7 +58,7 @@ def write_warc(
     root = Folder(spark, path)
     if (root / "index").exists():
         raise FileExistsError(path)
-    ship_library(spark)
+    prepare_workers(spark)
     payloads = pages.selectExpr(
         "CAST(page_id AS BIGINT)", "CAST(url AS STRING)", "CAST(coalesce(html, '') AS BINARY) AS payload"
     )
@@ -89,7 +89,7 @@ def read_records(selected: DataFrame, path: str, max_gap: int = 2**16) -> DataFr
     `payload` of a revisit is null. A damaged record fails the query and is named. No rows give no rows.
     """
     spark = selected.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     ranges = selected.select("file", "offset", "length", "url", F.spark_partition_id().alias("origin"))
     wanted = measure(ranges, bytes=F.zeroifnull(F.sum("length")))
     # An index row is tiny beside its record, so tasks are sized by the bytes they will fetch.

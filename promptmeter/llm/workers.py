@@ -17,8 +17,19 @@ from promptmeter.sources.scratch import scratch_path
 
 _ARCHIVE_NAME = "promptmeter-for-workers.zip"
 
+# A worker's memory is a multiple of the batches that it is sent, and Spark's default is eight times as large.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 * 2**20
 
-def ship_library(spark: SparkSession) -> None:
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the library importable in Python workers, and bound their batches unless the session already does."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Send the library to the executors, once per application, so that it need not be installed there."""
     if any(path.endswith(_ARCHIVE_NAME) for path in spark.sparkContext.listFiles):
         return
@@ -44,7 +55,7 @@ def map_texts(
     chunk_rows: int | None = None,
 ) -> Column:
     """The value that `function` gives for each text. It gets whole texts in bounded chunks, with nulls made empty."""
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def apply(batch: pa.Array) -> pa.Array:
         texts = Strings.of(batch)
