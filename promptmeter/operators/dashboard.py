@@ -156,9 +156,9 @@ def metrics_bundle(
     `as_captioned` gives what the page's captions say: the latest dates and calls, token totals that include calls
     with one count missing, and display labels.
     """
-    if usage is None:
-        usage = empty_table(activity.sparkSession, USAGE_TOTALS_SCHEMA)
     source = activity if isinstance(activity, Mapping) else defaultdict(lambda: activity)
+    if usage is None:
+        usage = empty_table(source["kpis"].sparkSession, USAGE_TOTALS_SCHEMA)
     results = {
         "kpis": kpis(source["kpis"]),
         "tokens_by_model": tokens_by_model(usage, null_as_zero=as_captioned),
