@@ -4,45 +4,53 @@ Vectors that are near each other see a fixed set of pivots in much the same orde
 that pivot's rank, in the inverted file of each of its nearest pivots. A query reads the files of its nearest pivots,
 ranks the vectors by the footrule distance between the two orders, and computes cosines for the best only.
 
-The index is divided into segments of bounded size, each with inverted files of its own, and the queries into blocks.
-A task meets one block with one segment at a time, so a popular pivot or a much repeated vector overloads none.
+The vectors are lined up by their nearest pivot and cut into segments of even size, each with inverted files of its own.
+Queries go, in blocks, only to the segments of pivots near them. A popular pivot or a much repeated vector spans more
+segments, and overloads no task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promptmeter.frames import empty_table
 from promptmeter.llm.batches import bounds_of, ranges
 from promptmeter.llm.workers import prepare_workers
 from promptmeter.scaling.ranking import top_k_per_group
 from promptmeter.sources.scratch import Measured, materialize, measure
 
-_RESULT = "query_id: long, rank: int, vec_id: long, score: double"
-_BLOCK = "part long, query_ids binary, query_vectors binary, query_orders binary"
-_SEGMENT = "part long, ids binary, vectors binary, file_bounds binary, posted_rows binary, posted_ranks binary"
-
+_SEGMENT_ARRAYS = {
+    "ids": np.int64,
+    "vectors": np.float64,
+    "file_bounds": np.int64,
+    "posted_rows": np.int32,
+    "posted_ranks": np.uint8,
+}
 _SEGMENT_COMPONENTS = 2**20
 _MAX_SEGMENT_ROWS = 2**14
-_BLOCK_ROWS = 2**10
+_MAX_PIVOTS = 2**15
+_SIMILARITIES_AT_ONCE = 2**21
 
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """The `segments`, one per row, in which every vector is posted under its `depth` nearest `pivots`."""
+    """The `segments`, one per row, in which every vector is posted under its `depth` nearest `pivots`.
+
+    `cell_bounds` says where in the line of all vectors those nearest to each pivot lie.
+    """
 
     pivots: Broadcast[np.ndarray]
     depth: int
+    cell_bounds: np.ndarray
+    segment_rows: int
     segments: DataFrame
-    segment_count: int
 
     @classmethod
     def build(
@@ -54,113 +62,135 @@ class PermutationIndex:
         component. Repeated rows count once, and a vector shorter than others is read as filled up with zeros. Other
         columns are ignored. No rows give an index in which nothing is found.
         """
-        if not 1 <= depth <= min(pivots, 255):
-            raise ValueError("The depth must be from 1 to 255, and at most the number of pivots.")
-        spark = vectors.sparkSession
-        prepare_workers(spark)
+        if not 1 <= depth <= min(pivots, 255) or pivots > _MAX_PIVOTS:
+            raise ValueError(f"The depth must be from 1 to 255, and the pivots from that to {_MAX_PIVOTS}.")
+        prepare_workers(vectors.sparkSession)
         usable = _usable(vectors)
-        dimensions = usable.metrics["dimensions"] or 1
-        one_in = max(1, usable.metrics["distinct"] // (2 * pivots))
-        sample = usable.table.select("vector").where(F.xxhash64("vector") % one_in == 0).distinct()
-        chosen = _matrix(sample.orderBy(F.xxhash64("vector")).limit(pivots).toArrow()["vector"], dimensions)
-        shared = spark.sparkContext.broadcast(chosen / np.linalg.norm(chosen, axis=1, keepdims=True))
-        depth = min(depth, len(chosen))
-        rows = segment_rows or min(_MAX_SEGMENT_ROWS, max(_SEGMENT_COMPONENTS // dimensions, 1))
-        segments, count = _in_parts(usable, rows, partial(_post, shared, depth), _SEGMENT)
-        return cls(shared, depth, materialize(segments), count)
-
-    def search(self, queries: DataFrame, k: int = 5, slack: float = 0.1, block_rows: int = _BLOCK_ROWS) -> DataFrame:
+        chosen = _sample_pivots(usable, pivots)
+        shared, depth = vectors.sparkSession.sparkContext.broadcast(chosen), min(depth, len(chosen))
+        ordered = materialize(usable.table.withColumn("order", _nearest_pivots(shared, depth)))
+
+        cells = ordered.groupBy(F.col("order")[0].alias("cell")).count().toArrow()
+        bounds = bounds_of(np.bincount(cells["cell"].to_numpy(), cells["count"].to_numpy(), len(chosen)))
+        rows = segment_rows or min(_MAX_SEGMENT_ROWS, max(_SEGMENT_COMPONENTS // chosen.shape[1], 1))
+        start, size = _cell_span(bounds, "order[0]")
+        dealt = ordered.withColumn("segment", F.expr(f"({start} + pmod(xxhash64(id, vector), {size})) div {rows}"))
+        schema = ", ".join(["segment long", *(f"{name} binary" for name in _SEGMENT_ARRAYS)])
+        segments = dealt.groupBy("segment").applyInArrow(lambda members: _post(members, len(bounds) - 1), schema)
+        return cls(shared, depth, bounds, rows, materialize(segments))
+
+    def search(
+        self, queries: DataFrame, k: int = 5, slack: float = 0.1, probes: int = 256, block_rows: int = 4096
+    ) -> DataFrame:
         """For each query's `vec_id`, as `query_id`, its `k` nearest other ids with their `rank` from 1 and `score`.
 
-        The score is the cosine of the original vectors in double precision, and ties go to the smaller id. The
-        footrule distance is scaled from 0 to 1. Every vector within `slack` of a segment's `k`-th best is reranked,
-        however many there are, and a slack of 1 makes the search exact.
+        The score is the cosine of the original vectors in double precision, and ties go to the smaller id. A query
+        searches the segments that `route` gives it. There every vector whose footrule distance, scaled from 0 to 1, is
+        within `slack` of the `k`-th best is reranked, however many there are. Probing all pivots with a slack of 1 is
+        exact. The defaults are meant for vectors without any structure; clustered ones need far fewer probes.
 
         Queries take part under the rules of `build`. Where an id has several vectors, their best score counts.
         """
-        if k < 1 or slack < 0:
-            raise ValueError("k must be positive, and the slack must not be negative.")
-        blocks, count = _in_parts(_usable(queries), block_rows, partial(_order, self.pivots, self.depth), _BLOCK)
-        if not count or not self.segment_count:
-            return empty_table(queries.sparkSession, _RESULT)
-        segments = self.segments.selectExpr("*", "part AS segment", f"explode(sequence(0L, {count - 1})) AS block")
-        blocks = blocks.selectExpr("*", "part AS block", f"explode(sequence(0L, {self.segment_count - 1})) AS segment")
+        if k < 1 or slack < 0 or probes < 1:
+            raise ValueError("k and the probes must be positive, and the slack must not be negative.")
+        routed = self.route(queries, probes, block_rows)
+        blocks = routed.groupBy("segment", "block").agg(F.expr("collect_list(struct(id, vector, order)) AS queries"))
         # A tile is small in bytes and large in work, so its tasks must not be merged by size.
-        tasks = min(count * self.segment_count, int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        left, right = (side.drop("part").repartition(tasks, "segment", "block") for side in (segments, blocks))
-        tiles = left.join(right.hint("merge"), ["segment", "block"])
+        tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tiles = blocks.join(self.segments.hint("merge"), "segment").repartition(tasks, "segment", "block")
         found = tiles.mapInArrow(partial(_search_tiles, k, slack), "query_id long, vec_id long, score double")
         best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         ranked = top_k_per_group(best, ["query_id"], [F.desc("score"), "vec_id"], k)
         return ranked.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
+    def route(self, queries: DataFrame, probes: int, block_rows: int) -> DataFrame:
+        """A row for each query and each `segment` with vectors whose nearest pivot is among its `probes` nearest."""
+        usable = _usable(queries)
+        start, size = _cell_span(self.cell_bounds, "cell")
+        of_cell = f"sequence({start} div {self.segment_rows}, ({start} + {size} - 1) div {self.segment_rows})"
+        return usable.table.withColumn("nearest", _nearest_pivots(self.pivots, max(probes, self.depth))).selectExpr(
+            "id",
+            "vector",
+            f"slice(nearest, 1, {self.depth}) AS order",
+            f"pmod(xxhash64(id, vector), {usable.rows // block_rows + 1}) AS block",
+            f"explode(array_distinct(flatten(transform(slice(nearest, 1, {probes}), cell -> {of_cell})))) AS segment",
+        )
+
 
 def _usable(vectors: DataFrame) -> Measured:
     typed = vectors.selectExpr("CAST(vec_id AS BIGINT) AS id", "CAST(embedding AS ARRAY<DOUBLE>) AS vector")
-    finite = "forall(vector, x -> x IS NOT NULL AND abs(x) < double('Infinity'))"
-    usable = typed.where(f"id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)")
-    return measure(usable, dimensions=F.max(F.size("vector")), distinct=F.approx_count_distinct(F.xxhash64("vector")))
+    # NaN sorts above infinity. A search for it among the other components is undecided only if one of them is null.
+    magnitude = "greatest(array_max(vector), -array_min(vector))"
+    sound = f"{magnitude} > 0 AND {magnitude} < double('Infinity') AND NOT array_contains(vector, double('NaN'))"
+    return measure(
+        typed.where(f"id IS NOT NULL AND {sound}").distinct(),
+        dimensions=F.max(F.size("vector")),
+        distinct=F.approx_count_distinct(F.xxhash64("vector")),
+    )
 
 
-def _in_parts(
-    vectors: Measured, rows: int, pack: Callable[[pa.ChunkedArray], tuple[np.ndarray, ...]], schema: str
-) -> tuple[DataFrame, int]:
-    """One row for about every `rows` vectors, with their ids and the arrays that `pack` makes, and the row count."""
-    count = -(-vectors.rows // rows)
-    names = [field.split()[0] for field in schema.split(",")]
+def _sample_pivots(usable: Measured, count: int) -> np.ndarray:
+    one_in = max(1, usable.metrics["distinct"] // (2 * count))
+    thinned = usable.table.select("vector").where(F.xxhash64("vector") % one_in == 0).distinct()
+    sample = thinned.orderBy(F.xxhash64("vector")).limit(count).toArrow()["vector"].combine_chunks()
+    pivots = _matrix(sample) if len(sample) else np.ones((1, 1))
+    return pivots / np.linalg.norm(pivots, axis=1, keepdims=True)
 
-    def pack_part(part: pa.Table) -> pa.Table:
-        arrays = [part["id"].to_numpy(), *pack(part["vector"])]
-        return pa.table([part["part"][:1], *([array.tobytes()] for array in arrays)], names)
 
-    dealt = vectors.table.distinct().withColumn("part", F.pmod(F.xxhash64("id", "vector"), F.lit(max(count, 1))))
-    return dealt.groupBy("part").applyInArrow(pack_part, schema), count
+def _cell_span(bounds: np.ndarray, cell: str) -> tuple[str, str]:
+    """SQL for where the vectors nearest to the pivot `cell` start, and for their number, taken as 1 at least."""
+    tables = bounds[:-1].tolist(), np.maximum(np.diff(bounds), 1).tolist()
+    return tuple(f"from_json('{table}', 'array<bigint>')[{cell}]" for table in tables)
 
 
-def _matrix(vectors: pa.ChunkedArray, least_width: int) -> np.ndarray:
+def _matrix(vectors: pa.ListArray) -> np.ndarray:
     """The vectors as rows, each scaled by a power of two. That changes no cosine, and squares cannot overflow."""
-    lists = vectors.combine_chunks()
-    sizes = lists.value_lengths().to_numpy()
-    matrix = np.zeros((len(lists), sizes.max(initial=least_width)))
-    matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = lists.flatten().to_numpy()
+    sizes = vectors.value_lengths().to_numpy()
+    matrix = np.zeros((len(vectors), sizes.max()))
+    matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = vectors.flatten().to_numpy()
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _order(pivots: Broadcast[np.ndarray], depth: int, vectors: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors as a matrix, and the `depth` nearest pivots of each, nearest first."""
-    width = pivots.value.shape[1]
-    matrix = _matrix(vectors, width)
-    return matrix, np.argsort(-(matrix[:, :width] @ pivots.value.T), axis=1)[:, :depth].astype(np.int32)
+def _nearest_pivots(pivots: Broadcast[np.ndarray], count: int) -> Column:
+    """The `count` nearest pivots of each `vector`, nearest first."""
+
+    def order(vectors: pa.Array) -> pa.Array:
+        step, orders = _SIMILARITIES_AT_ONCE // len(pivots.value), []
+        for matrix in (_matrix(vectors[done : done + step]) for done in range(0, len(vectors), step)):
+            width = min(matrix.shape[1], pivots.value.shape[1])
+            nearest_first = np.argsort(-(matrix[:, :width] @ pivots.value[:, :width].T), axis=1)
+            orders.append(nearest_first[:, :count].astype(np.int16))
+        offsets = np.arange(len(vectors) + 1, dtype=np.int32) * orders[0].shape[1]
+        return pa.ListArray.from_arrays(offsets, np.vstack(orders).ravel())
 
+    return F.arrow_udf(order, "array<short>")("vector")
 
-def _post(pivots: Broadcast[np.ndarray], depth: int, vectors: pa.ChunkedArray) -> tuple[np.ndarray, ...]:
-    """The vectors as a matrix, and the inverted files: their bounds, and the row and rank of each posting."""
-    matrix, orders = _order(pivots, depth, vectors)
-    rows, ranks = np.divmod(np.argsort(orders, axis=None, kind="stable"), depth)
-    file_bounds = bounds_of(np.bincount(orders.ravel(), minlength=len(pivots.value)))
-    return matrix, file_bounds, rows.astype(np.int32), ranks.astype(np.uint8)
+
+def _post(members: pa.Table, pivots: int) -> pa.Table:
+    """A segment: its ids and vectors, the bounds of its inverted files, and the row and rank of each posting."""
+    orders = members["order"].combine_chunks().flatten().to_numpy()
+    rows, ranks = np.divmod(np.argsort(orders, kind="stable"), len(orders) // len(members))
+    file_bounds = bounds_of(np.bincount(orders, minlength=pivots))
+    arrays = members["id"].to_numpy(), _matrix(members["vector"].combine_chunks()), file_bounds, rows, ranks
+    packed = {name: [array.astype(kind).tobytes()] for (name, kind), array in zip(_SEGMENT_ARRAYS.items(), arrays)}
+    return pa.table({"segment": members["segment"][:1]} | packed)
 
 
 def _search_tiles(k: int, slack: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for tile in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
-        ids, query_ids = (np.frombuffer(tile[name], np.int64) for name in ("ids", "query_ids"))
-        vectors = np.frombuffer(tile["vectors"]).reshape(len(ids), -1)
-        queries = np.frombuffer(tile["query_vectors"]).reshape(len(query_ids), -1)
-        orders = np.frombuffer(tile["query_orders"], np.int32).reshape(len(query_ids), -1)
-        files = (
-            np.frombuffer(tile["file_bounds"], np.int64),
-            np.frombuffer(tile["posted_rows"], np.int32),
-            np.frombuffer(tile["posted_ranks"], np.uint8),
-        )
+    for tile in (tile for batch in batches for tile in batch.to_struct_array()):
+        ids, vectors, *files = (np.frombuffer(tile[name].as_py(), kind) for name, kind in _SEGMENT_ARRAYS.items())
+        vectors = vectors.reshape(len(ids), -1)
         norms = np.sqrt(np.square(vectors).sum(axis=1))
+        query_ids, queries, orders = tile["queries"].values.flatten()
+        orders = orders.flatten().to_numpy().reshape(len(orders), -1).astype(np.int64)
         # An id with several vectors can take several places, so the k-th best id may lie that much further down.
         places = k + len(ids) - len(np.unique(ids))
         found = []
-        for query_id, query, order in zip(query_ids, queries, orders):
+        for query_id, query, order in zip(query_ids.to_numpy(), _matrix(queries), orders):
             distances = np.where(ids == query_id, np.inf, _footrule(order, *files, len(ids)))
             reach = np.partition(distances, places - 1)[places - 1] + slack if places < len(ids) else 1
-            near = np.flatnonzero(distances <= min(reach, 1))
-            products = (vectors[near] * query[: vectors.shape[1]]).sum(axis=1)
+            near, width = np.flatnonzero(distances <= min(reach, 1)), min(len(query), vectors.shape[1])
+            products = (vectors[near, :width] * query[:width]).sum(axis=1)
             scores = products / (norms[near] * np.sqrt(np.square(query).sum()))
             best = np.lexsort((ids[near], -scores))[:places]
             found.append((np.full(len(best), query_id), ids[near[best]], scores[best]))

@@ -50,7 +50,17 @@ def test_recall_grows_with_the_slack_over_many_tiles_and_a_much_repeated_vector(
         recall(rows(index.search(queries, slack=slack, block_rows=16)), vectors, range(0, 1_500, 25))
         for slack in (0, 0.1, 1)
     )
-    assert index.segment_count == 4 and tight < usual and 0.9 <= usual <= exact == 1
+    assert index.segments.count() == 4 and tight < usual and 0.9 <= usual <= exact == 1
+
+
+def test_clustered_vectors_are_found_in_a_small_share_of_the_segments(table):
+    random = np.random.default_rng(2)
+    matrix = random.normal(size=(40, 24))[random.integers(40, size=4_000)] + 0.3 * random.normal(size=(4_000, 24))
+    vectors = list(enumerate(matrix.tolist()))
+    index = PermutationIndex.build(table(vectors, SCHEMA), pivots=128, depth=32, segment_rows=40)
+    queries = table(vectors[::50], SCHEMA)
+    assert recall(rows(index.search(queries, probes=8)), vectors, range(0, 4_000, 50)) >= 0.9
+    assert index.route(queries, 8, 100).count() < 0.2 * queries.count() * index.segments.count()
 
 
 def test_odd_vectors(table):
