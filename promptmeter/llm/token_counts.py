@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promptmeter.llm.batches import Strings, bounds_of, chunks
-from promptmeter.llm.tokenizing import CHUNK_BYTES, ID_TYPE, Vocabulary, broadcast_vocabulary, worker_encoder
+from promptmeter.llm.tokenizing import CHUNK_BYTES, ID_TYPE, Vocabulary, broadcast_vocabulary
 from promptmeter.llm.workers import map_texts, prepare_workers
 
 _LONGEST_KEY = 15
@@ -81,7 +81,7 @@ def count_tokens(
     table = spark.sparkContext.broadcast(_frequent_lengths(documents, vocabulary, table_entries, sample_documents))
 
     def count(texts: Strings) -> pa.Array:
-        encoder = worker_encoder(vocabulary.value)
+        encoder = vocabulary.value.encoder
         pieces, text_bounds = encoder.split(texts)
         tokens = table.value.look_up(pieces)
         missed = np.flatnonzero(tokens == 0)
@@ -95,7 +95,7 @@ def _frequent_lengths(
     documents: DataFrame, vocabulary: Broadcast[Vocabulary], entries: int, sample_documents: int
 ) -> LengthTable:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, tallies = worker_encoder(vocabulary.value), []
+        encoder, tallies = vocabulary.value.encoder, []
         for texts in (Strings.of(batch["text"]) for batch in batches):
             for rows in chunks(texts.sizes, CHUNK_BYTES):
                 pieces, _ = encoder.split(texts.part(rows))

@@ -10,7 +10,7 @@ import json
 import re
 import string
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -50,6 +50,11 @@ class Vocabulary:
     suffix: str
     content: bytes
 
+    @cached_property
+    def encoder(self) -> Encoder:
+        """A worker keeps a broadcast, and with it this encoder's cache, for as long as its tasks use it."""
+        return Encoder(self)
+
 
 def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast[Vocabulary]:
     """Send a tokenizer file of at most 64 MB to the executors, which need no copy of their own."""
@@ -67,7 +72,7 @@ def token_ids(text: Column, tokenizer_path: str) -> Column:
     vocabulary = broadcast_vocabulary(SparkSession.active(), tokenizer_path)
 
     def encode(texts: Strings) -> pa.Array:
-        encoder = worker_encoder(vocabulary.value)
+        encoder = vocabulary.value.encoder
         pieces, text_bounds = encoder.split(texts)
         ids = encoder.encode(pieces.arrow())
         return Strings(ids.data, ids.bounds[text_bounds]).arrow().cast(pa.binary())
@@ -134,12 +139,6 @@ class Encoder:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
-@lru_cache(maxsize=1)
-def worker_encoder(vocabulary: Vocabulary) -> Encoder:
-    """This process's encoder. Spark reuses its Python workers, so the cache lasts from task to task."""
-    return Encoder(vocabulary)
-
-
 def _byte_flags(definition: dict) -> bytes | None:
     """The flags of all 256 bytes, if the tokenizer splits by the plain byte-level pattern and alters nothing first."""
     splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens") or []

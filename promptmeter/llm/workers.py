@@ -17,9 +17,9 @@ from promptmeter.sources.scratch import scratch_path
 
 _ARCHIVE_NAME = "promptmeter-for-workers.zip"
 
-# A worker's memory is a multiple of the batches that it is sent, and Spark's default is eight times as large.
+# A worker's memory is a multiple of the batches that it is sent, and Spark's default is sixteen times as large.
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 8 * 2**20
+_BATCH_BYTES = 4 * 2**20
 
 
 def prepare_workers(spark: SparkSession) -> None:
