@@ -9,12 +9,14 @@ from __future__ import annotations
 import json
 import re
 import string
+import struct
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from sentencepiece import SentencePieceProcessor
@@ -34,7 +36,8 @@ _LONGEST_CACHED = 48
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-ҁ]+")
 
 # Byte-level vocabularies spell the bytes that Latin-1 does not print as the characters from U+0100 on.
-_BYTE_SYMBOLS = {byte: 0x100 + place for place, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+_UNPRINTED = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SYMBOLS = [0x100 + _UNPRINTED.index(byte) if byte in _UNPRINTED else byte for byte in range(256)]
 
 # What a byte tells about the character that it is or begins, as flags.
 _BLANK, _BREAK, _VISIBLE, _ALPHANUMERIC, _MARK = 1, 2, 4, 8, 16
@@ -118,16 +121,20 @@ class Encoder:
         """The ids of each piece, as the bytes of `ID_TYPE` numbers."""
         coded = pieces.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._cache.get, distinct), object, len(distinct))
-        unknown = np.flatnonzero(np.equal(ids, None))
-        for place, piece in zip(unknown.tolist(), distinct[unknown]):
-            ids[place] = np.array(self._ids(piece), ID_TYPE).tobytes()
-        # A full cache starts over from the pieces at hand, among which are all the frequent ones.
-        if len(self._cache) + len(unknown) > _CACHE_ENTRIES:
-            self._cache, unknown = {}, np.arange(min(len(distinct), _CACHE_ENTRIES))
-        kept = unknown[Strings.of(coded.dictionary).sizes[unknown] <= _LONGEST_CACHED]
-        self._cache.update(zip(distinct[kept], ids[kept]))
-        return Strings.of(pa.array(ids, pa.large_binary()).take(coded.indices))
+        cached = pa.array(list(map(self._cache.get, distinct)), pa.large_binary())
+        missed = distinct[cached.is_null().to_numpy(zero_copy_only=False)]
+        found = [struct.pack(f"<{len(ids)}I", *ids) for ids in map(self._ids, missed)]
+        self._remember([pair for pair in zip(missed, found) if len(pair[0]) <= _LONGEST_CACHED])
+        complete = pc.replace_with_mask(cached, cached.is_null(), pa.array(found, pa.large_binary()))
+        return Strings.of(complete.take(coded.indices))
+
+    def _remember(self, encoded: list[tuple[bytes, bytes]]) -> None:
+        """Frequent pieces turn up early, so it is the newest quarter of a full cache that makes room."""
+        quarter = _CACHE_ENTRIES // 4
+        if len(self._cache) + len(encoded) > _CACHE_ENTRIES:
+            while len(self._cache) > _CACHE_ENTRIES - quarter:
+                self._cache.popitem()
+        self._cache.update(encoded[:quarter])
 
     def _ids(self, piece: bytes) -> list[int]:
         text = piece.decode(errors="replace")
