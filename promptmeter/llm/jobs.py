@@ -8,7 +8,7 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promptmeter.frames import sums
@@ -17,16 +17,17 @@ from promptmeter.llm.decontamination import contamination
 from promptmeter.llm.host_trust import judge_urls
 from promptmeter.llm.language import fit_profiles, identify_languages
 from promptmeter.llm.neighbours import PermutationIndex
-from promptmeter.llm.packing import cut_documents, pack
+from promptmeter.llm.packing import cut_documents, place_pieces, plan_pieces
 from promptmeter.llm.positional_index import PositionalIndex
 from promptmeter.llm.sharding import assign_shards, rendezvous_shard
 from promptmeter.llm.simhash import near_duplicate_groups
 from promptmeter.llm.token_counts import count_tokens
 from promptmeter.llm.urls import Rule
 from promptmeter.llm.warc import read_records, write_warc
-from promptmeter.sources.scratch import scratch_path
+from promptmeter.sources.scratch import materialize, scratch_path
 
 SEQUENCE_TOKENS = 1024
+MAX_PADDING = 0.005
 
 URL_RULES = (
     Rule("allow", "com"),
@@ -79,10 +80,20 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizer: str | None = None
 
 
 def describe_packing(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """`packed_pieces` for any documents. A checksum stands for each piece's ids."""
+    """`packed_pieces` for any documents. A checksum stands for each piece's ids.
+
+    The ids themselves are kept only as long as their piece may still be cut, so nearly none of them are shuffled.
+    """
+
+    def keep_ids(rows: DataFrame, needed: Column) -> DataFrame:
+        return rows.withColumn("ids", F.when(needed, F.col("ids")))
+
     pieces = cut_documents(documents, tokenizer or default_tokenizer(), SEQUENCE_TOKENS)
-    described = pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
-    return pack(described, SEQUENCE_TOKENS)
+    stored = materialize(keep_ids(pieces.withColumn("checksum", F.crc32("ids")), F.col("length") < SEQUENCE_TOKENS))
+    plan = plan_pieces(stored, SEQUENCE_TOKENS, max_padding=MAX_PADDING)
+    placed = place_pieces(keep_ids(stored, F.col("length").isin(list(plan.loose))), plan)
+    checksum = F.coalesce(F.crc32("ids"), "checksum").alias("ids_crc32")
+    return placed.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Packing documents into training sequences of a fixed length, with little padding and no needless cuts.
 
 Only the histogram of piece lengths leaves the cluster. The plan made from it says which sequence takes the n-th piece
-of each length, and the pieces find their places by a join.
+of each length, and the pieces find their places by a join. Lengths that cannot complete each other, such as those of a
+much repeated document, would leave much padding. Those pieces alone are laid end to end and cut where a sequence ends.
 """
 
 from __future__ import annotations
@@ -14,11 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promptmeter.llm.packing_plan import Pattern, plan_packing
+from promptmeter.llm.packing_plan import Plan, limit_padding, plan_packing
 from promptmeter.llm.rows import number_rows
 from promptmeter.llm.tokenizing import ID_TYPE, token_ids
 from promptmeter.sources.scratch import materialize
 
+_ORDER = ("doc_id", "start")
 _RUN_COLUMNS = ("run_length", "first_rank", "stop_rank", "per_sequence", "first_sequence", "first_offset")
 
 
@@ -41,29 +43,46 @@ def cut_documents(documents: DataFrame, tokenizer_path: str, window: int, end_id
     return encoded.selectExpr("doc_id", "doc_tokens", f"inline({pieces})")
 
 
-def pack(pieces: DataFrame, window: int, order: Sequence[str] = ("doc_id", "start"), depth: int = 3) -> DataFrame:
+def pack(
+    pieces: DataFrame, window: int, order: Sequence[str] = _ORDER, depth: int = 3, max_padding: float | None = None
+) -> DataFrame:
     """Give each piece a `sequence_id`, counted from 0, and its `offset` in that sequence, which leaves no gaps.
 
     Pieces of equal `length` take their places by a hash of the columns `order`, so the result does not depend on the
     layout of the input; pieces that tie there are interchangeable. Every row is placed once and keeps its columns, but
     for earlier ones of those two names. No rows give no rows. A null length, or one not in 1 to `window`, is refused.
-    Pieces are not cut again, so lengths that cannot complete each other, such as all just over half, leave padding.
+
+    Without `max_padding` no piece is cut again. With it, all sequences but the last hold at most that much padding per
+    token together. Where that takes a cut, a piece becomes two rows, each with its own `start`, `length` and `ids`.
     """
-    stored = materialize(pieces.select(F.struct("*").alias("piece"), "length", F.struct(*order).alias("order")))
+    stored = materialize(pieces.select(F.struct("*").alias("piece"))).select("piece.*")
+    return place_pieces(stored, plan_pieces(stored, window, depth, max_padding), order)
+
+
+def plan_pieces(pieces: DataFrame, window: int, depth: int = 3, max_padding: float | None = None) -> Plan:
+    """The first step of `pack`, which reads only each `length`."""
     histogram = np.zeros(window + 1, np.int64)
-    for length, count in stored.groupBy(F.expr(f"if(length BETWEEN 1 AND {window}, length, 0)")).count().collect():
+    for length, count in pieces.groupBy(F.expr(f"if(length BETWEEN 1 AND {window}, length, 0)")).count().collect():
         histogram[length] = count
     if histogram[0]:
         raise ValueError(f"{histogram[0]} pieces have no length from 1 to {window}.")
-
-    runs = _runs(pieces.sparkSession, plan_packing(histogram, depth))
-    ranked = number_rows(stored, F.col("length"), [F.xxhash64("order"), F.col("order")], "rank")
-    placed = ranked.join(F.broadcast(runs), F.expr("length = run_length AND rank >= first_rank AND rank < stop_rank"))
-    return placed.select(
-        *[F.col("piece")[name].alias(name) for name in pieces.drop("sequence_id", "offset").columns],
-        F.expr("first_sequence + (rank - first_rank) div per_sequence AS sequence_id"),
-        F.expr("first_offset + (rank - first_rank) % per_sequence * length AS offset"),
+    return limit_padding(plan_packing(histogram, depth), window, max_padding)
+
+
+def place_pieces(pieces: DataFrame, plan: Plan, order: Sequence[str] = _ORDER) -> DataFrame:
+    """The second step of `pack`, for the stored pieces that `plan` was made for. Only loose lengths need `ids`."""
+    keyed = pieces.select(F.struct("*").alias("piece"), "length", F.struct(*order).alias("order"))
+    ranked = number_rows(keyed, F.col("length"), [F.xxhash64("order"), F.col("order")], "rank")
+    in_run = F.expr("length = run_length AND rank >= first_rank AND rank < stop_rank")
+    placed = ranked.join(F.broadcast(_runs(pieces.sparkSession, plan)), in_run).selectExpr(
+        "piece",
+        "first_sequence + (rank - first_rank) div per_sequence AS sequence_id",
+        "first_offset + (rank - first_rank) % per_sequence * length AS offset",
     )
+    if plan.loose:
+        placed = _cut_at_sequence_ends(placed, plan.window)
+    kept = [F.col("piece")[name].alias(name) for name in pieces.drop("sequence_id", "offset").columns]
+    return placed.select(*kept, "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame, window: int, pad_id: int = 0) -> DataFrame:
@@ -82,13 +101,32 @@ def assemble_sequences(packed: DataFrame, window: int, pad_id: int = 0) -> DataF
     )
 
 
-def _runs(spark: SparkSession, patterns: list[Pattern]) -> DataFrame:
+def _cut_at_sequence_ends(placed: DataFrame, window: int) -> DataFrame:
+    """Spread the one overlong sequence of loose pieces over sequences of `window`. Other pieces stay as they are."""
+    width = ID_TYPE.itemsize
+    halves = "array(struct(0L AS skip, head AS size), struct(head AS skip, piece.length - head AS size))"
+    parts = placed.withColumn("head", F.expr(f"least(piece.length, {window} - offset % {window})"))
+    part = (
+        F.col("piece")
+        .withField("start", F.expr("piece.start + skip"))
+        .withField("length", F.col("size"))
+        .withField("ids", F.expr(f"substring(piece.ids, int(skip * {width} + 1), int(size * {width}))"))
+    )
+    return parts.selectExpr("*", f"inline({halves})").where("size > 0").select(
+        part.alias("piece"),
+        F.expr(f"sequence_id + (offset + skip) div {window} AS sequence_id"),
+        F.expr(f"(offset + skip) % {window} AS offset"),
+    )
+
+
+def _runs(spark: SparkSession, plan: Plan) -> DataFrame:
     """One row per pattern and distinct length in it, with the ranks of the pieces that go there.
 
-    There are a few patterns per possible length at most, so the window bounds this table.
+    The loose pieces come last, as one sequence. There are a few patterns per possible length at most, so the window
+    bounds this table.
     """
     runs, taken, sequence = [], Counter(), 0
-    for lengths, repeats in patterns:
+    for lengths, repeats in [*plan.patterns, (plan.loose, 1)]:
         offset = 0
         for length, times in Counter(lengths).items():
             runs.append((length, taken[length], taken[length] + times * repeats, times, sequence, offset))

@@ -25,6 +25,14 @@ class Pattern(NamedTuple):
     repeats: int
 
 
+class Plan(NamedTuple):
+    """The `patterns` of whole pieces, and by length the number of `loose` pieces, which are laid end to end and cut."""
+
+    window: int
+    patterns: list[Pattern]
+    loose: Counter[int]
+
+
 def plan_packing(histogram: np.ndarray, depth: int = _MAX_DEPTH) -> list[Pattern]:
     """Patterns that use each length exactly `histogram[length]` times. The last length is that of the window.
 
@@ -56,6 +64,29 @@ def plan_packing(histogram: np.ndarray, depth: int = _MAX_DEPTH) -> list[Pattern
     return patterns + best_fit(left)
 
 
+def limit_padding(patterns: list[Pattern], window: int, max_padding: float | None) -> Plan:
+    """Give up the emptiest sequences until the padding of the others is at most `max_padding` per token of all.
+
+    Nothing is given up without a limit, or if cutting would not save a sequence.
+    """
+    whole = Plan(window, patterns, Counter())
+    if max_padding is None:
+        return whole
+    if max_padding < 0:
+        raise ValueError("The padding cannot be negative.")
+    tokens = sum(sum(lengths) * repeats for lengths, repeats in patterns)
+    excess = window * sum(repeats for _, repeats in patterns) - tokens - int(max_padding * tokens)
+    kept, loose, saved = [], Counter(), 0
+    for lengths, repeats in sorted(patterns, key=lambda pattern: sum(pattern.lengths)):
+        room = window - sum(lengths)
+        given_up = min(repeats, -((saved - excess) // room)) if saved < excess else 0
+        saved += given_up * room
+        loose += {length: times * given_up for length, times in Counter(lengths).items()}
+        if given_up < repeats:
+            kept.append(Pattern(lengths, repeats - given_up))
+    return Plan(window, kept, loose) if saved >= window else whole
+
+
 def exact_combinations(window: int, depth: int) -> np.ndarray:
     """Every way to write `window` as a sum of at most `depth` lengths, each a descending row filled up with zeros."""
     rows, longest, free = np.zeros((1, 0), np.int64), np.array([window]), np.array([window])

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from promptmeter.llm.jobs import default_tokenizer, describe_packing, packed_pieces
 from promptmeter.llm.packing import assemble_sequences, cut_documents, pack
-from promptmeter.llm.packing_plan import best_fit, exact_combinations, plan_packing, solve_repeats
+from promptmeter.llm.packing_plan import best_fit, exact_combinations, limit_padding, plan_packing, solve_repeats
 from tests.llm.corpora import ODD_TEXTS, prose, stored_rows, with_clashing_columns
 from tests.support.compare import rows, sorted_rows
 
@@ -56,10 +56,24 @@ def test_least_squares_finds_the_perfect_packing_that_best_fit_misses(scale):
     assert [sequences_in(planner(histogram), histogram) for planner in (plan_packing, best_fit)] == [600, 700]
 
 
-def test_the_sample_is_packed_whole_with_little_padding(spark, sample, library_ids):
-    ids = {doc_id: [*library_ids(text), 0] for doc_id, text in stored_rows(sample, "documents", "doc_id", "text")}
+@given(st.lists(st.sampled_from([0, 0, 0, 1, 7, 10**11]), min_size=1, max_size=40), st.sampled_from([0, 0.01, 0.3]))
+@settings(deadline=None, database=None, derandomize=True)
+def test_limiting_the_padding_keeps_every_piece_and_meets_the_limit(counts, limit):
+    histogram = np.array([0, *counts])
+    window, patterns, loose = limit_padding(plan_packing(histogram), len(counts), limit)
+    whole = histogram - [loose[length] for length in range(window + 1)]
+    lengths = np.arange(window + 1)
+    assert sequences_in(patterns, whole) * window - whole @ lengths < limit * (histogram @ lengths) + window
+
+
+def test_no_piece_is_loose_where_cutting_saves_no_sequence():
+    assert not limit_padding(plan_packing(np.bincount([6, 6], minlength=11)), 10, 0).loose
+
+
+def assert_whole_with_little_padding(packed, ids):
+    """`packed` must hold all `ids` of each document once, without gaps, in sequences that are 99 percent full."""
     in_document, in_sequence = defaultdict(list), defaultdict(list)
-    for doc_id, start, length, checksum, doc_tokens, sequence, offset in rows(packed_pieces(spark, sample)):
+    for doc_id, start, length, checksum, doc_tokens, sequence, offset in rows(packed):
         assert doc_tokens == len(ids[doc_id])
         assert checksum == zlib.crc32(np.array(ids[doc_id][start : start + length], "<u4").tobytes())
         in_document[doc_id].append((start, length))
@@ -75,6 +89,27 @@ def test_the_sample_is_packed_whole_with_little_padding(spark, sample, library_i
     assert max(fills) <= 1024 and sum(fills) > 0.99 * 1024 * len(fills)
 
 
+def test_the_sample_is_packed_whole_with_little_padding(spark, sample, library_ids):
+    ids = {doc_id: [*library_ids(text), 0] for doc_id, text in stored_rows(sample, "documents", "doc_id", "text")}
+    assert_whole_with_little_padding(packed_pieces(spark, sample), ids)
+
+
+def test_copies_of_just_over_half_a_sequence_are_cut_rather_than_padded(table, library_ids):
+    copied = " one two three four five six" * 100
+    listed = list(enumerate([*[copied] * 500, *(prose(seed, 50 * seed) for seed in range(30)), None]))
+    ids = {doc_id: [*library_ids(text), 0] for doc_id, text in listed}
+    assert_whole_with_little_padding(describe_packing(table(listed)), ids)
+
+
+def test_cut_pieces_are_assembled_in_order_and_keep_their_columns(table, library_ids):
+    text = " one two three four five six"
+    pieces = with_clashing_columns(cut_documents(table([(None, text)] * 10), default_tokenizer(), 10), "head", "size")
+    packed = pack(pieces, 10, max_padding=0)
+    assembled = b"".join(content for _, content, _ in rows(assemble_sequences(packed, 10).orderBy("sequence_id")))
+    assert np.frombuffer(assembled, "<u4").tolist() == [*library_ids(text), 0] * 10
+    assert set(rows(packed, "head", "size", "`odd.name`")) == {("mine",) * 3}
+
+
 def test_odd_documents_come_back_from_their_sequences(table, library_ids):
     listed = [*enumerate([*ODD_TEXTS, " a" * 31, prose(1, 20_000)]), (None, "no id"), (4, "one"), (4, "another")]
     pieces = cut_documents(with_clashing_columns(table(listed), "ids", "start", "length"), default_tokenizer(), 32)
