@@ -11,6 +11,7 @@ segments, and overloads no task.
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -21,23 +22,21 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promptmeter.llm.batches import bounds_of, ranges
+from promptmeter.llm.batches import bounds_of
 from promptmeter.llm.workers import prepare_workers
+from promptmeter.scaling.joins import lookup_join
 from promptmeter.scaling.ranking import top_k_per_group
 from promptmeter.sources.scratch import Measured, materialize, measure
 
-_SEGMENT_ARRAYS = {
-    "ids": np.int64,
-    "vectors": np.float64,
-    "file_bounds": np.int64,
-    "posted_rows": np.int32,
-    "posted_ranks": np.uint8,
-}
+_SEGMENT_ARRAYS = ("ids", "vectors", "file_bounds", "posted_rows", "posted_ranks")
 _SEGMENT_COMPONENTS = 2**20
 _MAX_SEGMENT_ROWS = 2**14
 _MAX_PIVOTS = 2**15
 _SIMILARITIES_AT_ONCE = 2**21
 
+# The rows posted under one pivot, and for each how far that pivot ranks from the end of the row's order.
+_InvertedFile = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class PermutationIndex:
@@ -65,18 +64,18 @@ class PermutationIndex:
         if not 1 <= depth <= min(pivots, 255) or pivots > _MAX_PIVOTS:
             raise ValueError(f"The depth must be from 1 to 255, and the pivots from that to {_MAX_PIVOTS}.")
         prepare_workers(vectors.sparkSession)
-        usable = _usable(vectors)
+        usable = measure(_usable(vectors), distinct=F.approx_count_distinct(F.xxhash64("vector")))
         chosen = _sample_pivots(usable, pivots)
         shared, depth = vectors.sparkSession.sparkContext.broadcast(chosen), min(depth, len(chosen))
-        ordered = materialize(usable.table.withColumn("order", _nearest_pivots(shared, depth)))
+        located = materialize(usable.table.withColumn("cell", _nearest_pivots(shared, 1)[0]))
 
-        cells = ordered.groupBy(F.col("order")[0].alias("cell")).count().toArrow()
+        cells = located.groupBy("cell").count().toArrow()
         bounds = bounds_of(np.bincount(cells["cell"].to_numpy(), cells["count"].to_numpy(), len(chosen)))
         rows = segment_rows or min(_MAX_SEGMENT_ROWS, max(_SEGMENT_COMPONENTS // chosen.shape[1], 1))
-        start, size = _cell_span(bounds, "order[0]")
-        dealt = ordered.withColumn("segment", F.expr(f"({start} + pmod(xxhash64(id, vector), {size})) div {rows}"))
+        start, size = _cell_span(bounds, "cell")
+        dealt = located.selectExpr("id", "vector", f"({start} + pmod(xxhash64(id, vector), {size})) div {rows} segment")
         schema = ", ".join(["segment long", *(f"{name} binary" for name in _SEGMENT_ARRAYS)])
-        segments = dealt.groupBy("segment").applyInArrow(lambda members: _post(members, len(bounds) - 1), schema)
+        segments = dealt.groupBy("segment").applyInArrow(lambda members: _post(members, shared.value, depth), schema)
         return cls(shared, depth, bounds, rows, materialize(segments))
 
     def search(
@@ -91,50 +90,58 @@ class PermutationIndex:
 
         Queries take part under the rules of `build`. Where an id has several vectors, their best score counts.
         """
-        if k < 1 or slack < 0 or probes < 1:
-            raise ValueError("k and the probes must be positive, and the slack must not be negative.")
-        routed = self.route(queries, probes, block_rows)
-        blocks = routed.groupBy("segment", "block").agg(F.expr("collect_list(struct(id, vector, order)) AS queries"))
+        if min(k, probes, block_rows) < 1 or slack < 0:
+            raise ValueError("k, the probes and the block rows must be positive, and the slack must not be negative.")
+        visits = self.route(queries, probes)
+        # A segment is copied once per block of its own visitors, and not at all if it has none.
+        loads = measure(visits.groupBy("segment").agg(F.ceil(F.count("*") / block_rows).alias("blocks")))
         # A tile is small in bytes and large in work, so its tasks must not be merged by size.
         tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        tiles = blocks.join(self.segments.hint("merge"), "segment").repartition(tasks, "segment", "block")
+
+        def in_tiles(rows: DataFrame, block: str) -> DataFrame:
+            loaded = lookup_join(rows, loads.table, ["segment"], "inner", loads.size_bytes)
+            return loaded.withColumn("block", F.expr(block)).drop("blocks").repartition(tasks, "segment", "block")
+
+        visitors = in_tiles(visits, "pmod(xxhash64(id, vector), blocks)").groupBy("segment", "block")
+        copies = in_tiles(self.segments, "explode(sequence(0L, blocks - 1))").hint("merge")
+        blocks = visitors.agg(F.expr("collect_list(struct(id, vector, order)) AS queries"))
+        tiles = blocks.join(copies, ["segment", "block"])
         found = tiles.mapInArrow(partial(_search_tiles, k, slack), "query_id long, vec_id long, score double")
         best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         ranked = top_k_per_group(best, ["query_id"], [F.desc("score"), "vec_id"], k)
         return ranked.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
-    def route(self, queries: DataFrame, probes: int, block_rows: int) -> DataFrame:
+    def route(self, queries: DataFrame, probes: int) -> DataFrame:
         """A row for each query and each `segment` with vectors whose nearest pivot is among its `probes` nearest."""
-        usable = _usable(queries)
         start, size = _cell_span(self.cell_bounds, "cell")
         of_cell = f"sequence({start} div {self.segment_rows}, ({start} + {size} - 1) div {self.segment_rows})"
-        return usable.table.withColumn("nearest", _nearest_pivots(self.pivots, max(probes, self.depth))).selectExpr(
+        ordered = _usable(queries).withColumn("nearest", _nearest_pivots(self.pivots, max(probes, self.depth)))
+        routes = ordered.selectExpr(
             "id",
             "vector",
             f"slice(nearest, 1, {self.depth}) AS order",
-            f"pmod(xxhash64(id, vector), {usable.rows // block_rows + 1}) AS block",
-            f"explode(array_distinct(flatten(transform(slice(nearest, 1, {probes}), cell -> {of_cell})))) AS segment",
+            f"array_distinct(flatten(transform(slice(nearest, 1, {probes}), cell -> {of_cell}))) AS segments",
         )
+        return materialize(routes).select("id", "vector", "order", F.explode("segments").alias("segment"))
 
 
-def _usable(vectors: DataFrame) -> Measured:
-    typed = vectors.selectExpr("CAST(vec_id AS BIGINT) AS id", "CAST(embedding AS ARRAY<DOUBLE>) AS vector")
+def _usable(vectors: DataFrame) -> DataFrame:
+    """The distinct rows that take part. Single precision is kept as it is, which halves what is stored and moved."""
+    precision = "FLOAT" if vectors.select("embedding").dtypes[0][1] == "array<float>" else "DOUBLE"
+    typed = vectors.selectExpr("CAST(vec_id AS BIGINT) AS id", f"CAST(embedding AS ARRAY<{precision}>) AS vector")
     # NaN sorts above infinity. A search for it among the other components is undecided only if one of them is null.
     magnitude = "greatest(array_max(vector), -array_min(vector))"
-    sound = f"{magnitude} > 0 AND {magnitude} < double('Infinity') AND NOT array_contains(vector, double('NaN'))"
-    return measure(
-        typed.where(f"id IS NOT NULL AND {sound}").distinct(),
-        dimensions=F.max(F.size("vector")),
-        distinct=F.approx_count_distinct(F.xxhash64("vector")),
-    )
+    no_nan = f"NOT array_contains(vector, CAST('NaN' AS {precision}))"
+    sound = f"{magnitude} > 0 AND {magnitude} < double('Infinity') AND {no_nan}"
+    return typed.where(f"id IS NOT NULL AND {sound}").distinct()
 
 
 def _sample_pivots(usable: Measured, count: int) -> np.ndarray:
     one_in = max(1, usable.metrics["distinct"] // (2 * count))
     thinned = usable.table.select("vector").where(F.xxhash64("vector") % one_in == 0).distinct()
     sample = thinned.orderBy(F.xxhash64("vector")).limit(count).toArrow()["vector"].combine_chunks()
-    pivots = _matrix(sample) if len(sample) else np.ones((1, 1))
-    return pivots / np.linalg.norm(pivots, axis=1, keepdims=True)
+    pivots = _scaled(_matrix(sample)) if len(sample) else np.ones((1, 1))
+    return (pivots / np.linalg.norm(pivots, axis=1, keepdims=True)).astype(np.float32)
 
 
 def _cell_span(bounds: np.ndarray, cell: str) -> tuple[str, str]:
@@ -144,50 +151,71 @@ def _cell_span(bounds: np.ndarray, cell: str) -> tuple[str, str]:
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    """The vectors as rows, each scaled by a power of two. That changes no cosine, and squares cannot overflow."""
-    sizes = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), sizes.max()))
-    matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = vectors.flatten().to_numpy()
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+    """The vectors as rows in their own precision, the shorter ones filled up with zeros."""
+    sizes, components = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
+    matrix = np.zeros((len(vectors), sizes.max()), components.dtype)
+    matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = components
+    return matrix
+
+
+def _scaled(matrix: np.ndarray) -> np.ndarray:
+    """The rows as doubles, each scaled by a power of two. That changes no cosine, and squares cannot overflow."""
+    return np.ldexp(matrix.astype(np.float64), -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+
+
+def _pivot_orders(matrix: np.ndarray, pivots: np.ndarray, count: int) -> np.ndarray:
+    """The `count` nearest pivots of each row, nearest first, or all if there are fewer."""
+    count, width = min(count, len(pivots)), min(matrix.shape[1], pivots.shape[1])
+    step, orders = _SIMILARITIES_AT_ONCE // len(pivots), []
+    for done in range(0, len(matrix), step):
+        remoteness = -_scaled(matrix[done : done + step])[:, :width].astype(np.float32) @ pivots[:, :width].T
+        nearest = remoteness.argmin(1, keepdims=True) if count == 1 else remoteness.argpartition(count - 1)[:, :count]
+        ranking = np.take_along_axis(remoteness, nearest, 1).argsort()
+        orders.append(np.take_along_axis(nearest, ranking, 1).astype(np.int16))
+    return np.vstack(orders)
 
 
 def _nearest_pivots(pivots: Broadcast[np.ndarray], count: int) -> Column:
-    """The `count` nearest pivots of each `vector`, nearest first."""
+    """`_pivot_orders` of the column `vector`."""
 
     def order(vectors: pa.Array) -> pa.Array:
-        step, orders = _SIMILARITIES_AT_ONCE // len(pivots.value), []
-        for matrix in (_matrix(vectors[done : done + step]) for done in range(0, len(vectors), step)):
-            width = min(matrix.shape[1], pivots.value.shape[1])
-            nearest_first = np.argsort(-(matrix[:, :width] @ pivots.value[:, :width].T), axis=1)
-            orders.append(nearest_first[:, :count].astype(np.int16))
-        offsets = np.arange(len(vectors) + 1, dtype=np.int32) * orders[0].shape[1]
-        return pa.ListArray.from_arrays(offsets, np.vstack(orders).ravel())
+        orders = _pivot_orders(_matrix(vectors), pivots.value, count)
+        return pa.ListArray.from_arrays(np.arange(len(orders) + 1, dtype=np.int32) * orders.shape[1], orders.ravel())
 
     return F.arrow_udf(order, "array<short>")("vector")
 
 
-def _post(members: pa.Table, pivots: int) -> pa.Table:
+def _post(members: pa.Table, pivots: np.ndarray, depth: int) -> pa.Table:
     """A segment: its ids and vectors, the bounds of its inverted files, and the row and rank of each posting."""
-    orders = members["order"].combine_chunks().flatten().to_numpy()
-    rows, ranks = np.divmod(np.argsort(orders, kind="stable"), len(orders) // len(members))
-    file_bounds = bounds_of(np.bincount(orders, minlength=pivots))
-    arrays = members["id"].to_numpy(), _matrix(members["vector"].combine_chunks()), file_bounds, rows, ranks
-    packed = {name: [array.astype(kind).tobytes()] for (name, kind), array in zip(_SEGMENT_ARRAYS.items(), arrays)}
-    return pa.table({"segment": members["segment"][:1]} | packed)
+    vectors = _matrix(members["vector"].combine_chunks())
+    orders = _pivot_orders(vectors, pivots, depth).ravel()
+    rows, ranks = np.divmod(np.argsort(orders, kind="stable"), depth)
+    postings = rows.astype(np.min_scalar_type(len(members))), ranks.astype(np.uint8)
+    arrays = members["id"].to_numpy(), vectors, bounds_of(np.bincount(orders, minlength=len(pivots))), *postings
+    stored = {name: [_saved(array)] for name, array in zip(_SEGMENT_ARRAYS, arrays)}
+    return pa.table({"segment": members["segment"][:1]} | stored)
+
+
+def _saved(array: np.ndarray) -> bytes:
+    content = io.BytesIO()
+    np.save(content, array)
+    return content.getvalue()
 
 
 def _search_tiles(k: int, slack: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for tile in (tile for batch in batches for tile in batch.to_struct_array()):
-        ids, vectors, *files = (np.frombuffer(tile[name].as_py(), kind) for name, kind in _SEGMENT_ARRAYS.items())
-        vectors = vectors.reshape(len(ids), -1)
+        ids, stored, bounds, rows, ranks = (np.load(io.BytesIO(tile[name].as_py())) for name in _SEGMENT_ARRAYS)
+        vectors = _scaled(stored)
         norms = np.sqrt(np.square(vectors).sum(axis=1))
         query_ids, queries, orders = tile["queries"].values.flatten()
-        orders = orders.flatten().to_numpy().reshape(len(orders), -1).astype(np.int64)
+        orders = orders.flatten().to_numpy().reshape(len(orders), -1)
+        leads = orders.shape[1] - ranks.astype(np.int16)
+        files = list(zip(np.split(rows.astype(np.intp), bounds[1:-1]), np.split(leads, bounds[1:-1])))
         # An id with several vectors can take several places, so the k-th best id may lie that much further down.
         places = k + len(ids) - len(np.unique(ids))
         found = []
-        for query_id, query, order in zip(query_ids.to_numpy(), _matrix(queries), orders):
-            distances = np.where(ids == query_id, np.inf, _footrule(order, *files, len(ids)))
+        for query_id, query, order in zip(query_ids.to_numpy(), _scaled(_matrix(queries)), orders):
+            distances = np.where(ids == query_id, np.inf, _footrule(order, files, len(ids)))
             reach = np.partition(distances, places - 1)[places - 1] + slack if places < len(ids) else 1
             near, width = np.flatnonzero(distances <= min(reach, 1)), min(len(query), vectors.shape[1])
             products = (vectors[near, :width] * query[:width]).sum(axis=1)
@@ -197,13 +225,14 @@ def _search_tiles(k: int, slack: float, batches: Iterator[pa.RecordBatch]) -> It
         yield pa.record_batch([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
 
 
-def _footrule(order: np.ndarray, bounds: np.ndarray, rows: np.ndarray, ranks: np.ndarray, count: int) -> np.ndarray:
+def _footrule(order: np.ndarray, files: list[_InvertedFile], count: int) -> np.ndarray:
     """The footrule distance from 0 to 1 between `order` and each row's order, with a missing pivot ranking last.
 
     Two orders without a common pivot are as far apart as can be, and a common one brings them closer by twice the
     distance of its worse rank from the end. So only the inverted files of the pivots in `order` have to be read.
     """
-    depth, sizes = len(order), bounds[order + 1] - bounds[order]
-    postings = ranges(bounds[order], sizes)
-    closer = depth - np.maximum(ranks[postings], np.repeat(np.arange(depth, dtype=np.uint8), sizes))
-    return 1 - 2 * np.bincount(rows[postings], closer, count) / (depth * (depth + 1))
+    depth, closer = len(order), np.zeros(count, np.int16)
+    for pivot, lead in zip(order.tolist(), np.arange(depth, 0, -1, dtype=np.int16)):
+        rows, leads = files[pivot]
+        np.add.at(closer, rows, np.minimum(leads, lead))
+    return 1 - closer / (depth * (depth + 1) / 2)

@@ -60,7 +60,7 @@ def test_clustered_vectors_are_found_in_a_small_share_of_the_segments(table):
     index = PermutationIndex.build(table(vectors, SCHEMA), pivots=128, depth=32, segment_rows=40)
     queries = table(vectors[::50], SCHEMA)
     assert recall(rows(index.search(queries, probes=8)), vectors, range(0, 4_000, 50)) >= 0.9
-    assert index.route(queries, 8, 100).count() < 0.2 * queries.count() * index.segments.count()
+    assert index.route(queries, 8).count() < 0.2 * queries.count() * index.segments.count()
 
 
 def test_odd_vectors(table):
@@ -72,6 +72,17 @@ def test_odd_vectors(table):
     assert found == [(1, 1, 2, 1.0), (1, 2, 3, 1.0), (1, 3, 4, 0.6), (1, 4, 5, -1.0)]
 
 
+def test_odd_vectors_in_single_precision_are_scored_in_double(table):
+    listed = [(1, [3e38, 3e38]), (2, [1e-45, 0.0]), (3, [1.0, math.nan]), (4, [math.inf, 0.0]), (5, [1.0, None])]
+    vectors = table(listed, "vec_id long, embedding array<float>")
+    cosine = pytest.approx(math.sqrt(0.5), abs=1e-15)
+    assert sorted_rows(PermutationIndex.build(vectors).search(vectors)) == [(1, 1, 2, cosine), (2, 1, 1, cosine)]
+
+
+def test_segments_and_queries_are_each_shuffled_once(spark, sample, plan):
+    assert plan(nearest_embeddings(spark, sample), "simple").count("Exchange hashpartitioning(segment") == 2
+
+
 def test_nothing_is_found_without_vectors_queries_or_others(table):
     nothing, one = table([], SCHEMA), table([(0, [1.0])], SCHEMA)
     alone = PermutationIndex.build(one)
