@@ -47,12 +47,15 @@ def format_conversations(
         raise ValueError("The budget must be at least 2, and the history at most a quarter of it.")
     text_tokens = F.ceil(F.octet_length("text") / _BYTES_PER_TOKEN) if text_tokens is None else text_tokens
     rows = turns.select(
+        "conv_id",
+        # Unlike the id itself, this key joins where the id is null.
         F.struct("conv_id").alias("conversation"),
         "turn",
         *[F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")],
         (F.greatest(text_tokens, F.lit(0)) + _MARKUP_TOKENS).cast("long").alias("tokens"),
     )
-    long = measure(rows.groupBy("conversation").count().where(F.col("count") > turns_per_task).drop("count"))
+    sizes = rows.groupBy("conv_id").count()
+    long = measure(sizes.where(F.col("count") > turns_per_task).select(F.struct("conv_id").alias("conversation")))
     if not long.rows:
         return _windows(_sum_in_one_task(rows), budget, history, template)
     usual, huge = (lookup_join(rows, long.table, ["conversation"], how, long.size_bytes) for how in ("anti", "semi"))
@@ -68,7 +71,7 @@ def loss_texts(text: Column, loss_spans: Column, template: Template = DEFAULT_TE
 
 def _sum_in_one_task(rows: DataFrame) -> DataFrame:
     """Add each turn's `number` from 1, the `total` of tokens through it, and the `system` turn that opens, if any."""
-    so_far = Window.partitionBy("conversation").orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("conv_id").orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, 0)
     return rows.withColumns(
         {
             "number": F.count("*").over(so_far),
@@ -106,7 +109,7 @@ def _windows(summed: DataFrame, budget: int, history: int, template: Template) -
         template.header(F.col("role")).alias("header"),
         template.escape(F.col("text")).alias("body"),
     )
-    strides = placed.groupBy("conversation", "stride", "room").agg(
+    strides = placed.groupBy("conv_id", "stride", "room").agg(
         F.sort_array(F.collect_list(turn)).alias("turns"), F.first("system").alias("system")
     )
 
@@ -120,7 +123,7 @@ def _windows(summed: DataFrame, budget: int, history: int, template: Template) -
     earliest = f"greatest(0, new[0].start - {history}, new[0].start + {_tokens('new')} - room)"
     return _render(
         spans.selectExpr(
-            "conversation.conv_id",
+            "conv_id",
             "new",
             "if(new[0].number > 1, system, NULL) AS system",
             f"filter(turns, turn -> turn.number < new[0].number AND turn.start >= {earliest}) AS history",

@@ -112,6 +112,16 @@ def test_the_sample_reads_back_after_one_shuffle_and_no_python(spark, sample, pl
     assert text.count("Exchange") == 1 and "Python" not in text
 
 
+def test_reading_the_windows_back_needs_no_second_shuffle(spark, sample, plan):
+    assert plan(formatted_chats(spark, sample), "simple").count("Exchange") == 1
+
+
+def test_a_huge_conversation_reads_back_beside_usual_ones(table):
+    turns = [*random_turns(), *[(-7, turn, ("user", "assistant")[turn % 2], f"line {turn}") for turn in range(10_050)]]
+    found = rows(describe_chats(table(turns, SCHEMA)))
+    assert len(found) == len(digests(turns)) and {row[0]: row[1:5] for row in found} == digests(turns)
+
+
 def test_no_turns(table):
     assert rows(describe_chats(table([], SCHEMA))) == []
 
