@@ -24,6 +24,7 @@ from promptmeter.scaling.joins import lookup_join
 from promptmeter.scaling.ranking import by_date, top_k
 
 ACTIVITY_COLUMNS = ("methodName", "userIamPrincipal", "userQuery", "session_id", "engine_id", "timestamp")
+FEED_COLUMNS = ("timestamp", "userIamPrincipal", "userQuery", "methodName")
 FEED_LENGTH = 5
 TOP_USERS = 5
 TOP_QUERIES = 8
@@ -46,13 +47,25 @@ def dashboard_rows(entries: DataFrame) -> DataFrame:
 
 def weigh_by_names(activity: DataFrame, names: DataFrame) -> DataFrame:
     """Multiply each row's `weight` by the number of agent names of its engine, if that has any."""
-    counted = lookup_join(activity, names.groupBy("engine_id").agg(F.count("*").alias("names")), ["engine_id"])
-    return counted.withColumn("weight", _weight(activity) * F.coalesce("names", F.lit(1))).drop("names")
+    return _times_names(lookup_join(activity, _name_counts(names), ["engine_id"]))
 
 
 def weighed_counts(activity: DataFrame, names: DataFrame, *keys: Column | str) -> DataFrame:
-    """What stands for the activity view in a result that reads only `keys`: a weighted row per key and engine."""
-    return weigh_by_names(activity.groupBy("engine_id", *keys).agg(F.count("*").alias("weight")), names)
+    """What stands for the activity view in a result that reads only `keys`: a weighted row per key and engine.
+
+    Both sides of the join are counts, so nothing is written first and the two are computed side by side. Adaptive
+    execution then broadcasts the names if they turn out small, and otherwise splits a hot engine.
+    """
+    counts = activity.groupBy("engine_id", *keys).agg(F.count("*").alias("weight"))
+    return _times_names(counts.join(_name_counts(names), "engine_id", "left"))
+
+
+def _name_counts(names: DataFrame) -> DataFrame:
+    return names.groupBy("engine_id").agg(F.count("*").alias("names"))
+
+
+def _times_names(counted: DataFrame) -> DataFrame:
+    return counted.withColumn("weight", _weight(counted) * F.coalesce("names", F.lit(1))).drop("names")
 
 
 def kpis(activity: DataFrame) -> DataFrame:

@@ -57,7 +57,8 @@ def recent_activity(spark: SparkSession, folder: str) -> DataFrame:
     """The five-row activity feed, by time of day."""
     inputs = Inputs(spark, folder)
     candidates = dashboard.feed_candidates(dashboard.dashboard_rows(inputs.assistant()))
-    return dashboard.recent_activity(dashboard.weigh_by_names(candidates, inputs.agent_names())).drop("position")
+    weighed = dashboard.weighed_counts(candidates, inputs.agent_names(), *dashboard.FEED_COLUMNS)
+    return dashboard.recent_activity(weighed).drop("position")
 
 
 def dashboard_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -82,7 +82,7 @@ class Inputs(Tables):
     @property
     def history(self) -> Inputs:
         """The same source with all dates and methods. Names and owners may lie outside a selection."""
-        return replace(self, selection=Selection(self.selected.routed_path))
+        return replace(self, selection=Selection(self.selected.routed_path)) if self.selected.is_partial else self
 
     def unparsed(self) -> DataFrame:
         """The raw entries of the activity log on the selected dates. In the routed table, all have a route."""

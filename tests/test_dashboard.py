@@ -17,10 +17,13 @@ from promptmeter.plans.ingestion import route_entries_to_tables
 from promptmeter.plans.inputs import Inputs, Selection
 from promptmeter.plans.registry import JOBS
 from promptmeter.plans.views import token_usage_view
+from promptmeter.session import session_settings
 from tests.support.compare import assert_matches_statement, assert_same_table, rows, sorted_rows
 from tests.support.faults import unreadable
 from tests.support.logs import at, call, chat, entry, naming, vote
 
+SINGLE_REPORTS = ("dashboard_kpis", "daily_volume", "top_users", "top_queries", "recent_activity")
+
 
 def test_the_bundle_over_the_views_equals_the_refresh_over_weights(spark, odd_folder):
     activity = activity_view(Inputs(spark, odd_folder).assistant(), any_case=True)
@@ -88,11 +91,7 @@ def test_a_refresh_replaces_the_previous_one_only_if_all_of_it_succeeds(spark, i
     assert rows(store.read()["kpis"], "total_queries") == [(2,)]
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["dashboard_kpis", "daily_volume", "top_users", "top_queries", "recent_activity"]
-    + ["dashboard_refresh", "dashboard_as_captioned"],
-)
+@pytest.mark.parametrize("name", [*SINGLE_REPORTS, "dashboard_refresh", "dashboard_as_captioned"])
 def test_no_report_writes_a_row_per_entry(spark, deliver, monkeypatch, name):
     write, written = DataFrameWriter.parquet, []
 
@@ -103,7 +102,13 @@ def test_no_report_writes_a_row_per_entry(spark, deliver, monkeypatch, name):
     monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
     entries = [chat(f"prompt {n % 7}", at(seconds=n), f"user-{n % 5}") for n in range(1_000)]
     assert rows(JOBS[name](spark, deliver(log_entries=[*entries, naming("A"), naming("B")])))
-    assert 0 < sum(written) < 100
+    assert not written if name in SINGLE_REPORTS else 0 < sum(written) < 100
+
+
+@pytest.mark.parametrize("name", SINGLE_REPORTS)
+def test_reports_hold_when_the_agent_names_are_too_many_to_broadcast(spark, odd_folder, name):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_statement(JOBS[name](spark, odd_folder), name, odd_folder)
 
 
 def test_a_selection_opens_only_its_own_folders_and_the_agent_creations(spark, deliver, output):
