@@ -5,13 +5,12 @@ that pivot's rank, in the inverted file of each of its nearest pivots. A query r
 ranks the vectors by the footrule distance between the two orders, and computes cosines for the best only.
 
 The vectors are lined up by their nearest pivot and cut into segments of even size, each with inverted files of its own.
-Queries go, in blocks, only to the segments of pivots near them. A popular pivot or a much repeated vector spans more
-segments, and overloads no task.
+Queries go, in blocks, only to the segments of pivots near them, and how many pivots that takes is measured on the data.
+A popular pivot or a much repeated vector spans more segments, and overloads no task.
 """
 
 from __future__ import annotations
 
-import io
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -23,19 +22,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promptmeter.llm.batches import bounds_of
+from promptmeter.llm.pivot_files import Segment, as_matrix, directions, dot_products, pivot_orders, scaled
 from promptmeter.llm.workers import prepare_workers
 from promptmeter.scaling.joins import lookup_join
 from promptmeter.scaling.ranking import top_k_per_group
 from promptmeter.sources.scratch import Measured, materialize, measure
 
-_SEGMENT_ARRAYS = ("ids", "vectors", "file_bounds", "posted_rows", "posted_ranks")
 _SEGMENT_COMPONENTS = 2**20
 _MAX_SEGMENT_ROWS = 2**14
 _MAX_PIVOTS = 2**15
-_SIMILARITIES_AT_ONCE = 2**21
-
-# The rows posted under one pivot, and for each how far that pivot ranks from the end of the row's order.
-_InvertedFile = tuple[np.ndarray, np.ndarray]
+_TRIAL_QUERIES_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
@@ -74,25 +70,25 @@ class PermutationIndex:
         rows = segment_rows or min(_MAX_SEGMENT_ROWS, max(_SEGMENT_COMPONENTS // chosen.shape[1], 1))
         start, size = _cell_span(bounds, "cell")
         dealt = located.selectExpr("id", "vector", f"({start} + pmod(xxhash64(id, vector), {size})) div {rows} segment")
-        schema = ", ".join(["segment long", *(f"{name} binary" for name in _SEGMENT_ARRAYS)])
+        schema = "segment long, parts array<binary>"
         segments = dealt.groupBy("segment").applyInArrow(lambda members: _post(members, shared.value, depth), schema)
         return cls(shared, depth, bounds, rows, materialize(segments))
 
     def search(
-        self, queries: DataFrame, k: int = 5, slack: float = 0.1, probes: int = 256, block_rows: int = 4096
+        self, queries: DataFrame, k: int = 5, slack: float = 0.1, probes: int | None = None, block_rows: int = 4096
     ) -> DataFrame:
         """For each query's `vec_id`, as `query_id`, its `k` nearest other ids with their `rank` from 1 and `score`.
 
         The score is the cosine of the original vectors in double precision, and ties go to the smaller id. A query
         searches the segments that `route` gives it. There every vector whose footrule distance, scaled from 0 to 1, is
         within `slack` of the `k`-th best is reranked, however many there are. Probing all pivots with a slack of 1 is
-        exact. The defaults are meant for vectors without any structure; clustered ones need far fewer probes.
+        exact. The default for `probes` is what `probes_for` measures.
 
         Queries take part under the rules of `build`. Where an id has several vectors, their best score counts.
         """
-        if min(k, probes, block_rows) < 1 or slack < 0:
+        if min(k, block_rows, 1 if probes is None else probes) < 1 or slack < 0:
             raise ValueError("k, the probes and the block rows must be positive, and the slack must not be negative.")
-        visits = self.route(queries, probes)
+        visits = self.route(queries, probes or self.probes_for(queries, k))
         # A segment is copied once per block of its own visitors, and not at all if it has none.
         loads = measure(visits.groupBy("segment").agg(F.ceil(F.count("*") / block_rows).alias("blocks")))
         # A tile is small in bytes and large in work, so its tasks must not be merged by size.
@@ -111,6 +107,24 @@ class PermutationIndex:
         ranked = top_k_per_group(best, ["query_id"], [F.desc("score"), "vec_id"], k)
         return ranked.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
+    def probes_for(self, queries: DataFrame, k: int = 5, coverage: float = 0.98, trial_queries: int = 256) -> int:
+        """How many of its nearest pivots a query must probe to reach the share `coverage` of its `k` true neighbours.
+
+        This is measured against brute force, for a sample of at most `trial_queries`, in one pass over all segments
+        without moving them. Clustered vectors need a few probes, and those without structure half of the pivots or
+        more, so no fixed number suits both. Without queries or neighbours it is 1.
+        """
+        if min(k, trial_queries) < 1 or not 0 < coverage <= 1:
+            raise ValueError("k and the trial queries must be positive, and the coverage above 0 and at most 1.")
+        trial = _usable(queries).orderBy(F.xxhash64("id", "vector")).limit(trial_queries).toArrow()
+        if not len(trial):
+            return 1
+        sample = trial["id"].to_numpy(), as_matrix(trial["vector"].combine_chunks())
+        find = partial(_true_neighbours, queries.sparkSession.sparkContext.broadcast(sample), self.pivots, k)
+        found = self.segments.mapInArrow(find, "query long, score float, probes long")
+        nearest = top_k_per_group(found, ["query"], [F.desc("score"), "probes"], k)
+        return int(nearest.agg(F.ceil(F.percentile("probes", coverage))).first()[0] or 1)
+
     def route(self, queries: DataFrame, probes: int) -> DataFrame:
         """A row for each query and each `segment` with vectors whose nearest pivot is among its `probes` nearest."""
         start, size = _cell_span(self.cell_bounds, "cell")
@@ -140,8 +154,7 @@ def _sample_pivots(usable: Measured, count: int) -> np.ndarray:
     one_in = max(1, usable.metrics["distinct"] // (2 * count))
     thinned = usable.table.select("vector").where(F.xxhash64("vector") % one_in == 0).distinct()
     sample = thinned.orderBy(F.xxhash64("vector")).limit(count).toArrow()["vector"].combine_chunks()
-    pivots = _scaled(_matrix(sample)) if len(sample) else np.ones((1, 1))
-    return (pivots / np.linalg.norm(pivots, axis=1, keepdims=True)).astype(np.float32)
+    return directions(as_matrix(sample) if len(sample) else np.ones((1, 1)))
 
 
 def _cell_span(bounds: np.ndarray, cell: str) -> tuple[str, str]:
@@ -150,89 +163,54 @@ def _cell_span(bounds: np.ndarray, cell: str) -> tuple[str, str]:
     return tuple(f"from_json('{table}', 'array<bigint>')[{cell}]" for table in tables)
 
 
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    """The vectors as rows in their own precision, the shorter ones filled up with zeros."""
-    sizes, components = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
-    matrix = np.zeros((len(vectors), sizes.max()), components.dtype)
-    matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = components
-    return matrix
-
-
-def _scaled(matrix: np.ndarray) -> np.ndarray:
-    """The rows as doubles, each scaled by a power of two. That changes no cosine, and squares cannot overflow."""
-    return np.ldexp(matrix.astype(np.float64), -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-
-
-def _pivot_orders(matrix: np.ndarray, pivots: np.ndarray, count: int) -> np.ndarray:
-    """The `count` nearest pivots of each row, nearest first, or all if there are fewer."""
-    count, width = min(count, len(pivots)), min(matrix.shape[1], pivots.shape[1])
-    step, orders = _SIMILARITIES_AT_ONCE // len(pivots), []
-    for done in range(0, len(matrix), step):
-        remoteness = -_scaled(matrix[done : done + step])[:, :width].astype(np.float32) @ pivots[:, :width].T
-        nearest = remoteness.argmin(1, keepdims=True) if count == 1 else remoteness.argpartition(count - 1)[:, :count]
-        ranking = np.take_along_axis(remoteness, nearest, 1).argsort()
-        orders.append(np.take_along_axis(nearest, ranking, 1).astype(np.int16))
-    return np.vstack(orders)
-
-
 def _nearest_pivots(pivots: Broadcast[np.ndarray], count: int) -> Column:
-    """`_pivot_orders` of the column `vector`."""
+    """`pivot_orders` of the column `vector`."""
 
     def order(vectors: pa.Array) -> pa.Array:
-        orders = _pivot_orders(_matrix(vectors), pivots.value, count)
+        orders = pivot_orders(as_matrix(vectors), pivots.value, count)
         return pa.ListArray.from_arrays(np.arange(len(orders) + 1, dtype=np.int32) * orders.shape[1], orders.ravel())
 
     return F.arrow_udf(order, "array<short>")("vector")
 
 
 def _post(members: pa.Table, pivots: np.ndarray, depth: int) -> pa.Table:
-    """A segment: its ids and vectors, the bounds of its inverted files, and the row and rank of each posting."""
-    vectors = _matrix(members["vector"].combine_chunks())
-    orders = _pivot_orders(vectors, pivots, depth).ravel()
-    rows, ranks = np.divmod(np.argsort(orders, kind="stable"), depth)
-    postings = rows.astype(np.min_scalar_type(len(members))), ranks.astype(np.uint8)
-    arrays = members["id"].to_numpy(), vectors, bounds_of(np.bincount(orders, minlength=len(pivots))), *postings
-    stored = {name: [_saved(array)] for name, array in zip(_SEGMENT_ARRAYS, arrays)}
-    return pa.table({"segment": members["segment"][:1]} | stored)
-
-
-def _saved(array: np.ndarray) -> bytes:
-    content = io.BytesIO()
-    np.save(content, array)
-    return content.getvalue()
+    segment = Segment.of(members["id"].to_numpy(), as_matrix(members["vector"].combine_chunks()), pivots, depth)
+    return pa.table({"segment": members["segment"][:1], "parts": [segment.save()]})
+
+
+def _true_neighbours(
+    sample: Broadcast[tuple[np.ndarray, np.ndarray]],
+    pivots: Broadcast[np.ndarray],
+    k: int,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """The `k` best cosines of each sampled query in each segment, and the probes that lead to each of those rows."""
+    query_ids, queries = sample.value
+    probes_to_pivot = pivot_orders(queries, pivots.value, len(pivots.value)).argsort() + 1
+    for row in _each_row(batches):
+        segment = Segment.load(row["parts"].as_py())
+        candidates = directions(segment.vectors)
+        for done in range(0, len(queries), _TRIAL_QUERIES_AT_ONCE):
+            some = slice(done, done + _TRIAL_QUERIES_AT_ONCE)
+            scores = dot_products(directions(queries[some]), candidates)
+            scores[query_ids[some, None] == segment.ids] = -np.inf
+            best = scores.argpartition(max(len(candidates) - k, 0))[:, -k:]
+            query, best = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
+            cells = pivot_orders(segment.vectors[best], pivots.value, 1).ravel()
+            found = {"query": query + done, "score": scores[query, best], "probes": probes_to_pivot[some][query, cells]}
+            yield pa.record_batch(found).filter(np.isfinite(found["score"]))
 
 
 def _search_tiles(k: int, slack: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for tile in (tile for batch in batches for tile in batch.to_struct_array()):
-        ids, stored, bounds, rows, ranks = (np.load(io.BytesIO(tile[name].as_py())) for name in _SEGMENT_ARRAYS)
-        vectors = _scaled(stored)
-        norms = np.sqrt(np.square(vectors).sum(axis=1))
+    for tile in _each_row(batches):
+        segment, found = Segment.load(tile["parts"].as_py()), []
         query_ids, queries, orders = tile["queries"].values.flatten()
         orders = orders.flatten().to_numpy().reshape(len(orders), -1)
-        leads = orders.shape[1] - ranks.astype(np.int16)
-        files = list(zip(np.split(rows.astype(np.intp), bounds[1:-1]), np.split(leads, bounds[1:-1])))
-        # An id with several vectors can take several places, so the k-th best id may lie that much further down.
-        places = k + len(ids) - len(np.unique(ids))
-        found = []
-        for query_id, query, order in zip(query_ids.to_numpy(), _scaled(_matrix(queries)), orders):
-            distances = np.where(ids == query_id, np.inf, _footrule(order, files, len(ids)))
-            reach = np.partition(distances, places - 1)[places - 1] + slack if places < len(ids) else 1
-            near, width = np.flatnonzero(distances <= min(reach, 1)), min(len(query), vectors.shape[1])
-            products = (vectors[near, :width] * query[:width]).sum(axis=1)
-            scores = products / (norms[near] * np.sqrt(np.square(query).sum()))
-            best = np.lexsort((ids[near], -scores))[:places]
-            found.append((np.full(len(best), query_id), ids[near[best]], scores[best]))
+        for query_id, query, order in zip(query_ids.to_numpy(), scaled(as_matrix(queries)), orders):
+            ids, scores = segment.nearest(query_id, query, order, k, slack)
+            found.append((np.full(len(ids), query_id), ids, scores))
         yield pa.record_batch([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
 
 
-def _footrule(order: np.ndarray, files: list[_InvertedFile], count: int) -> np.ndarray:
-    """The footrule distance from 0 to 1 between `order` and each row's order, with a missing pivot ranking last.
-
-    Two orders without a common pivot are as far apart as can be, and a common one brings them closer by twice the
-    distance of its worse rank from the end. So only the inverted files of the pivots in `order` have to be read.
-    """
-    depth, closer = len(order), np.zeros(count, np.int16)
-    for pivot, lead in zip(order.tolist(), np.arange(depth, 0, -1, dtype=np.int16)):
-        rows, leads = files[pivot]
-        np.add.at(closer, rows, np.minimum(leads, lead))
-    return 1 - closer / (depth * (depth + 1) / 2)
+def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+    return (row for batch in batches for row in batch.to_struct_array())

@@ -7,6 +7,7 @@ import pytest
 
 from promptmeter.llm.jobs import nearest_embeddings
 from promptmeter.llm.neighbours import PermutationIndex
+from promptmeter.llm.pivot_files import Segment, directions, pivot_orders
 from tests.llm.corpora import stored_rows, with_clashing_columns
 from tests.support.compare import rows, sorted_rows
 
@@ -61,6 +62,27 @@ def test_clustered_vectors_are_found_in_a_small_share_of_the_segments(table):
     queries = table(vectors[::50], SCHEMA)
     assert recall(rows(index.search(queries, probes=8)), vectors, range(0, 4_000, 50)) >= 0.9
     assert index.route(queries, 8).count() < 0.2 * queries.count() * index.segments.count()
+    assert index.probes_for(queries) <= 8
+
+
+def test_measured_probes_keep_the_recall_over_many_segments_without_structure(table):
+    vectors = list(enumerate(np.random.default_rng(3).normal(size=(4_000, 64)).tolist()))
+    index = PermutationIndex.build(table(vectors, SCHEMA), pivots=256, depth=96, segment_rows=8)
+    queries = table(vectors[::100], SCHEMA)
+    quarter, measured = (
+        recall(rows(index.search(queries, probes=probes)), vectors, range(0, 4_000, 100)) for probes in (64, None)
+    )
+    assert quarter < 0.9 and measured >= 0.95
+
+
+def test_a_stored_segment_gives_the_footrule_distances_of_the_definition():
+    random, depth = np.random.default_rng(4), 6
+    matrix, pivots = random.normal(size=(300, 8)), directions(random.normal(size=(20, 8)))
+    orders, ranks = pivot_orders(matrix, pivots, depth), np.full((300, 20), depth)
+    np.put_along_axis(ranks, orders, np.arange(depth), 1)
+    segment = Segment.load(Segment.of(np.arange(300), matrix, pivots, depth).save())
+    assert np.array_equal(segment.vectors, matrix)
+    assert segment.footrule(orders[0]) == pytest.approx(np.abs(ranks - ranks[0]).sum(axis=1) / (depth * (depth + 1)))
 
 
 def test_odd_vectors(table):
