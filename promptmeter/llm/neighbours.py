@@ -26,7 +26,7 @@ from promptmeter.llm.pivot_files import Segment, as_matrix, directions, dot_prod
 from promptmeter.llm.workers import prepare_workers
 from promptmeter.scaling.joins import lookup_join
 from promptmeter.scaling.ranking import top_k_per_group
-from promptmeter.sources.scratch import Measured, materialize, measure
+from promptmeter.sources.scratch import materialize, measure
 
 _SEGMENT_COMPONENTS = 2**20
 _MAX_SEGMENT_ROWS = 2**14
@@ -56,22 +56,25 @@ class PermutationIndex:
         A row takes no part if its id or vector is null, or its vector is empty, zero, or has a null or non-finite
         component. Repeated rows count once, and a vector shorter than others is read as filled up with zeros. Other
         columns are ignored. No rows give an index in which nothing is found.
+
+        The vectors are shuffled once and stored once. They are read four times, so store them first if they are costly.
         """
         if not 1 <= depth <= min(pivots, 255) or pivots > _MAX_PIVOTS:
             raise ValueError(f"The depth must be from 1 to 255, and the pivots from that to {_MAX_PIVOTS}.")
         prepare_workers(vectors.sparkSession)
-        usable = measure(_usable(vectors), distinct=F.approx_count_distinct(F.xxhash64("vector")))
+        usable = _usable(vectors)
         chosen = _sample_pivots(usable, pivots)
         shared, depth = vectors.sparkSession.sparkContext.broadcast(chosen), min(depth, len(chosen))
-        located = materialize(usable.table.withColumn("cell", _nearest_pivots(shared, 1)[0]))
+        located = usable.withColumn("cell", _nearest_pivots(shared, 1)[0])
 
         cells = located.groupBy("cell").count().toArrow()
         bounds = bounds_of(np.bincount(cells["cell"].to_numpy(), cells["count"].to_numpy(), len(chosen)))
         rows = segment_rows or min(_MAX_SEGMENT_ROWS, max(_SEGMENT_COMPONENTS // chosen.shape[1], 1))
         start, size = _cell_span(bounds, "cell")
         dealt = located.selectExpr("id", "vector", f"({start} + pmod(xxhash64(id, vector), {size})) div {rows} segment")
-        schema = "segment long, parts array<binary>"
-        segments = dealt.groupBy("segment").applyInArrow(lambda members: _post(members, shared.value, depth), schema)
+        # Gathering sets drops repeated rows before the shuffle as well as after it.
+        members = dealt.groupBy("segment").agg(F.expr("collect_set(struct(id, vector)) AS members"))
+        segments = members.mapInArrow(partial(_post, shared, depth), "segment long, parts array<binary>")
         return cls(shared, depth, bounds, rows, materialize(segments))
 
     def search(
@@ -116,7 +119,7 @@ class PermutationIndex:
         """
         if min(k, trial_queries) < 1 or not 0 < coverage <= 1:
             raise ValueError("k and the trial queries must be positive, and the coverage above 0 and at most 1.")
-        trial = _usable(queries).orderBy(F.xxhash64("id", "vector")).limit(trial_queries).toArrow()
+        trial = _usable(queries).distinct().orderBy(F.xxhash64("id", "vector")).limit(trial_queries).toArrow()
         if not len(trial):
             return 1
         sample = trial["id"].to_numpy(), as_matrix(trial["vector"].combine_chunks())
@@ -129,7 +132,8 @@ class PermutationIndex:
         """A row for each query and each `segment` with vectors whose nearest pivot is among its `probes` nearest."""
         start, size = _cell_span(self.cell_bounds, "cell")
         of_cell = f"sequence({start} div {self.segment_rows}, ({start} + {size} - 1) div {self.segment_rows})"
-        ordered = _usable(queries).withColumn("nearest", _nearest_pivots(self.pivots, max(probes, self.depth)))
+        nearest = _nearest_pivots(self.pivots, max(probes, self.depth))
+        ordered = _usable(queries).distinct().withColumn("nearest", nearest)
         routes = ordered.selectExpr(
             "id",
             "vector",
@@ -140,19 +144,19 @@ class PermutationIndex:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    """The distinct rows that take part. Single precision is kept as it is, which halves what is stored and moved."""
+    """The rows that take part. Single precision is kept as it is, which halves what is stored and moved."""
     precision = "FLOAT" if vectors.select("embedding").dtypes[0][1] == "array<float>" else "DOUBLE"
     typed = vectors.selectExpr("CAST(vec_id AS BIGINT) AS id", f"CAST(embedding AS ARRAY<{precision}>) AS vector")
     # NaN sorts above infinity. A search for it among the other components is undecided only if one of them is null.
     magnitude = "greatest(array_max(vector), -array_min(vector))"
     no_nan = f"NOT array_contains(vector, CAST('NaN' AS {precision}))"
     sound = f"{magnitude} > 0 AND {magnitude} < double('Infinity') AND {no_nan}"
-    return typed.where(f"id IS NOT NULL AND {sound}").distinct()
+    return typed.where(f"id IS NOT NULL AND {sound}")
 
 
-def _sample_pivots(usable: Measured, count: int) -> np.ndarray:
-    one_in = max(1, usable.metrics["distinct"] // (2 * count))
-    thinned = usable.table.select("vector").where(F.xxhash64("vector") % one_in == 0).distinct()
+def _sample_pivots(usable: DataFrame, count: int) -> np.ndarray:
+    one_in = max(1, usable.agg(F.approx_count_distinct(F.xxhash64("vector"))).first()[0] // (2 * count))
+    thinned = usable.select("vector").where(F.xxhash64("vector") % one_in == 0).distinct()
     sample = thinned.orderBy(F.xxhash64("vector")).limit(count).toArrow()["vector"].combine_chunks()
     return directions(as_matrix(sample) if len(sample) else np.ones((1, 1)))
 
@@ -173,9 +177,11 @@ def _nearest_pivots(pivots: Broadcast[np.ndarray], count: int) -> Column:
     return F.arrow_udf(order, "array<short>")("vector")
 
 
-def _post(members: pa.Table, pivots: np.ndarray, depth: int) -> pa.Table:
-    segment = Segment.of(members["id"].to_numpy(), as_matrix(members["vector"].combine_chunks()), pivots, depth)
-    return pa.table({"segment": members["segment"][:1], "parts": [segment.save()]})
+def _post(pivots: Broadcast[np.ndarray], depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in _each_row(batches):
+        ids, vectors = row["members"].values.sort(by="id").flatten()
+        segment = Segment.of(ids.to_numpy(), as_matrix(vectors), pivots.value, depth)
+        yield pa.record_batch({"segment": [row["segment"].as_py()], "parts": [segment.save()]})
 
 
 def _true_neighbours(

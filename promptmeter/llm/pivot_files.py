@@ -8,6 +8,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 
 from promptmeter.llm.batches import bounds_of
 
@@ -71,11 +72,13 @@ class Segment:
     @classmethod
     def load(cls, parts: list[bytes]) -> Segment:
         """The segment that `save` gave as `parts`."""
-        return cls(*map(_load_array, parts))
+        ids, vectors, file_bounds, gaps, ranks = map(_load_array, parts)
+        return cls(ids, vectors, file_bounds, np.cumsum(gaps, dtype=gaps.dtype), ranks)
 
     def save(self) -> list[bytes]:
-        """The segment as bytes."""
-        return list(map(_save_array, (self.ids, self.vectors, self.file_bounds, self.posted_rows, self.posted_ranks)))
+        """The segment as compressed bytes. Posted rows are kept as gaps, which wrap around where a file ends."""
+        gaps = np.diff(self.posted_rows, prepend=self.posted_rows.dtype.type(0))
+        return list(map(_save_array, (self.ids, self.vectors, self.file_bounds, gaps, self.posted_ranks)))
 
     def nearest(
         self, query_id: int, query: np.ndarray, order: np.ndarray, k: int, slack: float
@@ -124,8 +127,8 @@ class Segment:
 def _save_array(array: np.ndarray) -> bytes:
     content = io.BytesIO()
     np.save(content, array)
-    return content.getvalue()
+    return zstandard.compress(content.getvalue(), 1)
 
 
 def _load_array(content: bytes) -> np.ndarray:
-    return np.load(io.BytesIO(content))
+    return np.load(io.BytesIO(zstandard.decompress(content)))
