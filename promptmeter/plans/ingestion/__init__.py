@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from promptmeter.deploy import Settings, deploy, describe_views
 from promptmeter.functions import fields
+from promptmeter.maintenance.compaction import compact_routed, compare_layouts
 from promptmeter.maintenance.history import backfill, migrate_warehouse
 from promptmeter.operators.routing import parse_entries, unrouted_entries
 from promptmeter.operators.views import archive_listing
 from promptmeter.plans.inputs import Inputs
 from promptmeter.sources.archive import parse_lines
+from promptmeter.sources.folders import Folder
 from promptmeter.sources.routed import read_routed
 from promptmeter.sources.scratch import scratch_path
 from promptmeter.streaming.daily_usage import DailyUsage
@@ -68,6 +70,21 @@ def backfill_from_archive(spark: SparkSession, folder: str, output: str | None =
     )
 
 
+def compacted_routed_copy(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Merge the routed table's loads into a new table, and count entries and files per method and date in both.
+
+    The source is the session's routed path. Without one, the log is routed first.
+    """
+    source, output = Inputs(spark, folder).selected.routed_path, output or scratch_path(spark, "compacted")
+    if not source:
+        source = scratch_path(spark, "routed")
+        LiveRouting(spark, source).start(Inputs(spark, folder, live=True).routed()).awaitTermination()
+    elif not Folder(spark, source).exists():
+        raise FileNotFoundError(source)
+    compact_routed(spark, source, output)
+    return compare_layouts(spark, source, output)
+
+
 def refresh_daily_usage(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load new input files into the daily usage table, by week of arrival and oldest first, and return the table."""
     usage = DailyUsage(spark, output or scratch_path(spark, "daily-usage"))

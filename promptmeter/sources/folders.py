@@ -84,6 +84,15 @@ class Folder:
         with closing(self.file_system.create(self.location, False)) as stream:
             stream.write(content)
 
+    def copy_to(self, target: Folder) -> None:
+        """Copy a small file or folder to `target`, which must not exist yet."""
+        if target.exists():
+            raise FileExistsError(target.path)
+        copy = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        ends, delete_source = (self.file_system, self.location, target.file_system, target.location), False
+        if not copy(*ends, delete_source, self.file_system.getConf()):
+            raise OSError(f"Could not copy {self.path} to {target.path}")
+
     def move_to(self, target: Folder) -> None:
         """Rename to `target`, which must not exist yet."""
         if target.exists():
